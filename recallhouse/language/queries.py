@@ -12,7 +12,7 @@ from recallhouse.language.gram_detector import ROLES, gram_detectors, ready_made
 from recallhouse.language.labeller import Detector, LabelRules, NoteLabeller
 from recallhouse.operators.keyed import stack
 from recallhouse.plans.conform import conform_notes
-from recallhouse.plans.study_data import StudyData
+from recallhouse.plans.study_data import read_study_data
 from recallhouse.session import side_by_side
 from recallhouse.sources.exports import Exports
 from recallhouse.storage.scratch import Scratch
@@ -64,7 +64,7 @@ def relabel_notes(spark: SparkSession, folder: str, rules: LabelRules = WIDER_RU
 def language_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per collection, how many notes and reviews get a language, and why the others do not."""
     exports = Exports(spark, folder)
-    reviews = StudyData.from_exports(exports).counts_per_note(reviews="true")
+    reviews = read_study_data(spark, folder).counts_per_note(reviews="true")
     return quality.coverage(exports.read_spread("notes"), reviews, ready_made_labeller(exports))
 
 

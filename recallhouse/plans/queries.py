@@ -15,7 +15,7 @@ from recallhouse.plans import cursors, feeds, limits, load
 from recallhouse.plans.conform import conform, conform_cards, conform_notes, conform_reviews
 from recallhouse.plans.refresh import refresh, refresh_files
 from recallhouse.plans.report import staging
-from recallhouse.plans.study_data import StudyData
+from recallhouse.plans.study_data import read_study_data
 from recallhouse.plans.warehouse import Warehouse, with_lineage
 from recallhouse.schemas import CARDS, CURSOR_KEY, ENTITIES, NOTES, REVIEWS, ROW_KEY, Entity
 from recallhouse.session import side_by_side
@@ -47,14 +47,14 @@ def transform_notes(spark: SparkSession, folder: str) -> DataFrame:
 def staged_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Store the staging table: every review with its note, word and language."""
     table = _new_warehouse(spark).staging
-    table.replace(staging(StudyData.from_exports(Exports(spark, folder))))
+    table.replace(staging(read_study_data(spark, folder)))
     return table.read()
 
 
 def review_report(spark: SparkSession, folder: str) -> DataFrame:
     """Store the learning report: each review's place in its note's history, and its progress."""
     warehouse = _new_warehouse(spark)
-    warehouse.rebuild(StudyData.from_exports(Exports(spark, folder)))
+    warehouse.rebuild(read_study_data(spark, folder))
     return warehouse.report.read()
 
 

@@ -7,7 +7,7 @@ are shuffled once, and whatever can be counted per card is counted before any jo
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from recallhouse.functions.expressions import named
 from recallhouse.functions.text import as_term
@@ -38,20 +38,14 @@ class StudyData:
         self._label = label
         self.skew = HotGroupFinder(reviews)
 
-    @classmethod
-    def from_exports(cls, exports: Exports) -> "StudyData":
-        """The full copies of a folder, conformed on the fly."""
-        return cls(
-            conform_reviews(exports.read("revlog")),
-            conform_cards(exports.read("cards")),
-            exports.read("notes"),
-            lambda notes: conform_notes(exports.spread(notes, "notes"), ready_made_labeller(exports)),
-        )
-
     @cached_property
     def notes(self) -> DataFrame:
         return self._label(self._notes)
 
+    @property
+    def tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        return self.reviews, self.cards, self.notes
+
     @cached_property
     def note_ids(self) -> DataFrame:
         return self._notes.selectExpr("collection_id", "id AS note_id")
@@ -101,3 +95,19 @@ def card_history(reviews: DataFrame, **features: Feature) -> DataFrame:
     reviews = reviews.where("card_id IS NOT NULL")
     hot = HotGroupFinder(reviews).groups(reviews, CARD_KEY)
     return with_history(reviews, CARD_KEY, ["id"], features, hot)
+
+
+def read_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The full copy of the review log in a folder of exports, conformed on the fly."""
+    return conform_reviews(Exports(spark, folder).read("revlog"))
+
+
+def read_study_data(spark: SparkSession, folder: str) -> StudyData:
+    """All three full copies in a folder of exports, conformed on the fly."""
+    exports = Exports(spark, folder)
+
+    def label(notes: DataFrame) -> DataFrame:
+        return conform_notes(exports.spread(notes, "notes"), ready_made_labeller(exports))
+
+    cards = conform_cards(exports.read("cards"))
+    return StudyData(read_reviews(spark, folder), cards, exports.read("notes"), label)
