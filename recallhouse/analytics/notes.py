@@ -20,7 +20,7 @@ def reviews_per_note(data: StudyData) -> DataFrame:
     """Each note's number of reviews, and under a null note those that reach none."""
     per_card = data.reviews.groupBy(CARD_KEY).count()
     return (
-        data.with_note(per_card, data.note_ids, "left")
+        per_card.join(data.card_notes(data.note_ids), CARD_KEY, "left")
         .groupBy(NOTE_KEY)
         .agg(*named(total_reviews="sum(count)"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from recallhouse.functions.expressions import named
 from recallhouse.language.labeller import NoteLabeller
 from recallhouse.operators.keyed import differences, latest, stack
-from recallhouse.operators.skew import HotGroupFinder
+from recallhouse.operators.skew import hot_collections
 from recallhouse.plans.conform import conform
 from recallhouse.plans.cursors import with_cursor
 from recallhouse.plans.feeds import DAY_KEY, highest_of_earlier_days, last_delivered_per_day
@@ -21,7 +21,7 @@ def backlog(rows: DataFrame, entity: Entity, cursors: DataFrame) -> DataFrame:
     value = entity.source_cursor
     pending = f"FILTER (WHERE {value} > last_processed)"
     return (
-        with_cursor(rows, entity, cursors, HotGroupFinder(rows).collections)
+        with_cursor(rows, entity, cursors, hot_collections(rows))
         .groupBy("collection_id", F.lit(entity.name).alias("table_name"), "last_processed")
         .agg(
             *named(

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from recallhouse.functions.expressions import named
 from recallhouse.operators.keyed import differences, merge
-from recallhouse.plans.impact import affected_cards
+from recallhouse.plans.impact import affected_cards, only_cards
 from recallhouse.plans.report import learning_report, staging
 from recallhouse.plans.study_data import StudyData
-from recallhouse.schemas import CARD_KEY, REVIEW_KEY, ROW_KEY
+from recallhouse.schemas import REVIEW_KEY, ROW_KEY
 from recallhouse.storage.scratch import Scratch, broadcast_if_few
 
 # The report's columns by what they describe. The others follow from these.
@@ -52,7 +52,6 @@ def changes_by_merge(stored: StudyData, batch: StudyData) -> DataFrame:
     cards = broadcast_if_few(*scratch.save(affected_cards(batch, versions, merged)))
 
     def report_of(data: StudyData) -> DataFrame:
-        part = StudyData(data.reviews.join(cards, CARD_KEY, "left_semi"), data.cards, data.notes)
-        return learning_report(staging(part), versions.hot_notes, sort=False)
+        return learning_report(staging(only_cards(data, cards)), versions.hot_notes, sort=False)
 
     return report_differences(report_of(stored), report_of(merged))

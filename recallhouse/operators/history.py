@@ -8,11 +8,12 @@ results are exactly those of the plain window.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recallhouse.functions.expressions import named
 from recallhouse.functions.units import MINUTE_MS, period_number
+from recallhouse.operators.skew import HotGroups
 from recallhouse.storage.scratch import Scratch, broadcast_if_few
 
 # Review ids are distinct milliseconds, so a slice holds at most 900,000 reviews, and a group has
@@ -105,7 +106,7 @@ def with_history(
     key: Sequence[str],
     order: Sequence[str],
     features: Mapping[str, Feature],
-    hot: Column | None,
+    hot: HotGroups | None,
     sort: bool = False,
 ) -> DataFrame:
     """Add one column per feature, computed per ``key`` along ``order``.
@@ -126,9 +127,9 @@ def with_history(
             name: feature.sliced.format(carry=f"_carry_{name}", **windows)
             for name, feature in features.items()
         }
-        number = F.when(hot, period_number(order[0], SLICE_MS)).otherwise(_WHOLE)
+        number = F.when(hot.condition, period_number(order[0], SLICE_MS)).otherwise(_WHOLE)
         sliced = rows.withColumn("_slice", number)
-        carries = _carries(sliced.where(hot), key, order, features)
+        carries = _carries(sliced.where(hot.condition), key, order, features)
         prepared = sliced.join(carries, partition, "left")
     if sort:
         prepared = prepared.repartitionByRange(*partition)

@@ -1,7 +1,10 @@
 """Finding the groups that are too large for one task, and joining on their keys."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,24 +15,42 @@ from recallhouse.settings import HOT_GROUP_ROWS
 # and is processed in one piece.
 MOST_HOT_GROUPS = 20_000
 
-# Into how many pieces a hot key's rows are cut for a join.
-SALTS = 256
+# Enough pieces for their hashes to fall evenly on the tasks.
+_FEWEST_PIECES = 64
 
 
-def _frequent_values(rows: DataFrame, value: str) -> Column | None:
-    counts = (
-        rows.groupBy(F.expr(f"{value} AS value"))
-        .count()
-        .where(f"count > {HOT_GROUP_ROWS.of(rows.sparkSession)}")
-    )
-    found = counts.orderBy(F.desc("count")).limit(MOST_HOT_GROUPS).collect()
-    listed = ", ".join(f"{row.value}L" for row in found)
-    return F.expr(f"{value} IN ({listed})") if found else None
+class HotGroups(NamedTuple):
+    """Two expressions on a group's key. Wherever these are passed, None means no group is hot."""
+
+    condition: Column  # whether the group is oversized
+    pieces: Column  # how many pieces bring it within the limit; 1 for all other groups
+
+
+def _oversized(rows: DataFrame, value: str) -> HotGroups | None:
+    limit = HOT_GROUP_ROWS.of(rows.sparkSession)
+    counts = rows.groupBy(F.expr(f"{value} AS value")).count().where(f"count > {limit}")
+    by_pieces = defaultdict(list)
+    for found, count in counts.orderBy(F.desc("count")).limit(MOST_HOT_GROUPS).collect():
+        by_pieces[max(4 ** math.ceil(math.log(count / limit, 4)), _FEWEST_PIECES)].append(found)
+    if not by_pieces:
+        return None
+
+    def among(values: list[int]) -> str:
+        return f"{value} IN ({', '.join(f'{found}L' for found in values)})"
+
+    cases = " ".join(f"WHEN {among(values)} THEN {n}" for n, values in by_pieces.items())
+    everyone = [found for values in by_pieces.values() for found in values]
+    return HotGroups(F.expr(among(everyone)), F.expr(f"CASE {cases} ELSE 1 END"))
+
+
+def hot_groups(rows: DataFrame, key: Sequence[str]) -> HotGroups | None:
+    """The groups with more rows than ``settings.HOT_GROUP_ROWS``."""
+    return _oversized(rows, f"xxhash64({', '.join(key)})")
 
 
-def hot_groups(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of oversized groups, or None if there are none."""
-    return _frequent_values(rows, f"xxhash64({', '.join(key)})")
+def hot_collections(rows: DataFrame) -> HotGroups | None:
+    """The oversized collections, with a condition that Spark can push down to a scan."""
+    return _oversized(rows, "collection_id")
 
 
 class HotGroupFinder:
@@ -44,33 +65,38 @@ class HotGroupFinder:
         self._origin = origin
 
     @cached_property
-    def collections(self) -> Column | None:
-        """A condition that holds for the rows of oversized collections, or None."""
-        return _frequent_values(self._origin, "collection_id")
+    def _collections(self) -> HotGroups | None:
+        return hot_collections(self._origin)
 
-    def groups(self, rows: DataFrame, key: Sequence[str]) -> Column | None:
+    def groups(self, rows: DataFrame, key: Sequence[str]) -> HotGroups | None:
         """Like ``hot_groups``, for a key that includes ``collection_id``."""
-        if self.collections is None:
+        if self._collections is None:
             return None
-        hot = hot_groups(rows.where(self.collections), key)
-        return None if hot is None else self.collections & hot
+        suspected = self._collections.condition
+        hot = hot_groups(rows.where(suspected), key)
+        return hot and HotGroups(suspected & hot.condition, hot.pieces)
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], hot: Column | None, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    hot: HotGroups | None,
+    how: str = "inner",
 ) -> DataFrame:
     """A many-to-one inner or left join that spreads each ``hot`` key's rows over many tasks.
 
     Adaptive execution splits a skewed join by itself only if both sides are shuffled for it and
     nothing after it relies on its partitioning. This covers the other cases: joining a group's
-    total back to its rows, and grouping by the join key afterwards.
+    total back to its rows, and grouping by the join key afterwards. The salt is a hash of the row,
+    so a retried task sends every row the same way.
     """
     if hot is None:
         return rows.join(lookup, list(key), how)
-    salt = F.when(hot, F.pmod(F.hash(*rows.columns), F.lit(SALTS))).otherwise(0)
-    salts = F.explode(F.sequence(F.lit(0), F.when(hot, SALTS - 1).otherwise(0)))
+    salt = F.pmod(F.hash(*rows.columns), hot.pieces)
+    every_salt = F.explode(F.sequence(F.lit(0), hot.pieces - 1))
     return (
         rows.withColumn("_salt", salt)
-        .join(lookup.withColumn("_salt", salts), [*key, "_salt"], how)
+        .join(lookup.withColumn("_salt", every_salt), [*key, "_salt"], how)
         .drop("_salt")
     )

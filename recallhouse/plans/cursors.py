@@ -6,17 +6,17 @@ watermark counts as 0, and a row without a cursor value is never loaded.
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recallhouse.functions.expressions import named
 from recallhouse.operators.keyed import stack
-from recallhouse.operators.skew import salted_join
+from recallhouse.operators.skew import HotGroups, salted_join
 from recallhouse.schemas import CURSOR_KEY, CURSORS, ENTITIES, Entity
 
 
 def with_cursor(
-    rows: DataFrame, entity: Entity, cursors: DataFrame, hot: Column | None = None
+    rows: DataFrame, entity: Entity, cursors: DataFrame, hot: HotGroups | None = None
 ) -> DataFrame:
     """Add to each row its collection's watermark for this table, as ``last_processed``."""
     own = cursors.where(f"table_name = '{entity.name}'").drop("table_name")

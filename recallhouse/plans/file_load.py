@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from recallhouse.language.labeller import NoteLabeller
 from recallhouse.operators import history
 from recallhouse.operators.keyed import latest
-from recallhouse.operators.skew import HotGroupFinder, salted_join
+from recallhouse.operators.skew import hot_collections, salted_join
 from recallhouse.plans.conform import conform
 from recallhouse.plans.load import store
 from recallhouse.plans.warehouse import Warehouse
@@ -31,7 +31,7 @@ def rows_of_files(files: DataFrame, wanted: DataFrame) -> DataFrame:
 def _files_with_news(readable: DataFrame, cursors: DataFrame) -> DataFrame:
     """The files that hold rows to load, with the cursor each table meets as ``<table>_after``."""
     names = [entity.name for entity in ENTITIES]
-    hot = HotGroupFinder(readable).collections
+    hot = hot_collections(readable)
     copies = history.with_history(
         readable.withColumn("copied_ms", F.unix_millis("copied_at")),
         ["collection_id"],

@@ -1,6 +1,7 @@
 """Which part of the report a batch of changed rows can affect."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from recallhouse.plans.study_data import StudyData
 from recallhouse.schemas import CARD_KEY, NOTE_KEY, ROW_KEY
@@ -17,3 +18,10 @@ def affected_cards(changed: StudyData, versions: StudyData, current: StudyData)
     named = versions.card_links.join(touched, CARD_KEY, "left_semi").select(NOTE_KEY)
     siblings = current.card_links.join(named.union(changed.note_ids), NOTE_KEY, "left_semi")
     return siblings.select(CARD_KEY).union(touched).distinct()
+
+
+def only_cards(data: StudyData, cards: DataFrame) -> StudyData:
+    """``data`` with the reviews of just these cards; a null card stands for reviews without one."""
+    same_card = F.expr("collection_id = wanted_collection AND card_id <=> wanted_card")
+    reviews = data.reviews.join(cards.toDF("wanted_collection", "wanted_card"), same_card, "semi")
+    return StudyData(reviews, data.cards, data.notes)

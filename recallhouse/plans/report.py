@@ -1,12 +1,13 @@
 """The two derived tables: the staging table and the learning report."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from recallhouse.functions.expressions import named
 from recallhouse.functions.units import MINUTE_MS
 from recallhouse.operators import history
+from recallhouse.operators.skew import HotGroups
 from recallhouse.plans.study_data import StudyData
-from recallhouse.schemas import NOTE_KEY, REPORT, STAGING
+from recallhouse.schemas import CARD_KEY, NOTE_KEY, REPORT, STAGING
 
 # What a note's first answer is compared with. It is off the scale, so first answers stand out.
 EASE_BEFORE_FIRST = 10
@@ -20,14 +21,18 @@ def minutes_between(earlier: str, later: str) -> str:
 def staging(data: StudyData) -> DataFrame:
     """Every review with its note, word and language; those are null if card or note is missing."""
     reviews = data.reviews.withColumnRenamed("id", "review_id")
-    return data.with_note(reviews, data.note_labels, "left").select(*STAGING)
+    return reviews.join(data.card_notes(data.note_labels), CARD_KEY, "left").select(*STAGING)
 
 
-def learning_report(staged: DataFrame, hot_notes: Column | None, sort: bool = True) -> DataFrame:
-    """Each review's place in its note's history, and how the answer changed along it.
+def learning_report(staged: DataFrame, hot_notes: HotGroups | None, sort: bool = True) -> DataFrame:
+    """The report: every staged review that has a note, with its progress."""
+    return with_progress(staged.where("note_id IS NOT NULL"), hot_notes, sort)
 
-    Reviews without a note are left out. ``hot_notes`` marks the notes that are too large for one
-    task. With ``sort``, rows come in order of collection, note and time.
+
+def with_progress(reviews: DataFrame, hot_notes: HotGroups | None, sort: bool) -> DataFrame:
+    """Add each staged review's place in its note's history, and how the answer changed along it.
+
+    With ``sort``, rows come in order of collection, note and time.
     """
     features = {
         "total_note_reviews": history.group_size(),
@@ -46,6 +51,5 @@ def learning_report(staged: DataFrame, hot_notes: Column | None, sort: bool = Tr
         ),
         "ease_difference_from_first": "ease - first_ease",
     }
-    reviews = staged.where("note_id IS NOT NULL")
     placed = history.with_history(reviews, NOTE_KEY, ["review_id"], features, hot_notes, sort)
     return placed.select("*", *named(**derived)).select(*REPORT)

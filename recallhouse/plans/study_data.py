@@ -7,16 +7,17 @@ are shuffled once, and whatever can be counted per card is counted before any jo
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from recallhouse.functions.expressions import named
 from recallhouse.functions.text import as_term
 from recallhouse.language.gram_detector import ready_made_labeller
 from recallhouse.operators.history import Feature, with_history
-from recallhouse.operators.skew import HotGroupFinder
+from recallhouse.operators.skew import HotGroupFinder, HotGroups
 from recallhouse.plans.conform import conform_cards, conform_notes, conform_reviews
 from recallhouse.schemas import CARD_KEY, NOTE_KEY, UNKNOWN
 from recallhouse.sources.exports import Exports
+from recallhouse.storage.scratch import materialize
 
 
 class StudyData:
@@ -65,9 +66,16 @@ class StudyData:
         """Each card with the note that it names, whether or not that exists."""
         return self.cards.selectExpr("collection_id", "id AS card_id", "note_id")
 
-    def with_note(self, rows: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
-        """Add to rows that name a card the columns that ``notes`` has for that card's note."""
-        return rows.join(self.card_links.join(notes, NOTE_KEY), CARD_KEY, how)
+    def card_notes(self, notes: DataFrame) -> DataFrame:
+        """The cards of ``notes``, with whatever else that table says of their note."""
+        return self.card_links.join(notes, NOTE_KEY, "semi" if notes.columns == NOTE_KEY else "inner")
+
+    def with_note(self, rows: DataFrame, notes: DataFrame) -> DataFrame:
+        """Those of some rows per card that reach one of ``notes``, with its columns."""
+        bridge = self.card_notes(notes)
+        # Spark takes a join's size to be the product of its sides, and would sooner broadcast the
+        # reviews than this. Once written, it has a true size.
+        return rows.join(bridge if notes.columns == NOTE_KEY else materialize(bridge), CARD_KEY)
 
     def counts_per_note(self, **conditions: str) -> DataFrame:
         """For each note that a reviewed card names, how many reviews meet each condition."""
@@ -81,7 +89,7 @@ class StudyData:
         )
 
     @cached_property
-    def hot_notes(self) -> Column | None:
+    def hot_notes(self) -> HotGroups | None:
         return self.skew.groups(self.reviews.join(self.card_links, CARD_KEY), NOTE_KEY)
 
     def note_history(self, notes: DataFrame, **features: Feature) -> DataFrame:

@@ -21,6 +21,9 @@ SNAPSHOT = "snapshot"  # the whole table
 ADDITIONS = "additions"  # rows whose keys are known to be new
 CHANGES = "changes"  # rows that may replace stored ones
 
+# Stored with every row: the number of the write that it came with.
+_VERSION = "_version"
+
 # How many writes of a kind may follow a snapshot before `compact_if_due` folds them into it.
 _COMPACT_AFTER = {CHANGES: 8, ADDITIONS: 100}
 
@@ -79,39 +82,39 @@ class Table:
     def read(self, including: Commit | None = None) -> DataFrame:
         """The current rows, or those there will be once a staged write is published."""
         commits = _from_last_snapshot(self.commits() + ([including] if including else []))
-        base = self.scan([commit for commit in commits if commit.kind != CHANGES])
         batches = [commit for commit in commits if commit.kind == CHANGES]
         if not batches:
-            return base
-        changed = broadcast_if_few(self.scan(batches).select(self.key), _row_count(batches))
-        rivals = [self.scan([batch]) for batch in batches]
+            return self.scan(commits)
+        versioned = {**self.schema, _VERSION: "int"}
+        base = self._scan([commit for commit in commits if commit.kind != CHANGES], versioned)
+        rivals = self._scan(batches, versioned)
+        changed = broadcast_if_few(rivals.select(self.key), _row_count(batches))
         if self.precedence:
-            rivals.insert(0, base.join(changed, self.key, "left_semi"))
-        untouched = base.join(changed, self.key, "left_anti")
-        return untouched.unionByName(self._winners(rivals)).select(*self.schema)
-
-    def _winners(self, rivals: list[DataFrame]) -> DataFrame:
-        if len(rivals) == 1:
-            return rivals[0]
-        numbered = stack(rows.withColumn("_write", F.lit(n)) for n, rows in enumerate(rivals))
-        return latest(numbered, self.key, [*self.precedence, "_write"]).drop("_write")
+            rivals = rivals.unionByName(base.join(changed, self.key, "left_semi"))
+        if self.precedence or len(batches) > 1:
+            rivals = latest(rivals, self.key, [*self.precedence, _VERSION])
+        return base.join(changed, self.key, "left_anti").unionByName(rivals).select(*self.schema)
 
     def scan(self, commits: Sequence[Commit]) -> DataFrame:
         """All rows of some writes, unmerged: a key comes once per write that holds it."""
+        return self._scan(commits, self.schema)
+
+    def _scan(self, commits: Sequence[Commit], schema: Schema) -> DataFrame:
         folders = [f"{self.location}/data/{commit.folder}" for commit in commits if commit.rows]
         if folders:
-            return self.spark.read.schema(ddl(self.schema)).parquet(*folders)
-        nulls = [f"cast(NULL AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
+            return self.spark.read.schema(ddl(schema)).parquet(*folders)
+        nulls = [f"cast(NULL AS {data_type}) AS `{name}`" for name, data_type in schema.items()]
         return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
     def stage(self, rows: DataFrame, kind: str, label: str | None = None) -> Commit:
         """Write rows, one per key, without showing them to readers yet."""
         commits = self.commits()
-        folder = uuid.uuid4().hex
-        count = write_counted(rows.select(*self.schema), f"{self.location}/data/{folder}")
+        version, folder = _next_version(commits), uuid.uuid4().hex
+        stamped = rows.selectExpr(*[f"`{name}`" for name in self.schema], f"{version} AS {_VERSION}")
+        count = write_counted(stamped, f"{self.location}/data/{folder}")
         if count and not _row_count(commits):
             kind = SNAPSHOT
-        return Commit(_next_version(commits), kind, count, folder, label or folder)
+        return Commit(version, kind, count, folder, label or folder)
 
     def publish(self, commit: Commit) -> None:
         """Show a staged write to readers. An empty batch leaves the table as it is."""

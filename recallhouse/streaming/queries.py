@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recallhouse.language.gram_detector import ready_made_labeller
 from recallhouse.plans.study_data import read_study_data
-from recallhouse.schemas import NOTE_KEY
 from recallhouse.sources.exports import Exports
 from recallhouse.storage.scratch import Scratch
 from recallhouse.streaming.activity import LiveHourlyActivity, LiveNoteProgress, LiveSessions
@@ -47,8 +46,7 @@ def stream_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def stream_note_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Live progress figures for every note, from a stream of reviews."""
     data = read_study_data(spark, folder)
-    card_notes = data.card_links.join(data.note_ids, NOTE_KEY)
-    job = LiveNoteProgress(spark, Scratch(spark).location, card_notes)
+    job = LiveNoteProgress(spark, Scratch(spark).location, data.card_notes(data.note_ids))
     replay(Exports(spark, folder), ["revlog"], job)
     return job.read()
 

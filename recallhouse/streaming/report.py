@@ -7,22 +7,27 @@ from recallhouse.operators.keyed import stack
 from recallhouse.operators.skew import HotGroupFinder
 from recallhouse.plans.conform import conform
 from recallhouse.plans.feeds import last_delivered
-from recallhouse.plans.impact import affected_cards
+from recallhouse.plans.impact import affected_cards, only_cards
 from recallhouse.plans.load import Batches
-from recallhouse.plans.report import learning_report, staging
+from recallhouse.plans.report import staging, with_progress
 from recallhouse.plans.study_data import StudyData
 from recallhouse.plans.warehouse import stored_schema, with_lineage
-from recallhouse.schemas import CARD_KEY, ENTITIES, NOTE_KEY, REPORT, REVIEW_KEY, ROW_KEY, Entity
+from recallhouse.schemas import ENTITIES, NOTE_KEY, REPORT, REVIEW_KEY, ROW_KEY, Entity
 from recallhouse.session import side_by_side
 from recallhouse.storage.scratch import Scratch, broadcast_if_few
 from recallhouse.storage.table import CHANGES, Table
 from recallhouse.streaming.live_table import LiveTable
 
 
+def _report_rows(data: StudyData, skew: HotGroupFinder) -> DataFrame:
+    staged = staging(data)
+    return with_progress(staged, skew.groups(staged, NOTE_KEY), sort=False)
+
+
 class LiveReport(LiveTable):
     """A batch rewrites the report rows of the notes that it affects, and no others.
 
-    A review that no longer reaches a note is overwritten by a row without one, which reading hides.
+    Reviews that reach no note are stored too and hidden on reading, so no row is ever deleted.
     """
 
     schema = REPORT
@@ -48,7 +53,7 @@ class LiveReport(LiveTable):
 
         side_by_side(self.spark, store_copy, ENTITIES)
         data = StudyData(*[table.read() for table in self.raw.values()])
-        self.table.replace(learning_report(staging(data), data.hot_notes, sort=False))
+        self.table.replace(_report_rows(data, data.skew))
 
     def updates(self, reviews: DataFrame, cards: DataFrame, notes: DataFrame) -> DataFrame:
         # One query reads all three streams, so that the tables have a single writer.
@@ -71,17 +76,10 @@ class LiveReport(LiveTable):
 
     def _refresh_report(self, changed: StudyData) -> None:
         versions = StudyData(*[table.scan(table.commits()) for table in self.raw.values()])
-        reviews, cards, notes = (table.read() for table in self.raw.values())
-        current = StudyData(reviews, cards, notes)
+        current = StudyData(*[table.read() for table in self.raw.values()])
         with Scratch(self.spark) as scratch:
-            affected = broadcast_if_few(*scratch.save(affected_cards(changed, versions, current)))
-            of_affected = reviews.join(affected, CARD_KEY, "left_semi")
-            cardless = reviews.where("card_id IS NULL").join(changed.reviews, ROW_KEY, "left_semi")
-            part = StudyData(of_affected.unionByName(cardless), cards, notes)
-            staged, _ = scratch.save(staging(part))
-            hot = HotGroupFinder(staged).groups(staged, NOTE_KEY)
-            rewritten = learning_report(staged, hot, sort=False)
-            self.table.upsert(stack([rewritten, staged.where("note_id IS NULL")]))
+            cards = broadcast_if_few(*scratch.save(affected_cards(changed, versions, current)))
+            self.table.upsert(_report_rows(only_cards(current, cards), versions.skew))
 
     def read(self) -> DataFrame:
         return self.table.read().where("note_id IS NOT NULL")
