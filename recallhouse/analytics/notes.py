@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from recallhouse.functions.expressions import FAILED, named
-from recallhouse.functions.units import MATURE_SECONDS
+from recallhouse.functions.expressions import FAILED, LAPSE, named
+from recallhouse.functions.units import MATURE_SECONDS, utc_date
 from recallhouse.plans.study_data import StudyData
 from recallhouse.schemas import CARD_KEY, NOTE_KEY
 
@@ -74,3 +74,36 @@ def maturity(data: StudyData) -> DataFrame:
             )
         )
     )
+
+
+def leeches(data: StudyData, least_lapses: int = 8) -> DataFrame:
+    """The notes that keep being forgotten, with their share of the learner's reviews."""
+    totals = data.reviews.groupBy("collection_id").agg(*named(all_reviews="count(*)"))
+    return (
+        data.counts_per_note(reviews="true", lapses=LAPSE)
+        .where(f"lapses >= {least_lapses}")
+        .join(data.note_labels, NOTE_KEY)
+        .join(totals, "collection_id")
+        .selectExpr(
+            *NOTE_KEY, "word", "language", "reviews", "lapses", "reviews / all_reviews AS share"
+        )
+    )
+
+
+def workload(data: StudyData) -> DataFrame:
+    """Per collection and day, the cards that fall due by the interval of their latest review.
+
+    ``cards_due_by`` includes those of all earlier days, and ``expected_seconds`` assumes that each
+    card takes as long as it has on average.
+    """
+    due_ms = "max(id) + max_by(ivl, id) * 1000"
+    so_far = "OVER (PARTITION BY collection_id ORDER BY due_date)"
+    return (
+        data.reviews.groupBy(CARD_KEY)
+        .agg(*named(due_ms=due_ms, seconds="avg(double(time)) FILTER (WHERE time >= 0)"))
+        .where("due_ms IS NOT NULL")
+        .join(data.card_links, CARD_KEY)
+        .groupBy("collection_id", utc_date("due_ms").alias("due_date"))
+        .agg(*named(cards_due="count(*)", expected_seconds="nvl(sum(seconds), 0)"))
+        .selectExpr("*", f"sum(cards_due) {so_far} AS cards_due_by")
+    )

@@ -23,6 +23,16 @@ def card_maturity(spark: SparkSession, folder: str) -> DataFrame:
     return notes.maturity(read_study_data(spark, folder))
 
 
+def leech_notes(spark: SparkSession, folder: str) -> DataFrame:
+    """The notes forgotten eight times or more, which are better rewritten than repeated."""
+    return notes.leeches(read_study_data(spark, folder))
+
+
+def review_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each learner's overdue and coming workload: cards and answer time per day they fall due."""
+    return notes.workload(read_study_data(spark, folder))
+
+
 def learning_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Per language, how answers improve and speed up from the start to the end of a history."""
     return learning.learning_curve(read_study_data(spark, folder))
@@ -83,6 +93,11 @@ def study_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.sessions(read_reviews(spark, folder))
 
 
+def session_fatigue(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether recall drops and answers slow down as a study session wears on."""
+    return sessions.fatigue(read_reviews(spark, folder))
+
+
 def study_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Each learner's longest and latest run of consecutive study days."""
     return habits.streaks(read_reviews(spark, folder))

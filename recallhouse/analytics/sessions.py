@@ -6,7 +6,7 @@ chains of slots, and a collection of any size has at most 17,568 slots a year to
 
 from pyspark.sql import Column, DataFrame
 
-from recallhouse.functions.expressions import FAILED, named
+from recallhouse.functions.expressions import FAILED, RECALLED, SCHEDULED_ANSWER, named
 from recallhouse.functions.units import MINUTE_MS, period_number
 
 LONGEST_PAUSE_MS = 30 * MINUTE_MS
@@ -20,22 +20,22 @@ def slot_of(review_id: str) -> Column:
 
 
 def number_sessions(slots: DataFrame) -> DataFrame:
-    """Add ``session_no`` to slots that have the ``first_id`` and ``last_id`` of their reviews."""
+    """Add ``session_no`` and ``session_start`` to slots with a ``first_id`` and a ``last_id``."""
     in_order = "OVER (PARTITION BY collection_id ORDER BY slot)"
     continues = f"first_id - lag(last_id) {in_order} <= {LONGEST_PAUSE_MS}"
-    return (
-        slots.selectExpr("*", f"if({continues}, 0, 1) AS opens")
-        .selectExpr("*", f"sum(opens) {in_order} AS session_no")
-        .drop("opens")
+    return slots.selectExpr("*", f"if({continues}, NULL, first_id) AS opening").selectExpr(
+        *slots.columns,
+        f"count(opening) {in_order} AS session_no",
+        f"max(opening) {in_order} AS session_start",
     )
 
 
 def with_session(reviews: DataFrame) -> DataFrame:
-    """Add to each review the number of its session, counted from 1 per collection."""
+    """Add to each review its session's number, from 1 per collection, and first review id."""
     slotted = reviews.select("*", slot_of("id"))
     slots = slotted.groupBy(SLOT_KEY).agg(*named(first_id="min(id)", last_id="max(id)"))
-    numbers = number_sessions(slots).select(*SLOT_KEY, "session_no")
-    return slotted.join(numbers, SLOT_KEY, "left").drop("slot")
+    numbered = number_sessions(slots).drop("first_id", "last_id")
+    return slotted.join(numbered, SLOT_KEY, "left").drop("slot")
 
 
 def sessions(reviews: DataFrame) -> DataFrame:
@@ -54,3 +54,38 @@ def sessions(reviews: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def fatigue(reviews: DataFrame) -> DataFrame:
+    """Recall and answer time of scheduled reviews by how many minutes their session has lasted.
+
+    Bands double in length. ``expected_pass_rate`` is what the same learners achieve on average, so
+    that a band is not blamed for the kind of learner who gets that far.
+    """
+    minutes = f"(id - session_start) div {MINUTE_MS}"
+    band = f"if({minutes} = 0, 0, shiftleft(1L, length(bin({minutes})) - 1))"
+    own = "OVER (PARTITION BY collection_id)"
+    return (
+        with_session(reviews)
+        .where(SCHEDULED_ANSWER)
+        .groupBy("collection_id", *named(minutes_from=band))
+        .agg(
+            *named(
+                answers="count(*)",
+                recalled=f"count_if({RECALLED})",
+                timed="count(time)",
+                seconds="double(sum(time))",
+            )
+        )
+        .selectExpr("*", f"sum(recalled) {own} / sum(answers) {own} AS own_rate")
+        .groupBy("minutes_from")
+        .agg(
+            *named(
+                learners="count(*)",
+                answers="sum(answers)",
+                pass_rate="sum(recalled) / sum(answers)",
+                expected_pass_rate="sum(own_rate * answers) / sum(answers)",
+                mean_seconds="try_divide(sum(seconds), sum(timed))",
+            )
+        )
+    )

@@ -2,15 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from recallhouse.functions.expressions import ANSWERED, FAILED, named
+from recallhouse.functions.expressions import ANSWERED, LAPSE, named
 from recallhouse.operators import history
 from recallhouse.operators.keyed import stack
+from recallhouse.operators.skew import hot_groups, salted_join
 from recallhouse.plans.study_data import StudyData, card_history
 from recallhouse.schemas import CARD_KEY, NOTE_KEY
 
-# A failure counts as a lapse once the card has been learned: in a review or in extra practice.
-LAPSE = f"{FAILED} AND type IN (1, 3)"
-
 
 def orphans(data: StudyData) -> DataFrame:
     """Per collection, the reviews, cards and notes whose counterpart is missing."""
@@ -72,3 +70,26 @@ def chain_breaks(reviews: DataFrame) -> DataFrame:
         "expected_seconds",
         "lastivl AS logged_seconds",
     )
+
+
+def shared_histories(reviews: DataFrame) -> DataFrame:
+    """The collections that hold reviews of another, as a restored backup does.
+
+    Figures over all learners count those reviews twice. A review is identified by its time and its
+    card, and credited to the smallest collection id that has it, so collections are never paired.
+    """
+    identity = ["id", "card_id"]
+    carded = reviews.where("card_id IS NOT NULL").select("collection_id", *identity)
+    repeated = (
+        carded.groupBy(identity)
+        .agg(*named(original_id="min(collection_id)", holders="count(*)"))
+        .where("holders > 1")
+    )
+    shared = (
+        salted_join(carded, repeated, identity, hot_groups(carded, identity))
+        .where("collection_id != original_id")
+        .groupBy("collection_id", "original_id")
+        .agg(*named(shared_reviews="count(*)", last_shared="timestamp_millis(max(id))"))
+    )
+    totals = reviews.groupBy("collection_id").agg(*named(reviews="count(*)"))
+    return shared.join(totals, "collection_id").selectExpr("*", "shared_reviews / reviews AS share")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recallhouse.functions.expressions import named
+from recallhouse.functions.units import utc_date
 from recallhouse.language.labeller import NoteLabeller
 from recallhouse.operators.keyed import differences, latest, stack
 from recallhouse.operators.skew import hot_collections
@@ -12,7 +13,7 @@ from recallhouse.plans.cursors import with_cursor
 from recallhouse.plans.feeds import DAY_KEY, highest_of_earlier_days, last_delivered_per_day
 from recallhouse.plans.file_load import FILE_KEY, rows_of_files
 from recallhouse.plans.warehouse import Warehouse
-from recallhouse.schemas import ENTITIES, ROW_KEY, Entity
+from recallhouse.schemas import ENTITIES, REVIEWS, ROW_KEY, Entity
 from recallhouse.sources.collection_files import inner_table
 
 
@@ -69,6 +70,25 @@ def skipped_rows(full_copy: DataFrame, feed: DataFrame, entity: Entity) -> DataF
     )
 
 
+def stalled_review_cursors(full_copy: DataFrame, feed: DataFrame) -> DataFrame:
+    """The collections whose review cursor a wrong clock has pushed into the future.
+
+    Until that time comes, every run skips all their reviews. ``load.backfill`` recovers those.
+    """
+    return (
+        skipped_rows(full_copy, feed, REVIEWS)
+        .where(utc_date("last_processed") > F.col("batch_date"))
+        .groupBy("collection_id")
+        .agg(
+            *named(
+                stalled_since="min(batch_date)",
+                stalled_until="timestamp_millis(max(last_processed))",
+                lost_reviews="count_if(NOT key_seen)",
+            )
+        )
+    )
+
+
 def drift(
     warehouse: Warehouse, files: DataFrame, readable: DataFrame, labeller: NoteLabeller
 ) -> DataFrame:

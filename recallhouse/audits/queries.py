@@ -32,6 +32,12 @@ def skipped_rows_audit(spark: SparkSession, folder: str) -> DataFrame:
     return stack(loading.skipped_rows(exports.read(e.name), exports.feed(e), e) for e in ENTITIES)
 
 
+def stalled_cursors(spark: SparkSession, folder: str) -> DataFrame:
+    """The learners whose new reviews are all skipped because a wrong clock ran ahead once."""
+    exports = Exports(spark, folder)
+    return loading.stalled_review_cursors(exports.read("revlog"), exports.read("revlog_feed"))
+
+
 def source_drift(spark: SparkSession, folder: str) -> DataFrame:
     """After loading all files: the rows deleted at the source, never loaded, or out of date."""
     exports, warehouse = Exports(spark, folder), Warehouse(spark, Scratch(spark).location)
@@ -50,10 +56,15 @@ def reconcile_card_counters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def interval_chain_breaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Signs of lost or misdated reviews: a previous interval that the previous review did not set."""
+    """Signs of lost or misdated reviews: a previous interval that no previous review set."""
     return consistency.chain_breaks(read_reviews(spark, folder))
 
 
+def restored_backups(spark: SparkSession, folder: str) -> DataFrame:
+    """The collections that repeat another one's reviews, which overall figures count twice."""
+    return consistency.shared_histories(read_reviews(spark, folder))
+
+
 def report_changes(spark: SparkSession, folder: str) -> DataFrame:
     """For users of the report: the rows that merging in the feeds adds, removes or rewrites."""
     exports = Exports(spark, folder)

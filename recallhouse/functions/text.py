@@ -57,7 +57,7 @@ def clean_text(text: Column | str) -> Column:
     """
     lowered = F.lower(text)
     stripped = strip_symbols_and_digits(strip_enclosed(normalize_spaces(lowered)))
-    return F.when(F.regexp_like(text, F.lit(r"[^\p{L} ]")), stripped).otherwise(lowered)
+    return F.when(lowered.rlike(r"[^\p{L} ]"), stripped).otherwise(lowered)
 
 
 def word_count(text: Column | str) -> Column:

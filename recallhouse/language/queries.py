@@ -10,7 +10,6 @@ from recallhouse.language import fields, quality, training
 from recallhouse.language.external import ExternalDetector, load_gram_model, save_gram_model
 from recallhouse.language.gram_detector import ROLES, gram_detectors, ready_made_labeller
 from recallhouse.language.labeller import Detector, LabelRules, NoteLabeller
-from recallhouse.operators.keyed import stack
 from recallhouse.plans.conform import conform_notes
 from recallhouse.plans.study_data import read_study_data
 from recallhouse.session import side_by_side
@@ -96,16 +95,6 @@ def _samples(spark: SparkSession, folder: str, held_out: bool) -> DataFrame:
     return training.usable_samples(Exports(spark, folder).read_spread("language_samples"), held_out)
 
 
-def _classifier_weights(spark: SparkSession, folder: str) -> DataFrame:
-    table = training.weights_table(spark, Scratch(spark).location)
-    table.replace(training.fit_classifier(_samples(spark, folder, held_out=False)))
-    return table.read()
-
-
-def _profile_weights(spark: SparkSession, folder: str) -> DataFrame:
-    return training.profile_weights(fit_fallback_profiles(spark, folder))
-
-
 def _predictions(weights: DataFrame, role: str, folder: str, measure: str) -> DataFrame:
     (detector,) = gram_detectors(weights, [role])
     held_out = _samples(weights.sparkSession, folder, held_out=True)
@@ -116,7 +105,9 @@ def _predictions(weights: DataFrame, role: str, folder: str, measure: str) -> Da
 
 def train_primary_detector(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save the primary detector, reload it, and label the held-out phrases."""
-    return _predictions(_classifier_weights(spark, folder), "primary", folder, "confidence")
+    table = training.weights_table(spark, Scratch(spark).location)
+    table.replace(training.fit_classifier(_samples(spark, folder, held_out=False)))
+    return _predictions(table.read(), "primary", folder, "confidence")
 
 
 def fit_fallback_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,12 +119,12 @@ def fit_fallback_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_fallback_detector(spark: SparkSession, folder: str) -> DataFrame:
     """Label the held-out phrases with the fitted profiles, the same way on every run."""
-    return _predictions(_profile_weights(spark, folder), "fallback", folder, "score")
+    profiles = training.fit_profiles(_samples(spark, folder, held_out=False))
+    return _predictions(training.profile_weights(profiles), "fallback", folder, "score")
 
 
 def learned_note_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The raw notes, labelled by two detectors trained on the folder's own labelled phrases."""
-    fits = (_classifier_weights, _profile_weights)
-    weights = stack(side_by_side(spark, lambda fit: fit(spark, folder), fits))
-    notes = Exports(spark, folder).read_spread("notes")
-    return conform_notes(notes, NoteLabeller(*gram_detectors(weights)))
+    exports, detectors = Exports(spark, folder), Scratch(spark).location
+    training.train_detectors(exports.read_spread("language_samples"), detectors)
+    return conform_notes(exports.read_spread("notes"), training.trained_labeller(spark, detectors))

@@ -9,12 +9,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, Normalizer, StringIndexerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from recallhouse.functions.expressions import named
 from recallhouse.functions.text import LONGEST_GRAM, character_grams, clean_text, has_enough_text
+from recallhouse.language.gram_detector import gram_detectors
+from recallhouse.language.labeller import LabelRules, NoteLabeller
+from recallhouse.operators.keyed import stack
 from recallhouse.schemas import DETECTOR_WEIGHTS, ddl
+from recallhouse.session import side_by_side
 from recallhouse.storage.scratch import materialize
 from recallhouse.storage.table import Table
 
@@ -30,6 +34,9 @@ PROFILES = {
 # The regression has at most this many coefficients, which go to the most frequent grams.
 MOST_COEFFICIENTS = 2_000_000
 
+# More different labels than this cannot be language codes.
+MOST_LANGUAGES = 10_000
+
 
 def weights_table(spark: SparkSession, folder: str) -> Table:
     """Where trained detectors are kept."""
@@ -51,16 +58,23 @@ def usable_samples(samples: DataFrame, held_out: bool) -> DataFrame:
     )
 
 
+def _per_language(rows: DataFrame) -> list[Row]:
+    """Fetch a table that has one row per language."""
+    fetched = rows.limit(MOST_LANGUAGES + 1).collect()
+    if len(fetched) > MOST_LANGUAGES:
+        raise ValueError(f"the phrases have more than {MOST_LANGUAGES} different labels")
+    return fetched
+
+
 def fit_classifier(training: DataFrame, iterations: int = 20, penalty: float = 1e-5) -> DataFrame:
     """The primary detector's weights, fitted to rows of ``label`` and ``cleaned``."""
     spark = training.sparkSession
-    phrases = materialize(training.select("label", "cleaned"))
-    languages = sorted(row.label for row in phrases.select("label").distinct().collect())
+    bags = materialize(training.select("label", character_grams("cleaned").alias("grams")))
+    languages = sorted(row.label for row in _per_language(bags.select("label").distinct()))
     if len(languages) < 2:
         only = [("primary", " ", language, 0.0) for language in languages]
         return spark.createDataFrame(only, ddl(TRAINED_WEIGHTS))
 
-    bags = phrases.select("label", character_grams("cleaned").alias("grams"))
     counter = CountVectorizer(
         inputCol="grams", outputCol="counts", minDF=2, vocabSize=MOST_COEFFICIENTS // len(languages)
     ).fit(bags)
@@ -112,7 +126,7 @@ def profile_weights(profiles: DataFrame) -> DataFrame:
     """The fallback detector's weights: every known gram's log probability in every language."""
     unseen = [
         F.struct(F.lit(row.language).alias("language"), F.log(F.lit(1 / row.total)).alias("floor"))
-        for row in _smoothed_totals(profiles).collect()
+        for row in _per_language(_smoothed_totals(profiles))
     ]
     if not unseen:
         return profiles.sparkSession.createDataFrame([], ddl(TRAINED_WEIGHTS))
@@ -124,3 +138,20 @@ def profile_weights(profiles: DataFrame) -> DataFrame:
             "'fallback' AS detector", "gram", "language", "nvl(seen[language], floor) AS weight"
         )
     )
+
+
+def train_detectors(samples: DataFrame, folder: str) -> None:
+    """Fit both detectors to the samples that are not held out, and store them in a folder."""
+    spark = samples.sparkSession
+    training = usable_samples(samples, held_out=False)
+    fits = (fit_classifier, lambda rows: profile_weights(fit_profiles(rows)))
+    weights = stack(side_by_side(spark, lambda fit: fit(training), fits))
+    weights_table(spark, folder).replace(weights)
+
+
+def trained_labeller(
+    spark: SparkSession, folder: str, rules: LabelRules = LabelRules()
+) -> NoteLabeller:
+    """A labeller with the detectors that ``train_detectors`` stored."""
+    primary, fallback = gram_detectors(weights_table(spark, folder).read())
+    return NoteLabeller(primary, fallback, rules)

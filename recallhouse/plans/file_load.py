@@ -61,5 +61,6 @@ def load_files(warehouse: Warehouse, files: DataFrame, labeller: NoteLabeller) -
     rows = rows_of_files(files, _files_with_news(readable, warehouse.read_cursors()))
     # Of two versions that both passed, the later has the higher cursor value.
     newest = {e: latest(inner_table(rows, e), ROW_KEY, [e.source_cursor]) for e in ENTITIES}
-    store(warehouse, {e: conform(e, versions, labeller) for e, versions in newest.items()})
+    batches = {entity: conform(entity, batch, labeller) for entity, batch in newest.items()}
+    store(warehouse, batches, above_cursors=True)
     return readable

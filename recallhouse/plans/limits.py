@@ -78,7 +78,7 @@ def load_or_roll_back(warehouse: Warehouse, sources: Batches, labeller: NoteLabe
         refused = outcomes.where(f"table_name = '{entity.name}' AND status != 'loaded'")
         return batches[entity].join(refused, "collection_id", "left_anti")
 
-    store(warehouse, {entity: without_refused(entity) for entity in batches})
+    store(warehouse, {entity: without_refused(entity) for entity in batches}, above_cursors=True)
     with_cursors = outcomes.join(warehouse.read_cursors(), CURSOR_KEY, "left")
     return with_cursors.fillna(0, "last_processed")
 

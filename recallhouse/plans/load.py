@@ -36,18 +36,22 @@ def extract(sources: Batches, cursors: DataFrame, labeller: NoteLabeller | None)
     }
 
 
-def stage(warehouse: Warehouse, batches: Batches) -> list[StagedWrite]:
-    """Write change batches and the cursors they lead to; list the writes in publishing order."""
+def stage(warehouse: Warehouse, batches: Batches, above_cursors: bool = False) -> list[StagedWrite]:
+    """Write change batches and the cursors they lead to; list the writes in publishing order.
+
+    ``above_cursors`` promises that every row passed the stored cursors, which lets new reviews be
+    appended instead of merged.
+    """
 
     def stage_table(entity: Entity) -> list[StagedWrite]:
         table, cursors = warehouse.raw[entity], warehouse.cursors[entity]
         # Cursors carry the label of the write they were taken from. While it is the table's newest,
-        # no stored row is above them: the batch alone decides how far they rise, and a row whose
-        # key is its cursor value must be new. Otherwise, as after a crash or reset, neither holds.
+        # no stored row is above them, and the batch alone decides how far they rise. Otherwise, as
+        # after a crash or a reset, they are taken from the whole table.
         label = table.label()
         in_step = label in (None, cursors.label())
-        kind = ADDITIONS if in_step and entity.raw_cursor in ROW_KEY else CHANGES
-        rows = table.stage(with_lineage(batches[entity]), kind)
+        keys_are_new = in_step and above_cursors and entity.raw_cursor in ROW_KEY
+        rows = table.stage(with_lineage(batches[entity]), ADDITIONS if keys_are_new else CHANGES)
         if in_step and not rows.rows:
             return []
         stored = table.scan([rows]) if in_step else table.read(including=rows)
@@ -66,16 +70,16 @@ def publish(writes: Iterable[StagedWrite]) -> None:
         table.publish(commit)
 
 
-def store(warehouse: Warehouse, batches: Batches) -> None:
+def store(warehouse: Warehouse, batches: Batches, above_cursors: bool = False) -> None:
     """Upsert change batches into the raw tables and raise their cursors."""
-    publish(stage(warehouse, batches))
+    publish(stage(warehouse, batches, above_cursors))
     for entity in batches:
         warehouse.raw[entity].compact_if_due()
 
 
 def load_run(warehouse: Warehouse, sources: Batches, labeller: NoteLabeller | None = None) -> None:
     """One run over source rows with one row per key. Repeating it changes nothing."""
-    store(warehouse, extract(sources, warehouse.read_cursors(), labeller))
+    store(warehouse, extract(sources, warehouse.read_cursors(), labeller), above_cursors=True)
 
 
 def backfill(

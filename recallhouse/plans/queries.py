@@ -179,7 +179,8 @@ def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
         load.load_run(warehouse, sources, labeller)
 
     before_notes = {entity: last_run[entity] for entity in (REVIEWS, CARDS)}
-    writes = load.stage(warehouse, load.extract(before_notes, warehouse.read_cursors(), labeller))
+    batches = load.extract(before_notes, warehouse.read_cursors(), labeller)
+    writes = load.stage(warehouse, batches, above_cursors=True)
     load.publish(takewhile(lambda write: write.table is not warehouse.cursors[CARDS], writes))
 
     restarted = Warehouse(spark, location)

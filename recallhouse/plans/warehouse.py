@@ -4,19 +4,31 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recallhouse import schemas
 from recallhouse.operators.keyed import stack
 from recallhouse.operators.skew import HotGroupFinder
 from recallhouse.plans.report import learning_report, staging
 from recallhouse.plans.study_data import StudyData
-from recallhouse.schemas import CURSOR_KEY, ENTITIES, NOTE_KEY, REVIEW_KEY, ROW_KEY, Entity
+from recallhouse.schemas import (
+    CURSOR_KEY,
+    CURSORS,
+    ENTITIES,
+    NOTE_KEY,
+    OVERSIZED,
+    REJECTED_FILES,
+    REPORT,
+    REVIEW_KEY,
+    ROW_KEY,
+    STAGING,
+    Entity,
+    Schema,
+)
 from recallhouse.session import side_by_side
 from recallhouse.storage.table import Table
 
 _FOREIGN = "table_name NOT IN ({})".format(", ".join(f"'{entity.name}'" for entity in ENTITIES))
 
 
-def stored_schema(entity: Entity) -> schemas.Schema:
+def stored_schema(entity: Entity) -> Schema:
     """A raw table's columns, and ``seq``: the delivery a row came with, if it came with a feed."""
     return {**entity.raw, "seq": "bigint"}
 
@@ -31,25 +43,26 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
+        self.tables: list[Table] = []
 
-        def table(name: str, schema: schemas.Schema, key: list[str]) -> Table:
-            return Table(spark, f"{location}/{name}", schema, key)
+        def table(name: str, schema: Schema, key: list[str]) -> Table:
+            self.tables.append(Table(spark, f"{location}/{name}", schema, key))
+            return self.tables[-1]
 
         self.raw = {e: table(f"raw_{e.name}", stored_schema(e), ROW_KEY) for e in ENTITIES}
-        self.quarantine = {
-            e: table(f"quarantine_{e.name}", {**e.source, "oversized": "map<string,bigint>"}, ROW_KEY)
-            for e in ENTITIES
-        }
         # The cursor table is kept in one part per raw table, so that each is saved on its own,
         # and one for rows under other names, which belong to other loaders.
-        self.cursors = {e: table(f"cursors/{e.name}", schemas.CURSORS, CURSOR_KEY) for e in ENTITIES}
+        self.cursors = {e: table(f"cursors/{e.name}", CURSORS, CURSOR_KEY) for e in ENTITIES}
         self._cursor_parts = {
             **{f"table_name = '{e.name}'": part for e, part in self.cursors.items()},
-            _FOREIGN: table("cursors/other", schemas.CURSORS, CURSOR_KEY),
+            _FOREIGN: table("cursors/other", CURSORS, CURSOR_KEY),
+        }
+        self.quarantine = {
+            e: table(f"quarantine_{e.name}", {**e.source, **OVERSIZED}, ROW_KEY) for e in ENTITIES
         }
-        self.rejected_files = table("rejected_files", schemas.REJECTED_FILES, ["file_id"])
-        self.staging = table("staged_reviews", schemas.STAGING, REVIEW_KEY)
-        self.report = table("review_report", schemas.REPORT, REVIEW_KEY)
+        self.rejected_files = table("rejected_files", REJECTED_FILES, ["file_id"])
+        self.staging = table("staged_reviews", STAGING, REVIEW_KEY)
+        self.report = table("review_report", REPORT, REVIEW_KEY)
 
     def create(self) -> None:
         """Store the raw tables and their cursors, empty and typed, unless they exist."""
@@ -85,4 +98,5 @@ class Warehouse:
         """
         self.staging.replace(staging(data or self.study_data()))
         staged = self.staging.read().where("note_id IS NOT NULL")
-        self.report.replace(learning_report(staged, HotGroupFinder(staged).groups(staged, NOTE_KEY)))
+        hot_notes = HotGroupFinder(staged).groups(staged, NOTE_KEY)
+        self.report.replace(learning_report(staged, hot_notes))

@@ -114,6 +114,9 @@ ENTITIES = (REVIEWS, CARDS, NOTES)
 # What a feed adds to each row: its delivery number and the day of the run that receives it.
 DELIVERY = {"seq": "bigint", "batch_date": "date"}
 
+# What the quarantine adds to a source row: the size of each of its values that is too large.
+OVERSIZED = {"oversized": "map<string,bigint>"}
+
 CURSORS = {"collection_id": "bigint", "table_name": "string", "last_processed": "bigint"}
 
 COLLECTION_FILES = {

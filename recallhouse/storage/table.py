@@ -74,6 +74,12 @@ class Table:
         markers = SharedPath(self.spark, f"{self.location}/commits").children()
         return _from_last_snapshot([Commit.from_marker(marker) for marker in markers])
 
+    def unused_folders(self) -> list[str]:
+        """Superseded and failed writes, which can be deleted while nothing reads or writes."""
+        used = {commit.folder for commit in self.commits()}
+        folders = SharedPath(self.spark, f"{self.location}/data").children()
+        return [f"{self.location}/data/{folder}" for folder in folders if folder not in used]
+
     def label(self) -> str | None:
         """The label of the newest write, or None while the table is empty."""
         commits = self.commits()

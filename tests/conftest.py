@@ -3,6 +3,8 @@ import os
 import pytest
 
 from recallhouse.session import build_session
+from recallhouse.settings import BROADCAST_ROWS, HOT_GROUP_ROWS
+from tests.samples import odd_tables, write_exports
 
 
 @pytest.fixture(scope="session")
@@ -45,3 +47,20 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_huge(configure):
+    """Makes small inputs take the paths meant for large ones: groups split, nothing broadcast."""
+    configure(
+        {
+            HOT_GROUP_ROWS.key: 4,
+            BROADCAST_ROWS.key: 0,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+        }
+    )
+
+
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory):
+    return write_exports(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
