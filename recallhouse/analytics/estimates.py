@@ -27,7 +27,9 @@ def monthly_reach(data: StudyData) -> DataFrame:
     """Reviews, different notes and different learners per language: by month, and for 'all'."""
     month = F.trunc(utc_date("id"), "month").alias("month")
     months = (
-        data.with_note(data.reviews.groupBy(*CARD_KEY, month).count(), data.note_labels)
+        data.reviews.groupBy(*CARD_KEY, month)
+        .count()
+        .join(data.card_notes(data.note_labels), CARD_KEY)
         .groupBy("language", "month")
         .agg(
             *named(

@@ -31,7 +31,7 @@ def daily_activity(data: StudyData) -> DataFrame:
     )
     first_day = "min(study_date) OVER (PARTITION BY collection_id, note_id)"
     per_note = (
-        data.with_note(per_card, data.note_labels)
+        per_card.join(data.card_notes(data.note_labels), CARD_KEY)
         .groupBy(*NOTE_KEY, "study_date", "language")
         .agg(*named(reviews="sum(reviews)", failures="sum(failures)", seconds="sum(seconds)"))
         .selectExpr("*", f"study_date = {first_day} AS is_new")

@@ -63,7 +63,7 @@ def progress(data: StudyData) -> DataFrame:
 def maturity(data: StudyData) -> DataFrame:
     """Each collection's cards by language and learning stage."""
     return (
-        data.cards.join(data.note_labels, NOTE_KEY, "left")
+        data.join_by_note(data.cards, data.note_labels, "left")
         .groupBy("collection_id", *named(language="nvl(language, 'no_note')", stage=STAGE))
         .agg(
             *named(

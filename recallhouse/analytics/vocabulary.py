@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from recallhouse.functions.expressions import ANSWERED, FAILED, named
 from recallhouse.functions.units import MATURE_SECONDS, utc_date
-from recallhouse.operators.skew import hot_groups, salted_join
+from recallhouse.operators.skew import hot_groups, lookup_join, salted_join
 from recallhouse.plans.study_data import StudyData
 from recallhouse.schemas import CARD_KEY, NOTE_KEY
 from recallhouse.storage.scratch import materialize
@@ -62,7 +62,8 @@ def frequent(data: StudyData, one_in: int = 500) -> DataFrame:
         .agg(*named(reviews="sum(reviews)"))
     )
     languages = terms.groupBy("language").agg(*named(language_reviews="sum(reviews)"))
-    return terms.join(languages, "language").where(f"reviews * {one_in} >= language_reviews")
+    shares = lookup_join(terms, languages, ["language"])
+    return shares.where(f"reviews * {one_in} >= language_reviews")
 
 
 def growth(data: StudyData) -> DataFrame:
@@ -73,7 +74,7 @@ def growth(data: StudyData) -> DataFrame:
     monday = F.date_sub(F.next_day(utc_date("id"), "Monday"), 7)
     so_far = "OVER (PARTITION BY collection_id, language ORDER BY week_start)"
     return (
-        data.with_note(matured, data.note_terms)
+        matured.join(data.card_notes(data.note_terms), CARD_KEY)
         .groupBy(LEARNER_TERM_KEY)
         .agg(*named(id="min(id)"))
         .groupBy("collection_id", "language", monday.alias("week_start"))

@@ -7,7 +7,7 @@ from recallhouse.functions.expressions import named
 from recallhouse.functions.units import utc_date
 from recallhouse.language.labeller import NoteLabeller
 from recallhouse.operators.keyed import differences, latest, stack
-from recallhouse.operators.skew import hot_collections
+from recallhouse.operators.skew import hot_collections, salted_join
 from recallhouse.plans.conform import conform
 from recallhouse.plans.cursors import with_cursor
 from recallhouse.plans.feeds import DAY_KEY, highest_of_earlier_days, last_delivered_per_day
@@ -22,7 +22,7 @@ def backlog(rows: DataFrame, entity: Entity, cursors: DataFrame) -> DataFrame:
     value = entity.source_cursor
     pending = f"FILTER (WHERE {value} > last_processed)"
     return (
-        with_cursor(rows, entity, cursors, hot_collections(rows))
+        with_cursor(rows, entity, cursors)
         .groupBy("collection_id", F.lit(entity.name).alias("table_name"), "last_processed")
         .agg(
             *named(
@@ -50,9 +50,9 @@ def skipped_rows(full_copy: DataFrame, feed: DataFrame, entity: Entity) -> DataF
         .selectExpr(*DAY_KEY, "greatest(0, copy_highest, earlier_highest) AS last_processed")
     )
     came_before = "batch_date > min(batch_date) OVER (PARTITION BY collection_id, id)"
+    offered = daily.selectExpr("*", f"{value} AS cursor_value", f"{came_before} AS came_before")
     return (
-        daily.selectExpr("*", f"{value} AS cursor_value", f"{came_before} AS came_before")
-        .join(cursors, DAY_KEY)
+        salted_join(offered, cursors, DAY_KEY, hot_collections(feed))
         .where("cursor_value IS NULL OR cursor_value <= last_processed")
         .join(full_copy.selectExpr(*ROW_KEY, "true AS copied"), ROW_KEY, "left")
         .selectExpr(

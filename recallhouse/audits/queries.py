@@ -6,12 +6,12 @@ from recallhouse.audits import consistency, loading
 from recallhouse.audits.report_diff import changes_by_merge
 from recallhouse.language.gram_detector import ready_made_labeller
 from recallhouse.operators.keyed import stack
-from recallhouse.plans.conform import conform, conform_notes
+from recallhouse.plans.conform import conform
 from recallhouse.plans.feeds import last_delivered
 from recallhouse.plans.file_load import load_files
 from recallhouse.plans.study_data import StudyData, read_reviews, read_study_data
 from recallhouse.plans.warehouse import Warehouse
-from recallhouse.schemas import ENTITIES
+from recallhouse.schemas import ENTITIES, Entity
 from recallhouse.session import side_by_side
 from recallhouse.sources.exports import Exports
 from recallhouse.storage.scratch import Scratch, materialize
@@ -29,7 +29,11 @@ def load_backlog(spark: SparkSession, folder: str) -> DataFrame:
 def skipped_rows_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered rows that the daily load passes over because they are not above the cursor."""
     exports = Exports(spark, folder)
-    return stack(loading.skipped_rows(exports.read(e.name), exports.feed(e), e) for e in ENTITIES)
+
+    def of_table(entity: Entity) -> DataFrame:
+        return loading.skipped_rows(exports.read(entity.name), exports.feed(entity), entity)
+
+    return stack(side_by_side(spark, of_table, ENTITIES))
 
 
 def stalled_cursors(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,8 +74,6 @@ def report_changes(spark: SparkSession, folder: str) -> DataFrame:
     exports = Exports(spark, folder)
     labeller = ready_made_labeller(exports)
     delivered = [conform(e, last_delivered(feed), labeller) for e, feed in exports.feeds().items()]
-    stored = read_study_data(spark, folder)
-    notes, *batch = side_by_side(
-        spark, materialize, [conform_notes(exports.read_spread("notes"), labeller), *delivered]
-    )
-    return changes_by_merge(StudyData(stored.reviews, stored.cards, notes), StudyData(*batch))
+    reviews, cards, notes = (conform(e, rows, labeller) for e, rows in exports.full_copies().items())
+    notes, *batch = side_by_side(spark, materialize, [notes, *delivered])
+    return changes_by_merge(StudyData(reviews, cards, notes), StudyData(*batch))

@@ -47,11 +47,12 @@ def changes_by_merge(stored: StudyData, batch: StudyData) -> DataFrame:
     """
     pairs = list(zip(stored.tables, batch.tables))
     versions = StudyData(*[target.union(rows.select(target.columns)) for target, rows in pairs])
-    merged = StudyData(*[merge(target, rows, ROW_KEY) for target, rows in pairs])
+    before = StudyData(*stored.tables, within=versions)
+    after = StudyData(*[merge(target, rows, ROW_KEY) for target, rows in pairs], within=versions)
     scratch = Scratch(stored.reviews.sparkSession)
-    cards = broadcast_if_few(*scratch.save(affected_cards(batch, versions, merged)))
+    cards = broadcast_if_few(*scratch.save(affected_cards(batch, versions, after)))
 
     def report_of(data: StudyData) -> DataFrame:
-        return learning_report(staging(only_cards(data, cards)), versions.hot_notes, sort=False)
+        return learning_report(staging(only_cards(data, cards)), data.hot.notes, sort=False)
 
-    return report_differences(report_of(stored), report_of(merged))
+    return report_differences(report_of(before), report_of(after))

@@ -17,6 +17,7 @@ from recallhouse.functions.expressions import named
 from recallhouse.functions.text import LONGEST_GRAM, character_grams
 from recallhouse.language.gram_matrix import TIE_MARGIN, judge_texts, pack_weights
 from recallhouse.language.labeller import Detector, LabelRules, NoteLabeller
+from recallhouse.operators.skew import hot_groups, salted_join
 from recallhouse.session import ship_with_tasks
 from recallhouse.settings import DETECTOR_CELLS
 from recallhouse.sources.exports import Exports
@@ -51,19 +52,21 @@ class JoinDetector:
         self._weights = weights.select("gram", "language", "weight")
 
     def judge(self, rows: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
-        distinct = rows.select(F.explode(F.array(*texts.values())).alias("text")).distinct()
-        verdicts = materialize(self._verdicts(distinct))
-        for name, text in texts.items():
-            renamed = verdicts.toDF("_judged", name)
-            rows = rows.withColumn("_judged", text).join(renamed, "_judged", "left").drop("_judged")
-        return rows
+        inputs = {f"_text_of_{name}": name for name in texts}
+        kept = materialize(rows.withColumns({text: texts[name] for text, name in inputs.items()}))
+        distinct = kept.select(F.explode(F.array(*inputs)).alias("text")).distinct()
+        verdicts, judged = materialize(self._verdicts(distinct)), kept
+        for text, name in inputs.items():
+            hot = hot_groups(kept, [text])
+            judged = salted_join(judged, verdicts.toDF(text, name), [text], hot, "left")
+        return judged.drop(*inputs)
 
     def _verdicts(self, texts: DataFrame) -> DataFrame:
         # A digest stands in for the text, which would otherwise be copied to each of its grams.
         keyed = texts.selectExpr("text", "unhex(sha2(text, 256)) AS digest")
+        grams = keyed.select("digest", F.explode(character_grams("text")).alias("gram"))
         totals = (
-            keyed.select("digest", F.explode(character_grams("text")).alias("gram"))
-            .join(self._weights, "gram")
+            salted_join(grams, self._weights, ["gram"], hot_groups(grams, ["gram"]))
             .groupBy("digest", "language")
             .agg(*named(total="cast(sum(weight) AS double)"))
             .groupBy("digest")

@@ -17,6 +17,7 @@ from recallhouse.functions.text import LONGEST_GRAM, character_grams, clean_text
 from recallhouse.language.gram_detector import gram_detectors
 from recallhouse.language.labeller import LabelRules, NoteLabeller
 from recallhouse.operators.keyed import stack
+from recallhouse.operators.skew import lookup_join
 from recallhouse.schemas import DETECTOR_WEIGHTS, ddl
 from recallhouse.session import side_by_side
 from recallhouse.storage.scratch import materialize
@@ -111,7 +112,7 @@ def fit_profiles(training: DataFrame) -> DataFrame:
         .groupBy("language", F.col("col").alias("gram"))
         .agg(*named(occurrences="count(*)"))
     )
-    return counts.join(_smoothed_totals(counts), "language").selectExpr(
+    return lookup_join(counts, _smoothed_totals(counts), ["language"]).selectExpr(
         "language", "gram", "occurrences", "ln((occurrences + 1) / total) AS log_probability"
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation
 
 from recallhouse.analytics.vocabulary import TERM_KEY
 from recallhouse.functions.expressions import named
-from recallhouse.operators.skew import hot_groups, salted_join
+from recallhouse.operators.skew import hot_collections, hot_groups, salted_join
 from recallhouse.storage.scratch import materialize
 
 MOST_STEPS = 1_000
@@ -25,6 +25,7 @@ class _TwoWayRidge:
         self.excess = f"(failures - {overall.get['rate'] or 0}D * answers)"
         self.penalty = f"{penalty}D"
         self.hot_terms = hot_groups(self.cells, TERM_KEY)
+        self.hot_learners = hot_collections(self.cells)
 
     def _shrunk_mean(self, total: str) -> str:
         return f"sum({total}) / (sum(answers) + {self.penalty})"
@@ -33,6 +34,10 @@ class _TwoWayRidge:
         joined = salted_join(self.cells, terms, TERM_KEY, self.hot_terms)
         return joined.groupBy("collection_id").agg(*named(**measures))
 
+    def _per_term(self, learners: DataFrame, **measures: str) -> DataFrame:
+        joined = salted_join(self.cells, learners, ["collection_id"], self.hot_learners)
+        return joined.groupBy(TERM_KEY).agg(*named(**measures))
+
     def start(self) -> DataFrame:
         """Per learner: the right-hand side, and the sum and diagonal entry of the matrix row."""
         terms = self.cells.groupBy(TERM_KEY).agg(
@@ -48,11 +53,7 @@ class _TwoWayRidge:
 
     def multiply(self, learners: DataFrame) -> DataFrame:
         """Add ``product``: the matrix times the learners' ``direction``."""
-        terms = (
-            self.cells.join(learners.select("collection_id", "direction"), "collection_id")
-            .groupBy(TERM_KEY)
-            .agg(*named(mean=self._shrunk_mean("answers * direction")))
-        )
+        terms = self._per_term(learners, mean=self._shrunk_mean("answers * direction"))
         absorbed = self._per_learner(terms, absorbed="sum(answers * mean)")
         return learners.join(absorbed, "collection_id").selectExpr(
             *learners.columns, "weight * direction - absorbed AS product"
@@ -60,10 +61,8 @@ class _TwoWayRidge:
 
     def term_effects(self, learners: DataFrame) -> DataFrame:
         difficulty = self._shrunk_mean(f"{self.excess} - answers * effect")
-        return (
-            self.cells.join(learners.select("collection_id", "effect"), "collection_id")
-            .groupBy(TERM_KEY)
-            .agg(*named(answers="sum(answers)", failures="sum(failures)", difficulty=difficulty))
+        return self._per_term(
+            learners, answers="sum(answers)", failures="sum(failures)", difficulty=difficulty
         )
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from recallhouse.functions.expressions import ANSWERED, FAILED, RECALLED, named
 from recallhouse.functions.units import DAY_MS
 from recallhouse.operators import history
+from recallhouse.operators.skew import lookup_join
 from recallhouse.plans.study_data import card_history
 from recallhouse.schemas import CARD_KEY
 from recallhouse.session import ship_with_tasks
@@ -153,10 +154,9 @@ def card_memories(reviews: DataFrame, cards: DataFrame, as_of: datetime) -> Data
     log_days = " + ".join(f"weights[{n}] * {sql}" for n, sql in enumerate(FEATURES.values()))
     stability = f"least(greatest(exp({log_days}), {shortest}D), {longest}D)"
     days_since = f"greatest({int(as_of.timestamp() * 1000)} - last_id, 0) / {DAY_MS}"
+    cards = cards.selectExpr("collection_id", "id AS card_id").join(states, CARD_KEY, "left")
     return (
-        cards.selectExpr("collection_id", "id AS card_id")
-        .join(states, CARD_KEY, "left")
-        .join(weights, "collection_id", "left")
+        lookup_join(cards, weights, ["collection_id"], "left")
         .withColumn("weights", F.coalesce("weights", F.lit(common)))
         .selectExpr(
             *CARD_KEY,

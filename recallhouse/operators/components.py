@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from recallhouse.functions.expressions import named
+from recallhouse.operators.skew import hot_groups, lookup_join, salted_join
 from recallhouse.session import ship_with_tasks
 from recallhouse.settings import HOT_GROUP_ROWS
 from recallhouse.storage.scratch import Scratch, broadcast_if_few
@@ -46,11 +47,13 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, representatives: DataFrame) -> DataFrame:
+    moved = edges
     for end in ("a", "b"):
-        renamed = representatives.toDF("collection_id", end, f"new_{end}")
-        edges = edges.join(renamed, ["collection_id", end])
+        key = ["collection_id", end]
+        renamed = representatives.toDF(*key, f"new_{end}")
+        moved = salted_join(moved, renamed, key, hot_groups(edges, key))
     return (
-        edges.where("new_a != new_b")
+        moved.where("new_a != new_b")
         .selectExpr("collection_id", "least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         .distinct()
     )
@@ -79,8 +82,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = label(edges)
     for small, representatives in zip(reversed(finished), reversed(merges)):
-        inherited = representatives.join(
-            labels.withColumnRenamed("node", "merged"), ["collection_id", "merged"], "left"
-        ).selectExpr(*NODE_KEY, "nvl(component, merged) AS component")
+        key = ["collection_id", "merged"]
+        found = lookup_join(representatives, labels.toDF(*key, "component"), key, "left")
+        inherited = found.selectExpr(*NODE_KEY, "nvl(component, merged) AS component")
         labels = scratch.save(inherited.union(label(small)))[0]
     return labels

@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recallhouse.settings import HOT_GROUP_ROWS
+from recallhouse.functions.expressions import named
+from recallhouse.settings import BROADCAST_ROWS, HOT_GROUP_ROWS
 
 # Only the largest groups are listed. Any other holds less than one part in this many of all rows
 # and is processed in one piece.
@@ -26,11 +27,12 @@ class HotGroups(NamedTuple):
     pieces: Column  # how many pieces bring it within the limit; 1 for all other groups
 
 
-def _oversized(rows: DataFrame, value: str) -> HotGroups | None:
+def _oversized(rows: DataFrame, value: str, size: str = "1") -> HotGroups | None:
     limit = HOT_GROUP_ROWS.of(rows.sparkSession)
-    counts = rows.groupBy(F.expr(f"{value} AS value")).count().where(f"count > {limit}")
+    sizes = rows.groupBy(*named(value=value)).agg(*named(size=f"sum({size})"))
+    largest = sizes.where(f"size > {limit}").orderBy(F.desc("size")).limit(MOST_HOT_GROUPS)
     by_pieces = defaultdict(list)
-    for found, count in counts.orderBy(F.desc("count")).limit(MOST_HOT_GROUPS).collect():
+    for found, count in largest.collect():
         by_pieces[max(4 ** math.ceil(math.log(count / limit, 4)), _FEWEST_PIECES)].append(found)
     if not by_pieces:
         return None
@@ -43,9 +45,9 @@ def _oversized(rows: DataFrame, value: str) -> HotGroups | None:
     return HotGroups(F.expr(among(everyone)), F.expr(f"CASE {cases} ELSE 1 END"))
 
 
-def hot_groups(rows: DataFrame, key: Sequence[str]) -> HotGroups | None:
-    """The groups with more rows than ``settings.HOT_GROUP_ROWS``."""
-    return _oversized(rows, f"xxhash64({', '.join(key)})")
+def hot_groups(rows: DataFrame, key: Sequence[str], size: str = "1") -> HotGroups | None:
+    """The groups of more than ``settings.HOT_GROUP_ROWS``, if each row stands for ``size``."""
+    return _oversized(rows, f"xxhash64({', '.join(key)})", size)
 
 
 def hot_collections(rows: DataFrame) -> HotGroups | None:
@@ -68,12 +70,12 @@ class HotGroupFinder:
     def _collections(self) -> HotGroups | None:
         return hot_collections(self._origin)
 
-    def groups(self, rows: DataFrame, key: Sequence[str]) -> HotGroups | None:
+    def groups(self, rows: DataFrame, key: Sequence[str], size: str = "1") -> HotGroups | None:
         """Like ``hot_groups``, for a key that includes ``collection_id``."""
         if self._collections is None:
             return None
         suspected = self._collections.condition
-        hot = hot_groups(rows.where(suspected), key)
+        hot = hot_groups(rows.where(suspected), key, size)
         return hot and HotGroups(suspected & hot.condition, hot.pieces)
 
 
@@ -84,19 +86,29 @@ def salted_join(
     hot: HotGroups | None,
     how: str = "inner",
 ) -> DataFrame:
-    """A many-to-one inner or left join that spreads each ``hot`` key's rows over many tasks.
+    """A many-to-one inner, left, semi or anti join that spreads each ``hot`` key over many tasks.
 
-    Adaptive execution splits a skewed join by itself only if both sides are shuffled for it and
-    nothing after it relies on its partitioning. This covers the other cases: joining a group's
-    total back to its rows, and grouping by the join key afterwards. The salt is a hash of the row,
-    so a retried task sends every row the same way.
+    Adaptive execution would not do: it splits a skewed join only if both sides are shuffled for
+    it, nothing after it relies on its partitioning, and there are many partitions. The salt is a
+    hash of the row's values, so a retried task sends every row the same way.
     """
     if hot is None:
         return rows.join(lookup, list(key), how)
-    salt = F.pmod(F.hash(*rows.columns), hot.pieces)
+    # Hashing every column would keep Spark from pruning those that nothing else needs.
+    telling = ["id"] if "id" in rows.columns and "id" not in key else rows.columns
+    salt = F.pmod(F.hash(*telling), hot.pieces)
     every_salt = F.explode(F.sequence(F.lit(0), hot.pieces - 1))
     return (
         rows.withColumn("_salt", salt)
         .join(lookup.withColumn("_salt", every_salt), [*key, "_salt"], how)
         .drop("_salt")
     )
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a narrow table that is cheap to count: by broadcast if it is small, else salted."""
+    if lookup.count() <= BROADCAST_ROWS.of(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return salted_join(rows, lookup, key, hot_groups(rows, key), how)

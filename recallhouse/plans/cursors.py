@@ -11,16 +11,14 @@ from pyspark.sql import functions as F
 
 from recallhouse.functions.expressions import named
 from recallhouse.operators.keyed import stack
-from recallhouse.operators.skew import HotGroups, salted_join
+from recallhouse.operators.skew import lookup_join
 from recallhouse.schemas import CURSOR_KEY, CURSORS, ENTITIES, Entity
 
 
-def with_cursor(
-    rows: DataFrame, entity: Entity, cursors: DataFrame, hot: HotGroups | None = None
-) -> DataFrame:
+def with_cursor(rows: DataFrame, entity: Entity, cursors: DataFrame) -> DataFrame:
     """Add to each row its collection's watermark for this table, as ``last_processed``."""
     own = cursors.where(f"table_name = '{entity.name}'").drop("table_name")
-    joined = salted_join(rows, own, ["collection_id"], hot, "left")
+    joined = lookup_join(rows, own, ["collection_id"], "left")
     return joined.withColumn("last_processed", F.expr("nvl(last_processed, 0)"))
 
 

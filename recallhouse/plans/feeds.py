@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from recallhouse.functions.expressions import named
 from recallhouse.operators.keyed import latest, stack
+from recallhouse.operators.skew import hot_collections, salted_join
 from recallhouse.schemas import ROW_KEY, Entity
 from recallhouse.sources.exports import Exports
 
@@ -64,7 +65,8 @@ def fold_days(feed: DataFrame, entity: Entity) -> DataFrame:
     any number of days can be caught up with one write.
     """
     daily = last_delivered_per_day(feed).where(f"{entity.source_cursor} IS NOT NULL")
-    passing = daily.join(highest_of_earlier_days(daily, entity), DAY_KEY).where(
+    earlier = highest_of_earlier_days(daily, entity)
+    passing = salted_join(daily, earlier, DAY_KEY, hot_collections(feed)).where(
         f"earlier_highest IS NULL OR {entity.source_cursor} > earlier_highest"
     )
     return latest(passing.drop("earlier_highest"), ROW_KEY, ["batch_date"])

@@ -1,8 +1,8 @@
 """Which part of the report a batch of changed rows can affect."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from recallhouse.operators.skew import salted_join
 from recallhouse.plans.study_data import StudyData
 from recallhouse.schemas import CARD_KEY, NOTE_KEY, ROW_KEY
 
@@ -16,12 +16,14 @@ def affected_cards(changed: StudyData, versions: StudyData, current: StudyData)
     answered = versions.reviews.join(changed.reviews, ROW_KEY, "left_semi")
     touched = answered.select(CARD_KEY).union(changed.card_links.select(CARD_KEY)).distinct()
     named = versions.card_links.join(touched, CARD_KEY, "left_semi").select(NOTE_KEY)
-    siblings = current.card_links.join(named.union(changed.note_ids), NOTE_KEY, "left_semi")
+    notes = named.union(changed.note_ids).distinct()
+    siblings = current.join_by_note(current.card_links, notes, "left_semi")
     return siblings.select(CARD_KEY).union(touched).distinct()
 
 
 def only_cards(data: StudyData, cards: DataFrame) -> StudyData:
     """``data`` with the reviews of just these cards; a null card stands for reviews without one."""
-    same_card = F.expr("collection_id = wanted_collection AND card_id <=> wanted_card")
-    reviews = data.reviews.join(cards.toDF("wanted_collection", "wanted_card"), same_card, "semi")
-    return StudyData(reviews, data.cards, data.notes)
+    # Inside a struct, null equals null.
+    reviews, cards = (r.selectExpr("*", "struct(card_id) AS card") for r in (data.reviews, cards))
+    wanted = salted_join(reviews, cards, ["collection_id", "card"], data.hot.cards, "left_semi")
+    return StudyData(wanted.drop("card"), data.cards, data.notes, within=data)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from recallhouse.functions.expressions import named
 from recallhouse.language.labeller import NoteLabeller
 from recallhouse.operators.keyed import stack
+from recallhouse.operators.skew import lookup_join
 from recallhouse.plans.conform import conform
 from recallhouse.plans.cursors import cursor_keys
 from recallhouse.plans.load import Batches, extract, store
@@ -76,7 +77,7 @@ def load_or_roll_back(warehouse: Warehouse, sources: Batches, labeller: NoteLabe
 
     def without_refused(entity: Entity) -> DataFrame:
         refused = outcomes.where(f"table_name = '{entity.name}' AND status != 'loaded'")
-        return batches[entity].join(refused, "collection_id", "left_anti")
+        return lookup_join(batches[entity], refused, ["collection_id"], "left_anti")
 
     store(warehouse, {entity: without_refused(entity) for entity in batches}, above_cursors=True)
     with_cursors = outcomes.join(warehouse.read_cursors(), CURSOR_KEY, "left")

@@ -30,10 +30,11 @@ class StagedWrite(NamedTuple):
 
 def extract(sources: Batches, cursors: DataFrame, labeller: NoteLabeller | None) -> Batches:
     """The change batches: the source rows above their cursors, in the raw tables' columns."""
-    return {
-        entity: conform(entity, above_cursor(rows, entity, cursors), labeller)
-        for entity, rows in sources.items()
-    }
+
+    def batch(entity: Entity) -> DataFrame:
+        return conform(entity, above_cursor(sources[entity], entity, cursors), labeller)
+
+    return dict(zip(sources, side_by_side(cursors.sparkSession, batch, sources)))
 
 
 def stage(warehouse: Warehouse, batches: Batches, above_cursors: bool = False) -> list[StagedWrite]:

@@ -7,7 +7,7 @@ from recallhouse.functions.units import MINUTE_MS
 from recallhouse.operators import history
 from recallhouse.operators.skew import HotGroups
 from recallhouse.plans.study_data import StudyData
-from recallhouse.schemas import CARD_KEY, NOTE_KEY, REPORT, STAGING
+from recallhouse.schemas import NOTE_KEY, REPORT, STAGING
 
 # What a note's first answer is compared with. It is off the scale, so first answers stand out.
 EASE_BEFORE_FIRST = 10
@@ -20,8 +20,8 @@ def minutes_between(earlier: str, later: str) -> str:
 
 def staging(data: StudyData) -> DataFrame:
     """Every review with its note, word and language; those are null if card or note is missing."""
-    reviews = data.reviews.withColumnRenamed("id", "review_id")
-    return reviews.join(data.card_notes(data.note_labels), CARD_KEY, "left").select(*STAGING)
+    cards = data.join_by_note(data.card_links, data.note_labels)
+    return data.join_by_card(cards, "left").withColumnRenamed("id", "review_id").select(*STAGING)
 
 
 def learning_report(staged: DataFrame, hot_notes: HotGroups | None, sort: bool = True) -> DataFrame:

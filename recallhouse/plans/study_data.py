@@ -13,17 +13,48 @@ from recallhouse.functions.expressions import named
 from recallhouse.functions.text import as_term
 from recallhouse.language.gram_detector import ready_made_labeller
 from recallhouse.operators.history import Feature, with_history
-from recallhouse.operators.skew import HotGroupFinder, HotGroups
+from recallhouse.operators.keyed import stack
+from recallhouse.operators.skew import HotGroupFinder, HotGroups, salted_join
 from recallhouse.plans.conform import conform_cards, conform_notes, conform_reviews
-from recallhouse.schemas import CARD_KEY, NOTE_KEY, UNKNOWN
+from recallhouse.schemas import CARD_KEY, NOTE_KEY, ROW_KEY, UNKNOWN
 from recallhouse.sources.exports import Exports
 from recallhouse.storage.scratch import materialize
 
 
+class HotKeys:
+    """The cards and notes that are too large for one task. Each is looked for once, if needed."""
+
+    def __init__(self, reviews: DataFrame, cards: DataFrame):
+        self._reviews = reviews
+        self._cards = cards
+
+    @cached_property
+    def finder(self) -> HotGroupFinder:
+        owners = [table.select("collection_id") for table in (self._reviews, self._cards)]
+        return HotGroupFinder(stack(owners))
+
+    @cached_property
+    def cards(self) -> HotGroups | None:
+        """The cards with too many reviews."""
+        return self.finder.groups(self._reviews, CARD_KEY)
+
+    @cached_property
+    def notes(self) -> HotGroups | None:
+        """The notes with too many reviews."""
+        per_card = self._reviews.groupBy("collection_id", *named(id="card_id")).count()
+        return self.finder.groups(per_card.join(self._cards, ROW_KEY), NOTE_KEY, size="count")
+
+    @cached_property
+    def notes_by_cards(self) -> HotGroups | None:
+        """The notes with too many cards."""
+        return self.finder.groups(self._cards, NOTE_KEY)
+
+
 class StudyData:
     """Reviews, cards and notes with the warehouse's raw columns.
 
     ``label`` turns ``notes`` into raw notes. It is only called when words or languages are needed.
+    ``within`` is data that includes these rows and is cheaper to count; its hot keys are used.
     """
 
     def __init__(
@@ -32,12 +63,13 @@ class StudyData:
         cards: DataFrame,
         notes: DataFrame,
         label: Callable[[DataFrame], DataFrame] = lambda notes: notes,
+        within: "StudyData | None" = None,
     ):
         self.reviews = reviews
         self.cards = cards
         self._notes = notes
         self._label = label
-        self.skew = HotGroupFinder(reviews)
+        self.hot = within.hot if within else HotKeys(reviews, cards)
 
     @cached_property
     def notes(self) -> DataFrame:
@@ -66,16 +98,21 @@ class StudyData:
         """Each card with the note that it names, whether or not that exists."""
         return self.cards.selectExpr("collection_id", "id AS card_id", "note_id")
 
+    def join_by_note(self, cards: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows per card with rows per note, however many cards a note has."""
+        return salted_join(cards, notes, NOTE_KEY, self.hot.notes_by_cards, how)
+
+    def join_by_card(self, cards: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the reviews with rows per card, however many reviews a card has."""
+        return salted_join(self.reviews, cards, CARD_KEY, self.hot.cards, how)
+
     def card_notes(self, notes: DataFrame) -> DataFrame:
         """The cards of ``notes``, with whatever else that table says of their note."""
-        return self.card_links.join(notes, NOTE_KEY, "semi" if notes.columns == NOTE_KEY else "inner")
-
-    def with_note(self, rows: DataFrame, notes: DataFrame) -> DataFrame:
-        """Those of some rows per card that reach one of ``notes``, with its columns."""
-        bridge = self.card_notes(notes)
+        if notes.columns == NOTE_KEY:
+            return self.join_by_note(self.card_links, notes, "left_semi")
         # Spark takes a join's size to be the product of its sides, and would sooner broadcast the
         # reviews than this. Once written, it has a true size.
-        return rows.join(bridge if notes.columns == NOTE_KEY else materialize(bridge), CARD_KEY)
+        return materialize(self.join_by_note(self.card_links, notes))
 
     def counts_per_note(self, **conditions: str) -> DataFrame:
         """For each note that a reviewed card names, how many reviews meet each condition."""
@@ -88,14 +125,10 @@ class StudyData:
             .agg(*named(**{name: f"sum({name})" for name in conditions}))
         )
 
-    @cached_property
-    def hot_notes(self) -> HotGroups | None:
-        return self.skew.groups(self.reviews.join(self.card_links, CARD_KEY), NOTE_KEY)
-
     def note_history(self, notes: DataFrame, **features: Feature) -> DataFrame:
         """The reviews of ``notes`` with features of their note's history, across all its cards."""
-        reviews = self.with_note(self.reviews, notes)
-        return with_history(reviews, NOTE_KEY, ["id"], features, self.hot_notes)
+        reviews = self.join_by_card(self.card_notes(notes))
+        return with_history(reviews, NOTE_KEY, ["id"], features, self.hot.notes)
 
 
 def card_history(reviews: DataFrame, **features: Feature) -> DataFrame:

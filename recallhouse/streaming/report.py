@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recallhouse.language.labeller import NoteLabeller
 from recallhouse.operators.keyed import stack
-from recallhouse.operators.skew import HotGroupFinder
 from recallhouse.plans.conform import conform
 from recallhouse.plans.feeds import last_delivered
 from recallhouse.plans.impact import affected_cards, only_cards
@@ -19,9 +18,9 @@ from recallhouse.storage.table import CHANGES, Table
 from recallhouse.streaming.live_table import LiveTable
 
 
-def _report_rows(data: StudyData, skew: HotGroupFinder) -> DataFrame:
+def _report_rows(data: StudyData) -> DataFrame:
     staged = staging(data)
-    return with_progress(staged, skew.groups(staged, NOTE_KEY), sort=False)
+    return with_progress(staged, data.hot.finder.groups(staged, NOTE_KEY), sort=False)
 
 
 class LiveReport(LiveTable):
@@ -53,7 +52,7 @@ class LiveReport(LiveTable):
 
         side_by_side(self.spark, store_copy, ENTITIES)
         data = StudyData(*[table.read() for table in self.raw.values()])
-        self.table.replace(_report_rows(data, data.skew))
+        self.table.replace(_report_rows(data))
 
     def updates(self, reviews: DataFrame, cards: DataFrame, notes: DataFrame) -> DataFrame:
         # One query reads all three streams, so that the tables have a single writer.
@@ -76,10 +75,10 @@ class LiveReport(LiveTable):
 
     def _refresh_report(self, changed: StudyData) -> None:
         versions = StudyData(*[table.scan(table.commits()) for table in self.raw.values()])
-        current = StudyData(*[table.read() for table in self.raw.values()])
+        current = StudyData(*[table.read() for table in self.raw.values()], within=versions)
         with Scratch(self.spark) as scratch:
             cards = broadcast_if_few(*scratch.save(affected_cards(changed, versions, current)))
-            self.table.upsert(_report_rows(only_cards(current, cards), versions.skew))
+            self.table.upsert(_report_rows(only_cards(current, cards)))
 
     def read(self) -> DataFrame:
         return self.table.read().where("note_id IS NOT NULL")
