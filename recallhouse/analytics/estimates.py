@@ -1,5 +1,7 @@
 """Figures over all learners from mergeable sketches, whose size does not grow with the data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,14 +41,15 @@ def monthly_reach(data: StudyData) -> DataFrame:
             )
         )
     )
+    merged = named(reviews="sum(reviews)", notes=_distinct("notes"), learners=_distinct("learners"))
     return (
         months.selectExpr("*", "explode(array(date_format(month, 'yyyy-MM'), 'all')) AS period")
         .groupBy("language", "period")
-        .agg(*named(reviews="sum(reviews)", notes=_distinct("notes"), learners=_distinct("learners")))
+        .agg(*merged)
     )
 
 
-def rolling_active_cards(reviews: DataFrame, spans: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+def rolling_active_cards(reviews: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """For every study day, the different cards reviewed in the spans of days that end with it.
 
     Reviews are read once, into a sketch per day, which is then sent to each day it counts for.
@@ -65,7 +68,7 @@ def rolling_active_cards(reviews: DataFrame, spans: tuple[int, ...] = (1, 7, 30)
     )
 
 
-def answer_time_quantiles(reviews: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+def answer_time_quantiles(reviews: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of the answer time for each kind of review and grade."""
     shares = ", ".join(f"{percent / 100}D" for percent in percents)
     quantiles = f"percentile_approx(time, array({shares}), {QUANTILE_ACCURACY})"

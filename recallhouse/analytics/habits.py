@@ -90,9 +90,10 @@ def streaks(reviews: DataFrame) -> DataFrame:
 
 def cohorts(reviews: DataFrame) -> DataFrame:
     """Per month of the first review, how many learners are active each month after it."""
-    months = reviews.groupBy("collection_id", F.trunc(utc_date("id"), "month").alias("month")).count()
     return (
-        months.selectExpr("*", "min(month) OVER (PARTITION BY collection_id) AS cohort_month")
+        reviews.groupBy("collection_id", F.trunc(utc_date("id"), "month").alias("month"))
+        .count()
+        .selectExpr("*", "min(month) OVER (PARTITION BY collection_id) AS cohort_month")
         .groupBy("cohort_month", *named(months_since="int(months_between(month, cohort_month))"))
         .agg(*named(active_learners="count(*)", reviews="sum(count)"))
         .selectExpr("*", "max(active_learners) OVER (PARTITION BY cohort_month) AS cohort_size")

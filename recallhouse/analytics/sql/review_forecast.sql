@@ -5,6 +5,7 @@ WITH due AS (
     FROM revlog r JOIN cards c ON c.collection_id = r.collection_id AND c.id = r.cid
     GROUP BY r.collection_id, cid
 )
-SELECT collection_id, due_date, count(*) AS cards_due, coalesce(sum(seconds), 0) AS expected_seconds,
+SELECT collection_id, due_date, count(*) AS cards_due,
+       coalesce(sum(seconds), 0) AS expected_seconds,
        (sum(count(*)) OVER (PARTITION BY collection_id ORDER BY due_date))::BIGINT AS cards_due_by
 FROM due WHERE due_date IS NOT NULL GROUP BY collection_id, due_date

@@ -73,7 +73,7 @@ def report_changes(spark: SparkSession, folder: str) -> DataFrame:
     """For users of the report: the rows that merging in the feeds adds, removes or rewrites."""
     exports = Exports(spark, folder)
     labeller = ready_made_labeller(exports)
-    delivered = [conform(e, last_delivered(feed), labeller) for e, feed in exports.feeds().items()]
-    reviews, cards, notes = (conform(e, rows, labeller) for e, rows in exports.full_copies().items())
+    delivered = [conform(e, last_delivered(exports.feed(e)), labeller) for e in ENTITIES]
+    reviews, cards, notes = [conform(e, exports.full_copy(e), labeller) for e in ENTITIES]
     notes, *batch = side_by_side(spark, materialize, [notes, *delivered])
     return changes_by_merge(StudyData(reviews, cards, notes), StudyData(*batch))

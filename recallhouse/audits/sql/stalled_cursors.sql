@@ -1,5 +1,6 @@
 -- uses: skipped_rows_audit
 SELECT collection_id, min(batch_date) AS stalled_since,
-       epoch_ms(max(last_processed)) AS stalled_until, count(*) FILTER (NOT key_seen) AS lost_reviews
+       epoch_ms(max(last_processed)) AS stalled_until,
+       count(*) FILTER (NOT key_seen) AS lost_reviews
 FROM skipped_rows_audit
 WHERE table_name = 'revlog' AND epoch_ms(last_processed)::DATE > batch_date GROUP BY ALL

@@ -48,8 +48,9 @@ class ExternalDetector:
             predict = load()
             for texts in batches:
                 encoded = texts.dictionary_encode()
-                codes = pa.array(_predict_each(predict, encoded.dictionary.to_pylist()), pa.string())
-                yield pa.StructArray.from_arrays([codes.take(encoded.indices)], ["language"])
+                codes = _predict_each(predict, encoded.dictionary.to_pylist())
+                languages = pa.array(codes, pa.string()).take(encoded.indices)
+                yield pa.StructArray.from_arrays([languages], ["language"])
 
         # Declared nondeterministic so that a later filter does not run the model a second time.
         self._verdict = verdict.asNondeterministic()

@@ -1,6 +1,7 @@
 """Adds up the weights of the character grams in a batch of texts, inside one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,48 +21,53 @@ _POINT_BITS = 21
 _DIVIDER = 2**_POINT_BITS - 1
 
 # Texts are scored in blocks of about this many characters times languages, to bound memory.
-_BLOCK_CELLS = 2**20
+_BLOCK_CELLS = 2**18
+
+
+def _code_points(text: str) -> np.ndarray:
+    """Each code point plus one, so that 0 is free to mean that a gram has ended."""
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64) + 1
+
+
+def _grams_from(points: np.ndarray) -> np.ndarray:
+    """For each position, the packed grams of every length that start there."""
+    shifted = [np.roll(points, -n) << (_POINT_BITS * n) for n in range(LONGEST_GRAM)]
+    return np.column_stack(list(accumulate(shifted)))
 
 
 def pack_weights(table: pa.Table) -> dict:
-    """Turn rows of ``gram``, ``language`` and ``weight`` into a matrix of grams by languages.
+    """Turn rows of ``gram``, ``language`` and ``weight`` into a matrix of languages by grams.
 
-    Its last row stands for all unknown grams.
+    Its last column stands for all unknown grams. ``known`` has a bit for each weight that is given.
     """
     languages = sorted(table["language"].unique().to_pylist())
     grams = table["gram"].combine_chunks().dictionary_encode()
-    packed = np.array([_pack_gram(gram) for gram in grams.dictionary.to_pylist()], np.int64)
-    codes, row_of_gram = np.unique(packed, return_inverse=True)
+    lengths = pc.utf8_length(grams.dictionary).to_numpy()
+    every_gram = _grams_from(_code_points("".join(grams.dictionary.to_pylist())))
+    codes = every_gram[np.cumsum(lengths) - lengths, lengths - 1]
     cells = (
-        row_of_gram[grams.indices.to_numpy()],
         pc.index_in(table["language"], pa.array(languages, pa.string())).to_numpy(),
+        grams.indices.to_numpy(),
     )
-    weights = np.zeros((len(codes) + 1, len(languages)))
-    known = np.zeros(weights.shape, bool)
+    weights = np.zeros((len(languages), len(codes) + 1))
+    given = np.zeros(weights.shape, bool)
     weights[cells] = table["weight"].to_numpy()
-    known[cells] = True
+    given[cells] = True
+    known = np.packbits(given, axis=0)
     return {"languages": languages, "codes": codes, "weights": weights, "known": known}
 
 
-def _pack_gram(gram: str) -> int:
-    return sum((ord(character) + 1) << (_POINT_BITS * n) for n, character in enumerate(gram))
-
-
 def _totals(matrix: dict, texts: Sequence[str]) -> np.ndarray:
     """Each text's total per language; minus infinity where none of its grams has a weight."""
-    joined = "".join(f" {text} \0" for text in texts)
-    points = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.int64) + 1
+    points = _code_points("".join(f" {text} \0" for text in texts))
     bounds = np.cumsum([0, *(len(text) + 3 for text in texts)])
     points[bounds[1:] - 1] = _DIVIDER
-    codes = matrix["codes"]
-    grams, totals, hit = 0, 0.0, False
-    for offset in range(LONGEST_GRAM):
-        grams = grams | np.roll(points, -offset) << (_POINT_BITS * offset)
-        rows = np.searchsorted(codes, grams)
-        rows[codes.take(rows, mode="clip") != grams] = len(codes)
-        totals = totals + np.add.reduceat(matrix["weights"].take(rows, axis=0), bounds[:-1])
-        hit = hit | np.logical_or.reduceat(matrix["known"].take(rows, axis=0), bounds[:-1])
-    return np.where(hit, totals, -np.inf)
+    found = pc.index_in(_grams_from(points).ravel(), pa.array(matrix["codes"]))
+    columns = found.fill_null(len(matrix["codes"])).to_numpy().astype(np.intp)
+    starts = bounds[:-1] * LONGEST_GRAM
+    totals = np.add.reduceat(matrix["weights"].take(columns, axis=1), starts, axis=1)
+    hits = np.bitwise_or.reduceat(matrix["known"].take(columns, axis=1), starts, axis=1)
+    return np.where(np.unpackbits(hits, axis=0, count=len(totals)), totals, -np.inf).T
 
 
 def judge_texts(matrix: dict, texts: pa.Array) -> pa.StructArray:

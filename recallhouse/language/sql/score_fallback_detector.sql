@@ -1,7 +1,7 @@
 -- uses: usable_samples, text_grams, fit_fallback_profiles
 WITH languages AS (
-    SELECT language,
-           -ln(sum(occurrences) + (SELECT count(DISTINCT gram) FROM fit_fallback_profiles)) AS unseen
+    SELECT language, -ln(sum(occurrences)
+                         + (SELECT count(DISTINCT gram) FROM fit_fallback_profiles)) AS unseen
     FROM fit_fallback_profiles GROUP BY language
 ), asked AS (
     SELECT sample_id, gram, occurrences AS times,

@@ -20,8 +20,8 @@ class _TwoWayRidge:
     """The normal equations over ``cells``: one row per learner and term."""
 
     def __init__(self, cells: DataFrame, penalty: float):
-        overall = Observation()
-        self.cells = materialize(cells.observe(overall, *named(rate="sum(failures) / sum(answers)")))
+        overall, rate = Observation(), named(rate="sum(failures) / sum(answers)")
+        self.cells = materialize(cells.observe(overall, *rate))
         self.excess = f"(failures - {overall.get['rate'] or 0}D * answers)"
         self.penalty = f"{penalty}D"
         self.hot_terms = hot_groups(self.cells, TERM_KEY)
@@ -91,7 +91,9 @@ def _step(system: _TwoWayRidge, learners: DataFrame) -> DataFrame:
     )
 
 
-def difficulty_ratings(cells: DataFrame, penalty: float = 10, tolerance: float = 0.002) -> DataFrame:
+def difficulty_ratings(
+    cells: DataFrame, penalty: float = 10, tolerance: float = 0.002
+) -> DataFrame:
     """Each term's effect on the chance of failure, provably within ``tolerance`` of the optimum.
 
     ``cells`` has each learner's ``answers`` and ``failures`` per term.

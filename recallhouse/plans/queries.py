@@ -14,7 +14,7 @@ from recallhouse.operators.keyed import latest, merge, stack
 from recallhouse.plans import cursors, feeds, limits, load
 from recallhouse.plans.conform import conform, conform_cards, conform_notes, conform_reviews
 from recallhouse.plans.refresh import refresh, refresh_files
-from recallhouse.plans.report import staging
+from recallhouse.plans.report import report_without_staging, staging
 from recallhouse.plans.study_data import read_study_data
 from recallhouse.plans.warehouse import Warehouse, with_lineage
 from recallhouse.schemas import CARDS, CURSOR_KEY, ENTITIES, NOTES, REVIEWS, ROW_KEY, Entity
@@ -53,15 +53,16 @@ def staged_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_report(spark: SparkSession, folder: str) -> DataFrame:
     """Store the learning report: each review's place in its note's history, and its progress."""
-    warehouse = _new_warehouse(spark)
-    warehouse.rebuild(read_study_data(spark, folder))
-    return warehouse.report.read()
+    table = _new_warehouse(spark).report
+    table.replace(report_without_staging(read_study_data(spark, folder)))
+    return table.read()
 
 
 def _store_full_copy(
     warehouse: Warehouse, exports: Exports, entity: Entity, labeller: NoteLabeller | None
 ) -> None:
-    warehouse.raw[entity].replace(with_lineage(conform(entity, exports.full_copy(entity), labeller)))
+    rows = conform(entity, exports.full_copy(entity), labeller)
+    warehouse.raw[entity].replace(with_lineage(rows))
 
 
 def _merge_feed(

@@ -18,10 +18,20 @@ def minutes_between(earlier: str, later: str) -> str:
     return f"(({later} - nvl({earlier}, {later})) div {MINUTE_MS} + 1)"
 
 
+def _as_staged(reviews: DataFrame) -> DataFrame:
+    return reviews.withColumnRenamed("id", "review_id").select(*STAGING)
+
+
 def staging(data: StudyData) -> DataFrame:
     """Every review with its note, word and language; those are null if card or note is missing."""
     cards = data.join_by_note(data.card_links, data.note_labels)
-    return data.join_by_card(cards, "left").withColumnRenamed("id", "review_id").select(*STAGING)
+    return _as_staged(data.join_by_card(cards, "left"))
+
+
+def report_without_staging(data: StudyData) -> DataFrame:
+    """The report straight from the raw tables, for when the staging table is not wanted."""
+    reviews = data.join_by_card(data.card_notes(data.note_labels))
+    return learning_report(_as_staged(reviews), data.hot.notes)
 
 
 def learning_report(staged: DataFrame, hot_notes: HotGroups | None, sort: bool = True) -> DataFrame:

@@ -90,13 +90,12 @@ class Warehouse:
         part = self.cursors[entity]
         part.replace(part.read().selectExpr(*CURSOR_KEY, "0L AS last_processed"))
 
-    def rebuild(self, data: StudyData | None = None) -> None:
+    def rebuild(self) -> None:
         """Replace the staging table, then the report built from it.
 
-        Both are built in full, from the stored raw tables unless ``data`` is given: an edited note
-        or a moved card changes rows of any age.
+        Both are built in full, because an edited note or a moved card changes rows of any age.
         """
-        self.staging.replace(staging(data or self.study_data()))
+        self.staging.replace(staging(self.study_data()))
         staged = self.staging.read().where("note_id IS NOT NULL")
         hot_notes = HotGroupFinder(staged).groups(staged, NOTE_KEY)
         self.report.replace(learning_report(staged, hot_notes))

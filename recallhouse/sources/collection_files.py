@@ -44,10 +44,10 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
 
     A copy dates from its file's modification time.
     """
-    files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     number = F.regexp_extract("path", r"/(\d+)/[^/]+$", 1).try_cast("bigint")
     misplaced = F.raise_error(F.format_string("%s is not in a collection's folder", "path"))
-    return files.load(folder).select(
+    return files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.coalesce(number, misplaced).alias("collection_id"),
         F.col("modificationTime").alias("copied_at"),

@@ -34,12 +34,16 @@ class Exports:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(schemas.ddl(TABLES[table])).parquet(self._location(table))
 
+    def size(self, table: str) -> int:
+        """The bytes in a table's files."""
+        return SharedPath(self.spark, self._location(table)).size()
+
     def spread(self, rows: DataFrame, table: str) -> DataFrame:
         """Deal out a table's rows to all cores if its scan is too small to occupy them."""
-        size = SharedPath(self.spark, self._location(table)).size()
-        cores = self.spark.sparkContext.defaultParallelism
+        size, cores = self.size(table), self.spark.sparkContext.defaultParallelism
         tasks = min(cores, size // _TEXT_TASK_BYTES)
-        return rows.repartition(tasks) if tasks > 1 and size < cores * _SCAN_TASK_BYTES else rows
+        idles_half = 2 * size < cores * _SCAN_TASK_BYTES
+        return rows.repartition(tasks) if tasks > 1 and idles_half else rows
 
     def read_spread(self, table: str) -> DataFrame:
         """Read a table for costly work on each row."""

@@ -9,12 +9,13 @@ from recallhouse.session import ship_with_tasks
 
 ship_with_tasks(__name__, Entity.__module__)
 
-# The SQLite header: its length and first bytes, and where it keeps the page size and the journal
-# mode (1 for a rollback journal, 2 for a write-ahead log).
+# The SQLite header: its length and first bytes, and where it keeps the page size (1 for 65,536),
+# the journal mode (1 for a rollback journal, 2 for a write-ahead log) and the number of pages.
 _HEADER_BYTES = 100
 _SIGNATURE = b"SQLite format 3\x00"
 _PAGE_SIZE = slice(16, 18)
 _JOURNAL_MODE = slice(18, 20)
+_PAGE_COUNT = slice(28, 32)
 
 _INTEGER_BITS = {"smallint": 16, "int": 32, "bigint": 64}
 _NAME_IN_FILE = {"left_packed": "left"}
@@ -43,6 +44,13 @@ def _fits(column: str, data_type: str) -> str:
     return f"({value} IS NULL OR {in_range})"
 
 
+def _ends_inside_a_page(content: bytes) -> bool:
+    """SQLite notices whole pages that are missing, but fills up a partial one with zeros."""
+    size, count = (int.from_bytes(content[field]) for field in (_PAGE_SIZE, _PAGE_COUNT))
+    whole_pages, rest = divmod(len(content), size if size > 1 else 2**16)
+    return rest > 0 and not 0 < count <= whole_pages
+
+
 @contextmanager
 def open_copy(content: bytes | None) -> Iterator[sqlite3.Connection]:
     """A connection to the database in ``content``; its errors come as ``UnreadableFile``."""
@@ -50,8 +58,7 @@ def open_copy(content: bytes | None) -> Iterator[sqlite3.Connection]:
         raise UnreadableFile("no content")
     if len(content) < _HEADER_BYTES or not content.startswith(_SIGNATURE):
         raise UnreadableFile("not an SQLite database")
-    page_size = int.from_bytes(content[_PAGE_SIZE], "big")
-    if len(content) % (page_size if page_size > 1 else 2**16):
+    if _ends_inside_a_page(content):
         raise UnreadableFile("cut off inside a page")
     image = bytearray(content)
     if image[_JOURNAL_MODE] == b"\x02\x02":

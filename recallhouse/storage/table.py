@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recallhouse.operators.keyed import latest, stack
+from recallhouse.operators.keyed import latest
 from recallhouse.schemas import Schema, ddl
 from recallhouse.storage.paths import SharedPath
 from recallhouse.storage.scratch import broadcast_if_few, write_counted
@@ -116,7 +116,7 @@ class Table:
         """Write rows, one per key, without showing them to readers yet."""
         commits = self.commits()
         version, folder = _next_version(commits), uuid.uuid4().hex
-        stamped = rows.selectExpr(*[f"`{name}`" for name in self.schema], f"{version} AS {_VERSION}")
+        stamped = rows.select(*self.schema, F.lit(version).alias(_VERSION))
         count = write_counted(stamped, f"{self.location}/data/{folder}")
         if count and not _row_count(commits):
             kind = SNAPSHOT

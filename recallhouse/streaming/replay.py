@@ -1,29 +1,42 @@
 """File streams of source rows, and replaying exported tables through them."""
 
 from collections.abc import Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recallhouse.schemas import ddl
-from recallhouse.session import side_by_side
+from recallhouse.session import side_by_side, temporarily
 from recallhouse.sources.exports import TABLES, Exports
 from recallhouse.storage.paths import SharedPath
 from recallhouse.storage.scratch import Scratch
 from recallhouse.streaming.live_table import LiveTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_INPUT_BYTES_PER_PARTITION = 2**18
+
+# A query copies the session's settings when it starts, so only one may be starting at a time.
+_STARTING = Lock()
+
 
 def read_inbox(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The stream of Parquet files that appear below a folder, under a table's declared schema."""
     return spark.readStream.schema(ddl(TABLES[table])).parquet(folder, recursiveFileLookup=True)
 
 
+def _state_partitions(exports: Exports, tables: Sequence[str]) -> int:
+    """The session's number, or fewer for small tables: Spark never coalesces a stream's state."""
+    enough = 1 + sum(map(exports.size, tables)) // _INPUT_BYTES_PER_PARTITION
+    return min(enough, int(exports.spark.conf.get(_PARTITIONS)))
+
+
 def replay(exports: Exports, tables: Sequence[str], job: LiveTable, waves: int = 3) -> None:
     """Send whole exported tables through a job, in waves that follow no order of the rows.
 
     The job is started anew for each wave and stops after it, as a scheduled one would.
     """
-    spark = exports.spark
+    spark, partitions = exports.spark, _state_partitions(exports, tables)
     with Scratch(spark) as scratch:
 
         def deal(table: str) -> DataFrame:
@@ -38,4 +51,6 @@ def replay(exports: Exports, tables: Sequence[str], job: LiveTable, waves: int =
                 waiting = SharedPath(spark, f"{scratch.location}/waiting/{part}")
                 if waiting.exists():
                     waiting.move_to(SharedPath(spark, f"{scratch.location}/inbox/{part}"))
-            job.start(*streams).awaitTermination()
+            with _STARTING, temporarily(spark, {_PARTITIONS: partitions}):
+                query = job.start(*streams)
+            query.awaitTermination()

@@ -1,10 +1,10 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from recallhouse.session import build_session
-from recallhouse.settings import BROADCAST_ROWS, HOT_GROUP_ROWS
-from tests.samples import odd_tables, write_exports
+from recallhouse.session import build_session, temporarily
+from tests.samples import AS_IF_HUGE, odd_tables, write_exports
 
 
 @pytest.fixture(scope="session")
@@ -34,31 +34,13 @@ def data_dir():
 @pytest.fixture
 def configure(spark):
     """Sets Spark settings for one test."""
-    before = {}
-
-    def apply(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, str(value))
-
-    yield apply
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(temporarily(spark, settings))
 
 
 @pytest.fixture
 def as_if_huge(configure):
-    """Makes small inputs take the paths meant for large ones: groups split, nothing broadcast."""
-    configure(
-        {
-            HOT_GROUP_ROWS.key: 4,
-            BROADCAST_ROWS.key: 0,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-        }
-    )
+    configure(AS_IF_HUGE)
 
 
 @pytest.fixture(scope="session")

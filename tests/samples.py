@@ -12,12 +12,20 @@ from pyspark.sql import functions as F
 
 from recallhouse.language.labeller import NoteLabeller
 from recallhouse.schemas import ddl
+from recallhouse.settings import BROADCAST_ROWS, HOT_GROUP_ROWS
 from recallhouse.sources.exports import TABLES
 
 T = 1_700_000_000_000
 MINUTE = 60_000
 DAY = 86_400_000
 
+# Settings under which small inputs take the paths meant for large ones.
+AS_IF_HUGE = {
+    HOT_GROUP_ROWS.key: 4,
+    BROADCAST_ROWS.key: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 _ARROW_TYPES = {
     "smallint": pa.int16(),
     "int": pa.int32(),

@@ -35,6 +35,7 @@ READABLE = [
     WHOLE,
     database_file(**CONTENT, then="CREATE TABLE decks (id); ALTER TABLE cards ADD flags"),
     database_file(**CONTENT, then="ALTER TABLE notes RENAME flds TO FLDS"),
+    WHOLE + b"padding",
     WHOLE[:18] + b"\x02\x02" + WHOLE[20:],
 ]
 

@@ -65,6 +65,7 @@ def test_answer_time_quantiles(spark, folder):
         assert row[:3] == (*key, len(times))
         slack = 0.001 * len(times) + 1
         for share, seconds in zip((0.5, 0.9, 0.99), row[3:]):
-            first, last = bisect_left(times, seconds * 1000) + 1, bisect_right(times, seconds * 1000)
+            time = seconds * 1000
+            first, last = bisect_left(times, time) + 1, bisect_right(times, time)
             assert first <= last
             assert first - slack <= share * len(times) <= last + slack

@@ -104,7 +104,7 @@ def test_recall_predictions_beat_the_base_rate_on_later_reviews(spark, data_dir)
 def test_a_prediction_knows_nothing_of_its_own_answer_or_of_later_ones(spark, tmp_path, odd_folder):
     def predictions(folder):
         scored = queries.predict_recall(spark, folder, train_until=instant(T + 20 * DAY))
-        return {row[:2]: row[2] for row in rows(scored, "review_id", "collection_id", "probability")}
+        return {(row.review_id, row.collection_id): row.probability for row in scored.collect()}
 
     original = predictions(odd_folder)
     assert all(0 < chance < 1 for chance in original.values())

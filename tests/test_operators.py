@@ -19,11 +19,10 @@ KEY = ["collection_id", "item"]
 def events():
     rng = random.Random(0)
     slice_ms = history.SLICE_MS
-    ids = {*rng.sample(range(-5 * slice_ms, 40 * slice_ms), 400), -1, 0, slice_ms - 1, slice_ms}
-    return [
-        (rng.choice([1, 1, 2]), rng.choice([0] * 20 + [*range(30)]), id, rng.choice([None, 1, 2, 3]))
-        for id in sorted(ids)
-    ]
+    edges = {-1, 0, slice_ms - 1, slice_ms}
+    ids = sorted(edges.union(rng.sample(range(-5 * slice_ms, 40 * slice_ms), 400)))
+    items, values = [0] * 20 + [*range(30)], [None, 1, 2, 3]
+    return [(rng.choice([1, 1, 2]), rng.choice(items), id, rng.choice(values)) for id in ids]
 
 
 @pytest.mark.parametrize("limit", [1_000, 20, 1], ids=["whole", "largest sliced", "all sliced"])

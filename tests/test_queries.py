@@ -1,37 +1,63 @@
 """Every query against its plain SQL statement, and on tables without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from recallhouse import catalog, plain_sql
+from recallhouse.session import temporarily
 from tests.comparing import assert_same_table, duck
-from tests.samples import write_exports
+from tests.samples import AS_IF_HUGE, write_exports
 
 QUERIES = catalog.all_queries()
 STATED = [name for name in QUERIES if plain_sql.has_statement(name)]
 
 
-def assert_matches_statement(spark, name, folder):
+def run_selected(request, spark, folder):
+    """Futures of the queries that the selected tests ask this fixture for.
+
+    Small jobs leave most cores idle, so several run at a time.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {
+            name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name])
+            for name in (test.callspec.params["name"] for test in tests)
+        }
+
+
+@pytest.fixture(scope="module")
+def on_samples(request, spark, data_dir):
+    return run_selected(request, spark, f"{data_dir}/sf0.01")
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_folder):
+    with temporarily(spark, {**AS_IF_HUGE, "spark.sql.session.timeZone": "Asia/Kathmandu"}):
+        return run_selected(request, spark, odd_folder)
+
+
+@pytest.fixture(scope="module")
+def on_nothing(request, spark, tmp_path_factory):
+    return run_selected(request, spark, write_exports(tmp_path_factory.mktemp("empty")))
+
+
+def assert_matches_statement(result, name, folder):
     expected = duck(folder, plain_sql.statement(name))
     assert expected.num_rows
-    assert_same_table(QUERIES[name](spark, folder).toArrow(), expected)
+    assert_same_table(result, expected)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_sample_exports(spark, data_dir, name):
-    assert_matches_statement(spark, name, f"{data_dir}/sf0.01")
+def test_sample_exports(on_samples, data_dir, name):
+    assert_matches_statement(on_samples[name].result(), name, f"{data_dir}/sf0.01")
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_odd_rows_with_split_groups_far_from_utc(spark, odd_folder, as_if_huge, configure, name):
-    configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
-    assert_matches_statement(spark, name, odd_folder)
-
-
-@pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory):
-    return write_exports(tmp_path_factory.mktemp("empty"))
+def test_odd_rows_with_split_groups_far_from_utc(on_odd_rows, odd_folder, name):
+    assert_matches_statement(on_odd_rows[name].result(), name, odd_folder)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_folder, name):
-    assert QUERIES[name](spark, empty_folder).collect() == []
+def test_empty_tables_give_no_rows(on_nothing, name):
+    assert on_nothing[name].result().num_rows == 0

@@ -52,7 +52,8 @@ def inbox(spark, tmp_path):
 
 def test_a_late_delivery_does_not_overwrite_a_later_one(inbox):
     reviews = inbox(LiveReviews, "revlog_feed")
-    reviews.deliver(revlog_feed=[delivered(5, 3, review(1, 1, None)), delivered(1, 2, review(2, 1))])
+    first = [delivered(5, 3, review(1, 1, None)), delivered(1, 2, review(2, 1))]
+    reviews.deliver(revlog_feed=first)
     late = [delivered(2, 2, review(1, 1, 1)), delivered(7, 3, review(2, 1, 4))]
     stored = reviews.deliver_with_crash_at("compact_if_due", revlog_feed=late)
     assert rows(stored, "id", "ease") == [(1, None), (2, 4)]
