@@ -18,7 +18,7 @@ from recallhouse.functions.expressions import (
 from recallhouse.functions.units import utc_date
 from recallhouse.operators.history import previous
 from recallhouse.plans.study_data import StudyData, card_history
-from recallhouse.schemas import CARD_KEY, NOTE_KEY
+from recallhouse.schemas import NOTE_KEY
 
 # A review more than this many days overdue is very late.
 LATE_DAYS = 7
@@ -26,14 +26,11 @@ LATE_DAYS = 7
 
 def daily_activity(data: StudyData) -> DataFrame:
     """Reviews, notes, failures and study time per collection, day and language."""
-    per_card = data.reviews.groupBy(*CARD_KEY, utc_date("id").alias("study_date")).agg(
-        *named(reviews="count(*)", failures=f"count_if({FAILED})", seconds="sum(time)")
-    )
     first_day = "min(study_date) OVER (PARTITION BY collection_id, note_id)"
     per_note = (
-        per_card.join(data.card_notes(data.note_labels), CARD_KEY)
-        .groupBy(*NOTE_KEY, "study_date", "language")
-        .agg(*named(reviews="sum(reviews)", failures="sum(failures)", seconds="sum(seconds)"))
+        data.join_by_card(data.card_notes(data.note_labels))
+        .groupBy(*NOTE_KEY, utc_date("id").alias("study_date"), "language")
+        .agg(*named(reviews="count(*)", failures=f"count_if({FAILED})", seconds="sum(time)"))
         .selectExpr("*", f"study_date = {first_day} AS is_new")
     )
     return per_note.groupBy("collection_id", "study_date", "language").agg(

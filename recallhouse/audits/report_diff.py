@@ -8,7 +8,7 @@ from recallhouse.plans.impact import affected_cards, only_cards
 from recallhouse.plans.report import learning_report, staging
 from recallhouse.plans.study_data import StudyData
 from recallhouse.schemas import REVIEW_KEY, ROW_KEY
-from recallhouse.storage.scratch import Scratch, broadcast_if_few
+from recallhouse.storage.scratch import materialize_lookup
 
 # The report's columns by what they describe. The others follow from these.
 ASPECTS = {
@@ -49,8 +49,7 @@ def changes_by_merge(stored: StudyData, batch: StudyData) -> DataFrame:
     versions = StudyData(*[target.union(rows.select(target.columns)) for target, rows in pairs])
     before = StudyData(*stored.tables, within=versions)
     after = StudyData(*[merge(target, rows, ROW_KEY) for target, rows in pairs], within=versions)
-    scratch = Scratch(stored.reviews.sparkSession)
-    cards = broadcast_if_few(*scratch.save(affected_cards(batch, versions, after)))
+    cards = materialize_lookup(affected_cards(batch, versions, after))
 
     def report_of(data: StudyData) -> DataFrame:
         return learning_report(staging(only_cards(data, cards)), data.hot.notes, sort=False)

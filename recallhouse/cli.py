@@ -17,11 +17,11 @@ from recallhouse.session import build_session
 from recallhouse.sources.exports import Exports
 
 _OPTIONS = {
-    "name": {"help": "a name that 'list' shows", "metavar": "name"},
+    "name": {"help": "a name that 'list' shows"},
     "--source": {"required": True, "help": "folder of exported tables"},
     "--warehouse": {"required": True, "help": "folder of the warehouse"},
     "--output": {"help": "new folder for the result as Parquet; without it, some rows are shown"},
-    "--since": {"type": date.fromisoformat, "help": "read only the feeds, from this day on"},
+    "--since": {"type": date.fromisoformat, "help": "skip what arrived before this day"},
     "--files": {"help": "folder of <collection id>/<database file>, instead of the export"},
     "--detectors": {"help": "folder of trained detectors, instead of the exported weights"},
     "--to": {"required": True, "help": "folder for the trained detectors"},
@@ -69,7 +69,8 @@ def _refresh(args: argparse.Namespace) -> None:
 def _refresh_files(args: argparse.Namespace) -> None:
     """Load the learners' database files, then rebuild the derived tables."""
     spark = _spark(args)
-    refresh_files(spark, args.source, args.warehouse, _labeller(spark, args), args.files)
+    labeller = _labeller(spark, args)
+    refresh_files(spark, args.source, args.warehouse, labeller, args.since, args.files)
 
 
 def _rebuild(args: argparse.Namespace) -> None:
@@ -98,11 +99,11 @@ def _train(args: argparse.Namespace) -> None:
     train_detectors(Exports(_spark(args), args.source).read_spread("language_samples"), args.to)
 
 
-_LOADING = ["--source", "--warehouse", "--detectors", "--languages"]
+_LOADING = ["--source", "--warehouse", "--detectors", "--languages", "--since"]
 _COMMANDS = {
     "list": (_list, []),
     "query": (_query, ["name", "--source", "--output"]),
-    "refresh": (_refresh, [*_LOADING, "--since"]),
+    "refresh": (_refresh, _LOADING),
     "refresh-files": (_refresh_files, [*_LOADING, "--files"]),
     "rebuild": (_rebuild, ["--warehouse"]),
     "check": (_check, ["--warehouse"]),

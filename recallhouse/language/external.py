@@ -1,17 +1,15 @@
 """Plugging in pretrained detectors that are Python code: a model runtime, a library, an own model.
 
 A loader takes no arguments and returns a function from a list of texts to their language codes.
-It runs on the executors, so a model is never pickled or held by the application's own process.
+It runs on the executors, so a model need not be picklable.
 """
 
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import partial
 from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +24,8 @@ ship_with_tasks(__name__)
 Predict = Callable[[list[str]], Sequence[str | None]]
 Loader = Callable[[], Predict]
 
+LARGEST_MODEL_FILE = 2**29
+
 
 def _predict_each(predict: Predict, texts: list[str]) -> list[str | None]:
     """Predict a batch. A text that the model fails on has no language and spoils no other."""
@@ -57,20 +57,19 @@ class ExternalDetector:
 
     @classmethod
     def from_file(
-        cls, spark: SparkSession, location: str, load: Callable[[str], Predict]
+        cls, spark: SparkSession, location: str, load: Callable[[bytes], Predict]
     ) -> "ExternalDetector":
-        """Ship a model file to each executor once; ``load`` gets the path of the local copy."""
-        spark.sparkContext.addFile(location)
-        return cls(partial(_load_shipped, load, location.rpartition("/")[2]))
+        """Broadcast a model file, whose content ``load`` gets on the executors."""
+        if SharedPath(spark, location).size() > LARGEST_MODEL_FILE:
+            raise ValueError(f"{location} is too large to broadcast; pass a loader that reads it")
+        file = spark.read.load(location, "binaryFile").first()
+        content = spark.sparkContext.broadcast(bytes(file.content))
+        return cls(lambda: load(content.value))
 
     def judge(self, rows: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
         return rows.withColumns({name: self._verdict(text) for name, text in texts.items()})
 
 
-def _load_shipped(load: Callable[[str], Predict], name: str) -> Predict:
-    return load(SparkFiles.get(name))
-
-
 def save_gram_model(weights: DataFrame, location: str) -> None:
     """Export one detector's weights as a model file for ``load_gram_model``."""
     limit = DETECTOR_CELLS.of(weights.sparkSession)
@@ -82,8 +81,8 @@ def save_gram_model(weights: DataFrame, location: str) -> None:
     SharedPath(weights.sparkSession, location).write(content.getvalue())
 
 
-def load_gram_model(path: str) -> Predict:
+def load_gram_model(content: bytes) -> Predict:
     """Load a file written by ``save_gram_model``."""
-    with np.load(path) as file:
+    with np.load(BytesIO(content)) as file:
         matrix = dict(file)
     return lambda texts: judge_texts(matrix, pa.array(texts)).field("language").to_pylist()

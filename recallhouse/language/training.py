@@ -52,6 +52,7 @@ def profiles_table(spark: SparkSession, folder: str) -> Table:
 
 def usable_samples(samples: DataFrame, held_out: bool) -> DataFrame:
     """The training or test phrases that have a label and enough text, as ``cleaned``."""
+    # Exploding keeps Spark from moving the filter ahead, where it would clean each phrase again.
     return (
         samples.where(f"held_out = {held_out} AND label IS NOT NULL")
         .select("sample_id", "label", F.explode(F.array(clean_text("phrase"))).alias("cleaned"))
@@ -70,18 +71,21 @@ def _per_language(rows: DataFrame) -> list[Row]:
 def fit_classifier(training: DataFrame, iterations: int = 20, penalty: float = 1e-5) -> DataFrame:
     """The primary detector's weights, fitted to rows of ``label`` and ``cleaned``."""
     spark = training.sparkSession
-    bags = materialize(training.select("label", character_grams("cleaned").alias("grams")))
-    languages = sorted(row.label for row in _per_language(bags.select("label").distinct()))
+    phrases = materialize(training.select("label", "cleaned"))
+    languages = sorted(row.label for row in _per_language(phrases.select("label").distinct()))
     if len(languages) < 2:
         only = [("primary", " ", language, 0.0) for language in languages]
         return spark.createDataFrame(only, ddl(TRAINED_WEIGHTS))
 
+    bags = phrases.select("label", character_grams("cleaned").alias("grams"))
     counter = CountVectorizer(
         inputCol="grams", outputCol="counts", minDF=2, vocabSize=MOST_COEFFICIENTS // len(languages)
     ).fit(bags)
     # At unit length, a long mislabelled passage weighs no more than a word.
     scaler = Normalizer(inputCol="counts", outputCol="features")
     indexer = StringIndexerModel.from_labels(languages, inputCol="label", outputCol="target")
+    points = indexer.transform(scaler.transform(counter.transform(bags)))
+    points = points.select("target", "features").persist()
     model = LogisticRegression(
         labelCol="target",
         family="multinomial",
@@ -89,7 +93,8 @@ def fit_classifier(training: DataFrame, iterations: int = 20, penalty: float = 1
         standardization=False,
         regParam=penalty,
         maxIter=iterations,
-    ).fit(indexer.transform(scaler.transform(counter.transform(bags))))
+    ).fit(points)
+    points.unpersist()
 
     # Without an intercept the best language does not depend on the scaling. A detector divides by
     # the root of the text's length, and a text has that many grams of each size.

@@ -6,7 +6,7 @@ a linear system in the learners alone, which preconditioned conjugate gradients
 is a table, so the number of learners and of terms is not limited by any one machine.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from recallhouse.analytics.vocabulary import TERM_KEY
 from recallhouse.functions.expressions import named
@@ -20,9 +20,9 @@ class _TwoWayRidge:
     """The normal equations over ``cells``: one row per learner and term."""
 
     def __init__(self, cells: DataFrame, penalty: float):
-        overall, rate = Observation(), named(rate="sum(failures) / sum(answers)")
-        self.cells = materialize(cells.observe(overall, *rate))
-        self.excess = f"(failures - {overall.get['rate'] or 0}D * answers)"
+        self.cells = materialize(cells)
+        rate = self.cells.selectExpr("nvl(sum(failures) / sum(answers), 0)").first()[0]
+        self.excess = f"(failures - {rate}D * answers)"
         self.penalty = f"{penalty}D"
         self.hot_terms = hot_groups(self.cells, TERM_KEY)
         self.hot_learners = hot_collections(self.cells)
@@ -67,18 +67,16 @@ class _TwoWayRidge:
 
 
 def _step(system: _TwoWayRidge, learners: DataFrame) -> DataFrame:
-    """One step of conjugate gradients. Its inner products are taken while its result is written."""
-    products = Observation()
-    inner = named(
-        curvature="sum(direction * product)",
-        rr="sum(residual * residual / diagonal)",
-        rp="sum(residual * product / diagonal)",
-        pp="sum(product * product / diagonal)",
-    )
-    learners = materialize(system.multiply(learners).observe(products, *inner))
-    sums = products.get
-    length = sums["rr"] / sums["curvature"]
-    memory = 1 - length * (2 * sums["rp"] - length * sums["pp"]) / sums["rr"]
+    """One step of conjugate gradients, with all its inner products taken in a single pass."""
+    learners = materialize(system.multiply(learners))
+    sums = learners.selectExpr(
+        "sum(direction * product) AS curvature",
+        "sum(residual * residual / diagonal) AS rr",
+        "sum(residual * product / diagonal) AS rp",
+        "sum(product * product / diagonal) AS pp",
+    ).first()
+    length = sums.rr / sums.curvature
+    memory = 1 - length * (2 * sums.rp - length * sums.pp) / sums.rr
     residual = f"(residual - {length}D * product)"
     return learners.selectExpr(
         "collection_id",

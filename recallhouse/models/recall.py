@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recallhouse.functions.expressions import ANSWERED, FAILED, RECALLED, named
@@ -82,8 +82,9 @@ def examples(data: StudyData) -> DataFrame:
     )
 
 
-def _fit_log_odds(training: DataFrame, passes: int, failures: int) -> str:
+def _fit_log_odds(training: DataFrame) -> str:
     """SQL for the log odds of recall. With only one outcome seen, that is its smoothed rate."""
+    passes, failures = training.selectExpr("count_if(recalled)", "count_if(NOT recalled)").first()
     if not (passes and failures):
         return f"ln({passes + 1} / {failures + 1})"
     points = training.select(
@@ -97,13 +98,8 @@ def _fit_log_odds(training: DataFrame, passes: int, failures: int) -> str:
 def predictions(data: StudyData, train_until: datetime) -> DataFrame:
     """Fit a logistic regression to the examples before an instant, and score all later ones."""
     is_earlier = f"review_id < {int(train_until.timestamp() * 1000)}"
-    outcomes = Observation()
-    counts = named(
-        passes=f"count_if({is_earlier} AND recalled)",
-        failures=f"count_if({is_earlier} AND NOT recalled)",
-    )
-    rows = materialize(examples(data).observe(outcomes, *counts))
-    log_odds = _fit_log_odds(rows.where(is_earlier), **outcomes.get)
+    rows = materialize(examples(data))
+    log_odds = _fit_log_odds(rows.where(is_earlier))
     bounded = f"least(greatest({log_odds}, -{_MOST_LOG_ODDS}), {_MOST_LOG_ODDS})"
     return rows.where(f"NOT {is_earlier}").selectExpr(
         *REVIEW_KEY, "note_id", "recalled", f"1 / (1 + exp(-{bounded})) AS probability"

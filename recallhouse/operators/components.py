@@ -16,7 +16,7 @@ from recallhouse.functions.expressions import named
 from recallhouse.operators.skew import hot_groups, lookup_join, salted_join
 from recallhouse.session import ship_with_tasks
 from recallhouse.settings import HOT_GROUP_ROWS
-from recallhouse.storage.scratch import Scratch, broadcast_if_few
+from recallhouse.storage.scratch import materialize, materialize_lookup
 
 ship_with_tasks(__name__)
 
@@ -24,6 +24,7 @@ NODE_KEY = ["collection_id", "node"]
 
 
 def _label_in_task(edges: pa.Table) -> pa.Table:
+    """One collection's components: hook each edge's larger root to the smaller, then flatten."""
     ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
     nodes, indexes = np.unique(ends, return_inverse=True)
     a, b = indexes.reshape(2, -1)
@@ -61,20 +62,18 @@ def _contract(edges: DataFrame, representatives: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges ``collection_id, a, b``: each ``node`` with a ``component``, one of its nodes."""
-    spark = edges.sparkSession
-    scratch = Scratch(spark)
-    edges, size = scratch.save(edges.select("collection_id", "a", "b"))
-    limit = HOT_GROUP_ROWS.of(spark)
+    edges = materialize(edges.select("collection_id", "a", "b"))
+    limit = HOT_GROUP_ROWS.of(edges.sparkSession)
     finished, merges = [], []
     for seed in count():
-        if size <= limit:
+        if edges.count() <= limit:
             break
         sizes = edges.groupBy("collection_id").count()
-        large = broadcast_if_few(*scratch.save(sizes.where(f"count > {limit}")))
+        large = materialize_lookup(sizes.where(f"count > {limit}"))
         finished.append(edges.join(large, "collection_id", "left_anti"))
         edges = edges.join(large, "collection_id", "left_semi")
-        merges.append(scratch.save(_representatives(edges, seed))[0])
-        edges, size = scratch.save(_contract(edges, merges[-1]))
+        merges.append(materialize(_representatives(edges, seed)))
+        edges = materialize(_contract(edges, merges[-1]))
 
     def label(small: DataFrame) -> DataFrame:
         schema = "collection_id bigint, node bigint, component bigint"
@@ -85,5 +84,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         key = ["collection_id", "merged"]
         found = lookup_join(representatives, labels.toDF(*key, "component"), key, "left")
         inherited = found.selectExpr(*NODE_KEY, "nvl(component, merged) AS component")
-        labels = scratch.save(inherited.union(label(small)))[0]
+        labels = materialize(inherited.union(label(small)))
     return labels

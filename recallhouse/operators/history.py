@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from recallhouse.functions.expressions import named
 from recallhouse.functions.units import MINUTE_MS, period_number
 from recallhouse.operators.skew import HotGroups
-from recallhouse.storage.scratch import Scratch, broadcast_if_few
+from recallhouse.storage.scratch import materialize_lookup
 
 # Review ids are distinct milliseconds, so a slice holds at most 900,000 reviews, and a group has
 # at most 35,136 slices a year.
@@ -152,7 +152,7 @@ def _carries(
         .agg(*named(**summaries))
         .select(*key, "_slice", *named(**carried))
     )
-    return broadcast_if_few(*Scratch(sliced.sparkSession).save(carries))
+    return materialize_lookup(carries)
 
 
 def _windows(partition: Sequence[str], order: Sequence[str]) -> dict[str, str]:

@@ -17,15 +17,14 @@ from recallhouse.plans.load import store
 from recallhouse.plans.warehouse import Warehouse
 from recallhouse.schemas import ENTITIES, ROW_KEY
 from recallhouse.sources.collection_files import inner_table, inspect_files, scan_files
-from recallhouse.storage.scratch import Scratch, broadcast_if_few, materialize
+from recallhouse.storage.scratch import materialize, materialize_lookup
 
 FILE_KEY = ["collection_id", "file_id"]
 
 
 def rows_of_files(files: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows inside those readable files that ``wanted`` lists, read once and kept."""
-    wanted = broadcast_if_few(*Scratch(files.sparkSession).save(wanted))
-    return materialize(scan_files(files.join(wanted, FILE_KEY), checked=True))
+    return materialize(scan_files(files.join(materialize_lookup(wanted), FILE_KEY), checked=True))
 
 
 def _files_with_news(readable: DataFrame, cursors: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ cursors, and changes no row if nothing is new.
 
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from recallhouse.language.gram_detector import ready_made_labeller
 from recallhouse.language.labeller import NoteLabeller
@@ -14,8 +14,11 @@ from recallhouse.plans.feeds import fold_days
 from recallhouse.plans.file_load import load_files
 from recallhouse.plans.load import load_run
 from recallhouse.plans.warehouse import Warehouse
+from recallhouse.schemas import ENTITIES, Entity
+from recallhouse.session import side_by_side
 from recallhouse.sources.collection_files import read_folder
 from recallhouse.sources.exports import Exports
+from recallhouse.storage.scratch import Scratch
 
 
 def refresh(
@@ -29,17 +32,19 @@ def refresh(
 
     With ``since``, the full copies and the feeds' earlier days count as loaded and are not read.
     """
-    exports = Exports(spark, source)
+    exports, warehouse = Exports(spark, source), Warehouse(spark, location)
     labeller = labeller or ready_made_labeller(exports)
-    warehouse = Warehouse(spark, location)
-    warehouse.create()
-    feeds = exports.feeds()
-    if since:
-        feeds = {e: feed.where(f"batch_date >= DATE '{since}'") for e, feed in feeds.items()}
-    else:
-        load_run(warehouse, exports.full_copies(), labeller)
-    load_run(warehouse, {e: fold_days(feed, e) for e, feed in feeds.items()}, labeller)
-    warehouse.rebuild()
+
+    def arrivals(entity: Entity) -> DataFrame:
+        feed = exports.feed(entity)
+        return fold_days(feed.where(f"batch_date >= DATE '{since}'") if since else feed, entity)
+
+    with Scratch(spark):
+        warehouse.create()
+        if not since:
+            load_run(warehouse, exports.full_copies(), labeller)
+        load_run(warehouse, dict(zip(ENTITIES, side_by_side(spark, arrivals, ENTITIES))), labeller)
+        warehouse.rebuild()
     return warehouse
 
 
@@ -48,19 +53,23 @@ def refresh_files(
     source: str,
     location: str,
     labeller: NoteLabeller | None = None,
+    since: date | None = None,
     file_folder: str | None = None,
 ) -> Warehouse:
     """Bring the warehouse at ``location`` up to date with the learners' database files.
 
-    They are the export ``collection_files`` in ``source``, or else lie in ``file_folder``.
+    They are the export ``collection_files`` in ``source``, or else lie in ``file_folder``. With
+    ``since``, copies from earlier days count as loaded and are not opened.
     """
-    exports = Exports(spark, source)
+    exports, warehouse = Exports(spark, source), Warehouse(spark, location)
     if file_folder:
         files = read_folder(spark, file_folder)
     else:
         files = exports.read_spread("collection_files")
-    warehouse = Warehouse(spark, location)
-    warehouse.create()
-    load_files(warehouse, files, labeller or ready_made_labeller(exports))
-    warehouse.rebuild()
+    if since:
+        files = files.where(f"copied_at >= TIMESTAMP '{since} 00:00:00Z'")
+    with Scratch(spark):
+        warehouse.create()
+        load_files(warehouse, files, labeller or ready_made_labeller(exports))
+        warehouse.rebuild()
     return warehouse

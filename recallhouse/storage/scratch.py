@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recallhouse.settings import BROADCAST_ROWS
 from recallhouse.storage.paths import SharedPath
 
+_ENCLOSING: ContextVar["Scratch | None"] = ContextVar("scratch", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -20,9 +23,10 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 class Scratch(SharedPath):
-    """A new folder of its own below ``spark.checkpoint.dir``.
+    """A new folder of its own below ``spark.checkpoint.dir``, removed when the application ends.
 
-    It is removed when the application ends or, as a context manager, when the block does.
+    As a context manager it takes in whatever is materialized inside the block, and is removed
+    when the block ends.
     """
 
     def __init__(self, spark: SparkSession):
@@ -32,31 +36,33 @@ class Scratch(SharedPath):
         self._system.deleteOnExit(self._path)
 
     def __enter__(self) -> "Scratch":
+        self._outer = _ENCLOSING.set(self)
         return self
 
     def __exit__(self, *error) -> None:
+        _ENCLOSING.reset(self._outer)
         self._system.cancelDeleteOnExit(self._path)
         self._system.delete(self._path, True)
 
-    def save(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        """Write ``rows`` here; return them as read back, and their number."""
-        location = f"{self.location}/{uuid.uuid4().hex}"
-        count = write_counted(rows, location)
-        return rows.sparkSession.read.schema(rows.schema).parquet(location), count
-
 
-def write_counted(rows: DataFrame, location: str) -> int:
-    """Write a new Parquet folder and return its row count, taken during the write."""
-    written = Observation()
-    rows.observe(written, F.expr("count(*) AS n")).write.parquet(location)
-    return written.get["n"]
+def write_and_reread(rows: DataFrame, location: str) -> DataFrame:
+    """Write a new Parquet folder and return its rows, which can be counted from the footers."""
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, for results that are used several times."""
-    return Scratch(rows.sparkSession).save(rows)[0]
+    scratch = _ENCLOSING.get() or Scratch(rows.sparkSession)
+    return write_and_reread(rows, f"{scratch.location}/{uuid.uuid4().hex}")
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Mark narrow rows for broadcast if their known count allows; otherwise a join shuffles."""
     return F.broadcast(rows) if count <= BROADCAST_ROWS.of(rows.sparkSession) else rows
+
+
+def materialize_lookup(rows: DataFrame) -> DataFrame:
+    """Materialize the narrow side of a join, and broadcast it if it turns out small."""
+    rows = materialize(rows)
+    return broadcast_if_few(rows, rows.count())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from recallhouse.operators.keyed import latest
 from recallhouse.schemas import Schema, ddl
 from recallhouse.storage.paths import SharedPath
-from recallhouse.storage.scratch import broadcast_if_few, write_counted
+from recallhouse.storage.scratch import broadcast_if_few, write_and_reread
 
 SNAPSHOT = "snapshot"  # the whole table
 ADDITIONS = "additions"  # rows whose keys are known to be new
@@ -117,7 +117,7 @@ class Table:
         commits = self.commits()
         version, folder = _next_version(commits), uuid.uuid4().hex
         stamped = rows.select(*self.schema, F.lit(version).alias(_VERSION))
-        count = write_counted(stamped, f"{self.location}/data/{folder}")
+        count = write_and_reread(stamped, f"{self.location}/data/{folder}").count()
         if count and not _row_count(commits):
             kind = SNAPSHOT
         return Commit(version, kind, count, folder, label or folder)

@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from recallhouse.analytics.sessions import SESSION_KEY, SLOT_KEY, number_sessions, slot_of
 from recallhouse.functions.expressions import FAILED, named
 from recallhouse.functions.units import HOUR_MS, period_number
-from recallhouse.schemas import CARD_KEY, NOTE_KEY, ROW_KEY
+from recallhouse.schemas import CARD_KEY, NOTE_KEY
 from recallhouse.streaming.live_table import LiveTable
 
+# Counts a collection's reviews within one hour, whose milliseconds bound the set. Unlike dropping
+# duplicates first, this merges repeated deliveries before the shuffle.
+_DIFFERENT_REVIEWS = f"bigint(size(collect_set(int(pmod(id, {HOUR_MS})))))"
+
 
 class LiveNoteProgress(LiveTable):
     """Each note's reviews, failures, and first and latest answer. No review may come twice.
@@ -70,12 +74,8 @@ class LiveHourlyActivity(LiveTable):
     key = ["hour", "collection_id"]
 
     def updates(self, deliveries: DataFrame) -> DataFrame:
-        return (
-            deliveries.select(ROW_KEY)
-            .dropDuplicates()
-            .groupBy(period_number("id", HOUR_MS).alias("hour"), "collection_id")
-            .agg(*named(reviews="count(*)"))
-        )
+        hours = deliveries.groupBy(period_number("id", HOUR_MS).alias("hour"), "collection_id")
+        return hours.agg(*named(reviews=_DIFFERENT_REVIEWS))
 
     def read(self) -> DataFrame:
         hours = self.table.read().groupBy(*named(hour_start=f"timestamp_millis(hour * {HOUR_MS})"))
@@ -95,12 +95,8 @@ class LiveSessions(LiveTable):
     key = SLOT_KEY
 
     def updates(self, deliveries: DataFrame) -> DataFrame:
-        return (
-            deliveries.select(ROW_KEY)
-            .dropDuplicates()
-            .groupBy("collection_id", slot_of("id"))
-            .agg(*named(first_id="min(id)", last_id="max(id)", reviews="count(*)"))
-        )
+        slots = deliveries.groupBy("collection_id", slot_of("id"))
+        return slots.agg(*named(first_id="min(id)", last_id="max(id)", reviews=_DIFFERENT_REVIEWS))
 
     def read(self) -> DataFrame:
         span = named(

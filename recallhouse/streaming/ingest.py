@@ -1,5 +1,9 @@
 """Streams of feed deliveries into conformed tables."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from recallhouse.functions.expressions import named
@@ -8,8 +12,24 @@ from recallhouse.plans.conform import conform_cards, conform_notes, conform_revi
 from recallhouse.plans.feeds import last_delivered
 from recallhouse.plans.warehouse import stored_schema
 from recallhouse.schemas import CARDS, DELIVERY, NOTES, REVIEWS, ROW_KEY
+from recallhouse.session import ship_with_tasks
 from recallhouse.streaming.live_table import LiveTable
 
+ship_with_tasks(__name__)
+
+
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["seq"], return_index=True)[1])
+
+
+def first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Each delivery of a stream once, however often and however late it is repeated.
+
+    Spark would shuffle all copies of a row to one task, so they are thinned out beforehand.
+    """
+    return deliveries.mapInArrow(_without_repeats, deliveries.schema).dropDuplicates(["seq"])
+
 
 class LiveReviews(LiveTable):
     """The raw reviews, each as of its highest delivery number. The stream keeps no state."""
@@ -37,7 +57,7 @@ class LiveCards(LiveTable):
     def updates(self, deliveries: DataFrame) -> DataFrame:
         values = ", ".join(column for column in CARDS.source if column not in [*ROW_KEY, "mod"])
         newest = (
-            deliveries.dropDuplicates(["seq"])
+            first_deliveries(deliveries)
             .groupBy(ROW_KEY)
             .agg(*named(version=f"max(struct(mod, seq, {values}))", deliveries="count(*)"))
         )
@@ -55,7 +75,7 @@ class LiveNoteVersions(LiveTable):
         self.labeller = labeller
 
     def updates(self, deliveries: DataFrame) -> DataFrame:
-        return deliveries.dropDuplicates(["seq"])
+        return first_deliveries(deliveries)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.append(conform_notes(batch, self.labeller), label=f"batch{batch_id}")

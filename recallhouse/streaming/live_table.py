@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from recallhouse.schemas import Schema
+from recallhouse.storage.scratch import Scratch
 from recallhouse.storage.table import Table
 
 
@@ -21,6 +22,7 @@ class LiveTable(ABC):
     precedence: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
         self.location = location
         self.table = Table(spark, f"{location}/table", self.schema, self.key, self.precedence)
 
@@ -51,5 +53,6 @@ class LiveTable(ABC):
         )
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.store(batch, batch_id)
+        with Scratch(self.spark):
+            self.store(batch, batch_id)
         self.table.compact_if_due()

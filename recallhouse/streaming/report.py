@@ -13,7 +13,7 @@ from recallhouse.plans.study_data import StudyData
 from recallhouse.plans.warehouse import stored_schema, with_lineage
 from recallhouse.schemas import ENTITIES, NOTE_KEY, REPORT, REVIEW_KEY, ROW_KEY, Entity
 from recallhouse.session import side_by_side
-from recallhouse.storage.scratch import Scratch, broadcast_if_few
+from recallhouse.storage.scratch import materialize_lookup
 from recallhouse.storage.table import CHANGES, Table
 from recallhouse.streaming.live_table import LiveTable
 
@@ -34,7 +34,6 @@ class LiveReport(LiveTable):
 
     def __init__(self, spark: SparkSession, location: str, labeller: NoteLabeller):
         super().__init__(spark, location)
-        self.spark = spark
         self.labeller = labeller
         self.raw = {
             e: Table(spark, f"{location}/raw_{e.name}", stored_schema(e), ROW_KEY, ["seq"])
@@ -76,9 +75,8 @@ class LiveReport(LiveTable):
     def _refresh_report(self, changed: StudyData) -> None:
         versions = StudyData(*[table.scan(table.commits()) for table in self.raw.values()])
         current = StudyData(*[table.read() for table in self.raw.values()], within=versions)
-        with Scratch(self.spark) as scratch:
-            cards = broadcast_if_few(*scratch.save(affected_cards(changed, versions, current)))
-            self.table.upsert(_report_rows(only_cards(current, cards)))
+        cards = materialize_lookup(affected_cards(changed, versions, current))
+        self.table.upsert(_report_rows(only_cards(current, cards)))
 
     def read(self) -> DataFrame:
         return self.table.read().where("note_id IS NOT NULL")

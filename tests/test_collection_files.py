@@ -1,5 +1,7 @@
+import os
 import sqlite3
 from contextlib import closing
+from datetime import date
 
 import pytest
 
@@ -164,9 +166,9 @@ def inbox(tmp_path):
 
 
 def test_a_folder_of_files_is_loaded_incrementally_and_left_unchanged(spark, tmp_path, inbox):
-    def run():
+    def run(since=None):
         location = str(tmp_path / "warehouse")
-        return refresh_files(spark, str(tmp_path), location, LABELLER, str(inbox.parent))
+        return refresh_files(spark, str(tmp_path), location, LABELLER, since, str(inbox.parent))
 
     (inbox / "monday.db").write_bytes(WHOLE)
     (inbox / "broken.db").write_bytes(WHOLE[:-1])
@@ -175,7 +177,9 @@ def test_a_folder_of_files_is_loaded_incrementally_and_left_unchanged(spark, tmp
 
     later = {**CONTENT, "revlog": [review(T - 1, 1), review(T + 2, 1)]}
     (inbox / "tuesday.db").write_bytes(database_file(**later))
-    run()
+    (inbox / "ancient.db").write_bytes(database_file(revlog=[review(T + 9, 1)]))
+    os.utime(inbox / "ancient.db", (1, 1))
+    run(since=date(2000, 1, 1))
     assert rows(warehouse.read_raw(REVIEWS), "id") == [(T,), (T + 1,), (T + 2,)]
     assert [len(warehouse.raw[entity].commits()) for entity in (CARDS, NOTES)] == [1, 1]
     assert rows(warehouse.rejected_files.read(), "problem") == [("cut off inside a page",)]

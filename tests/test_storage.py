@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from recallhouse.storage.scratch import Scratch
+from recallhouse.storage.scratch import Scratch, materialize
 from recallhouse.storage.table import CHANGES, Table
 from tests.comparing import rows
 from tests.samples import frame
@@ -87,8 +87,9 @@ def test_compaction_keeps_rows_and_label_and_spares_running_readers(table, batch
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, batch):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     with Scratch(spark) as scratch:
-        saved, count = scratch.save(batch((1, 1, "a")))
-        assert (rows(saved), count) == ([(1, 1, "a")], 1)
+        saved = materialize(batch((1, 1, "a")))
+        assert rows(saved) == [(1, 1, "a")]
+        assert all(scratch.location.removeprefix("file:") in file for file in saved.inputFiles())
     assert scratch.location.startswith(f"{shared}/")
     folder = Path(scratch.location.removeprefix("file:"))
     assert folder.parent.exists() and not folder.exists()
