@@ -15,6 +15,9 @@ STAGE = f"""CASE
     WHEN type = 2 AND `interval` < {MATURE_SECONDS} THEN 'young'
     ELSE 'unknown' END"""
 
+# 9999-12-31, on which cards with an absurd interval fall due.
+_LAST_DATE_MS = 253_402_214_400_000
+
 
 def reviews_per_note(data: StudyData) -> DataFrame:
     """Each note's number of reviews, and under a null note those that reach none."""
@@ -96,12 +99,13 @@ def workload(data: StudyData) -> DataFrame:
     ``cards_due_by`` includes those of all earlier days, and ``expected_seconds`` assumes that each
     card takes as long as it has on average.
     """
-    due_ms = "max(id) + max_by(ivl, id) * 1000"
+    latest = {"id": "max(id)", "ivl": "max_by(ivl, id)"}
     so_far = "OVER (PARTITION BY collection_id ORDER BY due_date)"
     return (
         data.reviews.groupBy(CARD_KEY)
-        .agg(*named(due_ms=due_ms, seconds="avg(double(time)) FILTER (WHERE time >= 0)"))
-        .where("due_ms IS NOT NULL")
+        .agg(*named(**latest, seconds="avg(double(time)) FILTER (WHERE time >= 0)"))
+        .where("ivl IS NOT NULL")
+        .selectExpr("*", f"least(id + ivl * 1000, {_LAST_DATE_MS}) AS due_ms")
         .join(data.card_links, CARD_KEY)
         .groupBy("collection_id", utc_date("due_ms").alias("due_date"))
         .agg(*named(cards_due="count(*)", expected_seconds="nvl(sum(seconds), 0)"))

@@ -1,10 +1,13 @@
-"""The analyses as queries over a folder of exports."""
+"""The analyses as queries over a folder of exports or a warehouse.
+
+Two need exports, for what the warehouse does not keep: whole note texts, and intervals in days.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from recallhouse.analytics import estimates, habits, learning, notes, sessions, vocabulary
 from recallhouse.analytics.linked_notes import linked_groups
-from recallhouse.plans.study_data import read_reviews, read_study_data
+from recallhouse.plans.inputs import read_reviews, read_study_data
 from recallhouse.sources.exports import Exports
 
 

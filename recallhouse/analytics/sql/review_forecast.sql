@@ -1,11 +1,13 @@
-WITH due AS (
+WITH latest AS (
     SELECT r.collection_id, avg(time) FILTER (time >= 0) / 1000 AS seconds,
-           epoch_ms(last(r.id + r.ivl::BIGINT * if(r.ivl < 0, -1000, 86400000) ORDER BY r.id))::DATE
-               AS due_date
+           last(r.id + r.ivl::BIGINT * if(r.ivl < 0, -1000, 86400000) ORDER BY r.id) AS due_ms
     FROM revlog r JOIN cards c ON c.collection_id = r.collection_id AND c.id = r.cid
     GROUP BY r.collection_id, cid
+), due AS (
+    SELECT *, epoch_ms(least(due_ms, epoch_ms(DATE '9999-12-31')))::DATE AS due_date
+    FROM latest WHERE due_ms IS NOT NULL
 )
 SELECT collection_id, due_date, count(*) AS cards_due,
        coalesce(sum(seconds), 0) AS expected_seconds,
        (sum(count(*)) OVER (PARTITION BY collection_id ORDER BY due_date))::BIGINT AS cards_due_by
-FROM due WHERE due_date IS NOT NULL GROUP BY collection_id, due_date
+FROM due GROUP BY collection_id, due_date

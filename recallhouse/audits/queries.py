@@ -9,7 +9,8 @@ from recallhouse.operators.keyed import stack
 from recallhouse.plans.conform import conform
 from recallhouse.plans.feeds import last_delivered
 from recallhouse.plans.file_load import load_files
-from recallhouse.plans.study_data import StudyData, read_reviews, read_study_data
+from recallhouse.plans.inputs import read_reviews, read_study_data
+from recallhouse.plans.study_data import StudyData
 from recallhouse.plans.warehouse import Warehouse
 from recallhouse.schemas import ENTITIES, Entity
 from recallhouse.session import side_by_side

@@ -1,6 +1,7 @@
 """The command line: ``python -m recallhouse --help``."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -11,18 +12,30 @@ from recallhouse.audits.integrity import violations
 from recallhouse.language.gram_detector import ready_made_labeller
 from recallhouse.language.labeller import LabelRules, NoteLabeller
 from recallhouse.language.training import train_detectors, trained_labeller
+from recallhouse.plans.feeds import present_state
+from recallhouse.plans.load import backfill
 from recallhouse.plans.refresh import refresh, refresh_files
 from recallhouse.plans.warehouse import Warehouse
+from recallhouse.schemas import ENTITIES
 from recallhouse.session import build_session
 from recallhouse.sources.exports import Exports
+from recallhouse.streaming.jobs import JOBS
+from recallhouse.streaming.replay import read_inbox
+
+_ENTITIES = {entity.name: entity for entity in ENTITIES}
 
 _OPTIONS = {
     "name": {"help": "a name that 'list' shows"},
+    "job": {"choices": list(JOBS)},
+    "table": {"choices": list(_ENTITIES)},
     "--source": {"required": True, "help": "folder of exported tables"},
     "--warehouse": {"required": True, "help": "folder of the warehouse"},
     "--output": {"help": "new folder for the result as Parquet; without it, some rows are shown"},
     "--since": {"type": date.fromisoformat, "help": "skip what arrived before this day"},
     "--files": {"help": "folder of <collection id>/<database file>, instead of the export"},
+    "--inbox": {"required": True, "help": "folder with one folder of arriving files per table"},
+    "--state": {"required": True, "help": "folder for the job's table and its progress"},
+    "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--detectors": {"help": "folder of trained detectors, instead of the exported weights"},
     "--to": {"required": True, "help": "folder for the trained detectors"},
     "--languages": {"nargs": "+", "default": LabelRules.accepted, "help": "the studied languages"},
@@ -33,6 +46,13 @@ def _spark(args: argparse.Namespace) -> SparkSession:
     return build_session(f"recallhouse {args.command}")
 
 
+def _existing_warehouse(args: argparse.Namespace) -> Warehouse:
+    warehouse = Warehouse(_spark(args), args.warehouse)
+    if not any(table.commits() for table in warehouse.tables):
+        raise SystemExit(f"there is no warehouse at {args.warehouse}")
+    return warehouse
+
+
 def _labeller(spark: SparkSession, args: argparse.Namespace) -> NoteLabeller:
     rules = LabelRules(accepted=tuple(args.languages))
     if args.detectors:
@@ -49,7 +69,7 @@ def _list(args: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
-    """Run one query on a folder of exports."""
+    """Run one query on a folder of exports; analyses and models also take a warehouse."""
     query = catalog.all_queries().get(args.name)
     if query is None:
         raise SystemExit(f"there is no query {args.name}; see 'list'")
@@ -73,14 +93,32 @@ def _refresh_files(args: argparse.Namespace) -> None:
     refresh_files(spark, args.source, args.warehouse, labeller, args.since, args.files)
 
 
+def _backfill(args: argparse.Namespace) -> None:
+    """Recover the rows of a table that the daily load skipped, then rebuild the derived tables."""
+    warehouse, entity = _existing_warehouse(args), _ENTITIES[args.table]
+    exports = Exports(warehouse.spark, args.source)
+    source = exports.full_copy(entity)
+    if exports.has_feeds():
+        source = present_state(source, exports.feed(entity))
+    backfill(warehouse, entity, source, _labeller(warehouse.spark, args))
+    warehouse.rebuild()
+
+
+def _stream(args: argparse.Namespace) -> None:
+    """Run a streaming job on the files in an inbox, from where it last stopped."""
+    spark = _spark(args)
+    job = JOBS[args.job](Exports(spark, args.source), args.state)
+    job.start(*read_inbox(spark, args.inbox, job.inputs), every=args.every).awaitTermination()
+
+
 def _rebuild(args: argparse.Namespace) -> None:
     """Rebuild the staging table and the report from the stored raw tables."""
-    Warehouse(_spark(args), args.warehouse).rebuild()
+    _existing_warehouse(args).rebuild()
 
 
 def _check(args: argparse.Namespace) -> None:
     """Check a warehouse's keys, cursors and derived tables; fail if a rule is broken."""
-    results = violations(Warehouse(_spark(args), args.warehouse)).collect()
+    results = violations(_existing_warehouse(args)).collect()
     for rule, count in results:
         print(f"{count:10}  {rule}")
     if any(count for _, count in results):
@@ -89,7 +127,7 @@ def _check(args: argparse.Namespace) -> None:
 
 def _unused(args: argparse.Namespace) -> None:
     """List the folders of superseded and failed writes. Nothing is deleted."""
-    for table in Warehouse(_spark(args), args.warehouse).tables:
+    for table in _existing_warehouse(args).tables:
         for folder in table.unused_folders():
             print(folder)
 
@@ -99,12 +137,14 @@ def _train(args: argparse.Namespace) -> None:
     train_detectors(Exports(_spark(args), args.source).read_spread("language_samples"), args.to)
 
 
-_LOADING = ["--source", "--warehouse", "--detectors", "--languages", "--since"]
+_LOADING = ["--source", "--warehouse", "--detectors", "--languages"]
 _COMMANDS = {
     "list": (_list, []),
     "query": (_query, ["name", "--source", "--output"]),
-    "refresh": (_refresh, _LOADING),
-    "refresh-files": (_refresh_files, [*_LOADING, "--files"]),
+    "refresh": (_refresh, [*_LOADING, "--since"]),
+    "refresh-files": (_refresh_files, [*_LOADING, "--since", "--files"]),
+    "backfill": (_backfill, ["table", *_LOADING]),
+    "stream": (_stream, ["job", "--source", "--inbox", "--state", "--every"]),
     "rebuild": (_rebuild, ["--warehouse"]),
     "check": (_check, ["--warehouse"]),
     "unused": (_unused, ["--warehouse"]),
@@ -121,4 +161,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("recallhouse").setLevel(logging.INFO)
     args.run(args)

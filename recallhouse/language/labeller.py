@@ -36,6 +36,10 @@ class LabelRules:
     # A longer match is a sentence: it gives the note a language but no word.
     most_words: int = 3
 
+    def __post_init__(self):
+        if not self.positions:
+            raise ValueError("these rules leave no field to examine")
+
     @property
     def skipped_fields(self) -> int:
         return 0 if self.include_last_field else 1

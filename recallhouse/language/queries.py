@@ -11,7 +11,7 @@ from recallhouse.language.external import ExternalDetector, load_gram_model, sav
 from recallhouse.language.gram_detector import ROLES, gram_detectors, ready_made_labeller
 from recallhouse.language.labeller import Detector, LabelRules, NoteLabeller
 from recallhouse.plans.conform import conform_notes
-from recallhouse.plans.study_data import read_study_data
+from recallhouse.plans.inputs import read_study_data
 from recallhouse.session import side_by_side
 from recallhouse.sources.exports import Exports
 from recallhouse.storage.scratch import Scratch

@@ -1,4 +1,4 @@
-"""The fitted models as queries over a folder of exports."""
+"""The fitted models as queries over a folder of exports or a warehouse."""
 
 from datetime import datetime, timezone
 
@@ -10,7 +10,7 @@ from recallhouse.models.half_life import half_lives
 from recallhouse.models.memory import card_memories
 from recallhouse.models.recall import predictions
 from recallhouse.models.segments import segment_learners
-from recallhouse.plans.study_data import read_reviews, read_study_data
+from recallhouse.plans.inputs import read_reviews, read_study_data
 
 TRAIN_UNTIL = datetime(2025, 12, 1, tzinfo=timezone.utc)
 AS_OF = datetime(2026, 1, 1, tzinfo=timezone.utc)

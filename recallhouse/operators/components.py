@@ -16,7 +16,7 @@ from recallhouse.functions.expressions import named
 from recallhouse.operators.skew import hot_groups, lookup_join, salted_join
 from recallhouse.session import ship_with_tasks
 from recallhouse.settings import HOT_GROUP_ROWS
-from recallhouse.storage.scratch import materialize, materialize_lookup
+from recallhouse.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
@@ -66,12 +66,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     limit = HOT_GROUP_ROWS.of(edges.sparkSession)
     finished, merges = [], []
     for seed in count():
-        if edges.count() <= limit:
-            break
         sizes = edges.groupBy("collection_id").count()
-        large = materialize_lookup(sizes.where(f"count > {limit}"))
-        finished.append(edges.join(large, "collection_id", "left_anti"))
-        edges = edges.join(large, "collection_id", "left_semi")
+        if sizes.where(f"count > {limit}").isEmpty():
+            break
+        large = materialize(sizes.where(f"count > {limit}"))
+        finished.append(lookup_join(edges, large, ["collection_id"], "left_anti"))
+        edges = lookup_join(edges, large, ["collection_id"], "left_semi")
         merges.append(materialize(_representatives(edges, seed)))
         edges = materialize(_contract(edges, merges[-1]))
 
@@ -79,6 +79,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         schema = "collection_id bigint, node bigint, component bigint"
         return small.groupBy("collection_id").applyInArrow(_label_in_task, schema)
 
+    # Undo the passes in reverse: each node inherits the component of the one it merged into.
     labels = label(edges)
     for small, representatives in zip(reversed(finished), reversed(merges)):
         key = ["collection_id", "merged"]

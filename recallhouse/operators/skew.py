@@ -58,8 +58,8 @@ def hot_collections(rows: DataFrame) -> HotGroups | None:
 class HotGroupFinder:
     """Finds oversized groups inside collections without counting every group.
 
-    A card, note or word can only be hot in a collection that is. Counting rows per collection
-    reads one column and shuffles next to nothing, and leaves few collections to look into.
+    A card or note can only be hot if its collection is. Counting rows per collection reads one
+    column and shuffles next to nothing, and leaves few collections to look into.
     ``origin`` must have at least as many rows in a collection as any group asked about.
     """
 

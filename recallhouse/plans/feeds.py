@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recallhouse.functions.expressions import named
-from recallhouse.operators.keyed import latest, stack
+from recallhouse.operators.keyed import latest, merge, stack
 from recallhouse.operators.skew import hot_collections, salted_join
 from recallhouse.schemas import ROW_KEY, Entity
 from recallhouse.sources.exports import Exports
@@ -25,6 +25,11 @@ def last_delivered_per_day(feed: DataFrame) -> DataFrame:
     return latest(feed, ["batch_date", *ROW_KEY], ["seq"])
 
 
+def present_state(full_copy: DataFrame, feed: DataFrame) -> DataFrame:
+    """The source table as it stands now: each key's last delivery of its last day, if any."""
+    return merge(full_copy, latest(feed, ROW_KEY, ["batch_date", "seq"]), ROW_KEY)
+
+
 def day_batches(exports: Exports, day: date) -> dict[Entity, DataFrame]:
     """The source rows of one daily run."""
     return {

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from recallhouse.functions.expressions import named
 from recallhouse.language.gram_detector import ready_made_labeller
 from recallhouse.language.labeller import NoteLabeller
-from recallhouse.operators.keyed import latest, merge, stack
+from recallhouse.operators.keyed import stack
 from recallhouse.plans import cursors, feeds, limits, load
 from recallhouse.plans.conform import conform, conform_cards, conform_notes, conform_reviews
+from recallhouse.plans.inputs import read_study_data
 from recallhouse.plans.refresh import refresh, refresh_files
 from recallhouse.plans.report import report_without_staging, staging
-from recallhouse.plans.study_data import read_study_data
 from recallhouse.plans.warehouse import Warehouse, with_lineage
-from recallhouse.schemas import CARDS, CURSOR_KEY, ENTITIES, NOTES, REVIEWS, ROW_KEY, Entity
+from recallhouse.schemas import CARDS, CURSOR_KEY, ENTITIES, NOTES, REVIEWS, Entity
 from recallhouse.session import side_by_side
 from recallhouse.sources.exports import Exports
 from recallhouse.storage.scratch import Scratch, materialize
@@ -195,8 +195,7 @@ def backfill_after_cursor_reset(spark: SparkSession, folder: str) -> DataFrame:
     full_copy, feed = exports.full_copy(REVIEWS), exports.feed(REVIEWS)
     load.load_run(warehouse, {REVIEWS: full_copy})
     load.load_run(warehouse, {REVIEWS: feeds.fold_days(feed, REVIEWS)})
-    present = merge(full_copy, latest(feed, ROW_KEY, ["batch_date", "seq"]), ROW_KEY)
-    return load.backfill(warehouse, REVIEWS, present)
+    return load.backfill(warehouse, REVIEWS, feeds.present_state(full_copy, feed))
 
 
 def load_with_rollback(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,8 @@ def refresh(
 ) -> Warehouse:
     """Bring the warehouse at ``location`` up to date with the exports in ``source``.
 
-    With ``since``, the full copies and the feeds' earlier days count as loaded and are not read.
+    A source may have no feeds and export fresh full copies instead. With ``since``, the full copies
+    and the feeds' earlier days count as loaded and are not read.
     """
     exports, warehouse = Exports(spark, source), Warehouse(spark, location)
     labeller = labeller or ready_made_labeller(exports)
@@ -43,7 +44,9 @@ def refresh(
         warehouse.create()
         if not since:
             load_run(warehouse, exports.full_copies(), labeller)
-        load_run(warehouse, dict(zip(ENTITIES, side_by_side(spark, arrivals, ENTITIES))), labeller)
+        if since or exports.has_feeds():
+            arrived = side_by_side(spark, arrivals, ENTITIES)
+            load_run(warehouse, dict(zip(ENTITIES, arrived)), labeller)
         warehouse.rebuild()
     return warehouse
 

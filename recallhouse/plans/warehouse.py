@@ -64,6 +64,9 @@ class Warehouse:
         self.staging = table("staged_reviews", STAGING, REVIEW_KEY)
         self.report = table("review_report", REPORT, REVIEW_KEY)
 
+    def exists(self) -> bool:
+        return any(table.commits() for table in self.raw.values())
+
     def create(self) -> None:
         """Store the raw tables and their cursors, empty and typed, unless they exist."""
         side_by_side(self.spark, Table.create, [*self.raw.values(), *self.cursors.values()])

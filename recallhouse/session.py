@@ -19,21 +19,29 @@ TUNING = {
     # A stored review takes about ten bytes, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Loads, fits and streams run the same plans again and again.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams remember every key that they have seen, which belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# Loads, fits and streams build many small plans, often the same ones. These two make that cheaper
+# and can only be set before the session starts.
+_STATIC_TUNING = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for the command line; master and resources come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(name)
-    return builder.config(map={**TUNING, **(settings or {})}).getOrCreate()
+    """A session with the ``TUNING`` wherever ``spark-submit`` and ``settings`` say nothing."""
+    builder = SparkSession.builder.appName(name).config(map={**_STATIC_TUNING, **(settings or {})})
+    spark = builder.getOrCreate()
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager

@@ -34,6 +34,10 @@ class Exports:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(schemas.ddl(TABLES[table])).parquet(self._location(table))
 
+    def has_feeds(self) -> bool:
+        feeds = (self._location(f"{entity.name}_feed") for entity in ENTITIES)
+        return any(SharedPath(self.spark, feed).exists() for feed in feeds)
+
     def size(self, table: str) -> int:
         """The bytes in a table's files."""
         return SharedPath(self.spark, self._location(table)).size()

@@ -5,6 +5,7 @@ Every write goes to a new folder below ``data/`` and counts only once an empty m
 was, and a running reader keeps the version that it started with.
 """
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from recallhouse.schemas import Schema, ddl
 from recallhouse.storage.paths import SharedPath
 from recallhouse.storage.scratch import broadcast_if_few, write_and_reread
 
+_log = logging.getLogger(__name__)
+
 SNAPSHOT = "snapshot"  # the whole table
 ADDITIONS = "additions"  # rows whose keys are known to be new
 CHANGES = "changes"  # rows that may replace stored ones
@@ -128,6 +131,7 @@ class Table:
             raise RuntimeError(f"{self.location} was changed by another writer")
         if commit.rows or commit.kind == SNAPSHOT:
             SharedPath(self.spark, f"{self.location}/commits/{commit.marker}").write()
+            _log.info("%s: stored %d rows as %s", self.location, commit.rows, commit.kind)
 
     def create(self) -> None:
         """Store the table, empty and typed, unless it exists."""

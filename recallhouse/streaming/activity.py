@@ -24,6 +24,7 @@ class LiveNoteProgress(LiveTable):
     they meet it, because adaptive execution does not split a skewed join inside a stateful stream.
     """
 
+    inputs = ["revlog"]
     schema = {
         "collection_id": "bigint",
         "card_id": "bigint",
@@ -70,6 +71,7 @@ class LiveNoteProgress(LiveTable):
 class LiveHourlyActivity(LiveTable):
     """The exact number of different reviews and learners in each hour of review time."""
 
+    inputs = ["revlog_feed"]
     schema = {"hour": "bigint", "collection_id": "bigint", "reviews": "bigint"}
     key = ["hour", "collection_id"]
 
@@ -85,6 +87,7 @@ class LiveHourlyActivity(LiveTable):
 class LiveSessions(LiveTable):
     """Each learner's study sessions, which late reviews may extend or join."""
 
+    inputs = ["revlog_feed"]
     schema = {
         "collection_id": "bigint",
         "slot": "bigint",

@@ -34,6 +34,7 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
 class LiveReviews(LiveTable):
     """The raw reviews, each as of its highest delivery number. The stream keeps no state."""
 
+    inputs = ["revlog_feed"]
     schema = stored_schema(REVIEWS)
     key = ROW_KEY
     precedence = ["seq"]
@@ -51,6 +52,7 @@ class LiveReviews(LiveTable):
 class LiveCards(LiveTable):
     """Each card's most recently modified version, and how many different deliveries it had."""
 
+    inputs = ["cards_feed"]
     schema = {**CARDS.raw, "deliveries": "bigint"}
     key = ROW_KEY
 
@@ -67,6 +69,7 @@ class LiveCards(LiveTable):
 class LiveNoteVersions(LiveTable):
     """The word and language of every version of every note, once per delivery number."""
 
+    inputs = ["notes_feed"]
     schema = {**DELIVERY, **NOTES.raw}
     key = ["seq"]
 

@@ -17,6 +17,7 @@ class LiveTable(ABC):
     Each micro-batch upserts just the rows that it changes, so a replayed batch does no harm.
     """
 
+    inputs: Sequence[str]  # the source tables whose streams `updates` takes
     schema: Schema
     key: Sequence[str]
     precedence: Sequence[str] = ()

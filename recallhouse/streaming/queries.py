@@ -2,64 +2,49 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recallhouse.language.gram_detector import ready_made_labeller
-from recallhouse.plans.study_data import read_study_data
 from recallhouse.sources.exports import Exports
 from recallhouse.storage.scratch import Scratch
-from recallhouse.streaming.activity import LiveHourlyActivity, LiveNoteProgress, LiveSessions
-from recallhouse.streaming.ingest import LiveCards, LiveNoteVersions, LiveReviews
+from recallhouse.streaming.jobs import JOBS
 from recallhouse.streaming.replay import replay
-from recallhouse.streaming.report import LiveReport
+
+
+def _replayed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    exports = Exports(spark, folder)
+    job = JOBS[name](exports, Scratch(spark).location)
+    replay(exports, job)
+    return job.read()
 
 
 def stream_review_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The raw review table, kept current from a stream of review deliveries."""
-    job = LiveReviews(spark, Scratch(spark).location)
-    replay(Exports(spark, folder), ["revlog_feed"], job)
-    return job.read()
+    return _replayed(spark, folder, "reviews")
 
 
 def stream_card_state(spark: SparkSession, folder: str) -> DataFrame:
     """Every card's newest state, from a stream of versions that may come out of order."""
-    job = LiveCards(spark, Scratch(spark).location)
-    replay(Exports(spark, folder), ["cards_feed"], job)
-    return job.read()
+    return _replayed(spark, folder, "cards")
 
 
 def stream_note_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The history of every note's word and language, labelled as its versions arrive."""
-    exports = Exports(spark, folder)
-    job = LiveNoteVersions(spark, Scratch(spark).location, ready_made_labeller(exports))
-    replay(exports, ["notes_feed"], job)
-    return job.read()
+    return _replayed(spark, folder, "note-versions")
 
 
 def stream_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The learning report of the full copies, kept current while the three feeds stream in."""
-    exports = Exports(spark, folder)
-    job = LiveReport(spark, Scratch(spark).location, ready_made_labeller(exports))
-    job.seed(exports.full_copies())
-    replay(exports, ["revlog_feed", "cards_feed", "notes_feed"], job)
-    return job.read()
+    return _replayed(spark, folder, "report")
 
 
 def stream_note_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Live progress figures for every note, from a stream of reviews."""
-    data = read_study_data(spark, folder)
-    job = LiveNoteProgress(spark, Scratch(spark).location, data.card_notes(data.note_ids))
-    replay(Exports(spark, folder), ["revlog"], job)
-    return job.read()
+    return _replayed(spark, folder, "note-progress")
 
 
 def stream_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Reviews and active learners per hour, from a stream with late and repeated deliveries."""
-    job = LiveHourlyActivity(spark, Scratch(spark).location)
-    replay(Exports(spark, folder), ["revlog_feed"], job)
-    return job.read()
+    return _replayed(spark, folder, "hourly-activity")
 
 
 def stream_study_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each learner's study sessions, from a stream in which late reviews extend or join them."""
-    job = LiveSessions(spark, Scratch(spark).location)
-    replay(Exports(spark, folder), ["revlog_feed"], job)
-    return job.read()
+    return _replayed(spark, folder, "sessions")

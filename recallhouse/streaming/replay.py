@@ -20,9 +20,15 @@ _INPUT_BYTES_PER_PARTITION = 2**18
 _STARTING = Lock()
 
 
-def read_inbox(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The stream of Parquet files that appear below a folder, under a table's declared schema."""
-    return spark.readStream.schema(ddl(TABLES[table])).parquet(folder, recursiveFileLookup=True)
+def read_inbox(spark: SparkSession, inbox: str, tables: Sequence[str]) -> list[DataFrame]:
+    """For each table, the stream of Parquet files that appear below ``<inbox>/<table>``."""
+
+    def stream(table: str) -> DataFrame:
+        SharedPath(spark, f"{inbox}/{table}").make_folder()
+        reader = spark.readStream.schema(ddl(TABLES[table]))
+        return reader.parquet(f"{inbox}/{table}", recursiveFileLookup=True)
+
+    return [stream(table) for table in tables]
 
 
 def _state_partitions(exports: Exports, tables: Sequence[str]) -> int:
@@ -31,26 +37,26 @@ def _state_partitions(exports: Exports, tables: Sequence[str]) -> int:
     return min(enough, int(exports.spark.conf.get(_PARTITIONS)))
 
 
-def replay(exports: Exports, tables: Sequence[str], job: LiveTable, waves: int = 3) -> None:
-    """Send whole exported tables through a job, in waves that follow no order of the rows.
+def replay(exports: Exports, job: LiveTable, waves: int = 3) -> None:
+    """Send a job's whole exported tables through it, in waves that follow no order of the rows.
 
     The job is started anew for each wave and stops after it, as a scheduled one would.
     """
-    spark, partitions = exports.spark, _state_partitions(exports, tables)
+    spark, partitions = exports.spark, _state_partitions(exports, job.inputs)
     with Scratch(spark) as scratch:
+        waiting, inbox = f"{scratch.location}/waiting", f"{scratch.location}/inbox"
 
-        def deal(table: str) -> DataFrame:
+        def deal(table: str) -> None:
             waved = exports.read(table).withColumn("wave", F.expr(f"pmod(xxhash64(*), {waves})"))
-            waved.write.partitionBy("wave").parquet(f"{scratch.location}/waiting/{table}")
-            SharedPath(spark, f"{scratch.location}/inbox/{table}").make_folder()
-            return read_inbox(spark, f"{scratch.location}/inbox/{table}", table)
+            waved.write.partitionBy("wave").parquet(f"{waiting}/{table}")
 
-        streams = side_by_side(spark, deal, tables)
+        side_by_side(spark, deal, job.inputs)
+        streams = read_inbox(spark, inbox, job.inputs)
         for wave in range(waves):
-            for part in (f"{table}/wave={wave}" for table in tables):
-                waiting = SharedPath(spark, f"{scratch.location}/waiting/{part}")
-                if waiting.exists():
-                    waiting.move_to(SharedPath(spark, f"{scratch.location}/inbox/{part}"))
+            for part in (f"{table}/wave={wave}" for table in job.inputs):
+                files = SharedPath(spark, f"{waiting}/{part}")
+                if files.exists():
+                    files.move_to(SharedPath(spark, f"{inbox}/{part}"))
             with _STARTING, temporarily(spark, {_PARTITIONS: partitions}):
                 query = job.start(*streams)
             query.awaitTermination()

@@ -29,6 +29,7 @@ class LiveReport(LiveTable):
     Reviews that reach no note are stored too and hidden on reading, so no row is ever deleted.
     """
 
+    inputs = ["revlog_feed", "cards_feed", "notes_feed"]
     schema = REPORT
     key = REVIEW_KEY
 

@@ -227,9 +227,10 @@ def odd_tables(seed):
     reviews = keys(500, review_id) + [(3, T + 4000 * DAY)]
     cards, notes = keys(160, lambda: rng.randint(1, 25)), keys(130, lambda: rng.randint(1, 17))
     lapses = [review(T + n * DAY, 1, ease=1, collection=6) for n in range(8)]
+    endless = review(T, 1, ivl=2**31 - 1, lastivl=-(2**31), collection=5)
     extreme_cards = [card(1, 1, ivl=-(2**31), collection=5), card(1, 1, collection=6)]
     return {
-        "revlog": [a_review(*key) for key in reviews] + lapses,
+        "revlog": [a_review(*key) for key in reviews] + [*lapses, endless],
         "cards": [a_card(*key) for key in cards] + extreme_cards,
         "notes": [a_note(*key) for key in notes] + [note(1, "żó" * 128, "", collection=6)],
         "revlog_feed": feed(a_review, reviews, keys(20, lambda: review_id() + 750 * DAY)),

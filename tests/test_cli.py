@@ -1,23 +1,34 @@
+import shutil
+
 import pytest
 
+from recallhouse.analytics.queries import count_reviews_per_note, study_sessions
 from recallhouse.cli import main
 from recallhouse.plans.warehouse import Warehouse
 from recallhouse.schemas import REVIEWS
+from recallhouse.streaming.ingest import LiveReviews
 from tests.comparing import rows
+from tests.samples import read_export
+
+
+def review_keys(folder, table):
+    return {(row["collection_id"], row["id"]) for row in read_export(folder, table)}
 
 
 def test_queries_are_listed_and_run_by_name(spark, odd_folder, tmp_path, capsys):
     main(["list"])
     assert "study_streaks" in capsys.readouterr().out
     main(["query", "study_streaks", "--source", odd_folder, "--output", str(tmp_path / "out")])
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 5
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 6
     with pytest.raises(SystemExit, match="no query"):
         main(["query", "streaks", "--source", odd_folder])
 
 
-def test_train_refresh_and_check(spark, odd_folder, tmp_path, capsys):
+def test_train_refresh_check_backfill_and_analyse(spark, odd_folder, tmp_path, capsys):
     detectors, location = str(tmp_path / "detectors"), str(tmp_path / "warehouse")
     source, target = ["--source", odd_folder], ["--warehouse", location]
+    with pytest.raises(SystemExit, match="no warehouse"):
+        main(["check", *target])
     main(["train", *source, "--to", detectors])
     main(["refresh", *source, *target, "--detectors", detectors, "--languages", "it", "PT"])
     warehouse = Warehouse(spark, location)
@@ -30,3 +41,19 @@ def test_train_refresh_and_check(spark, odd_folder, tmp_path, capsys):
     warehouse.reset_cursors(REVIEWS)
     with pytest.raises(SystemExit, match="breaks"):
         main(["check", *target])
+
+    main(["backfill", "revlog", *source, *target])
+    main(["check", *target])
+    sent = review_keys(odd_folder, "revlog") | review_keys(odd_folder, "revlog_feed")
+    loadable = sum(id > 0 for _, id in sent)
+    assert count_reviews_per_note(spark, location).toPandas().total_reviews.sum() == loadable
+    assert study_sessions(spark, location).toPandas().reviews.sum() == loadable
+
+
+def test_a_stream_takes_what_lies_in_its_inbox(spark, odd_folder, tmp_path):
+    (tmp_path / "revlog_feed").mkdir()
+    shutil.copy(f"{odd_folder}/revlog_feed.parquet", tmp_path / "revlog_feed")
+    state = str(tmp_path / "state")
+    main(["stream", "reviews", "--source", odd_folder, "--inbox", str(tmp_path), "--state", state])
+    stored = rows(LiveReviews(spark, state).read(), "collection_id", "id")
+    assert stored == sorted(review_keys(odd_folder, "revlog_feed"))

@@ -69,8 +69,10 @@ def warehouse(spark, tmp_path):
 
 
 def test_two_days_of_the_scheduled_job(spark, tmp_path):
-    location = str(tmp_path / "warehouse")
-    warehouse = refresh(spark, write_exports(tmp_path / "first", **FULL_COPY), location, LABELLER)
+    location, first = str(tmp_path / "warehouse"), str(tmp_path / "first")
+    for entity, copy in sources(spark, FULL_COPY).items():
+        copy.write.parquet(f"{first}/{entity.name}.parquet")
+    warehouse = refresh(spark, first, location, LABELLER)
     assert rows(warehouse.staging.read().where("note_id IS NULL"), "review_id", "word") == [
         (T + 300_000, None),
         (T + 400_000, None),

@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -93,3 +94,11 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, batch)
     assert scratch.location.startswith(f"{shared}/")
     folder = Path(scratch.location.removeprefix("file:"))
     assert folder.parent.exists() and not folder.exists()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        Scratch(cluster)

@@ -15,11 +15,9 @@ from tests.samples import DAY, LABELLER, MINUTE, T, card, delivered, frame, note
 class Inbox:
     """Delivers rows to a job's streams, and runs the job until it has caught up."""
 
-    def __init__(self, spark, folder, job, *tables):
+    def __init__(self, spark, folder, job):
         self.spark, self.folder, self.job, self.numbers = spark, folder, job, count()
-        for table in tables:
-            (folder / table).mkdir()
-        self.streams = [read_inbox(spark, str(folder / table), table) for table in tables]
+        self.streams = read_inbox(spark, str(folder), job.inputs)
 
     def deliver(self, **tables):
         for table, new in tables.items():
@@ -43,15 +41,15 @@ class Inbox:
 
 @pytest.fixture
 def inbox(spark, tmp_path):
-    def make(job_class, tables, *arguments):
+    def make(job_class, *arguments):
         job = job_class(spark, str(tmp_path / "job"), *arguments)
-        return Inbox(spark, tmp_path, job, *tables.split())
+        return Inbox(spark, tmp_path, job)
 
     return make
 
 
 def test_a_late_delivery_does_not_overwrite_a_later_one(inbox):
-    reviews = inbox(LiveReviews, "revlog_feed")
+    reviews = inbox(LiveReviews)
     first = [delivered(5, 3, review(1, 1, None)), delivered(1, 2, review(2, 1))]
     reviews.deliver(revlog_feed=first)
     late = [delivered(2, 2, review(1, 1, 1)), delivered(7, 3, review(2, 1, 4))]
@@ -60,7 +58,7 @@ def test_a_late_delivery_does_not_overwrite_a_later_one(inbox):
 
 
 def test_card_state_keeps_the_newest_version_and_counts_deliveries_once(inbox):
-    cards = inbox(LiveCards, "cards_feed")
+    cards = inbox(LiveCards)
     newest = delivered(2, 2, card(1, 1, mod=9, reps=None))
     cards.deliver(cards_feed=[newest])
     older = [delivered(1, 2, card(1, 1, mod=9)), delivered(3, 3, card(1, 1, mod=None)), newest]
@@ -69,7 +67,7 @@ def test_card_state_keeps_the_newest_version_and_counts_deliveries_once(inbox):
 
 
 def test_each_note_version_is_appended_once(inbox):
-    notes = inbox(LiveNoteVersions, "notes_feed", LABELLER)
+    notes = inbox(LiveNoteVersions, LABELLER)
     first, second = delivered(1, 2, note(1, "gatto", "")), delivered(2, 3, note(1))
     notes.deliver(notes_feed=[first, first])
     notes.deliver_with_crash_at("compact_if_due", notes_feed=[second])
@@ -78,14 +76,14 @@ def test_each_note_version_is_appended_once(inbox):
 
 def test_note_progress_takes_an_earlier_review_that_comes_late(spark, inbox):
     schema = dict.fromkeys(["collection_id", "card_id", "note_id"], "bigint")
-    progress = inbox(LiveNoteProgress, "revlog", frame(spark, schema, [(1, 1, 7), (1, 2, 7)]))
+    progress = inbox(LiveNoteProgress, frame(spark, schema, [(1, 1, 7), (1, 2, 7)]))
     progress.deliver(revlog=[review(20, 1, ease=1), review(30, 9)])
     stored = progress.deliver_with_crash_at("compact_if_due", revlog=[review(10, 2, ease=None)])
     assert rows(stored) == [(1, 7, 2, 1, 10, 20, None, 1)]
 
 
 def test_a_review_from_the_future_pushes_out_no_late_one(inbox):
-    hours = inbox(LiveHourlyActivity, "revlog_feed")
+    hours = inbox(LiveHourlyActivity)
     hours.deliver(revlog_feed=[delivered(n, 2, review(T + n * 999 * DAY, 1)) for n in (0, 1)])
     late = [review(T, 1, ease=1), review(T + 1, 1), review(T, 1, collection=2)]
     stored = hours.deliver(revlog_feed=[delivered(n, 3, row) for n, row in enumerate(late, 2)])
@@ -93,14 +91,14 @@ def test_a_review_from_the_future_pushes_out_no_late_one(inbox):
 
 
 def test_a_late_review_joins_two_sessions(inbox):
-    sessions = inbox(LiveSessions, "revlog_feed")
+    sessions = inbox(LiveSessions)
     start, middle, end = (delivered(n, 2, review(T + n * 30 * MINUTE, 1)) for n in range(3))
     assert rows(sessions.deliver(revlog_feed=[start, end]), "reviews") == [(1,), (1,)]
     assert rows(sessions.deliver(revlog_feed=[middle, end]), "reviews") == [(3,)]
 
 
 def test_the_live_report_follows_every_kind_of_change(spark, inbox):
-    report = inbox(LiveReport, "revlog_feed cards_feed notes_feed", LABELLER)
+    report = inbox(LiveReport, LABELLER)
     seed = [
         [review(1, 1), review(2, 2), review(3, 3), review(4, 4), review(5, 1)],
         [card(1, 1), card(2, 1), card(3, 2)],
