@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from recallhouse.functions.expressions import FAILED, LAPSE, named
 from recallhouse.functions.units import MATURE_SECONDS, utc_date
+from recallhouse.operators.skew import hot_collections, salted_join
 from recallhouse.plans.study_data import StudyData
 from recallhouse.schemas import CARD_KEY, NOTE_KEY
 
@@ -82,14 +83,14 @@ def maturity(data: StudyData) -> DataFrame:
 def leeches(data: StudyData, least_lapses: int = 8) -> DataFrame:
     """The notes that keep being forgotten, with their share of the learner's reviews."""
     totals = data.reviews.groupBy("collection_id").agg(*named(all_reviews="count(*)"))
-    return (
+    forgotten = (
         data.counts_per_note(reviews="true", lapses=LAPSE)
         .where(f"lapses >= {least_lapses}")
         .join(data.note_labels, NOTE_KEY)
-        .join(totals, "collection_id")
-        .selectExpr(
-            *NOTE_KEY, "word", "language", "reviews", "lapses", "reviews / all_reviews AS share"
-        )
+    )
+    hot = hot_collections(data.note_ids)
+    return salted_join(forgotten, totals, ["collection_id"], hot).selectExpr(
+        *NOTE_KEY, "word", "language", "reviews", "lapses", "reviews / all_reviews AS share"
     )
 
 

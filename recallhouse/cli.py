@@ -48,7 +48,7 @@ def _spark(args: argparse.Namespace) -> SparkSession:
 
 def _existing_warehouse(args: argparse.Namespace) -> Warehouse:
     warehouse = Warehouse(_spark(args), args.warehouse)
-    if not any(table.commits() for table in warehouse.tables):
+    if not warehouse.exists():
         raise SystemExit(f"there is no warehouse at {args.warehouse}")
     return warehouse
 

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from recallhouse.functions.expressions import ANSWERED, FAILED, RECALLED, named
 from recallhouse.functions.units import DAY_MS, period_number
 from recallhouse.operators.history import count_before, earliest, previous
+from recallhouse.operators.skew import salted_join
 from recallhouse.plans.report import minutes_between
 from recallhouse.plans.study_data import StudyData
 from recallhouse.schemas import REVIEW_KEY
 from recallhouse.storage.scratch import materialize
 
+DAY_KEY = ["collection_id", "day"]
+
 _MINUTES = minutes_between("last_id", "id")
 
 # A feature that is null for lack of data counts as 0.
@@ -43,17 +46,22 @@ FEATURES = {
 _MOST_LOG_ODDS = 14
 
 
+def _with_day(reviews: DataFrame) -> DataFrame:
+    return reviews.withColumn("day", period_number("id", DAY_MS))
+
+
 def _learner_record(reviews: DataFrame) -> DataFrame:
     """Per collection and day, the smoothed log odds of recall over all its earlier days."""
     earlier = (
         "OVER (PARTITION BY collection_id ORDER BY day"
         " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
+    # A newcomer starts as if they had recalled 16 answers of 20.
     odds = f"(nvl(sum(passes) {earlier}, 0) + 16) / (nvl(sum(failures) {earlier}, 0) + 4)"
     return (
-        reviews.groupBy("collection_id", period_number("id", DAY_MS).alias("day"))
+        reviews.groupBy(DAY_KEY)
         .agg(*named(passes=f"count_if({RECALLED})", failures=f"count_if({FAILED})"))
-        .selectExpr("collection_id", "day", f"ln({odds}) AS learner_log_odds")
+        .selectExpr(*DAY_KEY, f"ln({odds}) AS learner_log_odds")
     )
 
 
@@ -68,17 +76,15 @@ def examples(data: StudyData) -> DataFrame:
         passes=count_before(RECALLED),
         failures=count_before(FAILED),
     )
-    return (
-        reviews.where(f"last_id IS NOT NULL AND {ANSWERED}")
-        .withColumn("day", period_number("id", DAY_MS))
-        .join(_learner_record(data.reviews), ["collection_id", "day"], "left")
-        .selectExpr(
-            "collection_id",
-            "id AS review_id",
-            "note_id",
-            f"{RECALLED} AS recalled",
-            *[f"nvl(float({sql}), 0F) AS {name}" for name, sql in FEATURES.items()],
-        )
+    answers = _with_day(reviews.where(f"last_id IS NOT NULL AND {ANSWERED}"))
+    whole_log = _with_day(data.reviews)
+    hot_days = data.hot.finder.groups(whole_log, DAY_KEY)
+    return salted_join(answers, _learner_record(whole_log), DAY_KEY, hot_days, "left").selectExpr(
+        "collection_id",
+        "id AS review_id",
+        "note_id",
+        f"{RECALLED} AS recalled",
+        *[f"nvl(float({sql}), 0F) AS {name}" for name, sql in FEATURES.items()],
     )
 
 

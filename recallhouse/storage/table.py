@@ -27,8 +27,9 @@ CHANGES = "changes"  # rows that may replace stored ones
 # Stored with every row: the number of the write that it came with.
 _VERSION = "_version"
 
-# How many writes of a kind may follow a snapshot before `compact_if_due` folds them into it.
-_COMPACT_AFTER = {CHANGES: 8, ADDITIONS: 100}
+# Compaction is due after so many writes in all, or after so many since reading began to merge.
+_MOST_WRITES = 100
+_MOST_WRITES_MERGING = 8
 
 
 @dataclass(frozen=True)
@@ -151,9 +152,10 @@ class Table:
             self.publish(commit)
 
     def compact_if_due(self) -> None:
-        """Rewrite the table as one snapshot once reading it means merging many writes."""
+        """Rewrite the table as one snapshot once its pending writes make reading costly."""
         kinds = [commit.kind for commit in self.commits()]
-        if any(kinds.count(kind) >= limit for kind, limit in _COMPACT_AFTER.items()):
+        merging = kinds[kinds.index(CHANGES) :] if CHANGES in kinds else []
+        if len(kinds) >= _MOST_WRITES or len(merging) >= _MOST_WRITES_MERGING:
             self.replace(self.read().hint("rebalance"), self.label())
 
 

@@ -9,9 +9,21 @@ import pytest
 
 from recallhouse import plain_sql
 from recallhouse.models import queries
+from recallhouse.models.recall import examples
+from recallhouse.plans.inputs import read_study_data
 from recallhouse.settings import HOT_GROUP_ROWS
 from tests.comparing import assert_same_table, duck, rows
-from tests.samples import DAY, T, card, note, odd_tables, read_export, review, write_exports
+from tests.samples import (
+    AS_IF_HUGE,
+    DAY,
+    T,
+    card,
+    note,
+    odd_tables,
+    read_export,
+    review,
+    write_exports,
+)
 
 
 @pytest.fixture(params=["sample", "odd and split"])
@@ -121,6 +133,12 @@ def test_a_prediction_knows_nothing_of_its_own_answer_or_of_later_ones(spark, tm
     assert {key: altered[key] for key in so_far} == pytest.approx(so_far)
 
 
+def test_recall_features_are_the_same_with_split_groups(spark, odd_folder, configure):
+    whole = examples(read_study_data(spark, odd_folder)).toArrow()
+    configure(AS_IF_HUGE)
+    assert_same_table(examples(read_study_data(spark, odd_folder)).toArrow(), whole)
+
+
 def test_recall_is_predicted_even_without_failures_to_learn_from(spark, tmp_path):
     revlog = [review(T + n * DAY, 1) for n in range(4)]
     folder = write_exports(tmp_path, revlog=revlog, cards=[card(1, 1)], notes=[note(1)])

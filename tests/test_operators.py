@@ -4,13 +4,15 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from recallhouse import plain_sql
 from recallhouse.analytics.linked_notes import linked_groups
+from recallhouse.analytics.queries import linked_note_groups
 from recallhouse.operators import history
 from recallhouse.operators.components import connected_components
 from recallhouse.operators.skew import HotGroupFinder, hot_groups, salted_join
 from recallhouse.settings import HOT_GROUP_ROWS
-from tests.comparing import rows
-from tests.samples import frame, note
+from tests.comparing import duck, rows
+from tests.samples import frame, note, read_export
 
 EVENTS = {"collection_id": "bigint", "item": "bigint", "id": "bigint", "value": "int"}
 KEY = ["collection_id", "item"]
@@ -124,3 +126,21 @@ def test_linked_notes_follow_chains_of_equal_texts(spark, configure, limit):
     expected = [(1, 1, 1, 3), (1, 2, 1, 3), (1, 3, 1, 3), (1, 4, 4, 1), (1, 5, 5, 1), (1, 6, 6, 1)]
     expected += [(1, id, 23, 8) for id in range(23, 31)] + [(2, 7, 7, 1)]
     assert rows(linked_groups(frame(spark, "notes", chain + others))) == expected
+
+
+def test_linked_notes_of_the_sample_exports(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    texts = duck(
+        folder,
+        f"""SELECT collection_id, id, term FROM notes
+            JOIN ({plain_sql.statement("note_texts")}) USING (flds)
+            JOIN ({plain_sql.statement("cleaned_texts")}) ON field = text
+            WHERE position < 2 AND length(term) > 1""",
+    )
+    alone = [(row["collection_id"], row["id"], row["id"]) for row in read_export(folder, "notes")]
+    expected = []
+    for component in components_by_hand(alone + [row.values() for row in texts.to_pylist()]):
+        notes = sorted(node for node in component if isinstance(node[1], int))
+        expected += [(*key, notes[0][1], len(notes)) for key in notes]
+    assert max(size for *_, size in expected) > 2
+    assert rows(linked_note_groups(spark, folder)) == sorted(expected)

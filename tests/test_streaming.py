@@ -3,12 +3,15 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from recallhouse import plain_sql
 from recallhouse.schemas import ENTITIES
+from recallhouse.sources.exports import Exports
 from recallhouse.streaming.activity import LiveHourlyActivity, LiveNoteProgress, LiveSessions
 from recallhouse.streaming.ingest import LiveCards, LiveNoteVersions, LiveReviews
-from recallhouse.streaming.replay import read_inbox
+from recallhouse.streaming.jobs import JOBS
+from recallhouse.streaming.replay import read_inbox, replay
 from recallhouse.streaming.report import LiveReport
-from tests.comparing import rows
+from tests.comparing import assert_same_table, duck, rows
 from tests.samples import DAY, LABELLER, MINUTE, T, card, delivered, frame, note, review
 
 
@@ -126,3 +129,12 @@ def test_the_live_report_follows_every_kind_of_change(spark, inbox):
         (3, "kot", 2, 3),
         (4, "kot", 3, 3),
     ]
+
+
+def test_the_live_report_is_right_after_many_batches_and_a_compaction(spark, odd_folder, tmp_path):
+    exports = Exports(spark, odd_folder)
+    job = JOBS["report"](exports, str(tmp_path))
+    replay(exports, job, waves=10)
+    assert all(table.unused_folders() for table in (job.table, *job.raw.values()))
+    expected = duck(odd_folder, plain_sql.statement("stream_report_refresh"))
+    assert_same_table(job.read().toArrow(), expected)
