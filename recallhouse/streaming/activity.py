@@ -21,7 +21,7 @@ class LiveNoteProgress(LiveTable):
     """Each note's reviews, failures, and first and latest answer. No review may come twice.
 
     ``card_notes`` tells the ``note_id`` of each ``card_id``. Reviews are counted per card before
-    they meet it, because adaptive execution does not split a skewed join inside a stateful stream.
+    they meet it, so no batch has a join and a hot card weighs no more than any other.
     """
 
     inputs = ["revlog"]

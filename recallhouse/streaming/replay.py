@@ -32,8 +32,9 @@ def read_inbox(spark: SparkSession, inbox: str, tables: Sequence[str]) -> list[D
 
 
 def _state_partitions(exports: Exports, tables: Sequence[str]) -> int:
-    """The session's number, or fewer for small tables: Spark never coalesces a stream's state."""
-    enough = 1 + sum(map(exports.size, tables)) // _INPUT_BYTES_PER_PARTITION
+    """The session's number, or one per core for small tables: Spark never coalesces state."""
+    by_size = sum(map(exports.size, tables)) // _INPUT_BYTES_PER_PARTITION
+    enough = max(by_size, exports.spark.sparkContext.defaultParallelism)
     return min(enough, int(exports.spark.conf.get(_PARTITIONS)))
 
 
