@@ -15,8 +15,8 @@ def affected_cards(changed: StudyData, versions: StudyData, current: StudyData)
     """
     answered = versions.reviews.join(changed.reviews, ROW_KEY, "left_semi")
     touched = answered.select(CARD_KEY).union(changed.card_links.select(CARD_KEY)).distinct()
-    named = versions.card_links.join(touched, CARD_KEY, "left_semi").select(NOTE_KEY)
-    notes = named.union(changed.note_ids).distinct()
+    their_notes = versions.card_links.join(touched, CARD_KEY, "left_semi").select(NOTE_KEY)
+    notes = their_notes.union(changed.note_ids).distinct()
     siblings = current.join_by_note(current.card_links, notes, "left_semi")
     return siblings.select(CARD_KEY).union(touched).distinct()
 
