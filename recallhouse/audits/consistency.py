@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame
 from recallhouse.functions.expressions import ANSWERED, LAPSE, named
 from recallhouse.operators import history
 from recallhouse.operators.keyed import stack
-from recallhouse.operators.skew import hot_groups, salted_join
+from recallhouse.operators.skew import counted_join
 from recallhouse.plans.study_data import StudyData, card_history
 from recallhouse.schemas import CARD_KEY, NOTE_KEY
+from recallhouse.storage.scratch import materialize
 
 
 def orphans(data: StudyData) -> DataFrame:
@@ -80,13 +81,13 @@ def shared_histories(reviews: DataFrame) -> DataFrame:
     """
     identity = ["id", "card_id"]
     carded = reviews.where("card_id IS NOT NULL").select("collection_id", *identity)
-    repeated = (
+    repeated = materialize(
         carded.groupBy(identity)
         .agg(*named(original_id="min(collection_id)", holders="count(*)"))
         .where("holders > 1")
     )
     shared = (
-        salted_join(carded, repeated, identity, hot_groups(carded, identity))
+        counted_join(carded, repeated, identity, "holders")
         .where("collection_id != original_id")
         .groupBy("collection_id", "original_id")
         .agg(*named(shared_reviews="count(*)", last_shared="timestamp_millis(max(id))"))

@@ -2,7 +2,7 @@
 
 A plain window sorts each group in one task. Here an oversized group is cut into slices of time
 that are windowed apart. One summary row per slice tells every slice what came before it, so the
-results are exactly those of the plain window.
+results are exactly those of the plain window. The rows of all other groups take no part in this.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from recallhouse.functions.expressions import named
 from recallhouse.functions.units import MINUTE_MS, period_number
+from recallhouse.operators.keyed import stack
 from recallhouse.operators.skew import HotGroups
-from recallhouse.storage.scratch import materialize_lookup
+from recallhouse.storage.scratch import materialize, materialize_lookup
 
 # Review ids are distinct milliseconds, so a slice holds at most 900,000 reviews, and a group has
 # at most 35,136 slices a year.
@@ -127,10 +128,10 @@ def with_history(
             name: feature.sliced.format(carry=f"_carry_{name}", **windows)
             for name, feature in features.items()
         }
-        number = F.when(hot.condition, period_number(order[0], SLICE_MS)).otherwise(_WHOLE)
-        sliced = rows.withColumn("_slice", number)
-        carries = _carries(sliced.where(hot.condition), key, order, features)
-        prepared = sliced.join(carries, partition, "left")
+        large, small = hot.split(rows)
+        sliced = materialize(large.withColumn("_slice", period_number(order[0], SLICE_MS)))
+        carried = sliced.join(_carries(sliced, key, order, features), partition, "left")
+        prepared = stack([carried, small.withColumn("_slice", F.lit(_WHOLE))])
     if sort:
         prepared = prepared.repartitionByRange(*partition)
     return prepared.select(*rows.columns, *named(**columns))

@@ -1,58 +1,93 @@
 """Finding the groups that are too large for one task, and joining on their keys."""
 
-import math
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recallhouse.functions.expressions import named
-from recallhouse.settings import BROADCAST_ROWS, HOT_GROUP_ROWS
-
-# Only the largest groups are listed. Any other holds less than one part in this many of all rows
-# and is processed in one piece.
-MOST_HOT_GROUPS = 20_000
+from recallhouse.settings import BROADCAST_ROWS, HOT_GROUP_ROWS, LISTED_HOT_GROUPS
+from recallhouse.storage.scratch import materialize
 
 # Enough pieces for their hashes to fall evenly on the tasks.
 _FEWEST_PIECES = 64
 
+# A table of hot groups has at most this many rows, so it can always be broadcast. Groups whose
+# numbers agree modulo this share a row. A small one is then split too, which changes no result.
+_SLOTS = 2**22
+
+
+@dataclass(frozen=True)
+class HotGroups:
+    """Which groups are oversized. Wherever these are passed, None means that no group is."""
+
+    number: str  # SQL for a whole number that stands for a row's group
+    pieces: dict[int, int] | DataFrame  # by number, how many pieces bring a group within the limit
+    within: "HotGroups | None" = None  # wider groups that hold these and are cheaper to select
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add ``_pieces``, which is 1 for the rows of all other groups."""
+        if isinstance(self.pieces, DataFrame):
+            in_slot = F.expr(f"pmod({self.number}, {_SLOTS}) = _slot")
+            marked = rows.join(F.broadcast(self.pieces), in_slot, "left")
+            return marked.drop("_slot").fillna({"_pieces": 1})
+        numbers = defaultdict(list)
+        for number, pieces in self.pieces.items():
+            numbers[pieces].append(number)
+        cases = " ".join(f"WHEN {self._among(numbers[n])} THEN {n}" for n in numbers)
+        return rows.withColumn("_pieces", F.expr(f"CASE {cases} ELSE 1 END"))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the hot groups, and all others."""
+        hot = "_pieces > 1"
+        if self.within and isinstance(self.within.pieces, dict):
+            hot += f" AND {self.within._among(list(self.within.pieces))}"
+        marked = self.mark(rows)
+        return tuple(marked.where(part).drop("_pieces") for part in (hot, f"({hot}) IS NOT TRUE"))
+
+    def only(self, rows: DataFrame) -> DataFrame:
+        """The rows of the hot groups. For listed collections, the filter reaches the scan."""
+        if isinstance(self.pieces, dict):
+            return rows.where(self._among(list(self.pieces)))
+        return self.split(rows)[0]
 
-class HotGroups(NamedTuple):
-    """Two expressions on a group's key. Wherever these are passed, None means no group is hot."""
+    def _among(self, numbers: list[int]) -> str:
+        return f"{self.number} IN ({', '.join(f'{number}L' for number in numbers)})"
 
-    condition: Column  # whether the group is oversized
-    pieces: Column  # how many pieces bring it within the limit; 1 for all other groups
 
+def _oversized(sizes: DataFrame, number: str) -> HotGroups | None:
+    """The hot ones among rows of a group's ``number`` and ``size``."""
+    spark = sizes.sparkSession
+    limit, listed = HOT_GROUP_ROWS.of(spark), LISTED_HOT_GROUPS.of(spark)
+    most = _FEWEST_PIECES * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pieces = f"int(least(greatest(pow(4, ceil(log(4, size / {limit}))), {_FEWEST_PIECES}), {most}))"
+    hot = sizes.where(f"size > {limit}").selectExpr("number", f"{pieces} AS pieces")
+    found = hot.orderBy("number").limit(listed + 1).collect()
+    if len(found) <= listed:
+        return HotGroups(number, dict(found)) if found else None
+    slots = hot.groupBy(*named(_slot=f"pmod(number, {_SLOTS})"))
+    return HotGroups(number, materialize(slots.agg(*named(_pieces="max(pieces)"))))
 
-def _oversized(rows: DataFrame, value: str, size: str = "1") -> HotGroups | None:
-    limit = HOT_GROUP_ROWS.of(rows.sparkSession)
-    sizes = rows.groupBy(*named(value=value)).agg(*named(size=f"sum({size})"))
-    largest = sizes.where(f"size > {limit}").orderBy(F.desc("size")).limit(MOST_HOT_GROUPS)
-    by_pieces = defaultdict(list)
-    for found, count in largest.collect():
-        by_pieces[max(4 ** math.ceil(math.log(count / limit, 4)), _FEWEST_PIECES)].append(found)
-    if not by_pieces:
-        return None
 
-    def among(values: list[int]) -> str:
-        return f"{value} IN ({', '.join(f'{found}L' for found in values)})"
+def _sizes(rows: DataFrame, number: str, size: str = "1") -> DataFrame:
+    return rows.groupBy(*named(number=number)).agg(*named(size=f"sum({size})"))
 
-    cases = " ".join(f"WHEN {among(values)} THEN {n}" for n, values in by_pieces.items())
-    everyone = [found for values in by_pieces.values() for found in values]
-    return HotGroups(F.expr(among(everyone)), F.expr(f"CASE {cases} ELSE 1 END"))
+
+def _number(key: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(key)})"
 
 
 def hot_groups(rows: DataFrame, key: Sequence[str], size: str = "1") -> HotGroups | None:
     """The groups of more than ``settings.HOT_GROUP_ROWS``, if each row stands for ``size``."""
-    return _oversized(rows, f"xxhash64({', '.join(key)})", size)
+    return _oversized(_sizes(rows, _number(key), size), _number(key))
 
 
 def hot_collections(rows: DataFrame) -> HotGroups | None:
-    """The oversized collections, with a condition that Spark can push down to a scan."""
-    return _oversized(rows, "collection_id")
+    """The oversized collections."""
+    return _oversized(_sizes(rows, "collection_id"), "collection_id")
 
 
 class HotGroupFinder:
@@ -74,9 +109,8 @@ class HotGroupFinder:
         """Like ``hot_groups``, for a key that includes ``collection_id``."""
         if self._collections is None:
             return None
-        suspected = self._collections.condition
-        hot = hot_groups(rows.where(suspected), key, size)
-        return hot and HotGroups(suspected & hot.condition, hot.pieces)
+        hot = hot_groups(self._collections.only(rows), key, size)
+        return hot and replace(hot, within=self._collections)
 
 
 def salted_join(
@@ -96,19 +130,27 @@ def salted_join(
         return rows.join(lookup, list(key), how)
     # Hashing every column would keep Spark from pruning those that nothing else needs.
     telling = ["id"] if "id" in rows.columns and "id" not in key else rows.columns
-    salt = F.pmod(F.hash(*telling), hot.pieces)
-    every_salt = F.explode(F.sequence(F.lit(0), hot.pieces - 1))
-    return (
-        rows.withColumn("_salt", salt)
-        .join(lookup.withColumn("_salt", every_salt), [*key, "_salt"], how)
-        .drop("_salt")
-    )
+    salt = F.pmod(F.hash(*telling), F.col("_pieces"))
+    every_salt = F.expr("explode(sequence(0, _pieces - 1))")
+    rows = hot.mark(rows).withColumn("_salt", salt).drop("_pieces")
+    lookup = hot.mark(lookup).withColumn("_salt", every_salt).drop("_pieces")
+    return rows.join(lookup, [*key, "_salt"], how).drop("_salt")
+
+
+def counted_join(rows: DataFrame, groups: DataFrame, key: Sequence[str], size: str) -> DataFrame:
+    """Join rows to a stored table of their groups, whose ``size`` column tells the hot ones."""
+    sizes = groups.select(*named(number=_number(key), size=size))
+    return salted_join(rows, groups, key, _oversized(sizes, _number(key)))
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    count: int | None = None,
 ) -> DataFrame:
-    """Join a narrow table that is cheap to count: by broadcast if it is small, else salted."""
-    if lookup.count() <= BROADCAST_ROWS.of(rows.sparkSession):
+    """Join a narrow table whose ``count`` is known or cheap: by broadcast if small, else salted."""
+    if (lookup.count() if count is None else count) <= BROADCAST_ROWS.of(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(key), how)
     return salted_join(rows, lookup, key, hot_groups(rows, key), how)

@@ -1,4 +1,4 @@
-"""Size limits that choose between two exact ways of doing a job. None of them alters a result."""
+"""Size limits. All but the last two choose between exact ways of doing a job."""
 
 from dataclasses import dataclass
 
@@ -19,8 +19,17 @@ class Limit:
 # A group with more rows than this is split over several tasks.
 HOT_GROUP_ROWS = Limit("spark.recallhouse.hotGroupRows", 100_000)
 
+# Up to this many hot groups are spelled out in a plan. More are looked up in a table.
+LISTED_HOT_GROUPS = Limit("spark.recallhouse.listedHotGroups", 1_000)
+
 # A counted table of a few numeric columns is broadcast up to this many rows, and shuffled beyond.
 BROADCAST_ROWS = Limit("spark.recallhouse.broadcastRows", 1_000_000)
 
 # A detector is broadcast up to this many weights (grams times languages), and joined beyond.
 DETECTOR_CELLS = Limit("spark.recallhouse.detectorCells", 5_000_000)
+
+# Training refuses phrases with more different labels than this, which cannot be language codes.
+MOST_LANGUAGES = Limit("spark.recallhouse.mostLanguages", 10_000)
+
+# A database file is opened in one task's memory. A larger one is logged as rejected.
+LARGEST_FILE_BYTES = Limit("spark.recallhouse.largestFileBytes", 2_000_000_000)

@@ -10,7 +10,7 @@ from recallhouse.analytics.queries import linked_note_groups
 from recallhouse.operators import history
 from recallhouse.operators.components import connected_components
 from recallhouse.operators.skew import HotGroupFinder, hot_groups, salted_join
-from recallhouse.settings import HOT_GROUP_ROWS
+from recallhouse.settings import HOT_GROUP_ROWS, LISTED_HOT_GROUPS
 from tests.comparing import duck, rows
 from tests.samples import frame, note, read_export
 
@@ -29,7 +29,7 @@ def events():
 
 @pytest.mark.parametrize("limit", [1_000, 20, 1], ids=["whole", "largest sliced", "all sliced"])
 def test_history_agrees_with_walking_each_group(spark, configure, limit):
-    configure({HOT_GROUP_ROWS.key: limit})
+    configure({HOT_GROUP_ROWS.key: limit, LISTED_HOT_GROUPS.key: 5})
     expected = []
     for _, group in groupby(sorted(events()), key=lambda event: event[:2]):
         group = list(group)
@@ -78,8 +78,18 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark, configur
     assert largest_task_share(placed) < 0.2
 
 
+def test_no_hot_group_is_left_unsplit_however_many_there_are(spark, configure):
+    configure({HOT_GROUP_ROWS.key: 2})
+    source = spark.range(80_000).selectExpr("if(id < 75000, id div 3, id) AS item")
+    marked = hot_groups(source, ["item"]).mark(source).where("_pieces > 1")
+    assert marked.where("item < 25000").count() == 75_000
+    assert marked.where("item >= 25000").count() < 100
+
+
+@pytest.mark.parametrize("listed", [0, 1_000], ids=["looked up", "listed"])
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, as_if_huge, how):
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, as_if_huge, configure, how, listed):
+    configure({LISTED_HOT_GROUPS.key: listed})
     source = frame(spark, EVENTS, events() + [(1, None, n, 1) for n in range(9)])
     lookup = source.where("collection_id = 1").groupBy(KEY).count()
     salted = salted_join(source, lookup, KEY, hot_groups(source, KEY), how)
