@@ -50,12 +50,17 @@ def strip_symbols_and_digits(text: Column | str) -> Column:
     return F.regexp_replace(F.regexp_replace(text, f"({joining})|{_SYMBOL}", "$1"), r"\p{Nd}", "")
 
 
+def lower_case(text: Column | str) -> Column:
+    """Full Unicode lower case. Spark's plain ``lower`` would follow the JVM's locale."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY").cast("string")
+
+
 def clean_text(text: Column | str) -> Column:
     """The words of a field in lower case, without markup, remarks, digits and loose symbols.
 
     Nothing is trimmed. Most fields are bare words, which need only the lower-casing.
     """
-    lowered = F.lower(text)
+    lowered = lower_case(text)
     stripped = strip_symbols_and_digits(strip_enclosed(normalize_spaces(lowered)))
     return F.when(lowered.rlike(r"[^\p{L} ]"), stripped).otherwise(lowered)
 

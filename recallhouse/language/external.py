@@ -4,7 +4,6 @@ A loader takes no arguments and returns a function from a list of texts to their
 It runs on the executors, so a model need not be picklable.
 """
 
-import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from io import BytesIO
 
@@ -13,42 +12,50 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recallhouse.functions.text import LONGEST_GRAM
+from recallhouse.language.gram_detector import JoinDetector, fetch_if_few, fits_in_memory
 from recallhouse.language.gram_matrix import judge_texts, pack_weights
+from recallhouse.language.labeller import Detector
 from recallhouse.session import ship_with_tasks
-from recallhouse.settings import DETECTOR_CELLS
 from recallhouse.storage.paths import SharedPath
 
 ship_with_tasks(__name__)
 
 Predict = Callable[[list[str]], Sequence[str | None]]
 Loader = Callable[[], Predict]
+Errors = tuple[type[Exception], ...]
 
 LARGEST_MODEL_FILE = 2**29
 
 
-def _predict_each(predict: Predict, texts: list[str]) -> list[str | None]:
-    """Predict a batch. A text that the model fails on has no language and spoils no other."""
+def _predict_each(predict: Predict, texts: list[str], no_answer: Errors) -> list[str | None]:
+    """Predict a batch. A text that raises a ``no_answer`` error has no language."""
     try:
-        return list(predict(texts)) if texts else []
-    except Exception as error:
+        codes = list(predict(texts)) if texts else []
+    except no_answer:
         if len(texts) == 1:
-            logging.getLogger(__name__).warning("a detector failed on a text: %r", error)
             return [None]
-    half = len(texts) // 2
-    return _predict_each(predict, texts[:half]) + _predict_each(predict, texts[half:])
+        codes = [code for text in texts for code in _predict_each(predict, [text], no_answer)]
+    if len(codes) != len(texts):
+        raise ValueError(f"a detector gave {len(codes)} answers for {len(texts)} texts")
+    return codes
 
 
 class ExternalDetector:
-    """Loads a model once per task and field, and shows it each distinct text of a batch once."""
+    """Loads a model once per task and field, and shows it each distinct text of a batch once.
+
+    Any error of the model stops the job, so a broken one never passes for undetected notes. Only a
+    fallback may name kinds of error that mean ``no_answer`` for a text.
+    """
+
+    def __init__(self, load: Loader, no_answer: Errors = ()):
+        self.no_answer = no_answer
 
-    def __init__(self, load: Loader):
         @F.arrow_udf("language string")
         def verdict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             predict = load()
             for texts in batches:
                 encoded = texts.dictionary_encode()
-                codes = _predict_each(predict, encoded.dictionary.to_pylist())
+                codes = _predict_each(predict, encoded.dictionary.to_pylist(), no_answer)
                 languages = pa.array(codes, pa.string()).take(encoded.indices)
                 yield pa.StructArray.from_arrays([languages], ["language"])
 
@@ -57,32 +64,40 @@ class ExternalDetector:
 
     @classmethod
     def from_file(
-        cls, spark: SparkSession, location: str, load: Callable[[bytes], Predict]
+        cls,
+        spark: SparkSession,
+        location: str,
+        load: Callable[[bytes], Predict],
+        no_answer: Errors = (),
     ) -> "ExternalDetector":
         """Broadcast a model file, whose content ``load`` gets on the executors."""
         if SharedPath(spark, location).size() > LARGEST_MODEL_FILE:
             raise ValueError(f"{location} is too large to broadcast; pass a loader that reads it")
         file = spark.read.load(location, "binaryFile").first()
         content = spark.sparkContext.broadcast(bytes(file.content))
-        return cls(lambda: load(content.value))
+        return cls(lambda: load(content.value), no_answer)
 
     def judge(self, rows: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
         return rows.withColumns({name: self._verdict(text) for name, text in texts.items()})
 
 
-def save_gram_model(weights: DataFrame, location: str) -> None:
-    """Export one detector's weights as a model file for ``load_gram_model``."""
-    limit = DETECTOR_CELLS.of(weights.sparkSession)
-    table = weights.where(f"length(gram) BETWEEN 1 AND {LONGEST_GRAM}").limit(limit + 1).toArrow()
-    if len(table["gram"].unique()) * len(table["language"].unique()) > limit:
-        raise ValueError("too many weights for a model file; use gram_detectors, which joins them")
+def gram_model_detector(weights: DataFrame, location: str) -> Detector:
+    """Export one detector's weights as a model file and plug that in.
+
+    Weights too many for a file that every executor holds are plugged in as a table to join.
+    """
+    spark = weights.sparkSession
+    table = fetch_if_few(weights)
+    if not fits_in_memory(spark, table):
+        return JoinDetector(weights)
     content = BytesIO()
     np.savez_compressed(content, **pack_weights(table))
-    SharedPath(weights.sparkSession, location).write(content.getvalue())
+    SharedPath(spark, location).write(content.getvalue())
+    return ExternalDetector.from_file(spark, location, load_gram_model)
 
 
 def load_gram_model(content: bytes) -> Predict:
-    """Load a file written by ``save_gram_model``."""
+    """Load a file written by ``gram_model_detector``."""
     with np.load(BytesIO(content)) as file:
         matrix = dict(file)
     return lambda texts: judge_texts(matrix, pa.array(texts)).field("language").to_pylist()

@@ -81,20 +81,29 @@ class JoinDetector:
         return keyed.join(totals, "digest").select("text", F.struct(*verdict).alias("verdict"))
 
 
+def fetch_if_few(weights: DataFrame) -> pa.Table | None:
+    """The weights of grams that can occur, unless there are more than ``DETECTOR_CELLS`` rows."""
+    if weights.count() > DETECTOR_CELLS.of(weights.sparkSession):
+        return None
+    return weights.where(f"length(gram) BETWEEN 1 AND {LONGEST_GRAM}").toArrow()
+
+
+def fits_in_memory(spark: SparkSession, weights: pa.Table | None) -> bool:
+    """Whether there are fetched weights whose matrix of grams by languages can be broadcast."""
+    cells = len(weights["gram"].unique()) * len(weights["language"].unique()) if weights else 0
+    return 0 < cells <= DETECTOR_CELLS.of(spark)
+
+
 def gram_detectors(weights: DataFrame, names: Sequence[str] = ROLES) -> list[Detector]:
     """The named detectors out of a weights table that also has a column ``detector``.
 
     Those within ``settings.DETECTOR_CELLS`` are broadcast, which is about ten times faster.
     """
-    spark = weights.sparkSession
-    limit = DETECTOR_CELLS.of(spark)
-    weights = weights.where(f"length(gram) BETWEEN 1 AND {LONGEST_GRAM}")
-    fetched = weights.limit(limit + 1).toArrow()
+    spark, fetched = weights.sparkSession, fetch_if_few(weights)
 
     def detector(name: str) -> Detector:
-        own = fetched.filter(pc.field("detector") == name)
-        cells = len(own["gram"].unique()) * len(own["language"].unique())
-        if fetched.num_rows <= limit and 0 < cells <= limit:
+        own = fetched and fetched.filter(pc.field("detector") == name)
+        if fits_in_memory(spark, own):
             return BroadcastDetector(spark, own)
         return JoinDetector(weights.where(F.col("detector") == name))
 

@@ -63,6 +63,10 @@ class NoteLabeller:
     fallback: Detector
     rules: LabelRules = LabelRules()
 
+    def __post_init__(self):
+        if getattr(self.primary, "no_answer", ()):
+            raise ValueError("only the fallback detector may take an error for no answer")
+
     def label(self, notes: DataFrame) -> DataFrame:
         """Add the first match in ``flds`` as ``language``, ``word``, ``detector`` and ``position``.
 

@@ -1,13 +1,12 @@
 """Queries on note text and language detection, each over a folder of exports."""
 
-import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recallhouse.language import fields, quality, training
-from recallhouse.language.external import ExternalDetector, load_gram_model, save_gram_model
+from recallhouse.language.external import gram_model_detector
 from recallhouse.language.gram_detector import ROLES, gram_detectors, ready_made_labeller
 from recallhouse.language.labeller import Detector, LabelRules, NoteLabeller
 from recallhouse.plans.conform import conform_notes
@@ -78,16 +77,15 @@ def detect_with_external_models(
 ) -> DataFrame:
     """The raw notes, labelled by a primary and a fallback model that the caller plugs in.
 
-    Without any, the ready-made detectors are exported as model files and plugged in the same way.
+    Without any, the ready-made detectors stand in, however large, and are plugged in the same way.
     """
     exports = Exports(spark, folder)
 
-    def from_model_file(role: str) -> Detector:
-        location = f"{Scratch(spark).location}/{role}-{uuid.uuid4().hex}.npz"
-        save_gram_model(exports.read("detector_weights").where(f"detector = '{role}'"), location)
-        return ExternalDetector.from_file(spark, location, load_gram_model)
+    def stand_in(role: str) -> Detector:
+        weights = exports.read("detector_weights").where(f"detector = '{role}'")
+        return gram_model_detector(weights, f"{Scratch(spark).location}/{role}.npz")
 
-    primary, fallback = detectors or side_by_side(spark, from_model_file, ROLES)
+    primary, fallback = detectors or side_by_side(spark, stand_in, ROLES)
     return conform_notes(exports.read_spread("notes"), NoteLabeller(primary, fallback))
 
 

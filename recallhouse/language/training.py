@@ -8,7 +8,7 @@ of Tricks for Efficient Text Classification", 2017). The fallback is naive Bayes
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, Normalizer, StringIndexerModel
+from pyspark.ml.feature import HashingTF, Normalizer, StringIndexerModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +20,7 @@ from recallhouse.operators.keyed import stack
 from recallhouse.operators.skew import lookup_join
 from recallhouse.schemas import DETECTOR_WEIGHTS, ddl
 from recallhouse.session import side_by_side
+from recallhouse.settings import MOST_LANGUAGES
 from recallhouse.storage.scratch import materialize
 from recallhouse.storage.table import Table
 
@@ -32,12 +33,10 @@ PROFILES = {
     "log_probability": "double",
 }
 
-# The regression has at most this many coefficients, which go to the most frequent grams.
+# Grams are hashed into twice as many buckets as there are grams, within this many coefficients.
+# Every gram counts; those that meet in a bucket share its weights.
 MOST_COEFFICIENTS = 2_000_000
 
-# More different labels than this cannot be language codes.
-MOST_LANGUAGES = 10_000
-
 
 def weights_table(spark: SparkSession, folder: str) -> Table:
     """Where trained detectors are kept."""
@@ -62,9 +61,10 @@ def usable_samples(samples: DataFrame, held_out: bool) -> DataFrame:
 
 def _per_language(rows: DataFrame) -> list[Row]:
     """Fetch a table that has one row per language."""
-    fetched = rows.limit(MOST_LANGUAGES + 1).collect()
-    if len(fetched) > MOST_LANGUAGES:
-        raise ValueError(f"the phrases have more than {MOST_LANGUAGES} different labels")
+    limit = MOST_LANGUAGES.of(rows.sparkSession)
+    fetched = rows.limit(limit + 1).collect()
+    if len(fetched) > limit:
+        raise ValueError(f"the phrases have more than {limit} labels; see {MOST_LANGUAGES.key}")
     return fetched
 
 
@@ -78,9 +78,9 @@ def fit_classifier(training: DataFrame, iterations: int = 20, penalty: float = 1
         return spark.createDataFrame(only, ddl(TRAINED_WEIGHTS))
 
     bags = phrases.select("label", character_grams("cleaned").alias("grams"))
-    counter = CountVectorizer(
-        inputCol="grams", outputCol="counts", minDF=2, vocabSize=MOST_COEFFICIENTS // len(languages)
-    ).fit(bags)
+    vocabulary = materialize(bags.selectExpr("explode(grams) AS gram").distinct())
+    buckets = min(max(2 * vocabulary.count(), 2**12), MOST_COEFFICIENTS // len(languages))
+    counter = HashingTF(inputCol="grams", outputCol="counts", numFeatures=buckets)
     # At unit length, a long mislabelled passage weighs no more than a word.
     scaler = Normalizer(inputCol="counts", outputCol="features")
     indexer = StringIndexerModel.from_labels(languages, inputCol="label", outputCol="target")
@@ -99,14 +99,17 @@ def fit_classifier(training: DataFrame, iterations: int = 20, penalty: float = 1
     # Without an intercept the best language does not depend on the scaling. A detector divides by
     # the root of the text's length, and a text has that many grams of each size.
     coefficients = model.coefficientMatrix.toArray() / np.sqrt(LONGEST_GRAM)
-    grams = counter.vocabulary
-    weights = {
-        "detector": ["primary"] * coefficients.size,
-        "gram": grams * len(languages),
-        "language": [language for language in languages for _ in grams],
-        "weight": coefficients.ravel(),
-    }
-    return spark.createDataFrame(pa.table(weights))
+    by_bucket = pa.table({"bucket": np.arange(buckets), "weights": list(coefficients.T)})
+    return (
+        counter.transform(vocabulary.selectExpr("gram", "array(gram) AS grams"))
+        .select("gram", F.unwrap_udt("counts")["indices"][0].alias("bucket"))
+        .join(F.broadcast(spark.createDataFrame(by_bucket)), "bucket")
+        .select(
+            F.lit("primary").alias("detector"),
+            "gram",
+            F.explode(F.map_from_arrays(F.lit(languages), "weights")).alias("language", "weight"),
+        )
+    )
 
 
 def fit_profiles(training: DataFrame) -> DataFrame:

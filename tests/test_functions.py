@@ -58,6 +58,16 @@ def test_known_values(spark, case):
     assert applied(spark, function, expected, data_type) == expected
 
 
+def test_cleaning_ignores_the_jvms_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    expected, usual = {**CLEANED, "ISTO É": "isto é"}, locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr"))
+    try:
+        assert applied(spark, text.clean_text, expected) == expected
+    finally:
+        locale.setDefault(usual)
+
+
 def clean_by_hand(value):
     value = value.lower().replace("\n", " ").replace("&nbsp;", " ")
     for opener, closer in ("[]", "()", "<>"):

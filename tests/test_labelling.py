@@ -3,6 +3,7 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from recallhouse.language.external import ExternalDetector
@@ -88,19 +89,26 @@ def test_a_text_longer_than_a_block_is_scored_whole(spark):
 
 
 def test_detectors_too_large_to_broadcast_give_the_same_labels(spark, odd_folder, configure):
-    expected = rows(detect_note_language(spark, odd_folder))
+    queries = (detect_note_language, detect_with_external_models)
+    expected = [rows(query(spark, odd_folder)) for query in queries]
     configure({DETECTOR_CELLS.key: 1})
-    assert rows(detect_note_language(spark, odd_folder)) == expected
+    assert [rows(query(spark, odd_folder)) for query in queries] == expected
 
 
-def test_an_external_model_that_fails_on_a_text_leaves_it_to_the_fallback(spark, tmp_path):
-    def load_primary():
-        return lambda texts: [{"gatto": "it", "cat": "en"}[text] for text in texts]
+def test_only_the_fallbacks_declared_errors_mean_no_answer(spark, tmp_path):
+    def knowing(known, no_answer=()):
+        return ExternalDetector(lambda: lambda texts: [known[text] for text in texts], no_answer)
 
-    def load_fallback():
-        return lambda texts: ["pl" if text == "kot" else None for text in texts]
+    def languages(*detectors):
+        return rows(detect_with_external_models(spark, folder, detectors), "id", "language")
 
     notes = [note(1, "gatto", ""), note(2, "kot", ""), note(3, "cat", ""), note(4)]
-    detectors = (ExternalDetector(load_primary), ExternalDetector(load_fallback))
-    labelled = detect_with_external_models(spark, write_exports(tmp_path, notes=notes), detectors)
-    assert rows(labelled, "id", "language") == [(1, "it"), (2, "pl"), (3, "NULL"), (4, "NULL")]
+    folder = write_exports(tmp_path, notes=notes)
+    primary = knowing({"gatto": "it", "cat": "en", "kot": None})
+    strict, lenient = knowing({"kot": "pl"}), knowing({"kot": "pl"}, (KeyError,))
+    assert languages(primary, lenient) == [(1, "it"), (2, "pl"), (3, "NULL"), (4, "NULL")]
+    for detectors in [(strict, lenient), (primary, strict), (primary, knowing({}, (OSError,)))]:
+        with pytest.raises(PySparkException, match="KeyError"):
+            languages(*detectors)
+    with pytest.raises(ValueError, match="only the fallback"):
+        languages(lenient, primary)

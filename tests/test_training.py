@@ -1,5 +1,6 @@
 import pytest
 
+from recallhouse.language import training
 from recallhouse.language.queries import (
     learned_note_languages,
     score_fallback_detector,
@@ -7,7 +8,7 @@ from recallhouse.language.queries import (
 )
 from recallhouse.plans.queries import transform_notes
 from tests.comparing import rows
-from tests.samples import note, write_exports
+from tests.samples import frame, note, write_exports
 
 TRAINING = [
     (1, "gatto", "it", False),
@@ -47,6 +48,16 @@ def test_held_out_phrases_do_not_influence_the_classifier(spark, tmp_path):
         assert alone[2] in ("it", "pl") and 0.5 <= alone[3] <= 1
 
 
+@pytest.mark.parametrize("coefficients", [training.MOST_COEFFICIENTS, 8])
+def test_every_gram_counts_even_if_seen_once(spark, monkeypatch, coefficients):
+    monkeypatch.setattr(training, "MOST_COEFFICIENTS", coefficients)
+    phrases = frame(spark, {"label": "string", "cleaned": "string"}, [("it", "ab"), ("pl", "ż")])
+    weights = training.fit_classifier(phrases).where("language = 'pl' AND weight != 0")
+    by_gram = dict(rows(weights, "gram", "weight"))
+    assert set(by_gram) >= {"a", "b", " a", "ab", "b ", " ab", "ab ", "ż", " ż", "ż ", " ż "}
+    assert coefficients == 8 or by_gram["ż"] > 0 > by_gram["ab"]
+
+
 @pytest.mark.parametrize(("known", "expected"), [(0, (None, None)), (1, ("it", 1.0))])
 def test_the_classifier_with_no_language_or_one(spark, tmp_path, known, expected):
     folder = write_exports(tmp_path, language_samples=[*TRAINING[:known], (9, "kot", "pl", True)])
