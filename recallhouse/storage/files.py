@@ -22,7 +22,12 @@ from recallhouse.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _FILES = pa.schema(
-    {"path": pa.string(), "name": pa.string(), "size": pa.int64(), "modified": pa.timestamp("us", "UTC")}
+    {
+        "path": pa.string(),
+        "name": pa.string(),
+        "size": pa.int64(),
+        "modified": pa.timestamp("us", "UTC"),
+    }
 )
 _FILES_DDL = "path string, name string, size bigint, modified timestamp"
 

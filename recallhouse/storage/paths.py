@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +26,10 @@ class SharedPath:
         """The bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def modified(self) -> datetime:
+        millis = self._system.getFileStatus(self._path).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, timezone.utc)
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
@@ -37,3 +44,15 @@ class SharedPath:
     def move_to(self, target: "SharedPath") -> None:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"cannot move {self._path} to {target._path}")
+
+
+class NewFolder(SharedPath):
+    """A folder under a fresh random name. It is the only kind of path that can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self.name = prefix + uuid.uuid4().hex
+        self.location = f"{parent}/{self.name}"
+        super().__init__(spark, self.location)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)

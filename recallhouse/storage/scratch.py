@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recallhouse.settings import BROADCAST_ROWS
-from recallhouse.storage.paths import SharedPath
+from recallhouse.storage.paths import NewFolder
 
 _ENCLOSING: ContextVar["Scratch | None"] = ContextVar("scratch", default=None)
 
@@ -22,7 +22,7 @@ def _shared_root(spark: SparkSession) -> str:
     raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
 
 
-class Scratch(SharedPath):
+class Scratch(NewFolder):
     """A new folder of its own below ``spark.checkpoint.dir``, removed when the application ends.
 
     As a context manager it takes in whatever is materialized inside the block, and is removed
@@ -30,8 +30,7 @@ class Scratch(SharedPath):
     """
 
     def __init__(self, spark: SparkSession):
-        self.location = f"{_shared_root(spark)}/recallhouse-{uuid.uuid4().hex}"
-        super().__init__(spark, self.location)
+        super().__init__(spark, _shared_root(spark), "recallhouse-")
         self.make_folder()
         self._system.deleteOnExit(self._path)
 
@@ -42,7 +41,7 @@ class Scratch(SharedPath):
     def __exit__(self, *error) -> None:
         _ENCLOSING.reset(self._outer)
         self._system.cancelDeleteOnExit(self._path)
-        self._system.delete(self._path, True)
+        self.remove()
 
 
 def write_and_reread(rows: DataFrame, location: str) -> DataFrame:

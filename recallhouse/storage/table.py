@@ -1,21 +1,21 @@
 """All-or-nothing replace, append and upsert on plain Parquet, for one writer at a time.
 
 Every write goes to a new folder below ``data/`` and counts only once an empty marker file in
-``commits/`` names it. Nothing is overwritten or deleted, so a failed write leaves the table as it
-was, and a running reader keeps the version that it started with.
+``commits/`` names it. Nothing is overwritten, so a failed write leaves the table as it was, and a
+running reader keeps the version that it started with.
 """
 
 import logging
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recallhouse.operators.keyed import latest
 from recallhouse.schemas import Schema, ddl
-from recallhouse.storage.paths import SharedPath
+from recallhouse.storage.paths import NewFolder, SharedPath
 from recallhouse.storage.scratch import broadcast_if_few, write_and_reread
 
 _log = logging.getLogger(__name__)
@@ -23,6 +23,7 @@ _log = logging.getLogger(__name__)
 SNAPSHOT = "snapshot"  # the whole table
 ADDITIONS = "additions"  # rows whose keys are known to be new
 CHANGES = "changes"  # rows that may replace stored ones
+FOLDED = "folded"  # changes that stand for all writes since the snapshot
 
 # Stored with every row: the number of the write that it came with.
 _VERSION = "_version"
@@ -31,6 +32,12 @@ _VERSION = "_version"
 _MOST_WRITES = 100
 _MOST_WRITES_MERGING = 8
 
+# The snapshot is left alone while the later writes have less than this share of its rows.
+_REWRITE_SHARE = 0.25
+
+# The folders that this run has written, by name. It deletes no others.
+_OWN_FOLDERS: dict[str, NewFolder] = {}
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -47,6 +54,10 @@ class Commit:
         version, kind, rows, folder, label = marker.split(".", 4)
         return cls(int(version), kind, int(rows), folder, label)
 
+    @property
+    def merges(self) -> bool:
+        return self.kind in (CHANGES, FOLDED)
+
     @property
     def marker(self) -> str:
         return f"{self.version:010d}.{self.kind}.{self.rows}.{self.folder}.{self.label}"
@@ -73,16 +84,37 @@ class Table:
         self.key = list(key)
         self.precedence = list(precedence)
 
-    def commits(self) -> list[Commit]:
-        """The published writes that make up the table: its newest snapshot and what followed."""
+    def _history(self) -> list[Commit]:
         markers = SharedPath(self.spark, f"{self.location}/commits").children()
-        return _from_last_snapshot([Commit.from_marker(marker) for marker in markers])
+        return [Commit.from_marker(marker) for marker in markers]
 
-    def unused_folders(self) -> list[str]:
-        """Superseded and failed writes, which can be deleted while nothing reads or writes."""
-        used = {commit.folder for commit in self.commits()}
+    def commits(self) -> list[Commit]:
+        """The published writes that make up the table: its newest snapshot and what followed."""
+        return _in_force(self._history())
+
+    def unused_folders(self, retention: timedelta = timedelta()) -> list[str]:
+        """The writes that were replaced longer ago than the ``retention`` time."""
+        cutoff, history = datetime.now(timezone.utc) - retention, self._history()
+        markers = (SharedPath(self.spark, f"{self.location}/commits/{c.marker}") for c in history)
+        old = [commit for commit, marker in zip(history, markers) if marker.modified() <= cutoff]
+        replaced = {commit.folder for commit in set(old) - set(_in_force(old))}
         folders = SharedPath(self.spark, f"{self.location}/data").children()
-        return [f"{self.location}/data/{folder}" for folder in folders if folder not in used]
+        return [f"{self.location}/data/{folder}" for folder in folders if folder in replaced]
+
+    def free(self, retention: timedelta) -> list[str]:
+        """Delete the ``unused_folders`` that this run wrote. Returns those of earlier runs."""
+        left = []
+        for location in self.unused_folders(retention):
+            if own := _OWN_FOLDERS.pop(location.rpartition("/")[2], None):
+                own.remove()
+            else:
+                left.append(location)
+        return left
+
+    def count(self) -> int:
+        """The number of rows, which takes a job only if reading has to merge."""
+        commits = self.commits()
+        return self.read().count() if any(c.merges for c in commits) else _row_count(commits)
 
     def label(self) -> str | None:
         """The label of the newest write, or None while the table is empty."""
@@ -91,12 +123,14 @@ class Table:
 
     def read(self, including: Commit | None = None) -> DataFrame:
         """The current rows, or those there will be once a staged write is published."""
-        commits = _from_last_snapshot(self.commits() + ([including] if including else []))
-        batches = [commit for commit in commits if commit.kind == CHANGES]
+        return self._merge(_in_force(self.commits() + ([including] if including else [])))
+
+    def _merge(self, commits: Sequence[Commit]) -> DataFrame:
+        batches = [commit for commit in commits if commit.merges]
         if not batches:
             return self.scan(commits)
         versioned = {**self.schema, _VERSION: "int"}
-        base = self._scan([commit for commit in commits if commit.kind != CHANGES], versioned)
+        base = self._scan([commit for commit in commits if not commit.merges], versioned)
         rivals = self._scan(batches, versioned)
         changed = broadcast_if_few(rivals.select(self.key), _row_count(batches))
         if self.precedence:
@@ -119,12 +153,13 @@ class Table:
     def stage(self, rows: DataFrame, kind: str, label: str | None = None) -> Commit:
         """Write rows, one per key, without showing them to readers yet."""
         commits = self.commits()
-        version, folder = _next_version(commits), uuid.uuid4().hex
+        version, folder = _next_version(commits), NewFolder(self.spark, f"{self.location}/data")
         stamped = rows.select(*self.schema, F.lit(version).alias(_VERSION))
-        count = write_and_reread(stamped, f"{self.location}/data/{folder}").count()
+        count = write_and_reread(stamped, folder.location).count()
+        _OWN_FOLDERS[folder.name] = folder
         if count and not _row_count(commits):
             kind = SNAPSHOT
-        return Commit(version, kind, count, folder, label or folder)
+        return Commit(version, kind, count, folder.name, label or folder.name)
 
     def publish(self, commit: Commit) -> None:
         """Show a staged write to readers. An empty batch leaves the table as it is."""
@@ -142,7 +177,14 @@ class Table:
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         self.publish(self.stage(rows, SNAPSHOT, label))
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, reduced: bool = False) -> None:
+        """Add or replace rows. Pass ``reduced`` to promise one row per key and spare a shuffle.
+
+        Otherwise a key's row that is highest in ``precedence``, and then as JSON text, is taken.
+        """
+        if not reduced:
+            order = [*self.precedence, "to_json(struct(*))"]
+            rows = latest(rows.select(*self.schema), self.key, order)
         self.publish(self.stage(rows, CHANGES))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
@@ -152,16 +194,24 @@ class Table:
             self.publish(commit)
 
     def compact_if_due(self) -> None:
-        """Rewrite the table as one snapshot once its pending writes make reading costly."""
-        kinds = [commit.kind for commit in self.commits()]
-        merging = kinds[kinds.index(CHANGES) :] if CHANGES in kinds else []
-        if len(kinds) >= _MOST_WRITES or len(merging) >= _MOST_WRITES_MERGING:
-            self.replace(self.read().hint("rebalance"), self.label())
-
-
-def _from_last_snapshot(commits: list[Commit]) -> list[Commit]:
-    starts = [index for index, commit in enumerate(commits) if commit.kind == SNAPSHOT]
-    return commits[starts[-1] :] if starts else commits
+        """Once many writes make reading costly, combine them, at a cost in step with their size."""
+        commits = self.commits()
+        merging = max((len(commits) - n for n, c in enumerate(commits) if c.merges), default=0)
+        if len(commits) < _MOST_WRITES and merging < _MOST_WRITES_MERGING:
+            return
+        few = merging and _row_count(commits[1:]) < _REWRITE_SHARE * commits[0].rows
+        rows, kind = (self._merge(commits[1:]), FOLDED) if few else (self.read(), SNAPSHOT)
+        in_order = rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
+        self.publish(self.stage(in_order, kind, self.label()))
+
+
+def _in_force(history: Sequence[Commit]) -> list[Commit]:
+    """The writes that no later one has replaced."""
+    commits = []
+    for commit in history:
+        del commits[{SNAPSHOT: 0, FOLDED: 1}.get(commit.kind, len(commits)) :]
+        commits.append(commit)
+    return commits
 
 
 def _row_count(commits: Sequence[Commit]) -> int:

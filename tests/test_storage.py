@@ -1,3 +1,4 @@
+from datetime import timedelta
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -6,6 +7,7 @@ from pyspark.errors import PySparkException
 
 from recallhouse.storage.scratch import Scratch, materialize
 from recallhouse.storage.table import CHANGES, Table
+from recallhouse.storage.views import create_view
 from tests.comparing import rows
 from tests.samples import frame
 
@@ -38,6 +40,14 @@ def test_precedence_outranks_the_order_of_writes(spark, table, batch):
     assert rows(ranked.read()) == [(1, 5, "a"), (2, 7, "newer")]
 
 
+def test_an_upsert_never_leaves_a_key_twice(spark, table, batch):
+    table.upsert(batch((2, 1, "x"), (2, 1, "y"), (3, 1, "z"), (3, 1, "z")))
+    assert rows(table.read()) == [(1, 5, "a"), (2, 1, "y"), (3, 1, "z")]
+    ranked = Table(spark, f"{table.location}/ranked", SCHEMA, ["id"], ["seq"])
+    ranked.upsert(batch((1, 10, "newer"), (1, 9, "older")))
+    assert rows(ranked.read()) == [(1, 10, "newer")]
+
+
 def test_creating_again_and_empty_batches_change_nothing(table, batch):
     before = table.commits()
     table.create()
@@ -85,6 +95,31 @@ def test_compaction_keeps_rows_and_label_and_spares_running_readers(table, batch
     assert rows(reader) == [(1, 5, "a"), (2, 5, "b")]
 
 
+def test_small_changes_are_compacted_without_rewriting_the_table(spark, table, batch):
+    table.replace(batch(*[(id, 0, "old") for id in range(100)]))
+    snapshot = table.commits()[0]
+    for seq in range(9):
+        table.upsert(batch((seq % 3, seq, "new")), reduced=True)
+        table.compact_if_due()
+    assert table.commits()[0] == snapshot
+    assert [commit.rows for commit in table.commits()] == [100, 3, 1]
+    create_view(table, "compacted", SCHEMA)
+    expected = [(id, 6 + id, "new") if id < 3 else (id, 0, "old") for id in range(100)]
+    assert rows(table.read()) == rows(spark.table("compacted")) == expected
+
+
+def test_only_own_replaced_copies_are_freed_after_their_retention_time(table, batch, monkeypatch):
+    monkeypatch.setattr("recallhouse.storage.table._OWN_FOLDERS", {})
+    of_an_earlier_run = f"{table.location}/data/{table.commits()[0].folder}"
+    for value in "xy":
+        table.replace(batch((1, 1, value)))
+    table.stage(batch((2, 1, "unpublished")), CHANGES)
+    data = Path(table.location, "data")
+    assert (table.free(timedelta(hours=1)), len(list(data.iterdir()))) == ([], 4)
+    assert (table.free(timedelta()), len(list(data.iterdir()))) == ([of_an_earlier_run], 3)
+    assert rows(table.read()) == [(1, 1, "y")]
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, batch):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     with Scratch(spark) as scratch:
