@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +18,7 @@ from recallhouse.plans.refresh import refresh, refresh_files
 from recallhouse.plans.warehouse import Warehouse
 from recallhouse.schemas import ENTITIES
 from recallhouse.session import build_session
+from recallhouse.sources.collection_files import read_folder
 from recallhouse.sources.exports import Exports
 from recallhouse.streaming.jobs import JOBS
 from recallhouse.streaming.replay import read_inbox
@@ -31,8 +32,13 @@ _OPTIONS = {
     "--source": {"required": True, "help": "folder of exported tables"},
     "--warehouse": {"required": True, "help": "folder of the warehouse"},
     "--output": {"help": "new folder for the result as Parquet; without it, some rows are shown"},
-    "--since": {"type": date.fromisoformat, "help": "skip what arrived before this day"},
-    "--files": {"help": "folder of <collection id>/<database file>, instead of the export"},
+    "--files": {"help": "a database file, or a folder of <collection id>/<file>; not the export"},
+    "--pattern": {"default": "*", "help": "which file names count, such as '*.db'"},
+    "--collection": {"type": int, "help": "the collection of all these files, wherever they lie"},
+    "--deletions": {"action": "store_true", "help": "remove rows that the newest file lacks"},
+    "--database": {"default": "default", "help": "the catalog's database for the views"},
+    "--retention-days": {"type": float, "default": 7, "help": "how long a replaced copy is kept"},
+    "--max-bytes": {"type": int, "help": "cut a backlog into batches of about this size"},
     "--inbox": {"required": True, "help": "folder with one folder of arriving files per table"},
     "--state": {"required": True, "help": "folder for the job's table and its progress"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
@@ -81,16 +87,16 @@ def _query(args: argparse.Namespace) -> None:
 
 
 def _refresh(args: argparse.Namespace) -> None:
-    """Load the exported full copies and feeds, then rebuild the derived tables."""
+    """Load the deliveries that are new, then bring the derived tables up to date."""
     spark = _spark(args)
-    refresh(spark, args.source, args.warehouse, _labeller(spark, args), args.since)
+    refresh(spark, args.source, args.warehouse, _labeller(spark, args))
 
 
 def _refresh_files(args: argparse.Namespace) -> None:
     """Load the learners' database files, then rebuild the derived tables."""
     spark = _spark(args)
-    labeller = _labeller(spark, args)
-    refresh_files(spark, args.source, args.warehouse, labeller, args.since, args.files)
+    files = read_folder(spark, args.files, args.pattern, args.collection) if args.files else None
+    refresh_files(spark, args.source, args.warehouse, _labeller(spark, args), files, args.deletions)
 
 
 def _backfill(args: argparse.Namespace) -> None:
@@ -108,7 +114,8 @@ def _stream(args: argparse.Namespace) -> None:
     """Run a streaming job on the files in an inbox, from where it last stopped."""
     spark = _spark(args)
     job = JOBS[args.job](Exports(spark, args.source), args.state)
-    job.start(*read_inbox(spark, args.inbox, job.inputs), every=args.every).awaitTermination()
+    streams = read_inbox(spark, args.inbox, job.inputs, args.max_bytes)
+    job.start(*streams, every=args.every).awaitTermination()
 
 
 def _rebuild(args: argparse.Namespace) -> None:
@@ -125,10 +132,15 @@ def _check(args: argparse.Namespace) -> None:
         raise SystemExit("the warehouse breaks some rules")
 
 
+def _publish(args: argparse.Namespace) -> None:
+    """Make the tables readable by name in plain SQL, now and after every refresh."""
+    _existing_warehouse(args).publish(args.database)
+
+
 def _unused(args: argparse.Namespace) -> None:
-    """List the folders of superseded and failed writes. Nothing is deleted."""
+    """List the folders of copies replaced longer ago than the retention time, for deleting."""
     for table in _existing_warehouse(args).tables:
-        for folder in table.unused_folders():
+        for folder in table.unused_folders(timedelta(days=args.retention_days)):
             print(folder)
 
 
@@ -138,16 +150,18 @@ def _train(args: argparse.Namespace) -> None:
 
 
 _LOADING = ["--source", "--warehouse", "--detectors", "--languages"]
+_FILES = ["--files", "--pattern", "--collection", "--deletions"]
 _COMMANDS = {
     "list": (_list, []),
     "query": (_query, ["name", "--source", "--output"]),
-    "refresh": (_refresh, [*_LOADING, "--since"]),
-    "refresh-files": (_refresh_files, [*_LOADING, "--since", "--files"]),
+    "refresh": (_refresh, _LOADING),
+    "refresh-files": (_refresh_files, [*_LOADING, *_FILES]),
     "backfill": (_backfill, ["table", *_LOADING]),
-    "stream": (_stream, ["job", "--source", "--inbox", "--state", "--every"]),
+    "stream": (_stream, ["job", "--source", "--inbox", "--state", "--every", "--max-bytes"]),
     "rebuild": (_rebuild, ["--warehouse"]),
     "check": (_check, ["--warehouse"]),
-    "unused": (_unused, ["--warehouse"]),
+    "publish": (_publish, ["--warehouse", "--database"]),
+    "unused": (_unused, ["--warehouse", "--retention-days"]),
     "train": (_train, ["--source", "--to"]),
 }
 

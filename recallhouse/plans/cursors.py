@@ -15,17 +15,34 @@ from recallhouse.operators.skew import lookup_join
 from recallhouse.schemas import CURSOR_KEY, CURSORS, ENTITIES, Entity
 
 
-def with_cursor(rows: DataFrame, entity: Entity, cursors: DataFrame) -> DataFrame:
+def _of_table(cursors: DataFrame, entity: Entity) -> DataFrame:
+    return cursors.where(f"table_name = '{entity.name}'").drop("table_name")
+
+
+def with_cursor(
+    rows: DataFrame, entity: Entity, cursors: DataFrame, count: int | None = None
+) -> DataFrame:
     """Add to each row its collection's watermark for this table, as ``last_processed``."""
-    own = cursors.where(f"table_name = '{entity.name}'").drop("table_name")
-    joined = lookup_join(rows, own, ["collection_id"], "left")
+    joined = lookup_join(rows, _of_table(cursors, entity), ["collection_id"], "left", count)
     return joined.withColumn("last_processed", F.expr("nvl(last_processed, 0)"))
 
 
 def above_cursor(rows: DataFrame, entity: Entity, cursors: DataFrame) -> DataFrame:
-    """The source rows that a load takes."""
-    marked = with_cursor(rows, entity, cursors)
-    return marked.where(f"{entity.source_cursor} > last_processed").drop("last_processed")
+    """The source rows that a load takes.
+
+    The lowest watermark that a row can meet is also given to the scan as a literal. That is the
+    lowest stored one within an unbroken range of collection ids, and at most 0 elsewhere.
+    """
+    value = entity.source_cursor
+    facts = ("count(*)", "min(nvl(last_processed, 0))", "min(collection_id)", "max(collection_id)")
+    count, lowest, first, last = _of_table(cursors, entity).selectExpr(*facts).first()
+    if not count:
+        return rows.where(f"{value} > 0")
+    possible = F.col(value) > min(lowest, 0)
+    if count == last - first + 1:
+        possible &= (F.col(value) > lowest) | ~F.col("collection_id").between(first, last)
+    marked = with_cursor(rows.where(possible), entity, cursors, count)
+    return marked.where(f"{value} > last_processed").select(rows.columns)
 
 
 def raised(cursors: DataFrame, entity: Entity, stored: DataFrame) -> DataFrame:

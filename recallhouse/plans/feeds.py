@@ -62,8 +62,8 @@ def highest_of_earlier_days(daily: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def fold_days(feed: DataFrame, entity: Entity) -> DataFrame:
-    """One batch whose load has the same effect as loading the feed day by day.
+def above_earlier_days(feed: DataFrame, entity: Entity) -> DataFrame:
+    """The deliveries that a load, day by day, takes if they are also above the stored cursor.
 
     A day's highest value either passes the cursor and becomes it, or was not above it. So a row
     passes exactly if it is above the stored cursor and above everything of the earlier days, and
@@ -71,7 +71,17 @@ def fold_days(feed: DataFrame, entity: Entity) -> DataFrame:
     """
     daily = last_delivered_per_day(feed).where(f"{entity.source_cursor} IS NOT NULL")
     earlier = highest_of_earlier_days(daily, entity)
-    passing = salted_join(daily, earlier, DAY_KEY, hot_collections(feed)).where(
-        f"earlier_highest IS NULL OR {entity.source_cursor} > earlier_highest"
+    return (
+        salted_join(daily, earlier, DAY_KEY, hot_collections(feed))
+        .where(f"earlier_highest IS NULL OR {entity.source_cursor} > earlier_highest")
+        .drop("earlier_highest")
     )
-    return latest(passing.drop("earlier_highest"), ROW_KEY, ["batch_date"])
+
+
+def of_last_day(daily: DataFrame) -> DataFrame:
+    return latest(daily, ROW_KEY, ["batch_date"])
+
+
+def fold_days(feed: DataFrame, entity: Entity) -> DataFrame:
+    """One batch whose load has the same effect as loading the feed day by day."""
+    return of_last_day(above_earlier_days(feed, entity))

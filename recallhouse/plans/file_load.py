@@ -2,29 +2,61 @@
 
 Successive copies are nearly the same. A first pass therefore only checks each file and notes its
 highest cursor values, which fixes the cursors that each copy meets. The second pass asks each file
-for just the rows above those, and skips the files that have none.
+for just the rows above those, and skips the files that have none. No file is ever shuffled.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recallhouse.functions.expressions import named
 from recallhouse.language.labeller import NoteLabeller
 from recallhouse.operators import history
-from recallhouse.operators.keyed import latest
-from recallhouse.operators.skew import hot_collections, salted_join
+from recallhouse.operators.keyed import latest, stack
+from recallhouse.operators.skew import hot_collections, lookup_join, salted_join
 from recallhouse.plans.conform import conform
 from recallhouse.plans.load import store
 from recallhouse.plans.warehouse import Warehouse
-from recallhouse.schemas import ENTITIES, ROW_KEY
-from recallhouse.sources.collection_files import inner_table, inspect_files, scan_files
-from recallhouse.storage.scratch import materialize, materialize_lookup
+from recallhouse.schemas import CARDS, ENTITIES, NOTES, REVIEWS, ROW_KEY, Entity
+from recallhouse.session import at_once, side_by_side
+from recallhouse.settings import BROADCAST_ROWS
+from recallhouse.sources.collection_files import (
+    UNREACHABLE,
+    inner_table,
+    inspect_files,
+    scan_files,
+)
+from recallhouse.storage.scratch import broadcast_if_few, materialize
+from recallhouse.storage.table import CHANGES
 
 FILE_KEY = ["collection_id", "file_id"]
 
+_TAKEN = {"reviews_taken": REVIEWS, "cards_taken": CARDS, "notes_taken": NOTES}
+
+
+def _pick(files: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame | None:
+    """Join files to a stored list of wanted ones, or None if that would shuffle their content."""
+    count = wanted.count()
+    if "content" in files.columns and count > BROADCAST_ROWS.of(files.sparkSession):
+        return None
+    return files.join(broadcast_if_few(wanted, count), key)
+
 
 def rows_of_files(files: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows inside those readable files that ``wanted`` lists, read once and kept."""
-    return materialize(scan_files(files.join(materialize_lookup(wanted), FILE_KEY), checked=True))
+    """The rows inside the readable files that ``wanted`` lists, above any ``<table>_after``."""
+    wanted = materialize(wanted)
+    picked = _pick(files, wanted, FILE_KEY)
+    if picked is not None:
+        return materialize(scan_files(picked, checked=True))
+    rows = lookup_join(materialize(scan_files(files)), wanted, FILE_KEY)
+    for entity in ENTITIES:
+        if (after := f"{entity.name}_after") in wanted.columns:
+            rows = rows.where(f"table_name != '{entity.name}' OR {entity.source_cursor} > {after}")
+    return materialize(rows)
+
+
+def newest_files(readable: DataFrame) -> DataFrame:
+    """The key of each collection's newest file."""
+    return latest(readable, ["collection_id"], ["copied_at", "file_id"]).select(FILE_KEY)
 
 
 def _files_with_news(readable: DataFrame, cursors: DataFrame) -> DataFrame:
@@ -48,18 +80,79 @@ def _files_with_news(readable: DataFrame, cursors: DataFrame) -> DataFrame:
     )
 
 
+def _inspect_new(warehouse: Warehouse, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Files that include all those not yet logged, and the inspection of just the latter."""
+    if not warehouse.file_log.commits():
+        return files, materialize(inspect_files(files))
+    settled = warehouse.file_log.read().where(f"startswith(problem, '{UNREACHABLE}') IS NOT TRUE")
+    new = materialize(files.select("file_id", "copied_at").join(settled, "file_id", "left_anti"))
+    oldest = new.agg(F.unix_micros(F.min("copied_at"))).first()[0]
+    files = files.where(F.col("copied_at") >= F.timestamp_micros(F.lit(oldest)))
+    picked = _pick(files, new.select("file_id"), ["file_id"])
+    if picked is not None:
+        return files, materialize(inspect_files(picked))
+    return files, materialize(inspect_files(files).join(new, "file_id", "left_semi"))
+
+
+def _log_entries(warehouse: Warehouse, inspected: DataFrame, taken: DataFrame) -> DataFrame:
+    """What each file adds to the warehouse as it stands."""
+    key = ["table_name", *ROW_KEY]
+    arrivals = taken.groupBy(key).agg(*named(file_id="min_by(file_id, nvl(mod, id))"))
+    # A review above a cursor that is in step cannot have been stored.
+    doubtful = [CARDS, NOTES] if warehouse.cursors_in_step(REVIEWS) else ENTITIES
+    stored = stack(
+        warehouse.read_raw(e).selectExpr(f"'{e.name}' AS table_name", *ROW_KEY) for e in doubtful
+    )
+    inserted = arrivals.join(stored, key, "left_anti").selectExpr("file_id", "true AS inserted")
+    counts = {name: f"count_if(table_name = '{entity.name}')" for name, entity in _TAKEN.items()}
+    status = """CASE WHEN max(problem) IS NOT NULL THEN 'rejected'
+                     WHEN count(table_name) > 0 THEN 'loaded' ELSE 'nothing_new' END"""
+    facts = ["collection_id", "problem", "copied_at", "path"]
+    parts = [inspected.select("file_id", *facts), taken.select("file_id", "table_name"), inserted]
+    return (
+        stack(parts)
+        .groupBy("file_id")
+        .agg(
+            *named(status=status, rows_replaced="count(table_name) - count(inserted)", **counts),
+            *(F.max(fact).alias(fact) for fact in facts),
+        )
+    )
+
+
 def load_files(warehouse: Warehouse, files: DataFrame, labeller: NoteLabeller) -> DataFrame:
     """Load each collection's readable files as if one by one, by ``copied_at`` and ``file_id``.
 
-    The others are listed in ``warehouse.rejected_files``. Returns the readable ones, as inspected.
+    Every file gets a row in ``warehouse.file_log`` once the tables and cursors are stored, and is
+    not opened by later calls, unless it could not be fetched. Returns all readable files so far.
     """
-    inspected = materialize(inspect_files(files))
-    warehouse.rejected_files.upsert(inspected.where("problem IS NOT NULL"))
-    warehouse.rejected_files.compact_if_due()
+    files, inspected = _inspect_new(warehouse, files)
     readable = inspected.where("problem IS NULL")
     rows = rows_of_files(files, _files_with_news(readable, warehouse.read_cursors()))
     # Of two versions that both passed, the later has the higher cursor value.
     newest = {e: latest(inner_table(rows, e), ROW_KEY, [e.source_cursor]) for e in ENTITIES}
     batches = {entity: conform(entity, batch, labeller) for entity, batch in newest.items()}
-    store(warehouse, batches, above_cursors=True)
-    return readable
+    log, entries = warehouse.file_log, _log_entries(warehouse, inspected, rows)
+    jobs = (lambda: log.stage(entries, CHANGES), lambda: store(warehouse, batches, True))
+    logged, _ = at_once(warehouse.spark, *jobs)
+    log.publish(logged)
+    log.compact_if_due()
+    return log.read().where("problem IS NULL")
+
+
+def remove_deleted(warehouse: Warehouse, files: DataFrame, readable: DataFrame) -> None:
+    """Remove the raw rows whose id is gone from their collection's newest ``readable`` file.
+
+    Nothing cascades and no cursor moves. A collection whose newest file is not among ``files``
+    loses nothing, and a table that loses nothing is not written.
+    """
+    newest = materialize(newest_files(readable).join(files.select(FILE_KEY), FILE_KEY, "left_semi"))
+    rows = rows_of_files(files, newest)
+
+    def remove_from(entity: Entity) -> None:
+        table = warehouse.raw[entity]
+        covered = lookup_join(table.read().select(ROW_KEY), newest, ["collection_id"], "left_semi")
+        gone = materialize(covered.join(inner_table(rows, entity), ROW_KEY, "left_anti"))
+        if count := gone.count():
+            table.replace(table.read().join(broadcast_if_few(gone, count), ROW_KEY, "left_anti"))
+
+    side_by_side(warehouse.spark, remove_from, ENTITIES)

@@ -21,6 +21,7 @@ from recallhouse.storage.scratch import materialize
 from recallhouse.storage.table import ADDITIONS, CHANGES, SNAPSHOT, Commit, Table
 
 Batches = Mapping[Entity, DataFrame]
+Counts = dict[Entity, int]
 
 
 class StagedWrite(NamedTuple):
@@ -46,11 +47,9 @@ def stage(warehouse: Warehouse, batches: Batches, above_cursors: bool = False) -
 
     def stage_table(entity: Entity) -> list[StagedWrite]:
         table, cursors = warehouse.raw[entity], warehouse.cursors[entity]
-        # Cursors carry the label of the write they were taken from. While it is the table's newest,
-        # no stored row is above them, and the batch alone decides how far they rise. Otherwise, as
-        # after a crash or a reset, they are taken from the whole table.
-        label = table.label()
-        in_step = label in (None, cursors.label())
+        # In step, the batch alone decides how far the cursors rise. Otherwise, as after a crash or
+        # a reset, they are taken from the whole table.
+        label, in_step = table.label(), warehouse.cursors_in_step(entity)
         keys_are_new = in_step and above_cursors and entity.raw_cursor in ROW_KEY
         rows = table.stage(with_lineage(batches[entity]), ADDITIONS if keys_are_new else CHANGES)
         if in_step and not rows.rows:
@@ -71,16 +70,22 @@ def publish(writes: Iterable[StagedWrite]) -> None:
         table.publish(commit)
 
 
-def store(warehouse: Warehouse, batches: Batches, above_cursors: bool = False) -> None:
-    """Upsert change batches into the raw tables and raise their cursors."""
-    publish(stage(warehouse, batches, above_cursors))
+def store(warehouse: Warehouse, batches: Batches, above_cursors: bool = False) -> Counts:
+    """Upsert change batches into the raw tables and raise their cursors. Returns their sizes."""
+    writes = stage(warehouse, batches, above_cursors)
+    publish(writes)
     for entity in batches:
         warehouse.raw[entity].compact_if_due()
+    written = {table: commit.rows for table, commit in writes}
+    return {entity: written.get(warehouse.raw[entity], 0) for entity in batches}
 
 
-def load_run(warehouse: Warehouse, sources: Batches, labeller: NoteLabeller | None = None) -> None:
+def load_run(
+    warehouse: Warehouse, sources: Batches, labeller: NoteLabeller | None = None
+) -> Counts:
     """One run over source rows with one row per key. Repeating it changes nothing."""
-    store(warehouse, extract(sources, warehouse.read_cursors(), labeller), above_cursors=True)
+    batches = extract(sources, warehouse.read_cursors(), labeller)
+    return store(warehouse, batches, above_cursors=True)
 
 
 def backfill(

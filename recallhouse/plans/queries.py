@@ -12,7 +12,9 @@ from recallhouse.language.gram_detector import ready_made_labeller
 from recallhouse.language.labeller import NoteLabeller
 from recallhouse.operators.keyed import stack
 from recallhouse.plans import cursors, feeds, limits, load
+from recallhouse.plans.card_history import CardHistory
 from recallhouse.plans.conform import conform, conform_cards, conform_notes, conform_reviews
+from recallhouse.plans.file_load import load_files
 from recallhouse.plans.inputs import read_study_data
 from recallhouse.plans.refresh import refresh, refresh_files
 from recallhouse.plans.report import report_without_staging, staging
@@ -69,7 +71,7 @@ def _merge_feed(
     warehouse: Warehouse, exports: Exports, entity: Entity, labeller: NoteLabeller | None
 ) -> None:
     batch = feeds.last_delivered(exports.feed(entity))
-    warehouse.raw[entity].upsert(conform(entity, batch, labeller))
+    warehouse.raw[entity].upsert(conform(entity, batch, labeller), reduced=True)
 
 
 def _upserted(exports: Exports, entity: Entity, labeller: NoteLabeller | None = None) -> DataFrame:
@@ -222,3 +224,23 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """The report after the scheduled job has loaded every copy of the learners' database files."""
     return refresh_files(spark, folder, Scratch(spark).location).report.read()
+
+
+def apply_source_deletions(spark: SparkSession, folder: str) -> DataFrame:
+    """The report after loading all files and removing what each learner's newest one lacks."""
+    return refresh_files(spark, folder, Scratch(spark).location, deletions=True).report.read()
+
+
+def file_intake_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all database files, and tell for each what it added or why it was rejected."""
+    exports, warehouse = Exports(spark, folder), _new_warehouse(spark)
+    load_files(warehouse, exports.read_spread("collection_files"), ready_made_labeller(exports))
+    return warehouse.file_log.read().drop("copied_at", "path")
+
+
+def card_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every state that a card has been in, with the dates between which it held."""
+    exports, history = Exports(spark, folder), CardHistory(spark, Scratch(spark).location)
+    history.start(exports.full_copy(CARDS))
+    history.extend(exports.feed(CARDS))
+    return history.table.read()

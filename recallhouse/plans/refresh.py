@@ -1,53 +1,78 @@
-"""The scheduled jobs: load whatever has arrived, then rebuild the derived tables.
+"""The scheduled jobs: load whatever is new, then bring the derived tables up to date.
 
-A failed load raises before either derived table is touched. A rerun continues from the stored
-cursors, and changes no row if nothing is new.
+A failed load raises before either derived table is touched. A rerun continues wherever the last
+one stopped, and if nothing is new it reads no source row and rebuilds nothing.
 """
 
-from datetime import date
+from collections import Counter
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from recallhouse.language.gram_detector import ready_made_labeller
 from recallhouse.language.labeller import NoteLabeller
-from recallhouse.plans.feeds import fold_days
-from recallhouse.plans.file_load import load_files
-from recallhouse.plans.load import load_run
+from recallhouse.plans.conform import conform
+from recallhouse.plans.cursors import above_cursor
+from recallhouse.plans.deliveries import NewDeliveries, few_rows
+from recallhouse.plans.feeds import above_earlier_days, of_last_day
+from recallhouse.plans.file_load import load_files, remove_deleted
+from recallhouse.plans.load import Batches, Counts, load_run, store
 from recallhouse.plans.warehouse import Warehouse
 from recallhouse.schemas import ENTITIES, Entity
-from recallhouse.session import side_by_side
-from recallhouse.sources.collection_files import read_folder
+from recallhouse.session import at_once, side_by_side
 from recallhouse.sources.exports import Exports
-from recallhouse.storage.scratch import Scratch
+from recallhouse.storage.scratch import Scratch, materialize
+from recallhouse.storage.table import Table
+
+
+def _load_days(warehouse: Warehouse, feeds: Batches, labeller: NoteLabeller) -> Counts:
+    """Load any number of days at once. Returns how many rows loading them in turn would take."""
+    cursors = warehouse.read_cursors()
+
+    def taken(entity: Entity) -> tuple[DataFrame, int]:
+        daily = above_earlier_days(feeds[entity], entity)
+        rows = materialize(above_cursor(daily, entity, cursors))
+        return conform(entity, of_last_day(rows), labeller), rows.count()
+
+    batches, counts = zip(*side_by_side(warehouse.spark, taken, feeds))
+    store(warehouse, dict(zip(feeds, batches)), above_cursors=True)
+    return dict(zip(feeds, counts))
+
+
+def _stored_rows(warehouse: Warehouse) -> Counts:
+    return dict(zip(ENTITIES, side_by_side(warehouse.spark, Table.count, warehouse.raw.values())))
 
 
 def refresh(
-    spark: SparkSession,
-    source: str,
-    location: str,
-    labeller: NoteLabeller | None = None,
-    since: date | None = None,
+    spark: SparkSession, source: str, location: str, labeller: NoteLabeller | None = None
 ) -> Warehouse:
     """Bring the warehouse at ``location`` up to date with the exports in ``source``.
 
-    A source may have no feeds and export fresh full copies instead. With ``since``, the full copies
-    and the feeds' earlier days count as loaded and are not read.
+    A source may have no feeds and export fresh full copies instead. What the run did with each
+    table's rows is added to ``warehouse.run_log``.
     """
     exports, warehouse = Exports(spark, source), Warehouse(spark, location)
-    labeller = labeller or ready_made_labeller(exports)
-
-    def arrivals(entity: Entity) -> DataFrame:
-        feed = exports.feed(entity)
-        return fold_days(feed.where(f"batch_date >= DATE '{since}'") if since else feed, entity)
-
     with Scratch(spark):
-        warehouse.create()
-        if not since:
-            load_run(warehouse, exports.full_copies(), labeller)
-        if since or exports.has_feeds():
-            arrived = side_by_side(spark, arrivals, ENTITIES)
-            load_run(warehouse, dict(zip(ENTITIES, arrived)), labeller)
-        warehouse.rebuild()
+        find_new = partial(NewDeliveries, exports, warehouse.deliveries)
+        new, _ = at_once(spark, find_new, warehouse.create)
+        before, taken = _stored_rows(warehouse), Counter()
+        if new.full_copies or new.feeds:
+            labeller = labeller or ready_made_labeller(exports)
+        if new.full_copies:
+            taken.update(load_run(warehouse, new.full_copies, labeller))
+        if new.feeds:
+            taken.update(_load_days(warehouse, new.feeds, labeller))
+        jobs = (lambda: _stored_rows(warehouse), new.mark_loaded, warehouse.rebuild_if_stale)
+        stored, *_ = at_once(spark, *jobs)
+
+    log, entries = warehouse.run_log, []
+    run_no, reported = log.count() // len(ENTITIES) + 1, warehouse.report.count()
+    for entity in ENTITIES:
+        read, inserted = new.rows[entity], stored[entity] - before[entity]
+        fates = (inserted, taken[entity] - inserted, read - taken[entity])
+        entries.append((run_no, entity.name, read, *fates, stored[entity], reported))
+    log.append(few_rows(log, entries))
+    log.compact_if_due()
     return warehouse
 
 
@@ -56,23 +81,20 @@ def refresh_files(
     source: str,
     location: str,
     labeller: NoteLabeller | None = None,
-    since: date | None = None,
-    file_folder: str | None = None,
+    files: DataFrame | None = None,
+    deletions: bool = False,
 ) -> Warehouse:
     """Bring the warehouse at ``location`` up to date with the learners' database files.
 
-    They are the export ``collection_files`` in ``source``, or else lie in ``file_folder``. With
-    ``since``, copies from earlier days count as loaded and are not opened.
+    They are the export ``collection_files`` in ``source``, unless ``files`` are given, as from
+    ``read_folder``. With ``deletions``, rows that a learner's newest file lacks are removed.
     """
     exports, warehouse = Exports(spark, source), Warehouse(spark, location)
-    if file_folder:
-        files = read_folder(spark, file_folder)
-    else:
-        files = exports.read_spread("collection_files")
-    if since:
-        files = files.where(f"copied_at >= TIMESTAMP '{since} 00:00:00Z'")
+    files = exports.read_spread("collection_files") if files is None else files
     with Scratch(spark):
         warehouse.create()
-        load_files(warehouse, files, labeller or ready_made_labeller(exports))
-        warehouse.rebuild()
+        readable = load_files(warehouse, files, labeller or ready_made_labeller(exports))
+        if deletions:
+            remove_deleted(warehouse, files, readable)
+        warehouse.rebuild_if_stale()
     return warehouse

@@ -1,6 +1,9 @@
 """The warehouse: a folder with three raw tables, their cursors and the derived tables."""
 
+import hashlib
 from collections.abc import Callable
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,18 +15,22 @@ from recallhouse.schemas import (
     CURSOR_KEY,
     CURSORS,
     ENTITIES,
+    FILE_LOG,
+    LOADED_DELIVERIES,
     NOTE_KEY,
     OVERSIZED,
-    REJECTED_FILES,
     REPORT,
     REVIEW_KEY,
     ROW_KEY,
+    RUN_LOG,
     STAGING,
     Entity,
     Schema,
 )
 from recallhouse.session import side_by_side
+from recallhouse.storage.paths import SharedPath
 from recallhouse.storage.table import Table
+from recallhouse.storage.views import create_view
 
 _FOREIGN = "table_name NOT IN ({})".format(", ".join(f"'{entity.name}'" for entity in ENTITIES))
 
@@ -43,6 +50,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
+        self.location = location
         self.tables: list[Table] = []
 
         def table(name: str, schema: Schema, key: list[str]) -> Table:
@@ -60,7 +68,9 @@ class Warehouse:
         self.quarantine = {
             e: table(f"quarantine_{e.name}", {**e.source, **OVERSIZED}, ROW_KEY) for e in ENTITIES
         }
-        self.rejected_files = table("rejected_files", REJECTED_FILES, ["file_id"])
+        self.deliveries = table("loaded_deliveries", LOADED_DELIVERIES, ["export", "batch_date"])
+        self.run_log = table("run_log", RUN_LOG, ["run_no", "table_name"])
+        self.file_log = table("file_log", FILE_LOG, ["file_id"])
         self.staging = table("staged_reviews", STAGING, REVIEW_KEY)
         self.report = table("review_report", REPORT, REVIEW_KEY)
 
@@ -81,10 +91,20 @@ class Warehouse:
     def read_cursors(self) -> DataFrame:
         return stack(part.read() for part in self._cursor_parts.values())
 
+    def cursors_in_step(self, entity: Entity) -> bool:
+        """Whether no stored row is above its cursor: they carry the label of the newest write."""
+        return self.raw[entity].label() in (None, self.cursors[entity].label())
+
+    def rejected_files(self) -> DataFrame:
+        """The database files that could not be loaded, each with its ``problem``."""
+        return self.file_log.read().where("problem IS NOT NULL")
+
     def write_cursors(
-        self, cursors: DataFrame, write: Callable[[Table, DataFrame], None] = Table.upsert
+        self,
+        cursors: DataFrame,
+        write: Callable[[Table, DataFrame], None] = partial(Table.upsert, reduced=True),
     ) -> None:
-        """Add or overwrite cursor rows of any table name. All other rows stay."""
+        """Add or overwrite cursors of any table name, given once each. All other rows stay."""
         parts = self._cursor_parts
         side_by_side(self.spark, lambda own: write(parts[own], cursors.where(own)), parts)
 
@@ -93,12 +113,53 @@ class Warehouse:
         part = self.cursors[entity]
         part.replace(part.read().selectExpr(*CURSOR_KEY, "0L AS last_processed"))
 
+    def _raw_state(self) -> str:
+        labels = [table.label() for table in self.raw.values()]
+        return hashlib.sha256(repr(labels).encode()).hexdigest()[:32]
+
     def rebuild(self) -> None:
-        """Replace the staging table, then the report built from it.
+        """Replace the staging table, then the report built from it, and renew published names.
 
         Both are built in full, because an edited note or a moved card changes rows of any age.
         """
-        self.staging.replace(staging(self.study_data()))
+        state = self._raw_state()
+        self.staging.replace(staging(self.study_data()), state)
         staged = self.staging.read().where("note_id IS NOT NULL")
         hot_notes = HotGroupFinder(staged).groups(staged, NOTE_KEY)
-        self.report.replace(learning_report(staged, hot_notes))
+        self.report.replace(learning_report(staged, hot_notes), state)
+        self._renew_views()
+
+    def rebuild_if_stale(self) -> None:
+        """Rebuild, unless the report was built from the raw tables as they are now."""
+        if [commit.label for commit in self.report.commits()] == [self._raw_state()]:
+            self._renew_views()
+        else:
+            self.rebuild()
+
+    @property
+    def published(self) -> dict[str, tuple[Table, Schema]]:
+        """The names that ``publish`` gives, each with its table and the columns that it shows."""
+        return {
+            **{f"raw_{entity.name}": (table, entity.raw) for entity, table in self.raw.items()},
+            "staged_reviews": (self.staging, STAGING),
+            "review_report": (self.report, REPORT),
+        }
+
+    def publish(self, database: str = "default") -> None:
+        """Make the tables views in a database of the catalog. Every later refresh renews them."""
+        SharedPath(self.spark, f"{self.location}/published/{database}").make_folder()
+        self._renew_views()
+
+    def _renew_views(self) -> None:
+        for database in SharedPath(self.spark, f"{self.location}/published").children():
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+            for name, (table, columns) in self.published.items():
+                create_view(table, f"`{database}`.{name}", columns)
+
+    def free(self, retention: timedelta) -> list[str]:
+        """Delete this run's copies that were replaced longer ago than the ``retention`` time.
+
+        Returns the folders of such copies from earlier runs, which are left for their owner.
+        """
+        self._renew_views()
+        return [folder for table in self.tables for folder in table.free(retention)]

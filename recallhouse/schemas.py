@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 Schema = Mapping[str, str]
 
@@ -15,6 +16,9 @@ CURSOR_KEY = ["collection_id", "table_name"]
 # The text stored as word or language of a note that has none.
 UNKNOWN = "NULL"
 
+# The present, wherever a caller names none: when the full copies were taken.
+AS_OF = datetime(2026, 1, 1, tzinfo=timezone.utc)
+
 
 def ddl(schema: Schema) -> str:
     """The schema in the form that Spark's readers take."""
@@ -126,11 +130,33 @@ COLLECTION_FILES = {
     "content": "binary",
 }
 
-REJECTED_FILES = {
+COLLECTION_SETTINGS = {"collection_id": "bigint", "time_zone": "string", "created_at": "timestamp"}
+
+FILE_LOG = {
     "file_id": "bigint",
     "collection_id": "bigint",
-    "copied_at": "timestamp",
+    "status": "string",
+    "reviews_taken": "bigint",
+    "cards_taken": "bigint",
+    "notes_taken": "bigint",
+    "rows_replaced": "bigint",
     "problem": "string",
+    "copied_at": "timestamp",
+    "path": "string",
+}
+
+# What a refresh has loaded of an export: the whole (a null date) or one day of it.
+LOADED_DELIVERIES = {"export": "string", "batch_date": "date", "signature": "string"}
+
+RUN_LOG = {
+    "run_no": "int",
+    "table_name": "string",
+    "rows_read": "bigint",
+    "inserted": "bigint",
+    "updated": "bigint",
+    "skipped": "bigint",
+    "stored_rows": "bigint",
+    "report_rows": "bigint",
 }
 
 LANGUAGE_SAMPLES = {

@@ -76,6 +76,11 @@ def side_by_side(
     return [future.result() for future in futures]
 
 
+def at_once(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run a few different jobs ``side_by_side`` and return their results."""
+    return side_by_side(spark, lambda job: job(), jobs)
+
+
 def ship_with_tasks(*module_names: str) -> None:
     """Send these modules' code along with the tasks that use it, so executors need no install."""
     for name in module_names:

@@ -1,6 +1,7 @@
 """Learners' database files as a DataFrame source. Files are opened on executors, many at once.
 
-A table of files has the columns of ``schemas.COLLECTION_FILES``.
+A table of files has the columns of ``schemas.COLLECTION_FILES``. In place of the ``content`` it may
+have a ``path`` and a ``size``; each file is then fetched by the task that opens it.
 """
 
 from collections.abc import Iterator
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from recallhouse.schemas import ENTITIES, Entity, ddl
 from recallhouse.session import ship_with_tasks
+from recallhouse.settings import LARGEST_FILE_BYTES
 from recallhouse.sources.sqlite_copy import (
     UnreadableFile,
     check_table,
@@ -21,6 +23,8 @@ from recallhouse.sources.sqlite_copy import (
     open_copy,
     select_rows,
 )
+from recallhouse.storage.files import list_files, open_file
+from recallhouse.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
@@ -36,29 +40,61 @@ _FINDINGS = {
     **{f"{entity.name}_{fact}": "bigint" for entity in ENTITIES for fact in ("rows", "highest")},
 }
 
+# How the problem of a file begins that may well be sound.
+UNREACHABLE = "cannot be fetched"
+
 _ROWS_PER_BATCH = 10_000
+_BYTES_PER_TASK = 2**26
 
 
-def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """A table of files from a folder laid out as ``<collection id>/<any file name>``.
+def read_folder(
+    spark: SparkSession, location: str, pattern: str = "*", collection_id: int | None = None
+) -> DataFrame:
+    """A table of every file below a folder whose name fits a pattern, or of one single file.
 
-    A copy dates from its file's modification time.
+    Unless a ``collection_id`` is given, a file belongs to the collection that its own folder is
+    named after. A copy dates from its file's modification time.
     """
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    number = F.regexp_extract("path", r"/(\d+)/[^/]+$", 1).try_cast("bigint")
-    misplaced = F.raise_error(F.format_string("%s is not in a collection's folder", "path"))
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.coalesce(number, misplaced).alias("collection_id"),
-        F.col("modificationTime").alias("copied_at"),
-        "content",
+    files = list_files(spark, location, pattern)
+    by_folder = F.regexp_extract("path", r"/(-?\d+)/[^/]+$", 1).try_cast("bigint")
+    owner = F.coalesce(F.lit(collection_id).cast("bigint"), by_folder)
+    listed = files.select(
+        F.xxhash64("path", "modified", "size", owner).alias("file_id"),
+        owner.alias("collection_id"),
+        F.col("modified").alias("copied_at"),
+        "path",
+        "size",
     )
+    return materialize(listed)
+
+
+def _dealt_out(files: DataFrame) -> DataFrame:
+    """Spread listed files over tasks by their bytes. Files with a content stay where they are."""
+    if "content" in files.columns:
+        return files
+    count, size = files.selectExpr("count(*)", "nvl(sum(size), 0)").first()
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
+    return files.repartition(max(min(tasks, count), 1), "file_id")
+
+
+def _content(file: dict) -> bytes | None:
+    if "content" in file:
+        return file["content"]
+    try:
+        with open_file(file["path"]) as stream:
+            return stream.read()
+    except OSError as error:
+        raise UnreadableFile(f"{UNREACHABLE}: {error}") from error
 
 
-def _findings(content: bytes | None) -> dict:
+def _findings(file: dict, largest: int) -> dict:
+    if file["collection_id"] is None:
+        return {"problem": "not in a collection's folder"}
+    if file.get("size", 0) > largest:
+        return {"problem": f"larger than {largest} bytes"}
     findings = {}
     try:
-        with open_copy(content) as database:
+        with open_copy(_content(file)) as database:
             for entity in ENTITIES:
                 count, highest = check_table(database, entity)
                 findings |= {f"{entity.name}_rows": count, f"{entity.name}_highest": highest}
@@ -73,16 +109,18 @@ def inspect_files(files: DataFrame) -> DataFrame:
     ``problem`` is null for a readable file, which has ``<table>_rows`` and ``<table>_highest``,
     the highest cursor value, for each table.
     """
-    schema = StructType.fromDDL(ddl(_FINDINGS))
+    schema, largest = StructType.fromDDL(ddl(_FINDINGS)), LARGEST_FILE_BYTES.of(files.sparkSession)
     arrow_type = pa.struct(to_arrow_schema(schema))
 
     @F.arrow_udf(schema)
-    def inspect(contents: pa.Array) -> pa.Array:
-        return pa.array([_findings(content.as_py()) for content in contents], arrow_type)
+    def inspect(batch: pa.Array) -> pa.Array:
+        return pa.array([_findings(file.as_py(), largest) for file in batch], arrow_type)
 
     # Declared nondeterministic so that a later filter does not get a call of its own.
-    inspected = files.withColumn("findings", inspect.asNondeterministic()("content"))
-    return inspected.select("file_id", "collection_id", "copied_at", "findings.*")
+    findings = inspect.asNondeterministic()(F.struct(*files.drop("copied_at").columns))
+    path = "path" if "path" in files.columns else "string(NULL) AS path"
+    inspected = _dealt_out(files).withColumn("findings", findings)
+    return inspected.selectExpr("file_id", "collection_id", "copied_at", path, "findings.*")
 
 
 def _record_batch(entity: Entity, rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -93,13 +131,13 @@ def _record_batch(entity: Entity, rows: list[tuple], schema: pa.Schema) -> pa.Re
 
 
 def _unpack(
-    batches: Iterator[pa.RecordBatch], schema: pa.Schema, checked: bool
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema, checked: bool, largest: int
 ) -> Iterator[pa.RecordBatch]:
     waiting = {entity: [] for entity in ENTITIES}
     for file in (file for batch in batches for file in batch.to_pylist()):
-        if not checked and "problem" in _findings(file["content"]):
+        if not checked and "problem" in _findings(file, largest):
             continue
-        with open_copy(file["content"]) as database:
+        with open_copy(_content(file)) as database:
             for entity, rows in waiting.items():
                 origin = (file["file_id"], file["collection_id"], entity.name)
                 selected = select_rows(database, entity, file.get(f"{entity.name}_after"))
@@ -117,9 +155,9 @@ def scan_files(files: DataFrame, checked: bool = False) -> DataFrame:
     If ``files`` has a column ``<table>_after``, only rows with a higher cursor value leave SQLite.
     ``checked`` says that ``inspect_files`` has passed every file, which spares a second check.
     """
-    schema = StructType.fromDDL(ddl(FILE_ROWS))
-    unpack = partial(_unpack, schema=to_arrow_schema(schema), checked=checked)
-    return files.drop("copied_at").mapInArrow(unpack, schema)
+    schema, largest = StructType.fromDDL(ddl(FILE_ROWS)), LARGEST_FILE_BYTES.of(files.sparkSession)
+    unpack = partial(_unpack, schema=to_arrow_schema(schema), checked=checked, largest=largest)
+    return _dealt_out(files.drop("copied_at")).mapInArrow(unpack, schema)
 
 
 def inner_table(file_rows: DataFrame, entity: Entity) -> DataFrame:

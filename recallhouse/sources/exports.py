@@ -1,5 +1,7 @@
 """A folder of exported tables, each a Parquet file or folder named ``<table>.parquet``."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from recallhouse import schemas
@@ -11,6 +13,7 @@ TABLES: dict[str, Schema] = {
     **{f"{entity.name}_feed": {**schemas.DELIVERY, **entity.source} for entity in ENTITIES},
     "high_watermarks": schemas.CURSORS,
     "collection_files": schemas.COLLECTION_FILES,
+    "collection_settings": schemas.COLLECTION_SETTINGS,
     "language_samples": schemas.LANGUAGE_SAMPLES,
     "detector_weights": schemas.DETECTOR_WEIGHTS,
 }
@@ -34,9 +37,17 @@ class Exports:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(schemas.ddl(TABLES[table])).parquet(self._location(table))
 
+    def has(self, table: str) -> bool:
+        return SharedPath(self.spark, self._location(table)).exists()
+
     def has_feeds(self) -> bool:
-        feeds = (self._location(f"{entity.name}_feed") for entity in ENTITIES)
-        return any(SharedPath(self.spark, feed).exists() for feed in feeds)
+        return any(self.has(f"{entity.name}_feed") for entity in ENTITIES)
+
+    def signature(self, table: str) -> str:
+        """Changes whenever a table's files are added, removed or rewritten. No row is read."""
+        path = SharedPath(self.spark, self._location(table))
+        facts = (sorted(self.read(table).inputFiles()), path.size(), path.modified().isoformat())
+        return hashlib.sha256(repr(facts).encode()).hexdigest()
 
     def size(self, table: str) -> int:
         """The bytes in a table's files."""

@@ -8,7 +8,7 @@ from recallhouse.plans.warehouse import Warehouse
 from recallhouse.schemas import REVIEWS
 from recallhouse.streaming.ingest import LiveReviews
 from tests.comparing import rows
-from tests.samples import read_export
+from tests.samples import database_file, read_export, review
 
 
 def review_keys(folder, table):
@@ -37,7 +37,9 @@ def test_train_refresh_check_backfill_and_analyse(spark, odd_folder, tmp_path, c
     main(["rebuild", *target])
     main(["check", *target])
     main(["unused", *target])
+    main(["unused", *target, "--retention-days", "0"])
     assert capsys.readouterr().out.count("/review_report/data/") == 1
+    main(["publish", *target, "--database", "default"])
     warehouse.reset_cursors(REVIEWS)
     with pytest.raises(SystemExit, match="breaks"):
         main(["check", *target])
@@ -46,10 +48,19 @@ def test_train_refresh_check_backfill_and_analyse(spark, odd_folder, tmp_path, c
     main(["check", *target])
     sent = review_keys(odd_folder, "revlog") | review_keys(odd_folder, "revlog_feed")
     loadable = sum(id > 0 for _, id in sent)
+    assert rows(spark.sql("SELECT count(*) FROM staged_reviews")) == [(loadable,)]
     assert count_reviews_per_note(spark, location).toPandas().total_reviews.sum() == loadable
     assert study_sessions(spark, location).toPandas().reviews.sum() == loadable
 
 
+def test_one_file_is_loaded_from_any_path(spark, odd_folder, tmp_path):
+    (tmp_path / "_my collection.db").write_bytes(database_file(revlog=[review(5, 1)]))
+    target = ["--source", odd_folder, "--warehouse", str(tmp_path / "warehouse")]
+    file = ["--files", str(tmp_path / "_my collection.db"), "--pattern", "*.db"]
+    main(["refresh-files", *target, *file, "--collection", "7"])
+    assert rows(Warehouse(spark, target[-1]).read_raw(REVIEWS), "collection_id", "id") == [(7, 5)]
+
+
 def test_a_stream_takes_what_lies_in_its_inbox(spark, odd_folder, tmp_path):
     (tmp_path / "revlog_feed").mkdir()
     shutil.copy(f"{odd_folder}/revlog_feed.parquet", tmp_path / "revlog_feed")

@@ -1,16 +1,19 @@
 import os
 import sqlite3
 from contextlib import closing
-from datetime import date
 
 import pytest
 
 from recallhouse import plain_sql
 from recallhouse.audits.queries import source_drift
-from recallhouse.plans.queries import refresh_from_files
+from recallhouse.plans.file_load import load_files, remove_deleted
+from recallhouse.plans.queries import apply_source_deletions, file_intake_log, refresh_from_files
 from recallhouse.plans.refresh import refresh_files
+from recallhouse.plans.warehouse import Warehouse
 from recallhouse.schemas import CARDS, ENTITIES, NOTES, REVIEWS
-from recallhouse.sources.collection_files import inner_table
+from recallhouse.session import side_by_side
+from recallhouse.settings import LARGEST_FILE_BYTES
+from recallhouse.sources.collection_files import inner_table, read_folder
 from recallhouse.sources.queries import check_collection_files, scan_collection_files
 from tests.comparing import assert_same_table, duck, rows
 from tests.samples import (
@@ -19,6 +22,7 @@ from tests.samples import (
     card,
     copied_on,
     database_file,
+    frame,
     note,
     odd_tables,
     read_export,
@@ -99,31 +103,45 @@ def read_by_hand(file):
 
 
 def load_by_hand(files):
-    """The source rows left by loading the files one at a time, and those of the newest files."""
-    stored, cursors, newest = {entity: {} for entity in ENTITIES}, {}, {}
+    """Load the files one at a time. Returns their log and three sets of source tables.
+
+    Those hold what is stored, what the newest files have, and what is stored and still in them.
+    """
+    stored, cursors, newest, log = {entity: {} for entity in ENTITIES}, {}, {}, []
     for file in sorted(files, key=lambda file: (file["copied_at"], file["file_id"])):
+        counts, replaced = [], 0
         for entity, held in (read_by_hand(file) or {}).items():
             table = (file["collection_id"], entity)
             position = list(entity.source).index(entity.source_cursor)
             cursor = cursors.get(table, 0)
             taken = [row for row in held if (row[position] or 0) > cursor]
+            counts.append(len(taken))
+            replaced += sum(row[:2] in stored[entity] for row in taken)
             stored[entity].update({row[:2]: row for row in taken})
             cursors[table] = max([cursor, *(row[position] for row in taken)])
             newest[table] = held
-    return (
-        {entity.name: list(stored[entity].values()) for entity in ENTITIES},
-        {e.name: [row for key in newest if key[1] is e for row in newest[key]] for e in ENTITIES},
-    )
+        status = "loaded" if any(counts) else "nothing_new" if counts else "rejected"
+        log.append((file["file_id"], file["collection_id"], status, *(counts or [0] * 3), replaced))
+    loaded, present, remaining = {}, {}, {}
+    for e in ENTITIES:
+        loaded[e.name] = list(stored[e].values())
+        present[e.name] = [row for key in newest if key[1] is e for row in newest[key]]
+        remaining[e.name] = [stored[e][row[:2]] for row in present[e.name] if row[:2] in stored[e]]
+    return sorted(log), loaded, present, remaining
 
 
 def assert_files_load_as_by_hand(spark, folder, tmp_path):
     weights = [tuple(row.values()) for row in read_export(folder, "detector_weights")]
-    loaded, newest = (
+    log, *states = load_by_hand(read_export(folder, "collection_files"))
+    loaded, newest, remaining = (
         write_exports(tmp_path / name, **tables, detector_weights=weights)
-        for name, tables in zip("ab", load_by_hand(read_export(folder, "collection_files")))
+        for name, tables in zip("abc", states)
     )
-    report = duck(loaded, plain_sql.statement("review_report"))
-    assert_same_table(refresh_from_files(spark, folder).toArrow(), report)
+    queries = (refresh_from_files, apply_source_deletions, file_intake_log, source_drift)
+    *reports, logged, drifted = side_by_side(spark, lambda query: query(spark, folder), queries)
+    for report, source in zip(reports, (loaded, remaining)):
+        assert_same_table(report.toArrow(), duck(source, plain_sql.statement("review_report")))
+    assert rows(logged.where("(problem IS NULL) = (status != 'rejected')").drop("problem")) == log
 
     def converted(source, entity):
         table = duck(source, plain_sql.statement(f"transform_{entity.name}"))
@@ -136,7 +154,7 @@ def assert_files_load_as_by_hand(spark, folder, tmp_path):
         drift += [(*key, "missed") for key in new if key not in old]
         drift += [(*key, "stale") for key in new if old.get(key, new[key]) != new[key]]
     assert {row[3] for row in drift} == {"deleted", "missed", "stale"}
-    assert rows(source_drift(spark, folder)) == sorted(drift)
+    assert rows(drifted) == sorted(drift)
 
 
 def test_the_sample_files_load_as_if_one_by_one(spark, data_dir, tmp_path):
@@ -159,28 +177,54 @@ def test_many_odd_copies_load_as_if_one_by_one(spark, as_if_huge, tmp_path):
     assert_files_load_as_by_hand(spark, folder, tmp_path)
 
 
-@pytest.fixture
-def inbox(tmp_path):
-    (tmp_path / "files" / "42").mkdir(parents=True)
-    return tmp_path / "files" / "42"
-
-
-def test_a_folder_of_files_is_loaded_incrementally_and_left_unchanged(spark, tmp_path, inbox):
-    def run(since=None):
-        location = str(tmp_path / "warehouse")
-        return refresh_files(spark, str(tmp_path), location, LABELLER, since, str(inbox.parent))
-
-    (inbox / "monday.db").write_bytes(WHOLE)
-    (inbox / "broken.db").write_bytes(WHOLE[:-1])
-    warehouse = run()
+def test_files_handed_in_singly_and_their_deletions(spark, tmp_path):
+    later = database_file(revlog=CONTENT["revlog"][:1], cards=[card(1, 1, 200), card(3, 1, 200)])
+    files = [(n, 1, copied_on(n), content) for n, content in enumerate([WHOLE, later], 1)]
+    warehouse = Warehouse(spark, str(tmp_path))
+    for delivered in (files[:1], files):
+        table = frame(spark, "collection_files", delivered)
+        readable = load_files(warehouse, table, LABELLER)
+    logged = warehouse.file_log.read().drop("problem", "copied_at", "path")
+    assert rows(logged) == [(1, 1, "loaded", 2, 1, 2, 0), (2, 1, "loaded", 0, 2, 0, 1)]
+
+    cursors = rows(warehouse.read_cursors())
+    remove_deleted(warehouse, table.where("file_id = 1"), readable)
+    assert [raw.count() for raw in warehouse.raw.values()] == [2, 2, 2]
+    remove_deleted(warehouse, table, readable)
+    assert [raw.count() for raw in warehouse.raw.values()] == [1, 2, 0]
+    writes = [each.commits() for each in warehouse.tables]
+    remove_deleted(warehouse, table, readable)
+    assert [each.commits() for each in warehouse.tables] == writes
+    assert rows(warehouse.read_cursors()) == cursors
+
+
+def test_every_file_of_a_folder_is_accounted_for_and_left_unchanged(spark, tmp_path, configure):
+    configure({LARGEST_FILE_BYTES.key: len(WHOLE)})
+    inbox = tmp_path / "files"
+    (inbox / "42").mkdir(parents=True)
+
+    def run(files):
+        for name, content in files.items():
+            (inbox / name).write_bytes(content)
+        listed = read_folder(spark, f"file://{inbox}")
+        return refresh_files(spark, str(tmp_path), str(tmp_path / "warehouse"), LABELLER, listed)
+
+    strays = {"42/broken.db": WHOLE[:-1], "42/.empty": b"", "42/huge": WHOLE * 2, "README": b"hi"}
+    warehouse = run({"42/_monday.db": WHOLE, **strays})
     assert rows(warehouse.report.read(), "collection_id", "review_id", "word") == [(42, T, "gatto")]
 
     later = {**CONTENT, "revlog": [review(T - 1, 1), review(T + 2, 1)]}
-    (inbox / "tuesday.db").write_bytes(database_file(**later))
-    (inbox / "ancient.db").write_bytes(database_file(revlog=[review(T + 9, 1)]))
-    os.utime(inbox / "ancient.db", (1, 1))
-    run(since=date(2000, 1, 1))
+    run({"42/tuesday 100%.db": database_file(**later)})
     assert rows(warehouse.read_raw(REVIEWS), "id") == [(T,), (T + 1,), (T + 2,)]
     assert [len(warehouse.raw[entity].commits()) for entity in (CARDS, NOTES)] == [1, 1]
-    assert rows(warehouse.rejected_files.read(), "problem") == [("cut off inside a page",)]
-    assert (inbox / "monday.db").read_bytes() == WHOLE
+    logged = rows(warehouse.file_log.read(), "path", "reviews_taken", "problem")
+    assert [(os.path.relpath(path, inbox), *rest) for path, *rest in logged] == [
+        ("42/.empty", 0, "no content"),
+        ("42/_monday.db", 2, None),
+        ("42/broken.db", 0, "cut off inside a page"),
+        ("42/huge", 0, f"larger than {len(WHOLE)} bytes"),
+        ("42/tuesday 100%.db", 1, None),
+        ("README", 0, "not in a collection's folder"),
+    ]
+    assert warehouse.rejected_files().count() == 4
+    assert (inbox / "42/_monday.db").read_bytes() == WHOLE

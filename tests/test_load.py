@@ -1,11 +1,10 @@
-from datetime import date
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from recallhouse.audits.integrity import violations
+from recallhouse.language.external import ExternalDetector
 from recallhouse.language.labeller import NoteLabeller
 from recallhouse.plans import feeds, limits, load
 from recallhouse.plans.refresh import refresh
@@ -15,7 +14,6 @@ from recallhouse.sources.exports import Exports
 from tests.comparing import rows
 from tests.samples import (
     LABELLER,
-    LookupDetector,
     T,
     card,
     delivered,
@@ -86,7 +84,7 @@ def test_two_days_of_the_scheduled_job(spark, tmp_path):
     ]
 
     second = write_exports(tmp_path / "second", **FULL_COPY, **FEEDS)
-    refresh(spark, second, location, LABELLER, since=date(2026, 1, 2))
+    refresh(spark, second, location, LABELLER)
     edited = warehouse.report.read().where("note_id = 2")
     assert rows(edited, "review_id", "word", "total_note_reviews", "minutes_since_last_review") == [
         (T + 200_000, "kot", 2, 1),
@@ -96,17 +94,46 @@ def test_two_days_of_the_scheduled_job(spark, tmp_path):
     assert rows(warehouse.read_cursors(), "last_processed") == [(130,), (240,), (T + 90_000_000,)]
     assert set(rows(violations(warehouse), "violations")) == {(0,)}
 
-    writes, report = [t.commits() for t in warehouse.raw.values()], rows(warehouse.report.read())
+    writes = {table: table.commits() for table in warehouse.tables}
     refresh(spark, second, location, LABELLER)
-    assert [table.commits() for table in warehouse.raw.values()] == writes
-    assert rows(warehouse.report.read()) == report
+    assert [table for table in writes if table.commits() != writes[table]] == [warehouse.run_log]
+    assert rows(warehouse.run_log.read().where("run_no > 1")) == [
+        (2, "cards", 6, 0, 1, 5, 4, 6),
+        (2, "notes", 4, 0, 1, 3, 3, 6),
+        (2, "revlog", 9, 1, 0, 8, 8, 6),
+        *((3, name, 0, 0, 0, 0, n, 6) for name, n in (("cards", 4), ("notes", 3), ("revlog", 8))),
+    ]
+
+
+def test_a_refresh_finds_what_is_new_and_finishes_a_stopped_rebuild(spark, tmp_path, monkeypatch):
+    source, location = str(tmp_path / "source"), str(tmp_path / "warehouse")
+    for entity, copy in sources(spark, FULL_COPY).items():
+        copy.write.parquet(f"{source}/{entity.name}.parquet")
+
+    def deliver(*numbers_and_days):
+        feed = [delivered(n, day, review(T + 10**9 + n, 20)) for n, day in numbers_and_days]
+        frame(spark, "revlog_feed", feed).write.parquet(f"{source}/revlog_feed.parquet", "append")
+
+    deliver((1, 2), (2, 3))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("recallhouse.plans.warehouse.learning_report", lambda *_: 1 / 0)
+        refresh(spark, source, location, LABELLER)
+    warehouse = refresh(spark, source, location, LABELLER)
+    warehouse.publish()
+    assert rows(spark.sql("SELECT count(*) FROM review_report")) == [(7,)]
+
+    deliver((3, 3), (4, 4))
+    refresh(spark, source, location, LABELLER)
+    assert rows(spark.sql("SELECT count(*) FROM review_report")) == [(9,)]
+    read = warehouse.run_log.read().where("rows_read > 0")
+    assert rows(read, "run_no", "table_name", "rows_read", "inserted") == [(2, "revlog", 3, 2)]
 
 
 def test_a_failed_load_raises_and_changes_nothing(spark, tmp_path):
     location = str(tmp_path / "warehouse")
     warehouse = refresh(spark, write_exports(tmp_path / "first", **FULL_COPY), location, LABELLER)
     before = [table.commits() for table in warehouse.tables]
-    broken = LookupDetector({"": ""}, otherwise=F.raise_error("made-up failure"))
+    broken = ExternalDetector(lambda: lambda texts: int("made-up failure"))
     source = write_exports(tmp_path / "second", **FEEDS)
     with pytest.raises(PySparkException, match="made-up failure"):
         refresh(spark, source, location, NoteLabeller(broken, broken))

@@ -6,18 +6,26 @@ import pyarrow.parquet as pq
 import pytest
 
 from recallhouse.analytics.queries import hardest_words, rolling_retention
+from recallhouse.operators.skew import hot_groups
+from recallhouse.plans.cursors import above_cursor
+from recallhouse.plans.deliveries import NewDeliveries
 from recallhouse.plans.feeds import last_delivered
+from recallhouse.plans.file_load import FILE_KEY, rows_of_files
 from recallhouse.plans.load import load_run
 from recallhouse.plans.queries import review_report, staged_reviews, transform_notes
 from recallhouse.plans.report import learning_report
 from recallhouse.plans.warehouse import Warehouse
-from recallhouse.schemas import REVIEWS
+from recallhouse.schemas import CARDS, NOTE_KEY, REVIEWS
 from recallhouse.sources.exports import Exports
-from tests.samples import frame, review
+from recallhouse.storage import scratch
+from recallhouse.streaming.jobs import JOBS
+from tests.samples import T, delivered, frame, read_export, review
 
 
 @pytest.fixture
-def plan(capsys):
+def plan(capsys, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+
     def explained(result):
         result.explain()
         return capsys.readouterr().out
@@ -63,3 +71,58 @@ def test_daily_reviews_are_appended_so_reading_them_merges_nothing(spark, tmp_pa
         load_run(warehouse, {REVIEWS: frame(spark, "revlog", [review(day, 1)])})
     assert [commit.rows for commit in warehouse.raw[REVIEWS].commits()] == [1, 1]
     assert "Join" not in plan(warehouse.read_raw(REVIEWS))
+
+
+def test_the_cursor_and_the_new_days_reach_the_scans(spark, odd_folder, tmp_path, plan):
+    exports, warehouse = Exports(spark, odd_folder), Warehouse(spark, str(tmp_path))
+    cursors = frame(spark, "high_watermarks", [(1, "cards", 105), (2, "cards", 107)])
+    taken = above_cursor(exports.read("cards"), CARDS, cursors)
+    assert re.search(r"PushedFilters: .*GreaterThan\(mod,105\)", plan(taken))
+    marks = {1: 105, 2: 107}
+    cards = read_export(odd_folder, "cards")
+    assert taken.count() == sum((c["mod"] or 0) > marks.get(c["collection_id"], 0) for c in cards)
+
+    new = NewDeliveries(exports, warehouse.deliveries)
+    assert re.search(r"PushedFilters: .*In\(batch_date", plan(new.feeds[CARDS]))
+    new.mark_loaded()
+    again = NewDeliveries(exports, warehouse.deliveries)
+    assert not again.full_copies and not again.feeds
+
+
+@pytest.fixture
+def written_plans(monkeypatch, plan):
+    """The plan of everything that is materialized during the test."""
+    plans, write = [], scratch.write_and_reread
+
+    def record(rows, location):
+        plans.append(plan(rows))
+        return write(rows, location)
+
+    monkeypatch.setattr(scratch, "write_and_reread", record)
+    return plans
+
+
+def test_database_files_are_never_shuffled(spark, data_dir, as_if_huge, written_plans):
+    files = Exports(spark, f"{data_dir}/sf0.001").read("collection_files")
+    rows_of_files(files, files.select(FILE_KEY))
+    reading = [text for text in written_plans if "content" in text]
+    assert len(reading) == 1 and "Exchange" not in reading[0]
+
+
+def test_reviews_of_ordinary_notes_are_shuffled_once_more(spark, odd_folder, as_if_huge, plan):
+    staged = staged_reviews(spark, odd_folder)
+    lines = plan(learning_report(staged, hot_groups(staged, NOTE_KEY))).strip().splitlines()
+    assert "staged_reviews" in lines[-1]
+    above_their_scan = [line for line in lines if not line.lstrip().startswith(":")]
+    assert sum("Exchange" in line for line in above_their_scan) == 1
+
+
+def test_a_live_batch_touches_only_its_collection(spark, odd_folder, tmp_path, written_plans):
+    job = JOBS["report"](Exports(spark, odd_folder), str(tmp_path))
+    feeds = [[delivered(1, 2, review(T + 1, 1, collection=6))], [], []]
+    written_plans.clear()
+    job.store(job.updates(*(frame(spark, *feed) for feed in zip(job.inputs, feeds))), 0)
+    seeded = job.raw[REVIEWS].commits()[0].folder
+    scans = [line for text in written_plans for line in text.splitlines() if seeded in line]
+    assert scans and all("EqualTo(collection_id,6)" in scan for scan in scans)
+    assert job.table.commits()[-1].rows == 9
