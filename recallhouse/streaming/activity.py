@@ -1,21 +1,18 @@
 """Live figures from a stream of reviews.
 
-Each job stores partial figures that a late review can only add to: per card, per learner and hour,
-per half hour. Reading rolls them up, so a batch never has to revisit or retract stored rows.
+Each job stores partial figures that a late review can only add to: per card, or per learner and
+minute. Reading rolls them up, so a batch never has to revisit or retract stored rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from recallhouse.analytics.sessions import SESSION_KEY, SLOT_KEY, number_sessions, slot_of
+from recallhouse.analytics.sessions import SESSION_KEY, number_sessions, slot_of
 from recallhouse.functions.expressions import FAILED, named
-from recallhouse.functions.units import HOUR_MS, period_number
+from recallhouse.functions.units import HOUR_MS, MINUTE_MS, period_number
 from recallhouse.schemas import CARD_KEY, NOTE_KEY
 from recallhouse.streaming.live_table import LiveTable
 
-# Counts a collection's reviews within one hour, whose milliseconds bound the set. Unlike dropping
-# duplicates first, this merges repeated deliveries before the shuffle.
-_DIFFERENT_REVIEWS = f"bigint(size(collect_set(int(pmod(id, {HOUR_MS})))))"
-
 
 class LiveNoteProgress(LiveTable):
     """Each note's reviews, failures, and first and latest answer. No review may come twice.
@@ -68,43 +65,50 @@ class LiveNoteProgress(LiveTable):
         return cards.groupBy(NOTE_KEY).agg(*named(**self._ROLL_UP))
 
 
-class LiveHourlyActivity(LiveTable):
-    """The exact number of different reviews and learners in each hour of review time."""
-
-    inputs = ["revlog_feed"]
-    schema = {"hour": "bigint", "collection_id": "bigint", "reviews": "bigint"}
-    key = ["hour", "collection_id"]
-
-    def updates(self, deliveries: DataFrame) -> DataFrame:
-        hours = deliveries.groupBy(period_number("id", HOUR_MS).alias("hour"), "collection_id")
-        return hours.agg(*named(reviews=_DIFFERENT_REVIEWS))
-
-    def read(self) -> DataFrame:
-        hours = self.table.read().groupBy(*named(hour_start=f"timestamp_millis(hour * {HOUR_MS})"))
-        return hours.agg(*named(reviews="sum(reviews)", learners="count(*)"))
+class LiveMinutes(LiveTable):
+    """Each learner's different reviews per minute of review time.
 
-
-class LiveSessions(LiveTable):
-    """Each learner's study sessions, which late reviews may extend or join."""
+    They are counted in a set of milliseconds, which the minute bounds. Unlike dropping duplicates
+    first, this merges repeated deliveries before the shuffle.
+    """
 
     inputs = ["revlog_feed"]
     schema = {
         "collection_id": "bigint",
-        "slot": "bigint",
+        "minute": "bigint",
         "first_id": "bigint",
         "last_id": "bigint",
         "reviews": "bigint",
     }
-    key = SLOT_KEY
+    key = ["collection_id", "minute"]
 
     def updates(self, deliveries: DataFrame) -> DataFrame:
-        slots = deliveries.groupBy("collection_id", slot_of("id"))
-        return slots.agg(*named(first_id="min(id)", last_id="max(id)", reviews=_DIFFERENT_REVIEWS))
+        different = f"bigint(size(collect_set(int(pmod(id, {MINUTE_MS})))))"
+        minutes = deliveries.withColumn("minute", period_number("id", MINUTE_MS)).groupBy(self.key)
+        return minutes.agg(*named(first_id="min(id)", last_id="max(id)", reviews=different))
+
+
+class LiveHourlyActivity(LiveMinutes):
+    """The exact number of different reviews and learners in each hour of review time."""
+
+    def read(self) -> DataFrame:
+        start = F.timestamp_millis(period_number("first_id", HOUR_MS) * HOUR_MS)
+        hours = self.table.read().groupBy(start.alias("hour_start"))
+        return hours.agg(*named(reviews="sum(reviews)", learners="count(DISTINCT collection_id)"))
+
+
+class LiveSessions(LiveMinutes):
+    """Each learner's study sessions, which late reviews may extend or join."""
 
     def read(self) -> DataFrame:
+        slots = (
+            self.table.read()
+            .groupBy("collection_id", slot_of("first_id"))
+            .agg(*named(first_id="min(first_id)", last_id="max(last_id)", reviews="sum(reviews)"))
+        )
         span = named(
             started_at="timestamp_millis(min(first_id))",
             ended_at="timestamp_millis(max(last_id))",
             reviews="sum(reviews)",
         )
-        return number_sessions(self.table.read()).groupBy(SESSION_KEY).agg(*span).drop("session_no")
+        return number_sessions(slots).groupBy(SESSION_KEY).agg(*span).drop("session_no")

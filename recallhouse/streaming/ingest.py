@@ -1,38 +1,26 @@
-"""Streams of feed deliveries into conformed tables."""
+"""Streams of feed deliveries into conformed tables.
 
-from collections.abc import Iterator
+These streams keep no state. Each batch is reduced to one row per key, first within its partitions,
+and merged by that key. A repeated delivery therefore changes nothing, however late it comes.
+"""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recallhouse.functions.expressions import named
 from recallhouse.language.labeller import NoteLabeller
+from recallhouse.operators.keyed import latest
 from recallhouse.plans.conform import conform_cards, conform_notes, conform_reviews
 from recallhouse.plans.feeds import last_delivered
 from recallhouse.plans.warehouse import stored_schema
 from recallhouse.schemas import CARDS, DELIVERY, NOTES, REVIEWS, ROW_KEY
-from recallhouse.session import ship_with_tasks
+from recallhouse.storage.scratch import broadcast_if_few
+from recallhouse.storage.table import Table
 from recallhouse.streaming.live_table import LiveTable
 
-ship_with_tasks(__name__)
-
-
-def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.take(np.unique(batch["seq"], return_index=True)[1])
-
-
-def first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Each delivery of a stream once, however often and however late it is repeated.
-
-    Spark would shuffle all copies of a row to one task, so they are thinned out beforehand.
-    """
-    return deliveries.mapInArrow(_without_repeats, deliveries.schema).dropDuplicates(["seq"])
-
 
 class LiveReviews(LiveTable):
-    """The raw reviews, each as of its highest delivery number. The stream keeps no state."""
+    """The raw reviews, each as of its highest delivery number."""
 
     inputs = ["revlog_feed"]
     schema = stored_schema(REVIEWS)
@@ -43,7 +31,7 @@ class LiveReviews(LiveTable):
         return deliveries
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(conform_reviews(last_delivered(batch)))
+        self.table.upsert(conform_reviews(last_delivered(batch)), reduced=True)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("seq")
@@ -53,21 +41,30 @@ class LiveCards(LiveTable):
     """Each card's most recently modified version, and how many different deliveries it had."""
 
     inputs = ["cards_feed"]
-    schema = {**CARDS.raw, "deliveries": "bigint"}
+    schema = stored_schema(CARDS)
     key = ROW_KEY
+    precedence = ["modif_date", "seq"]
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        columns = dict.fromkeys(["seq", *ROW_KEY], "bigint")
+        self.deliveries = Table(spark, f"{location}/deliveries", columns, ["seq"])
 
     def updates(self, deliveries: DataFrame) -> DataFrame:
-        values = ", ".join(column for column in CARDS.source if column not in [*ROW_KEY, "mod"])
-        newest = (
-            first_deliveries(deliveries)
-            .groupBy(ROW_KEY)
-            .agg(*named(version=f"max(struct(mod, seq, {values}))", deliveries="count(*)"))
-        )
-        return conform_cards(newest.select(*ROW_KEY, "version.*", "deliveries"))
+        return conform_cards(deliveries)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.deliveries.upsert(batch.select(*self.deliveries.schema).distinct(), reduced=True)
+        self.deliveries.compact_if_due()
+        self.table.upsert(latest(batch, ROW_KEY, self.precedence), reduced=True)
+
+    def read(self) -> DataFrame:
+        counts = self.deliveries.read().groupBy(ROW_KEY).agg(*named(deliveries="count(*)"))
+        return self.table.read().drop("seq").join(counts, ROW_KEY)
 
 
 class LiveNoteVersions(LiveTable):
-    """The word and language of every version of every note, once per delivery number."""
+    """The word and language of every version of every note, appended once per delivery number."""
 
     inputs = ["notes_feed"]
     schema = {**DELIVERY, **NOTES.raw}
@@ -78,7 +75,11 @@ class LiveNoteVersions(LiveTable):
         self.labeller = labeller
 
     def updates(self, deliveries: DataFrame) -> DataFrame:
-        return first_deliveries(deliveries)
+        return deliveries
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append(conform_notes(batch, self.labeller), label=f"batch{batch_id}")
+        count, first, last = batch.selectExpr("count(*)", "min(seq)", "max(seq)").first()
+        stored = self.table.read().select("seq").where(F.col("seq").between(first, last))
+        repeats = stored.join(broadcast_if_few(batch.select("seq").distinct(), count), "seq")
+        new = batch.distinct().join(repeats, "seq", "left_anti")
+        self.table.append(conform_notes(new, self.labeller))

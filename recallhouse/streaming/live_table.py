@@ -32,7 +32,8 @@ class LiveTable(ABC):
         """The streaming plan whose output reaches ``store``."""
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch)
+        """Write a micro-batch. By default it holds the changed rows, one per key."""
+        self.table.upsert(batch, reduced=True)
 
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""

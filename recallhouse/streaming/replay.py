@@ -20,12 +20,18 @@ _INPUT_BYTES_PER_PARTITION = 2**18
 _STARTING = Lock()
 
 
-def read_inbox(spark: SparkSession, inbox: str, tables: Sequence[str]) -> list[DataFrame]:
-    """For each table, the stream of Parquet files that appear below ``<inbox>/<table>``."""
+def read_inbox(
+    spark: SparkSession, inbox: str, tables: Sequence[str], max_bytes: int | None = None
+) -> list[DataFrame]:
+    """For each table, the stream of Parquet files that appear below ``<inbox>/<table>``.
+
+    With ``max_bytes``, a backlog is worked off in batches of about that size.
+    """
+    options = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
 
     def stream(table: str) -> DataFrame:
         SharedPath(spark, f"{inbox}/{table}").make_folder()
-        reader = spark.readStream.schema(ddl(TABLES[table]))
+        reader = spark.readStream.schema(ddl(TABLES[table])).options(**options)
         return reader.parquet(f"{inbox}/{table}", recursiveFileLookup=True)
 
     return [stream(table) for table in tables]

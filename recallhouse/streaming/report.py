@@ -1,9 +1,12 @@
 """The raw tables and the learning report, kept current from the three feeds."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from recallhouse.language.labeller import NoteLabeller
 from recallhouse.operators.keyed import stack
+from recallhouse.operators.skew import lookup_join
 from recallhouse.plans.conform import conform
 from recallhouse.plans.feeds import last_delivered
 from recallhouse.plans.impact import affected_cards, only_cards
@@ -13,19 +16,34 @@ from recallhouse.plans.study_data import StudyData
 from recallhouse.plans.warehouse import stored_schema, with_lineage
 from recallhouse.schemas import ENTITIES, NOTE_KEY, REPORT, REVIEW_KEY, ROW_KEY, Entity
 from recallhouse.session import side_by_side
-from recallhouse.storage.scratch import materialize_lookup
+from recallhouse.storage.scratch import materialize, materialize_lookup
 from recallhouse.storage.table import CHANGES, Table
 from recallhouse.streaming.live_table import LiveTable
 
+# The scans of a batch that touches at most this many collections are told their ids.
+_LISTED_COLLECTIONS = 1_000
+
 
 def _report_rows(data: StudyData) -> DataFrame:
     staged = staging(data)
     return with_progress(staged, data.hot.finder.groups(staged, NOTE_KEY), sort=False)
 
 
+def _within_collections(changed: StudyData) -> Callable[[DataFrame], DataFrame]:
+    """A function that leaves of a table only the collections with a changed row."""
+    touched = stack(rows.select("collection_id") for rows in changed.tables).distinct()
+    listed = touched.orderBy("collection_id").limit(_LISTED_COLLECTIONS + 1).collect()
+    if len(listed) <= _LISTED_COLLECTIONS:
+        ids = ", ".join(f"{row.collection_id}L" for row in listed) or "NULL"
+        return lambda rows: rows.where(f"collection_id IN ({ids})")
+    touched = materialize(touched)
+    return lambda rows: lookup_join(rows, touched, ["collection_id"], "left_semi")
+
+
 class LiveReport(LiveTable):
     """A batch rewrites the report rows of the notes that it affects, and no others.
 
+    Raw files are sorted by collection, so their statistics let a batch skip other learners' rows.
     Reviews that reach no note are stored too and hidden on reading, so no row is ever deleted.
     """
 
@@ -48,7 +66,7 @@ class LiveReport(LiveTable):
 
         def store_copy(entity: Entity) -> None:
             rows = conform(entity, full_copies[entity], self.labeller)
-            self.raw[entity].replace(with_lineage(rows))
+            self.raw[entity].replace(with_lineage(rows).sortWithinPartitions("collection_id"))
 
         side_by_side(self.spark, store_copy, ENTITIES)
         data = StudyData(*[table.read() for table in self.raw.values()])
@@ -74,10 +92,11 @@ class LiveReport(LiveTable):
         side_by_side(self.spark, Table.compact_if_due, self.raw.values())
 
     def _refresh_report(self, changed: StudyData) -> None:
-        versions = StudyData(*[table.scan(table.commits()) for table in self.raw.values()])
-        current = StudyData(*[table.read() for table in self.raw.values()], within=versions)
+        touched, tables = _within_collections(changed), self.raw.values()
+        versions = StudyData(*[touched(table.scan(table.commits())) for table in tables])
+        current = StudyData(*[touched(table.read()) for table in tables], within=versions)
         cards = materialize_lookup(affected_cards(changed, versions, current))
-        self.table.upsert(_report_rows(only_cards(current, cards)))
+        self.table.upsert(_report_rows(only_cards(current, cards)), reduced=True)
 
     def read(self) -> DataFrame:
         return self.table.read().where("note_id IS NOT NULL")

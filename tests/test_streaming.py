@@ -32,7 +32,7 @@ class Inbox:
     def deliver_with_crash_at(self, step, **tables):
         """Fail at a step of the table's write, before the stream saves its progress; restart."""
 
-        def crash(*_):
+        def crash(*_, **__):
             raise OSError("made-up crash")
 
         with pytest.MonkeyPatch.context() as patch:
