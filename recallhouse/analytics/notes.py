@@ -1,9 +1,11 @@
 """Stocktaking per note and card."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from recallhouse.functions.expressions import FAILED, LAPSE, named
-from recallhouse.functions.units import MATURE_SECONDS, utc_date
+from recallhouse.functions.units import DAY_MS, MATURE_SECONDS, utc_date
 from recallhouse.operators.skew import hot_collections, salted_join
 from recallhouse.plans.study_data import StudyData
 from recallhouse.schemas import CARD_KEY, NOTE_KEY
@@ -94,21 +96,32 @@ def leeches(data: StudyData, least_lapses: int = 8) -> DataFrame:
     )
 
 
-def workload(data: StudyData) -> DataFrame:
-    """Per collection and day, the cards that fall due by the interval of their latest review.
+def workload(data: StudyData, as_of: datetime) -> DataFrame:
+    """All cards of each collection by ``status`` and by the day on which they fall due.
 
-    ``cards_due_by`` includes those of all earlier days, and ``expected_seconds`` assumes that each
-    card takes as long as it has on average.
+    A card is due one interval after its latest review up to ``as_of``: that review's interval, or
+    else the card's own. It is 'overdue' if that day has passed and 'coming' if not. Cards without
+    such a review are 'new' and those without an interval 'unknown'; neither has a date.
+    ``cards_due_by`` includes all earlier days, and ``expected_seconds`` assumes that each card
+    takes as long as it has on average.
     """
-    latest = {"id": "max(id)", "ivl": "max_by(ivl, id)"}
-    so_far = "OVER (PARTITION BY collection_id ORDER BY due_date)"
-    return (
-        data.reviews.groupBy(CARD_KEY)
+    now = int(as_of.timestamp() * 1000)
+    latest = {"last_id": "max(id)", "ivl": "max_by(ivl, id)"}
+    reviewed = (
+        data.reviews.where(f"id <= {now}")
+        .groupBy(CARD_KEY)
         .agg(*named(**latest, seconds="avg(double(time)) FILTER (WHERE time >= 0)"))
-        .where("ivl IS NOT NULL")
-        .selectExpr("*", f"least(id + ivl * 1000, {_LAST_DATE_MS}) AS due_ms")
-        .join(data.card_links, CARD_KEY)
-        .groupBy("collection_id", utc_date("due_ms").alias("due_date"))
+    )
+    due = "last_id + nvl(ivl, `interval`) * 1000"
+    status = f"""CASE WHEN last_id IS NULL THEN 'new' WHEN due_ms IS NULL THEN 'unknown'
+                      WHEN due_ms < {now - now % DAY_MS} THEN 'overdue' ELSE 'coming' END"""
+    dated = "nvl2(due_date, cards_due, NULL)"
+    so_far = f"sum({dated}) OVER (PARTITION BY collection_id ORDER BY due_date NULLS FIRST)"
+    return (
+        data.cards.selectExpr("collection_id", "id AS card_id", "`interval`")
+        .join(reviewed, CARD_KEY, "left")
+        .selectExpr("*", f"if({due} > {_LAST_DATE_MS}, {_LAST_DATE_MS}, {due}) AS due_ms")
+        .groupBy("collection_id", *named(status=status), utc_date("due_ms").alias("due_date"))
         .agg(*named(cards_due="count(*)", expected_seconds="nvl(sum(seconds), 0)"))
-        .selectExpr("*", f"sum(cards_due) {so_far} AS cards_due_by")
+        .selectExpr("*", f"{so_far} AS cards_due_by")
     )

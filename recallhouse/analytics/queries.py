@@ -1,13 +1,17 @@
 """The analyses as queries over a folder of exports or a warehouse.
 
-Two need exports, for what the warehouse does not keep: whole note texts, and intervals in days.
+Three need exports, for what the warehouse does not keep: note texts, intervals in days, time zones.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from recallhouse.analytics import estimates, habits, learning, notes, sessions, vocabulary
+from recallhouse.analytics.due_dates import due_dates
 from recallhouse.analytics.linked_notes import linked_groups
 from recallhouse.plans.inputs import read_reviews, read_study_data
+from recallhouse.schemas import AS_OF
 from recallhouse.sources.exports import Exports
 
 
@@ -31,9 +35,15 @@ def leech_notes(spark: SparkSession, folder: str) -> DataFrame:
     return notes.leeches(read_study_data(spark, folder))
 
 
-def review_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def review_forecast(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each learner's overdue and coming workload: cards and answer time per day they fall due."""
-    return notes.workload(read_study_data(spark, folder))
+    return notes.workload(read_study_data(spark, folder), as_of)
+
+
+def card_due_dates(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """On which day of its learner's own calendar each card falls due, and if it is overdue."""
+    exports = Exports(spark, folder)
+    return due_dates(exports.read("cards"), exports.read("collection_settings"), as_of)
 
 
 def learning_curve(spark: SparkSession, folder: str) -> DataFrame:

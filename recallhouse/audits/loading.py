@@ -1,17 +1,19 @@
 """Audits of the cursor-driven load: what waits, what it skips, and what it no longer mirrors."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recallhouse.functions.expressions import named
 from recallhouse.functions.units import utc_date
 from recallhouse.language.labeller import NoteLabeller
-from recallhouse.operators.keyed import differences, latest, stack
+from recallhouse.operators.keyed import differences, stack
 from recallhouse.operators.skew import hot_collections, salted_join
 from recallhouse.plans.conform import conform
 from recallhouse.plans.cursors import with_cursor
 from recallhouse.plans.feeds import DAY_KEY, highest_of_earlier_days, last_delivered_per_day
-from recallhouse.plans.file_load import FILE_KEY, rows_of_files
+from recallhouse.plans.file_load import newest_files, rows_of_files
 from recallhouse.plans.warehouse import Warehouse
 from recallhouse.schemas import ENTITIES, REVIEWS, ROW_KEY, Entity
 from recallhouse.sources.collection_files import inner_table
@@ -70,21 +72,31 @@ def skipped_rows(full_copy: DataFrame, feed: DataFrame, entity: Entity) -> DataF
     )
 
 
-def stalled_review_cursors(full_copy: DataFrame, feed: DataFrame) -> DataFrame:
-    """The collections whose review cursor a wrong clock has pushed into the future.
+def stalled_review_cursors(full_copy: DataFrame, feed: DataFrame, copied_on: date) -> DataFrame:
+    """The collections whose review cursor a wrong clock has pushed beyond the day of a run.
 
-    Until that time comes, every run skips all their reviews. ``load.backfill`` recovers those.
+    Until that time comes, every run skips all their reviews. ``stalled_since`` is the first day
+    on which one did, and null while none has. ``load.backfill`` recovers the skipped reviews, but
+    takes the cursor back into the future, so it must be repeated for as long as the stall lasts.
     """
-    return (
+    today = feed.agg(F.greatest(F.max("batch_date"), F.lit(copied_on))).first()[0]
+    reviews = full_copy.select(ROW_KEY).union(feed.select(ROW_KEY))
+    losses = (
         skipped_rows(full_copy, feed, REVIEWS)
         .where(utc_date("last_processed") > F.col("batch_date"))
         .groupBy("collection_id")
-        .agg(
-            *named(
-                stalled_since="min(batch_date)",
-                stalled_until="timestamp_millis(max(last_processed))",
-                lost_reviews="count_if(NOT key_seen)",
-            )
+        .agg(*named(stalled_since="min(batch_date)", lost_reviews="count_if(NOT key_seen)"))
+    )
+    return (
+        reviews.groupBy("collection_id")
+        .agg(*named(last_processed="max(id)"))
+        .join(losses, "collection_id", "left")
+        .where((utc_date("last_processed") > today) | F.isnotnull("stalled_since"))
+        .selectExpr(
+            "collection_id",
+            "stalled_since",
+            "timestamp_millis(last_processed) AS stalled_until",
+            "nvl(lost_reviews, 0) AS lost_reviews",
         )
     )
 
@@ -93,8 +105,7 @@ def drift(
     warehouse: Warehouse, files: DataFrame, readable: DataFrame, labeller: NoteLabeller
 ) -> DataFrame:
     """Where the raw tables disagree with each collection's newest ``readable`` file."""
-    newest = latest(readable, ["collection_id"], ["copied_at", "file_id"])
-    rows = rows_of_files(files, newest.select(FILE_KEY))
+    rows = rows_of_files(files, newest_files(readable))
 
     def of_table(entity: Entity) -> DataFrame:
         at_source = conform(entity, inner_table(rows, entity), labeller)

@@ -1,5 +1,7 @@
 """The audits as queries over a folder of exports."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from recallhouse.audits import consistency, loading
@@ -12,7 +14,7 @@ from recallhouse.plans.file_load import load_files
 from recallhouse.plans.inputs import read_reviews, read_study_data
 from recallhouse.plans.study_data import StudyData
 from recallhouse.plans.warehouse import Warehouse
-from recallhouse.schemas import ENTITIES, Entity
+from recallhouse.schemas import AS_OF, ENTITIES, Entity
 from recallhouse.session import side_by_side
 from recallhouse.sources.exports import Exports
 from recallhouse.storage.scratch import Scratch, materialize
@@ -37,10 +39,11 @@ def skipped_rows_audit(spark: SparkSession, folder: str) -> DataFrame:
     return stack(side_by_side(spark, of_table, ENTITIES))
 
 
-def stalled_cursors(spark: SparkSession, folder: str) -> DataFrame:
+def stalled_cursors(spark: SparkSession, folder: str, copied_on: date = AS_OF.date()) -> DataFrame:
     """The learners whose new reviews are all skipped because a wrong clock ran ahead once."""
     exports = Exports(spark, folder)
-    return loading.stalled_review_cursors(exports.read("revlog"), exports.read("revlog_feed"))
+    full_copy, feed = exports.read("revlog"), exports.read("revlog_feed")
+    return loading.stalled_review_cursors(full_copy, feed, copied_on)
 
 
 def source_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,9 +11,9 @@ from recallhouse.models.memory import card_memories
 from recallhouse.models.recall import predictions
 from recallhouse.models.segments import segment_learners
 from recallhouse.plans.inputs import read_reviews, read_study_data
+from recallhouse.schemas import AS_OF
 
 TRAIN_UNTIL = datetime(2025, 12, 1, tzinfo=timezone.utc)
-AS_OF = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
 
 def word_difficulty_ratings(spark: SparkSession, folder: str) -> DataFrame:
