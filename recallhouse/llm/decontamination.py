@@ -10,7 +10,6 @@ import string
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from recallhouse.llm.arrays import Ragged, bounded_runs, map_texts, offsets_of,
 from recallhouse.llm.corpus import text_digest, without
 from recallhouse.llm.simhash import HammingIndex, SlidingSimHash
 from recallhouse.llm.words import hash_strings, run_hashes, split_words, word_hashes
+from recallhouse.operators.keyed import stack
 from recallhouse.operators.skew import lookup_join
 from recallhouse.settings import Limit
 from recallhouse.storage.scratch import materialize
@@ -151,7 +151,8 @@ class ItemIndex:
             hits = (owner * len(self._keys) + entry)[self._keys[entry] == keys]
             pairs, repeats = np.unique(hits, return_counts=True)
             owner, entry = np.divmod(pairs, len(self._keys))
-            np.add.at(shared, owner, self._weights[entry] * np.minimum(repeats, self._repeats[entry]))
+            in_both = np.minimum(repeats, self._repeats[entry])
+            np.add.at(shared, owner, self._weights[entry] * in_both)
         return shared / self._totals[item]
 
 
@@ -176,8 +177,9 @@ def _matches_by_text(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) ->
         found = docs.select("text", F.explode(matches).alias("match"))
         return materialize(found.select(text_digest().alias("digest"), "match"))
 
-    found = reduce(lambda a, b: a.union(b), map(search, _item_blocks(benchmark)))
-    return materialize(found.groupBy("digest").agg(*named(matches="sort_array(collect_set(match))")))
+    found = stack(map(search, _item_blocks(benchmark)))
+    matches = named(matches="sort_array(collect_set(match))")
+    return materialize(found.groupBy("digest").agg(*matches))
 
 
 def find_contamination(
@@ -194,7 +196,8 @@ def find_contamination(
     without documents there are no rows.
     """
     rows = docs.select("doc_id", text_digest().alias("digest"))
-    return lookup_join(rows, _matches_by_text(docs, benchmark, rule), ["digest"], "left").selectExpr(
+    matches = _matches_by_text(docs, benchmark, rule)
+    return lookup_join(rows, matches, ["digest"], "left").selectExpr(
         "doc_id", "matches IS NOT NULL AS contaminated", "nvl(matches, array()) AS matches"
     )
 

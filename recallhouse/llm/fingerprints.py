@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from recallhouse.llm.arrays import map_texts
 from recallhouse.llm.corpus import text_digest
-from recallhouse.llm.linking import join_counted, text_classes
+from recallhouse.llm.linking import text_classes
 from recallhouse.llm.minhash import PERMUTATIONS, LinkRule, signatures
 from recallhouse.llm.words import mix, shingle_sets
+from recallhouse.operators.skew import counted_join
 
 # A fingerprint keeps 16 bits of each coordinate, so unequal ones agree once in 65,536 times.
 _DIGITS = 4
@@ -51,6 +52,6 @@ def similarity_classes(
     """
     classes = text_classes(docs, LinkRule(shingle_words, similarity, band, miss=2e-5))
     rows = docs.select("doc_id", text_digest().alias("digest"))
-    return join_counted(rows, classes, "digest", "copies").selectExpr(
+    return counted_join(rows, classes, ["digest"], "copies").selectExpr(
         "doc_id", "if(n_shingles = 0, doc_id, component_id) AS class_id"
     )

@@ -6,13 +6,13 @@ Otherwise only the children of differing nodes are compared, level by level, dow
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recallhouse.functions.expressions import named
 from recallhouse.llm.warc import hash_records
+from recallhouse.operators.keyed import stack
 from recallhouse.storage.files import list_files
 from recallhouse.storage.scratch import materialize, materialize_lookup
 
@@ -142,6 +142,6 @@ def audit_replicas(
         list_files(spark, folder, pattern).withColumn("replica", F.lit(name))
         for name, folder in replicas.items()
     )
-    files = materialize(reduce(lambda a, b: a.union(b), listed).where("NOT endswith(name, '.crc')"))
+    files = materialize(stack(listed).where("NOT endswith(name, '.crc')"))
     levels = merkle_trees(hash_records(files, split_bytes), range_bytes)
     return _findings(suspect_records(levels, len(replicas)), list(replicas))

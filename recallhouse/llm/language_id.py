@@ -4,6 +4,7 @@ Each step is a vote among linear support vector machines, one for every pair of
 for two close languages is thus trained on just those two, and can weigh what tells them apart.
 """
 
+import math
 import string
 import zlib
 from collections.abc import Mapping, Sequence
@@ -110,7 +111,7 @@ class _Vote:
     weights: np.ndarray
 
     def winners(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> tuple[list, np.ndarray]:
-        """The class with most wins, and the confidence of its closest contest, which breaks ties."""
+        """The class with most wins and the confidence of its closest contest, the tie-break."""
         margins = np.full((len(vectors), len(self.classes), len(self.classes)), np.inf)
         one, other = np.triu_indices(len(self.classes), 1)
         margins[:, one, other] = [values @ self.weights[features] for features, values in vectors]
@@ -182,7 +183,7 @@ class LanguageIdentifier:
         weights = np.zeros((_FEATURES, len(contests)), np.float32)
         if contests:
             roles = [
-                {"lang": lang, "machine": machine, "sign": sign, "quota": -(-per_class // len(side))}
+                dict(lang=lang, machine=machine, sign=sign, quota=math.ceil(per_class / len(side)))
                 for machine, (_, pair) in enumerate(contests)
                 for sign, side in zip((1, -1), pair)
                 for lang in side
@@ -209,7 +210,8 @@ class LanguageIdentifier:
             rows = [row for row, found in enumerate(families) if found == family]
             langs[rows], confidence = self.votes[family].winners([vectors[row] for row in rows])
             scores[rows] *= confidence
-        return pa.StructArray.from_arrays([langs, scores, families], ["lang_pred", "score", "family"])
+        names = ["lang_pred", "score", "family"]
+        return pa.StructArray.from_arrays([langs, scores, families], names)
 
     def identify(self, text: Column | str = "text") -> Column:
         """A struct of ``lang_pred``, a ``score`` from 0 to 1 and the ``family``, from a whole text.

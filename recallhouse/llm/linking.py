@@ -22,7 +22,7 @@ from recallhouse.llm.corpus import text_digest
 from recallhouse.llm.minhash import LinkRule
 from recallhouse.llm.words import shingle_sets
 from recallhouse.operators.components import connected_components
-from recallhouse.operators.skew import hot_groups, lookup_join, salted_join
+from recallhouse.operators.skew import counted_join, lookup_join
 from recallhouse.settings import Limit
 from recallhouse.storage.scratch import materialize
 
@@ -33,11 +33,6 @@ BLOCK_BYTES = Limit("spark.recallhouse.linkBlockBytes", 2 * 2**20)
 _TEXT_OVERHEAD = 1024
 
 
-def join_counted(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
-    """Join rows to a stored table of their groups, whose ``size`` column tells the hot ones."""
-    return salted_join(rows, groups, [key], hot_groups(groups, [key], size))
-
-
 def _signed_texts(docs: DataFrame, rule: LinkRule) -> DataFrame:
     """One row per distinct text, numbered as a ``node``, with its signature's ``keys``."""
 
@@ -50,11 +45,12 @@ def _signed_texts(docs: DataFrame, rule: LinkRule) -> DataFrame:
     signed = map_texts("text", "struct<n_shingles: bigint, keys: array<bigint>>", lambda: sign)
     weight = F.octet_length("text").cast("bigint") + _TEXT_OVERHEAD
     return (
-        docs.select("doc_id", text_digest().alias("digest"), weight.alias("weight"), signed.alias("s"))
+        docs.select("doc_id", text_digest(), weight, signed)
+        .toDF("doc_id", "digest", "weight", "signed")
         .groupBy("digest")
         .agg(
             *named(first_id="min(doc_id)", copies="count(*)", weight="max(weight)"),
-            *named(n_shingles="max(s.n_shingles)", keys="any_value(s.keys)"),
+            *named(n_shingles="max(signed.n_shingles)", keys="any_value(signed.keys)"),
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -66,7 +62,7 @@ def _prefix_postings(texts: DataFrame, rule: LinkRule) -> DataFrame:
     lists = materialize(postings.groupBy("key").agg(*named(length="count(*)")).where("length > 1"))
     needed = rule.min_collisions
     return (
-        join_counted(postings, lists, "key", "length")
+        counted_join(postings, lists, ["key"], "length")
         .groupBy("node")
         .agg(*named(lists="collect_list(struct(length, key))", typicality="sum(length)"))
         .where(f"size(lists) >= {needed}")
@@ -84,7 +80,7 @@ def _followers(prefixes: DataFrame) -> DataFrame:
         *named(leader="max_by(node, struct(typicality, node))", length="count(*)")
     )
     return (
-        join_counted(prefixes, materialize(leaders.where("length > 1")), "key", "length")
+        counted_join(prefixes, materialize(leaders.where("length > 1")), ["key"], "length")
         .where("node != leader")
         .select("leader", "node", "weight")
         .distinct()
@@ -98,7 +94,7 @@ def _blocks(rows: DataFrame, condition: str = "true") -> str:
 
 
 def _tiles_within_blocks(followers: DataFrame, groups: DataFrame) -> DataFrame:
-    members = join_counted(followers, groups, "leader", "size").selectExpr(
+    members = counted_join(followers, groups, ["leader"], "size").selectExpr(
         "leader", "node", "pmod(xxhash64(node), blocks) AS block"
     )
     leaders = groups.selectExpr("leader", "leader AS node", "explode(sequence(0, blocks - 1))")
@@ -112,7 +108,8 @@ def _tiles_across_blocks(members: DataFrame, links: DataFrame) -> DataFrame:
     loose, rest = _blocks(members, "led IS NULL"), _blocks(members, "led IS NOT NULL")
     groups = members.groupBy("leader").agg(*named(loose=loose, rest=rest, size="count(*)"))
     block = "if(led, loose + pmod(xxhash64(node), rest), pmod(xxhash64(node), loose))"
-    return join_counted(members, materialize(groups.where("loose > 0")), "leader", "size").selectExpr(
+    unsettled = materialize(groups.where("loose > 0"))
+    return counted_join(members, unsettled, ["leader"], "size").selectExpr(
         "leader",
         "node",
         f"{block} AS block",
@@ -158,18 +155,18 @@ def _links(docs: DataFrame, texts: DataFrame, rule: LinkRule) -> DataFrame:
     large = groups.where("blocks > 1")
     if large.isEmpty():
         return links
-    members = join_counted(followers, large, "leader", "size").select(followers.columns)
-    return links.union(materialize(_link_tiles(_tiles_across_blocks(members, links), contents, rule)))
+    members = counted_join(followers, large, ["leader"], "size").select(followers.columns)
+    across = _tiles_across_blocks(members, links)
+    return links.union(materialize(_link_tiles(across, contents, rule)))
 
 
 def _components(links: DataFrame) -> DataFrame:
     """``node, component``. Only trees that share a node need the iterative search."""
     trees = links.selectExpr("explode(array(node, root)) AS node", "root").distinct()
     lowest = materialize(trees.groupBy("node").agg(*named(tree="min(root)", trees="count(*)")))
-    bridges = join_counted(trees, lowest.where("trees > 1"), "node", "trees").where("root != tree")
-    forest = connected_components(
-        bridges.selectExpr("0L AS collection_id", "tree AS a", "root AS b").distinct()
-    )
+    shared = counted_join(trees, lowest.where("trees > 1"), ["node"], "trees").where("root != tree")
+    bridges = shared.selectExpr("0L AS collection_id", "tree AS a", "root AS b")
+    forest = connected_components(bridges.distinct())
     merged = materialize(forest.selectExpr("node AS tree", "component"))
     return lookup_join(lowest, merged, ["tree"], "left").selectExpr(
         "node", "nvl(component, tree) AS component"
@@ -192,7 +189,7 @@ def text_classes(docs: DataFrame, rule: LinkRule) -> DataFrame:
         *named(first="min(struct(first_id IS NULL, first_id, digest))", size="count(*)")
     )
     return materialize(
-        join_counted(classed, materialize(classes), "component", "size").selectExpr(
+        counted_join(classed, materialize(classes), ["component"], "size").selectExpr(
             "digest",
             "n_shingles",
             "copies",

@@ -7,9 +7,9 @@ collide in enough of them, 80 for a similarity of 0.8, are compared on their ful
 from pyspark.sql import DataFrame
 
 from recallhouse.llm.corpus import packed, text_digest, without
-from recallhouse.llm.linking import join_counted, text_classes
+from recallhouse.llm.linking import text_classes
 from recallhouse.llm.minhash import LinkRule
-from recallhouse.operators.skew import lookup_join
+from recallhouse.operators.skew import counted_join, lookup_join
 
 
 def near_duplicate_groups(
@@ -29,7 +29,7 @@ def near_duplicate_groups(
     classes = text_classes(docs, LinkRule(shingle_words, similarity))
     component = "if(n_shingles = 0, doc_id, component_id)"
     rows = docs.select("doc_id", text_digest().alias("digest"))
-    return join_counted(rows, classes, "digest", "copies").selectExpr(
+    return counted_join(rows, classes, ["digest"], "copies").selectExpr(
         "doc_id", "n_shingles", f"{component} AS component_id", f"doc_id <=> {component} AS kept"
     )
 

@@ -112,7 +112,8 @@ class PieceEncoder:
         longer = np.flatnonzero(size > _KEY_BYTES)
         for part in range(1, len(self._lowest)):
             key, piece = keys[start[longer] + part * _KEY_BYTES], found[longer]
-            matches[longer] = (self._lowest[part, piece] <= key) & (key <= self._highest[part, piece])
+            lowest, highest = self._lowest[part, piece], self._highest[part, piece]
+            matches[longer] = (lowest <= key) & (key <= highest)
             longer = longer[matches[longer] & (size[longer] > (part + 1) * _KEY_BYTES)]
 
         covered = data == _SEPARATOR

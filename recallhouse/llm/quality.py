@@ -36,8 +36,8 @@ _LONGEST_SHAPE = 10
 
 
 def _shapes(words: pa.Array) -> np.ndarray:
-    """A word's length and the kinds of its first two and last two bytes. Symbols stay as they are."""
-    kinds = np.minimum(np.arange(256, dtype=np.uint64), 128)
+    """A word's length and the kinds of its first and last two bytes. Each symbol is a kind."""
+    kinds = np.arange(256, dtype=np.uint64)
     for first, last in ("az", "AZ", "09"):
         kinds[ord(first) : ord(last) + 1] = ord(first)
     kinds[128:] = ord("a")
@@ -50,7 +50,7 @@ def _shapes(words: pa.Array) -> np.ndarray:
 
 
 def hashed_ngrams(texts: pa.Array) -> Ragged:
-    """For each word of each text four buckets: the word, its shape, and both with the one before."""
+    """Four buckets per word of each text: the word, its shape, and both with the one before."""
     codes, distinct = split_words(texts)
     firsts = codes.offsets[:-1][codes.lengths > 0]
 
@@ -121,9 +121,8 @@ def _resample(
     docs: DataFrame, target: DataFrame, k: int | None, tolerance: float, seed: int
 ) -> DataFrame:
     log_weight = ImportanceModel.fit(docs, target).log_weight("text")
-    weighed = materialize(
-        docs.select("doc_id", row_digest().alias("digest"), log_weight.alias("log_weight")).distinct()
-    )
+    weighed = docs.select("doc_id", row_digest().alias("digest"), log_weight.alias("log_weight"))
+    weighed = materialize(weighed.distinct())
     if k is None:
         k = weighed.where(F.col("log_weight") >= -tolerance * _PASSAGE_WORDS).count()
     uniform = (F.shiftrightunsigned(F.xxhash64("digest", F.lit(seed)), 12) + 0.5) / 2**52
@@ -139,7 +138,7 @@ def _resample(
 def resample(
     docs: DataFrame, target: DataFrame, k: int | None = None, tolerance: float = 0.5, seed: int = 0
 ) -> DataFrame:
-    """Each ``doc_id`` with its ``log_weight``, ``sampling_key``, ``rank`` and whether it is ``kept``.
+    """Each ``doc_id`` with its ``log_weight, sampling_key, rank`` and whether it is ``kept``.
 
     The ``k`` highest keys are kept. By default ``k`` is the number of documents that the target's
     model explains at most ``tolerance`` nats per word worse than the raw corpus's model does, so

@@ -51,7 +51,7 @@ class HammingIndex:
             self._tables.append((entries, offsets[:-1], np.diff(offsets)))
 
     def search(self, probes: np.ndarray, at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Indexes of probes and of stored fingerprints near them. A pair may come once per block."""
+        """Indexes of probes and of stored fingerprints near them, up to once per block."""
         for (entries, firsts, sizes), values in zip(self._tables, _blocks(probes)):
             first, size = firsts.take(values), sizes.take(values)
             for run in bounded_runs(size, at_once):

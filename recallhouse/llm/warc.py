@@ -98,8 +98,8 @@ def _parse(stream: BinaryIO) -> Record:
         name, _, value = line.decode(errors="replace").partition(":")
         fields[name.lower()], room = value.strip(), room - len(line)
     algorithm, _, declared = fields.get("warc-block-digest", "").lower().partition(":")
-    checkable = algorithm in _DIGEST_NAMES
-    digest = _digest(stream, int(fields.get("content-length", "")), algorithm if checkable else "sha1")
+    length, checkable = int(fields.get("content-length", "")), algorithm in _DIGEST_NAMES
+    digest = _digest(stream, length, algorithm if checkable else "sha1")
     if stream.read(len(_RECORD_END)) != _RECORD_END:
         raise ValueError("the record is not as long as it says")
     spellings = (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
@@ -170,7 +170,8 @@ def hash_records(files: DataFrame, split_bytes: int = 2**27) -> DataFrame:
     splits = (
         files.where("size > 0")
         .withColumn("first", F.expr(f"explode(sequence(0L, size - 1, {split_bytes}L))"))
-        .selectExpr("replica", "name", "path", "first", f"least(first + {split_bytes}, size) AS end")
+        .selectExpr("replica", "name", "path", "first", f"least(first + {split_bytes}, size)")
+        .toDF("replica", "name", "path", "first", "end")
     )
     total_bytes = files.agg(F.sum("size")).first()[0] or 0
     cores = files.sparkSession.sparkContext.defaultParallelism

@@ -30,7 +30,8 @@ ODD_TEXTS = [
 def prose(seed, words, syllables=("ka", "lo", "mi", "ten", "ru", "sa", "vel", "on", "di", "bur")):
     """So many invented words."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    parts = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, parts))
 
 
 def edited(text, seed, edits):

@@ -59,7 +59,8 @@ def test_items_of_every_size_are_found_at_every_alignment():
     index = ItemIndex(items, MatchRule(radius=0))
     for lead in range(8):
         texts = [f"{prose(-1, lead)} {text.upper()}, {prose(-2, lead)}" for _, text in items]
-        found = [[tuple(m.values()) for m in row] for row in index.matches(pa.array(texts)).tolist()]
+        matches = index.matches(pa.array(texts)).tolist()
+        found = [[tuple(match.values()) for match in row] for row in matches]
         assert found == [[(size, lead, size, 1.0)] for size, _ in items]
 
 
@@ -96,7 +97,8 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(spark, configure):
     clean = [*enumerate(ODD_TEXTS), (10, prose(1, 15)), (10, prose(1, 15))]
     leaking = [(20, f"{one} {one}"), (21, f"{prose(3, 200_000)}\n{one}"), (22, f"他说{unspaced}。")]
     docs = documents(spark, clean + leaking + [(None, two)] * 2)
-    found = rows(find_contamination(docs, benchmark), "doc_id", "matches.item_id", "matches.first_word")
+    judged = find_contamination(docs, benchmark)
+    found = rows(judged, "doc_id", "matches.item_id", "matches.first_word")
     expected = [(20, [1], [0]), (21, [1], [200_000]), (22, [6], [2]), *[(None, [None], [0])] * 2]
     assert found == [(n, [], []) for n, _ in clean] + expected
     kept = drop_contaminated(docs, benchmark)

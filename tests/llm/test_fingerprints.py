@@ -18,7 +18,7 @@ def test_likeness_estimates_jaccard_similarity(spark):
     base, long = prose(1, 400), prose(2, 100_000)
     pairs = [(base, edited(base, edits, edits)) for edits in range(0, 120, 6)]
     pairs += [(base, prose(3, 400)), (long, f"{long} {prose(4, 100_000)}")]
-    table = frame(spark, [(n, *pair) for n, pair in enumerate(pairs)], "n bigint, a string, b string")
+    table = frame(spark, [(n, *pair) for n, pair in enumerate(pairs)], "n int, a string, b string")
     found = rows(table, "n", likeness(fingerprint("a"), fingerprint("b")))
     for (_, estimate), pair in zip(found, pairs, strict=True):
         a, b = (shingles(text, 5) for text in pair)

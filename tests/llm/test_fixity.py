@@ -20,8 +20,8 @@ def record(number, block=None):
     block = prose(number, 40).encode() if block is None else block
     digest = base64.b32encode(hashlib.sha1(block).digest()).decode()
     name = "" if number is None else f"WARC-Record-ID: <{number}>\r\n"
-    header = f"WARC/1.0\r\n{name}WARC-Block-Digest: sha1:{digest}\r\nContent-Length: {len(block)}\r\n"
-    return header.encode() + b"\r\n" + block + b"\r\n\r\n"
+    fields = f"{name}WARC-Block-Digest: sha1:{digest}\r\nContent-Length: {len(block)}\r\n"
+    return f"WARC/1.0\r\n{fields}\r\n".encode() + block + b"\r\n\r\n"
 
 
 def zipped(records):
@@ -53,16 +53,17 @@ def test_spans_cover_every_byte_however_a_file_is_damaged_and_split(is_zipped):
     for at in range(0, len(whole), 7):
         content = flipped(whole, at)[: len(whole) - at % 3]
         spans = list(_spans(io.BytesIO(content), 0, len(content), is_zipped))
-        assert [*accumulate(span[1] for span in spans)] == [*(s[0] for s in spans[1:]), len(content)]
+        assert [*accumulate(s[1] for s in spans)] == [*(s[0] for s in spans[1:]), len(content)]
         assert all(hashlib.sha256(content[s[0] : s[0] + s[1]]).digest() == s[2] for s in spans)
         assert sum(span[-1] for span in spans) >= 2
         splits = [(first, min(first + 150, len(content))) for first in range(0, len(content), 150)]
-        assert [s for each in splits for s in _spans(io.BytesIO(content), *each, is_zipped)] == spans
+        assert [s for cut in splits for s in _spans(io.BytesIO(content), *cut, is_zipped)] == spans
 
 
 def test_every_kind_of_fault_is_located(spark, tmp_path):
     members = zipped(RECORDS)
-    good = {"a.warc": RECORDS, "deep/_b.warc.gz": members, "c.warc": RECORDS[:2], "d.warc": ODD_RECORDS}
+    good = {"a.warc": RECORDS, "deep/_b.warc.gz": members}
+    good |= {"c.warc": RECORDS[:2], "d.warc": ODD_RECORDS}
     first = good | {
         "a.warc": [*RECORDS[:5], flipped(RECORDS[5], -9), *RECORDS[6:29]],
         "c.warc": [],

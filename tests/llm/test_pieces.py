@@ -18,7 +18,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 PATH = tokenizer_file(queries.PIECE_MODEL)
 FRAGMENTS = [*"aeinst1.-=*é \n▁😀𠀋", "the", "    ", "international", "информации", "-----", "<s>"]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join) | st.text(), min_size=1)
+TEXT = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join) | st.text()
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +41,7 @@ def encode(encoder, texts):
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(TEXTS)
+@given(st.lists(TEXT, min_size=1))
 def test_the_lattice_gives_the_librarys_ids(encoder, library, texts):
     assert encode(encoder, texts) == library.encode(texts)
 

@@ -15,11 +15,12 @@ JUNK += [(n, "kalo " * 150) for n in range(210, 215)]
 
 
 def test_sample_labels_are_met_also_where_they_were_not_used(spark, data_dir):
-    docs, labels = (read_table(spark, f"{data_dir}/sf0.01", name) for name in ("documents", "labels"))
+    folder = f"{data_dir}/sf0.01"
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     target = docs.join(labels.where("quality = 1 AND doc_id % 2 = 0"), "doc_id")
-    for judged in (resample(docs, target), queries.quality_resampling(spark, f"{data_dir}/sf0.01")):
-        held_out = judged.join(labels.where("doc_id % 2 = 1"), "doc_id")
-        kept = dict(held_out.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    for judged in (resample(docs, target), queries.quality_resampling(spark, folder)):
+        held_out = judged.join(labels.where("doc_id % 2 = 1"), "doc_id").toPandas()
+        kept = held_out.groupby("quality").kept.mean()
         assert kept[1] > 0.98 and kept[0] < 0.05
 
 

@@ -16,7 +16,8 @@ from tests.comparing import rows
 from tests.llm.corpora import ODD_TEXTS, documents, plan, prose
 
 PATH = tokenizer_file(queries.BYTE_TOKENIZER)
-FRAGMENTS = [*"as't1.<|>é \n\t\x1c\x85\xa0\u2003\u3000😀", "the", "'ll", "  ", "<|endoftext|>", "endoftext"]
+FRAGMENTS = [*"as't1.<|>é \n\t\x1c\x85\xa0\u2003\u3000😀", "the", "'ll", "  "]
+FRAGMENTS += ["<|endoftext|>", "endoftext"]
 
 
 @pytest.fixture(scope="module")
