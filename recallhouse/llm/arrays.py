@@ -13,7 +13,7 @@ SLICE_BYTES = 2**20
 # Every text counts as this many more bytes, which also bounds the rows of a slice.
 _ROW_BYTES = 256
 
-Kernel = Callable[[pa.Array], pa.Array]
+Kernel = Callable[[pa.Array], pa.Array | pa.ChunkedArray]
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -102,6 +102,7 @@ def map_texts(
         kernel = None
         for texts in batches:
             kernel = kernel or prepare()
-            yield from map(kernel, text_slices(texts, limit))
+            for result in map(kernel, text_slices(texts, limit)):
+                yield from result.chunks if isinstance(result, pa.ChunkedArray) else [result]
 
     return F.arrow_udf(apply, returns)(whole_text(text))

@@ -10,6 +10,7 @@ and van der Merwe, "Formalizing BPE tokenization", 2023). So one edge into each
 with the piece before it, and that one is kept.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -71,11 +72,16 @@ class PieceEncoder:
         self._breaks.ravel()[inside_pieces] = False
         self._agree = lru_cache(_REMEMBERED_PAIRS)(self._survives_merging)
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        normalized = (self._model.normalize(text.as_py()) for text in texts)
-        ids = encode_by_segment(pa.array(normalized, pa.string()), self._breaks, self._segment)
-        if len(self._byte_ids):
-            return ids
+    def encode(self, slices: Iterable[pa.Array]) -> Iterator[Ragged]:
+        """The ids of each slice of a batch of texts."""
+        normalized = (
+            pa.array([self._model.normalize(text) for text in texts.to_pylist()], pa.string())
+            for texts in slices
+        )
+        ids = encode_by_segment(normalized, self._breaks, self._segment)
+        return ids if len(self._byte_ids) else map(self._join_unknown, ids)
+
+    def _join_unknown(self, ids: Ragged) -> Ragged:
         repeats_unknown = (ids.values == self._unknown) & (np.roll(ids.values, 1) == self._unknown)
         repeats_unknown[ids.offsets[:-1][ids.lengths > 0]] = False
         return ids.where(~repeats_unknown)

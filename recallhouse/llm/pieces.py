@@ -5,10 +5,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recallhouse.llm.arrays import Kernel, map_texts
+from recallhouse.llm.arrays import Kernel, Ragged, map_texts, text_slices
 from recallhouse.llm.piece_lattice import PieceEncoder
 from recallhouse.llm.piece_model import PieceModel
-from recallhouse.llm.segments import TOKENIZER_SLICE_BYTES
+from recallhouse.llm.segments import TOKENIZER_BATCH_BYTES
 
 
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
@@ -21,18 +21,21 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """
     model = PieceModel.load(model_path)
 
+    def with_check(texts: pa.Array, ids: Ragged) -> pa.Array:
+        lossless = [model.decode(row) == text.as_py() for row, text in zip(ids.rows(), texts)]
+        return pa.StructArray.from_arrays([ids.to_lists(), lossless], ["piece_ids", "lossless"])
+
     def prepare() -> Kernel:
         encoder = PieceEncoder(model)
 
-        def encode(texts: pa.Array) -> pa.Array:
-            ids = encoder.encode(texts)
-            lossless = [model.decode(row) == text.as_py() for row, text in zip(ids.rows(), texts)]
-            return pa.StructArray.from_arrays([ids.to_lists(), lossless], ["piece_ids", "lossless"])
+        def encode(texts: pa.Array) -> pa.ChunkedArray:
+            slices = list(text_slices(texts))
+            return pa.chunked_array(map(with_check, slices, encoder.encode(slices)))
 
         return encode
 
     returns = "struct<piece_ids: array<int>, lossless: boolean>"
-    encoded = map_texts("text", returns, prepare, TOKENIZER_SLICE_BYTES)
+    encoded = map_texts("text", returns, prepare, TOKENIZER_BATCH_BYTES)
     return docs.select("doc_id", encoded.alias("encoded")).select(
         "doc_id",
         "encoded.piece_ids",

@@ -1,16 +1,16 @@
-"""Tokenizing each distinct stretch of text once, however often a slice of texts repeats it."""
+"""Tokenizing each distinct stretch of text once, however often a batch of texts repeats it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 from recallhouse.llm.arrays import Ragged, bounded_runs
 
-# The larger a slice of texts, the more of its segments are repeats.
-TOKENIZER_SLICE_BYTES = 2**24
+# So much text is searched for repeats together. The more, the fewer segments are distinct.
+TOKENIZER_BATCH_BYTES = 2**24
 
-_ENCODED_AT_ONCE = 2**18
+_ENCODED_AT_ONCE = 2**17
 
 
 def byte_pairs(data: np.ndarray) -> np.ndarray:
@@ -18,29 +18,30 @@ def byte_pairs(data: np.ndarray) -> np.ndarray:
     return (data[:-1].astype(np.uint16) << 8) | data[1:]
 
 
-def _cut(texts: Ragged, breaks: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+def _cut(texts: Ragged, breaks: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The segments of all texts, and the number of each text's first segment."""
     cuts = np.ones(len(texts.values) + 1, bool)
-    cuts[1:-1] = breaks.ravel()[byte_pairs(texts.values)]
+    cuts[1:-1] = breaks.take(byte_pairs(texts.values))
     cuts[texts.offsets] = True
     segments = Ragged(texts.values, np.flatnonzero(cuts))
-    firsts = np.searchsorted(segments.offsets, texts.offsets)
-    return segments.to_binary().dictionary_encode(), firsts
+    return segments.to_binary().cast(pa.binary()), np.searchsorted(segments.offsets, texts.offsets)
 
 
 def encode_by_segment(
-    texts: pa.Array, breaks: np.ndarray, encode: Callable[[Ragged], Ragged]
-) -> Ragged:
-    """The token ids of whole texts, put together from those of their distinct segments.
+    slices: Iterable[pa.Array], breaks: np.ndarray, encode: Callable[[Ragged], Ragged]
+) -> Iterator[Ragged]:
+    """The token ids of each slice of texts, put together from those of the distinct segments.
 
     ``breaks[a, b]`` promises that wherever byte ``b`` follows byte ``a``, the text before and the
     text after are tokenized as if each stood alone. ``encode`` turns rows of bytes into ids.
     """
-    segments, firsts = _cut(Ragged.of_bytes(texts), breaks)
-    if not len(segments):
-        return Ragged(np.empty(0, np.int32), firsts)
-    distinct = segments.dictionary
+    segments, firsts = zip(*(_cut(Ragged.of_bytes(texts), breaks) for texts in slices))
+    segments = pa.chunked_array(segments).dictionary_encode()
+    distinct = segments.chunk(0).dictionary if len(segments) else pa.array([], pa.binary())
+    codes = pa.chunked_array([chunk.indices for chunk in segments.chunks], pa.int32())
     runs = bounded_runs(Ragged.of_bytes(distinct).lengths, _ENCODED_AT_ONCE)
-    encoded = pa.concat_arrays([encode(Ragged.of_bytes(distinct[run])).to_lists() for run in runs])
-    ids = encoded.take(segments.indices)
-    return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[firsts].astype(np.int64))
+    parts = [encode(Ragged.of_bytes(distinct[run])).to_lists() for run in runs]
+    encoded = pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
+    for bounds in firsts:
+        ids, codes = encoded.take(codes[: bounds[-1]].combine_chunks()), codes[bounds[-1] :]
+        yield Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[bounds].astype(np.int64))

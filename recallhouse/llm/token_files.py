@@ -8,6 +8,7 @@ filter on them straight to the pages that it needs.
 """
 
 import json
+import os
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from recallhouse.llm.arrays import Ragged, offsets_of, text_slices, whole_text
-from recallhouse.llm.segments import TOKENIZER_SLICE_BYTES, byte_pairs, encode_by_segment
+from recallhouse.llm.segments import TOKENIZER_BATCH_BYTES, byte_pairs, encode_by_segment
 
 _DOCUMENTS = "doc_id bigint, offset bigint, n_tokens bigint, token_ids array<int>"
 _PARTS = "part int, part_start bigint, part_tokens bigint"
@@ -86,6 +87,8 @@ class TextEncoder:
     """The ids that the ``tokenizers`` library gives whole texts, with no special tokens added."""
 
     def __init__(self, definition: str):
+        # A task has one core, and each further thread would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -96,10 +99,14 @@ class TextEncoder:
             sizes |= {each["id"]: len(each["content"].encode()) for each in parsed["added_tokens"]}
             self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        if self._breaks is None:
-            return self._encode_each(texts)
-        return encode_by_segment(texts, self._breaks, self._encode_segments)
+    def encode(self, texts: pa.Array) -> Iterator[Ragged]:
+        """The ids of the texts in their order, a slice of them at a time."""
+        for batch in text_slices(texts, TOKENIZER_BATCH_BYTES):
+            slices = text_slices(batch)
+            if self._breaks is None:
+                yield from map(self._encode_each, slices)
+            else:
+                yield from encode_by_segment(slices, self._breaks, self._encode_segments)
 
     def _encode_each(self, texts: pa.Array) -> Ragged:
         strings = texts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
@@ -139,20 +146,19 @@ class TokenFolder:
             encoder, written = None, 0
             for batch in batches:
                 encoder, first = encoder or TextEncoder(definition), 0
-                for texts in text_slices(batch["text"], TOKENIZER_SLICE_BYTES):
-                    ids, bounds = encoder.encode(texts)
+                for ids, bounds in encoder.encode(batch["text"]):
                     ended = Ragged(
                         np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
                     )
                     yield pa.record_batch(
                         {
-                            "doc_id": batch["doc_id"].slice(first, len(texts)),
+                            "doc_id": batch["doc_id"].slice(first, len(bounds) - 1),
                             "offset": written + ended.offsets[:-1],
                             "n_tokens": ended.lengths,
                             "token_ids": ended.to_lists(),
                         }
                     )
-                    first, written = first + len(texts), written + len(ended.values)
+                    first, written = first + len(bounds) - 1, written + len(ended.values)
 
         order = ["doc_id", F.xxhash64("text")]
         (

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from recallhouse.llm import queries
+from recallhouse.llm.arrays import text_slices
 from recallhouse.llm.corpus import tokenizer_file
 from recallhouse.llm.piece_lattice import PieceEncoder
 from recallhouse.llm.piece_model import PieceModel
@@ -37,7 +38,8 @@ def encoder(model):
 
 
 def encode(encoder, texts):
-    return [ids.tolist() for ids in encoder.encode(pa.array(texts)).rows()]
+    slices = text_slices(pa.array(texts), 600)
+    return [ids.tolist() for part in encoder.encode(slices) for ids in part.rows()]
 
 
 @settings(max_examples=150, deadline=None, database=None)

@@ -34,7 +34,7 @@ def encoder():
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1))
 def test_encoding_by_segment_equals_encoding_whole_texts(encoder, library_ids, texts):
-    found = [ids.tolist() for ids in encoder.encode(pa.array(texts)).rows()]
+    found = [ids.tolist() for part in encoder.encode(pa.array(texts)) for ids in part.rows()]
     assert found == [library_ids(text) for text in texts]
 
 
@@ -42,7 +42,7 @@ def test_other_tokenizers_get_whole_texts():
     path = tokenizer_file("word_bpe_49k.json")
     found = TextEncoder(Path(path).read_text(encoding="utf-8")).encode(pa.array(ODD_TEXTS[1:]))
     expected = Tokenizer.from_file(path).encode_batch(ODD_TEXTS[1:], add_special_tokens=False)
-    assert [ids.tolist() for ids in found.rows()] == [each.ids for each in expected]
+    assert [ids.tolist() for part in found for ids in part.rows()] == [e.ids for e in expected]
 
 
 def test_sample_ids_read_back_in_order(spark, data_dir, library_ids, configure):
