@@ -31,6 +31,7 @@ BENCHMARK_BLOCK_BYTES = Limit("spark.recallhouse.benchmarkBlockBytes", 2**19)
 
 _MATCHES = "array<struct<item_id: bigint, first_word: bigint, n_words: bigint, similarity: double>>"
 
+_WORDS_AT_ONCE = 2**15
 _CANDIDATES_AT_ONCE = 2**16
 
 _ASCII_SYMBOLS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -129,14 +130,19 @@ class ItemIndex:
 
     def _alignments(self, words: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Candidates: a text, an item and the word at which the item would begin."""
-        sliding = SlidingSimHash(run_hashes(words.values, 2), self._widest)
-        for width, (index, items, leads) in self._windows.items():
+        pairs, all_starts = run_hashes(words.values, 2), {}
+        for width in self._windows:
             counts = np.maximum((words.lengths - 1 - width) // _stride(width) + 1, 0)
-            starts = spans(words.offsets[:-1], counts, _stride(width))
-            probes = sliding.fingerprints(starts, width)
-            for probe, stored in index.search(probes, _CANDIDATES_AT_ONCE):
-                text = np.searchsorted(words.offsets, starts[probe], "right") - 1
-                yield text, items[stored], starts[probe] - leads[stored]
+            all_starts[width] = spans(words.offsets[:-1], counts, _stride(width))
+        for first in range(0, len(pairs), _WORDS_AT_ONCE):
+            last = first + _WORDS_AT_ONCE
+            sliding = SlidingSimHash(pairs[first : last + self._widest], self._widest)
+            for width, (index, items, leads) in self._windows.items():
+                starts = all_starts[width][slice(*all_starts[width].searchsorted([first, last]))]
+                probes = sliding.fingerprints(starts - first, width)
+                for probe, stored in index.search(probes, _CANDIDATES_AT_ONCE):
+                    text = np.searchsorted(words.offsets, starts[probe], "right") - 1
+                    yield text, items[stored], starts[probe] - leads[stored]
 
     def _similarity(
         self, shingles: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarray

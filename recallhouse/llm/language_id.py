@@ -42,6 +42,7 @@ _FEATURES = 2**_FEATURE_BITS
 
 # Of four bytes in a row, these keep the first one, two, three and four.
 _GRAM_MASKS = np.array([[0xFF], [0xFFFF], [0xFFFFFF], [0xFFFFFFFF]], np.uint32)
+_BYTES_AT_ONCE = 2**16
 _NOT_LETTERS = (string.digits + string.punctuation).encode()
 _SPACES = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
 
@@ -61,11 +62,13 @@ _EXAMPLES = "array<struct<features: array<smallint>, values: array<float>>>"
 def gram_vector(text: str) -> tuple[np.ndarray, np.ndarray]:
     """A sparse unit vector: the roots of the shares of a text's hashed byte 1- to 4-grams."""
     data = b" " + text.lower().encode().translate(_SPACES, _NOT_LETTERS) + b"   "
-    quads = np.ndarray(len(data) - 3, "<u4", data, strides=(1,)).copy()
-    buckets = (quads & _GRAM_MASKS) * np.uint32(0x9E3779B1) >> 32 - _FEATURE_BITS
-    counts = np.bincount(buckets.ravel(), minlength=_FEATURES)
+    quads, counts = np.ndarray(len(data) - 3, "<u4", data, strides=(1,)), 0
+    for first in range(0, len(quads), _BYTES_AT_ONCE):
+        grams = quads[first : first + _BYTES_AT_ONCE].copy() & _GRAM_MASKS
+        buckets = grams * np.uint32(0x9E3779B1) >> 32 - _FEATURE_BITS
+        counts += np.bincount(buckets.ravel(), minlength=_FEATURES)
     features = np.flatnonzero(counts > 0)
-    return features, np.sqrt(counts[features] / buckets.size, dtype=np.float32)
+    return features, np.sqrt(counts[features] / (quads.size * _GRAM_MASKS.size), dtype=np.float32)
 
 
 def _examples(texts: pa.Array) -> pa.Array:

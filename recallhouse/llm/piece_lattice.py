@@ -33,6 +33,12 @@ _UNKNOWN_PENALTY = 10
 
 _REMEMBERED_PAIRS = 2**18
 
+# One suffix array covers this much text, which bounds the edges held for a segment of any length.
+_INDEXED_BYTES = 2**18
+
+# Few segments are longer than this, so edges that end further in are relaxed one by one.
+_COMMON_DEPTH = 64
+
 
 class _Edges(NamedTuple):
     start: np.ndarray
@@ -40,6 +46,15 @@ class _Edges(NamedTuple):
     piece: np.ndarray
 
 
+class _Lattice(NamedTuple):
+    """For each position, the best segmentation of its segment up to there."""
+
+    depth: np.ndarray  # its length in bytes
+    last_start: np.ndarray
+    last_piece: np.ndarray
+    score: np.ndarray
+
+
 def _continues_character(data: np.ndarray) -> np.ndarray:
     return data & 0xC0 == 0x80
 
@@ -90,7 +105,14 @@ class PieceEncoder:
         data = np.insert(segments.values, segments.offsets[1:], _SEPARATOR)
         ends = segments.offsets[1:] + np.arange(len(segments.lengths))
         depth = spans(np.zeros_like(ends), segments.lengths + 1)
-        last_start, last_piece = self._relax(self._edges(data), depth)
+        last_start, last_piece = np.zeros_like(depth), np.full_like(depth, self._unknown)
+        lattice = _Lattice(depth, last_start, last_piece, np.where(depth, -np.inf, 0))
+        margin = int(self._sizes.max()) + _KEY_BYTES
+        for first in range(0, len(data), _INDEXED_BYTES):
+            shift, last = max(first - margin, 0), first + _INDEXED_BYTES
+            start, end, piece = self._edges(data[shift : last + margin])
+            inside = (end + shift > first) & (end + shift <= last)
+            self._relax(lattice, _Edges(start[inside] + shift, end[inside] + shift, piece[inside]))
 
         chosen, at = np.zeros(len(data), bool), ends
         while len(at):
@@ -98,14 +120,15 @@ class PieceEncoder:
             at = last_start[at]
             at = at[depth[at] > 0]
         end = np.flatnonzero(chosen)
-        path = _Edges(last_start[end], end, last_piece[end])
+        path = _Edges(last_start[end], end, last_piece[end].astype(np.int32))
         if len(self._byte_ids):
             path = self._spell_unknown(path, data)
         return Ragged(path.piece, np.searchsorted(path.end, np.append(0, ends), "right"))
 
     def _edges(self, data: np.ndarray) -> _Edges:
         """Every occurrence of every piece, and the characters that are no piece."""
-        padded = np.append(data, np.zeros(_KEY_BYTES, np.uint8))
+        padded = np.append(data, np.full(1 + _KEY_BYTES, _SEPARATOR, np.uint8))
+        data = padded[:-_KEY_BYTES]
         keys = np.ndarray(len(data), ">u8", padded, strides=(1,)).astype(np.uint64)
         characters = np.flatnonzero(~_continues_character(data)).astype(np.int32)
         suffixes = characters[np.argsort(keys[characters])]
@@ -131,17 +154,16 @@ class PieceEncoder:
             np.append(self._ids[found[matches]], np.full(len(unknown), self._unknown, np.int32)),
         )
 
-    def _relax(self, edges: _Edges, depth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each position, the start and id of the last piece of its segment's text up to it."""
-        end_depth = depth.astype(np.min_scalar_type(depth.max()))[edges.end]
-        by_depth = Ragged(np.argsort(end_depth, kind="stable"), offsets_of(np.bincount(end_depth)))
-        last_start = np.zeros(len(depth), np.int32)
-        last_piece = np.full(len(depth), self._unknown, np.int32)
-        best = np.zeros(len(depth))
-        for step in by_depth.rows():
+    def _relax(self, lattice: _Lattice, edges: _Edges) -> None:
+        """Extend the lattice by some edges, in the order of their ends within their segments."""
+        depth, last_start, last_piece, best = lattice
+        end_depth = np.minimum(depth[edges.end], _COMMON_DEPTH).astype(np.uint8)
+        counts = np.bincount(end_depth, minlength=_COMMON_DEPTH + 1)
+        *steps, deep = Ragged(np.argsort(end_depth, kind="stable"), offsets_of(counts)).rows()
+        for step in steps:
             start, end, piece = (column[step] for column in edges)
             if self._model.algorithm == BPE:
-                codes, pairs = pd.factorize(last_piece[start].astype(np.int64) << 32 | piece)
+                codes, pairs = pd.factorize(last_piece[start] << 32 | piece)
                 agree = np.fromiter(map(self._agree, pairs.tolist()), bool, len(pairs))
                 taken = np.flatnonzero(agree[codes])
             else:
@@ -150,7 +172,18 @@ class PieceEncoder:
                 taken = ranked[np.diff(end[ranked], prepend=-1) > 0]
                 best[end[taken]] = score[taken]
             last_start[end[taken]], last_piece[end[taken]] = start[taken], piece[taken]
-        return last_start, last_piece
+        deep = deep[np.lexsort((edges.start[deep], edges.end[deep]))]
+        self._relax_singly(lattice, _Edges(*(column[deep] for column in edges)))
+
+    def _relax_singly(self, lattice: _Lattice, edges: _Edges) -> None:
+        _, last_start, last_piece, best = map(memoryview, lattice)
+        for start, end, piece in zip(*map(memoryview, edges)):
+            if self._model.algorithm == BPE:
+                score = 0.0 if self._agree(last_piece[start] << 32 | piece) else -np.inf
+            else:
+                score = best[start] + self._scores[piece]
+            if score > best[end]:
+                best[end], last_start[end], last_piece[end] = score, start, piece
 
     def _survives_merging(self, pair: int) -> bool:
         """Whether merging the characters of two pieces, best score first, ends in those two.

@@ -20,7 +20,7 @@ def prefix_sums(rows: DataFrame, order: Sequence[Column | str], size: Column) ->
     """How many rows, and how much ``size``, precede each row in ascending ``order``, nulls first.
 
     Rows are range-partitioned and stored, which fixes each row's partition for all later reads.
-    Only one total per partition reaches the driver. Rows that tie are numbered as they are read,
+    Only one total per partition is collected. Rows that tie are numbered as they are read,
     so even a large tie is spread over partitions. A null size counts as 0.
     """
     keyed = rows.select(

@@ -61,7 +61,7 @@ def test_a_unigram_model_takes_the_best_path(tmp_path):
     content = Path(PATH).read_bytes().replace(np.float32(-1e9).tobytes(), np.float32(-99).tobytes())
     content += b"\x12\x02\x18\x01" + b"\x1a\x02\x20\x01"
     path.write_bytes(content)
-    texts = ["international", "the  information station ", "", "a😀𠀋𠀋b", prose(1, 30)]
+    texts = ["international", "the  information station ", "", "a😀𠀋𠀋b", prose(1, 30), "inter" * 30]
     expected = SentencePieceProcessor(model_proto=content).encode(texts)
     assert encode(PieceEncoder(PieceModel.load(str(path))), texts) == expected
 
@@ -74,7 +74,7 @@ def test_sample_documents_round_trip(spark, data_dir, library):
 
 
 def test_odd_rows(spark, library):
-    docs = [*enumerate(ODD_TEXTS), (20, "a▁b"), (20, "a▁b"), (21, "ab" * 2000)]
+    docs = [*enumerate(ODD_TEXTS), (20, "a▁b"), (20, "a▁b"), (21, "aé" * 100_000)]
     docs += [(None, prose(2, 200_000))]
     encoded = encode_documents(documents(spark, docs), PATH)
     found = rows(encoded, "doc_id", "piece_ids", "lossless", decoded_text("piece_ids", PATH))
