@@ -7,7 +7,8 @@
 4. A group is cut into blocks of bounded bytes, each with the leader. A task counts collisions
    within its block, confirms them on the full shingle sets and returns a spanning forest.
 5. Blocks are then compared with each other, except where both are already linked to the leader.
-   A group of close copies therefore costs linear work, however large it is.
+   Texts with too many shingles of their own to have any link stay out of this. Close copies and
+   filled-in templates therefore cost linear work, however many there are.
 6. The forests are merged into connected components.
 """
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recallhouse.functions.expressions import named
-from recallhouse.llm.arrays import map_texts, whole_text
+from recallhouse.llm.arrays import Ragged, map_texts, whole_text
 from recallhouse.llm.corpus import text_digest
 from recallhouse.llm.minhash import LinkRule
 from recallhouse.llm.words import shingle_sets
@@ -66,23 +67,23 @@ def _prefix_postings(texts: DataFrame, rule: LinkRule) -> DataFrame:
         .groupBy("node")
         .agg(*named(lists="collect_list(struct(length, key))", typicality="sum(length)"))
         .where(f"size(lists) >= {needed}")
-        .join(texts.select("node", "weight"), "node")
+        .join(texts.select("node", "weight", "n_shingles"), "node")
         .selectExpr(
             f"explode(slice(sort_array(lists), 1, size(lists) - {needed} + 1).key) AS key",
-            *("node", "weight", "typicality"),
+            *("node", "weight", "n_shingles", "typicality"),
         )
     )
 
 
 def _followers(prefixes: DataFrame) -> DataFrame:
-    """``leader, node, weight``: every text with the leaders of its lists, other than itself."""
+    """Every text with each ``leader`` of its lists, other than itself."""
     leaders = prefixes.groupBy("key").agg(
         *named(leader="max_by(node, struct(typicality, node))", length="count(*)")
     )
     return (
         counted_join(prefixes, materialize(leaders.where("length > 1")), ["key"], "length")
         .where("node != leader")
-        .select("leader", "node", "weight")
+        .select("leader", "node", "weight", "n_shingles")
         .distinct()
     )
 
@@ -101,6 +102,43 @@ def _tiles_within_blocks(followers: DataFrame, groups: DataFrame) -> DataFrame:
     return members.union(leaders).withColumn("partner", F.col("block"))
 
 
+def _within_reach(members: DataFrame, contents: DataFrame, rule: LinkRule) -> DataFrame:
+    """The members that share enough shingles with any others to be linked to one of their group.
+
+    Two texts have at most as many in common as the one that has fewer ``shared`` ones. Each is held
+    against the best that its group offers in every size class, a quarter of a percent wide.
+    """
+
+    def shingles(texts: pa.Array) -> pa.Array:
+        values, offsets = shingle_sets(texts, rule.shingle_words)
+        return Ragged(values.view(np.int64), offsets).to_lists()
+
+    own = (
+        contents.join(members, "node", "left_semi")
+        .select("node", F.explode(map_texts("text", "array<bigint>", lambda: shingles)))
+        .groupBy("col")
+        .agg(*named(node="min(node)", holders="count(*)"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(*named(own="count(*)"))
+    )
+    shared = "n_shingles - nvl(own, 0) AS shared"
+    members = materialize(members.join(own, "node", "left").selectExpr(*members.columns, shared))
+    offers = (
+        members.groupBy("leader", F.floor(F.ln("n_shingles") * 400))
+        .agg(*named(fewest="min(n_shingles)", shared="max(shared)", size="count(*)"))
+        .groupBy("leader")
+        .agg(*named(offers="collect_list(struct(fewest, shared))", size="sum(size)"))
+    )
+    common = "least(shared, other.shared)"
+    enough = f"{common} + 1e-6 >= {rule.similarity}D * (n_shingles + other.fewest - {common})"
+    return (
+        counted_join(members, materialize(offers), ["leader"], "size")
+        .where(f"exists(offers, other -> {enough})")
+        .select(members.columns)
+    )
+
+
 def _tiles_across_blocks(members: DataFrame, links: DataFrame) -> DataFrame:
     """Re-block the large groups, unlinked texts first, and pair those blocks with all others."""
     led = links.where("root = leader").selectExpr("leader", "node", "true AS led")
@@ -156,7 +194,7 @@ def _links(docs: DataFrame, texts: DataFrame, rule: LinkRule) -> DataFrame:
     if large.isEmpty():
         return links
     members = counted_join(followers, large, ["leader"], "size").select(followers.columns)
-    across = _tiles_across_blocks(members, links)
+    across = _tiles_across_blocks(_within_reach(members, contents, rule), links)
     return links.union(materialize(_link_tiles(across, contents, rule)))
 
 

@@ -3,7 +3,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from recallhouse.llm import queries
+from recallhouse.llm import linking, queries
 from recallhouse.llm.linking import BLOCK_BYTES
 from recallhouse.llm.minhash import LinkRule, _Collisions
 from recallhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -63,6 +63,19 @@ def test_hot_groups_chains_and_odd_texts_lose_no_link(spark, configure):
     assert rows(found) == expected_groups(by_id, 4)
 
 
+def test_close_copies_and_templates_need_no_pairs_of_blocks(spark, configure, monkeypatch):
+    configure({BLOCK_BYTES.key: 20_000})
+    paired, pair_blocks = [], linking._tiles_across_blocks
+    monkeypatch.setattr(
+        linking, "_tiles_across_blocks", lambda *a: paired.append(pair_blocks(*a)) or paired[0]
+    )
+    texts = [edited(prose(1, 300), n, 1) for n in range(150)]
+    texts += [f"{prose(2, 200)} {prose(100 + n, 35 + n % 9)}" for n in range(150)]
+    found = near_duplicate_groups(documents(spark, enumerate(texts)))
+    assert rows(found, "doc_id", "component_id") == [(n, n * (n >= 150)) for n in range(300)]
+    assert paired[0].count() == 0
+
+
 def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     a, b, c, d = (prose(seed, 100) for seed in range(4))
     stay = [(1, a), (1, b), (3, c), (5, ""), (6, None), (6, None), (None, d)]
