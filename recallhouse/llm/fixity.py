@@ -46,21 +46,18 @@ def merkle_trees(records: DataFrame, range_bytes: int = 2**16) -> list[DataFrame
 
 def suspect_records(levels: Sequence[DataFrame], n_replicas: int) -> DataFrame:
     """All replicas' records at the offsets where some of them differ or have none."""
-    nodes = levels[0]
-    for depth, children in enumerate([*levels[1:], None]):
-        differing = (
-            nodes.groupBy(*PATH[:depth])
-            .agg(*named(differs=f"count(*) < {n_replicas} OR min(hash) != max(hash)"))
-            .where("differs")
-        )
-        if depth:
-            below = nodes if children is None else children
-            nodes = below.join(materialize_lookup(differing), list(PATH[:depth]), "left_semi")
-        elif differing.isEmpty():
-            return levels[-1].limit(0)
-        else:
-            nodes = children
-    return nodes
+
+    def differing(nodes: DataFrame, path: list[str]) -> DataFrame:
+        differs = f"count(*) < {n_replicas} OR min(hash) != max(hash)"
+        return nodes.groupBy(path).agg(*named(differs=differs)).where("differs")
+
+    roots, nodes, *lower_levels = levels
+    if differing(roots, []).isEmpty():
+        return levels[-1].limit(0)
+    for depth, children in enumerate(lower_levels, 1):
+        path = list(PATH[:depth])
+        nodes = children.join(materialize_lookup(differing(nodes, path)), path, "left_semi")
+    return nodes.join(differing(nodes, list(PATH)), list(PATH), "left_semi")
 
 
 def _findings(suspects: DataFrame, replicas: Sequence[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Contiguous shards of nearly equal size, cut from global prefix sums of the rows' bytes."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +46,34 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, shards: int, location: str) -> None:
-    """Store documents in a new Parquet folder that has one ``shard=<n>`` folder for each shard."""
-    assigned = assign_shards(docs, shards, document_bytes(), ["doc_id", F.xxhash64("text")])
-    assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(location)
+    """Store documents in a new Parquet folder that has one ``shard=<n>`` folder for each shard.
+
+    The cuts are found from ids and sizes alone, so texts are shuffled once. A shard's files and
+    their rows ascend by ``doc_id``. Rows with equal ids stay together, and null ids come first.
+    """
+    sizes = docs.groupBy("doc_id").agg(F.sum(document_bytes()).alias("size"))
+    firsts = assign_shards(sizes, shards, F.col("size")).where("slot = 0")
+    firsts = firsts.select("shard", "doc_id").toArrow().sort_by("shard").to_pydict()
+    passed = _count_up_to(firsts["doc_id"][1:], F.col("doc_id"))
+    (
+        docs.withColumn("shard", F.get(_numbers(firsts["shard"]), passed).cast("int"))
+        .repartitionByRange("doc_id", F.xxhash64("text"))
+        .sortWithinPartitions("shard", "doc_id")
+        .write.partitionBy("shard")
+        .parquet(location)
+    )
+
+
+def _numbers(values: list[int]) -> Column:
+    """An array literal of any length as a single expression."""
+    return F.from_json(F.lit(json.dumps(values)), "array<bigint>")
+
+
+def _count_up_to(ascending: list[int], value: Column) -> Column:
+    """How many of some numbers are at most the value, by binary search. For null, none are."""
+    numbers, steps = _numbers(ascending), [2**n for n in range(len(ascending).bit_length(), -1, -1)]
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(numbers, count + step - 1) <= value, count + step).otherwise(count)
+
+    return F.aggregate(F.lit(steps), F.lit(0), advance)

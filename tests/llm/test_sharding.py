@@ -52,7 +52,16 @@ def test_a_very_long_text_is_written_to_a_shard_of_its_own(spark, tmp_path):
     assert rows(stored, "doc_id", "text", "shard") == [(*d, s) for d, s in zip(docs, (0, 2, 4))]
 
 
-def test_an_empty_table_has_no_shards(spark):
+def test_written_shards_are_the_assigned_ones(spark, tmp_path):
+    docs = documents(spark, [(None, "x"), *((3 * n - 50, "x" * (n % 17)) for n in range(300))])
+    write_shards(docs, 13, f"{tmp_path}/shards")
+    expected = rows(assign_shards(docs, 13, document_bytes()), "doc_id", "shard")
+    assert rows(spark.read.parquet(f"{tmp_path}/shards"), "doc_id", "shard") == expected
+
+
+def test_an_empty_table_has_no_shards(spark, tmp_path):
+    write_shards(documents(spark, []), 3, f"{tmp_path}/shards")
+    assert not list(tmp_path.glob("shards/shard=*"))
     assert assign_shards(documents(spark, []), 3, F.lit(1)).count() == 0
     with pytest.raises(ValueError):
         assign_shards(documents(spark, []), 0, F.lit(1))
