@@ -5,12 +5,15 @@ Each stage takes a session, what the stage before it kept, and the folder that h
 columns. An empty input gives an empty result, and long texts are always handled whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from recallhouse.llm import decontamination, near_duplicates, pieces, quality
 from recallhouse.llm.corpus import read_documents, read_table, tokenizer_file
 from recallhouse.llm.language_id import LanguageIdentifier
 from recallhouse.llm.queries import PIECE_MODEL
+from recallhouse.session import build_session
 from recallhouse.storage.scratch import Scratch, write_and_reread
 
 
@@ -65,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with Scratch(spark):
             docs = write_and_reread(stage(spark, docs, sf_dir), f"{results.location}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the token ids as Parquet")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.source).write.parquet(args.output)
