@@ -1,16 +1,20 @@
 """A memory model for each learner, and from it the present state of every card.
 
-A card's stability is the number of days after which its chance of recall has fallen to 90%; the
-chance decays exponentially. The logarithm of the stability is linear in features of the card's
+A card's stability is the number of days after which its chance of recall has fallen to 90%. After
+``t`` days the chance is ``0.9 ** ((t / stability) ** shape)``: a shape of 1 is exponential decay,
+and smaller ones flatten out. The logarithm of the stability is linear in features of the card's
 whole history (after Settles and Meeder, "A Trainable Spaced Repetition Model for Language
-Learning", 2016). The weights are fitted for all learners together, and then for each learner with
-the common ones as a prior, so a learner with few answers stays close to everybody else.
+Learning", 2016). Shape and weights are fitted for all learners together. The weights are then
+fitted for each learner with the common ones as a prior, so one with few answers stays close to
+everybody else.
 
-Similar answers are pooled into cells before the fit. The grid of cells is fixed, so a task gets a
-bounded number of rows for a learner of any size, and every answer counts.
+The fit is Newton's method with step halving. In each pass Spark sums the cost, gradient and
+curvature of every single answer per learner, so a learner of any size comes down to one row.
 """
 
+from collections.abc import Iterable
 from datetime import datetime
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recallhouse.functions.expressions import ANSWERED, FAILED, RECALLED, named
-from recallhouse.functions.units import DAY_MS
+from recallhouse.functions.units import DAY_MS, DAY_SECONDS
 from recallhouse.operators import history
+from recallhouse.operators.keyed import stack
 from recallhouse.operators.skew import lookup_join
 from recallhouse.plans.study_data import card_history
 from recallhouse.schemas import CARD_KEY
@@ -30,8 +35,11 @@ ship_with_tasks(__name__)
 
 TARGET_RECALL = 0.9
 
-# Stability lies between about a minute and a hundred years.
-STABILITY_RANGE_DAYS = (0.001, 36_500)
+# The shapes that are tried. The one that explains the answers best is taken.
+CURVE_SHAPES = (1.0, 0.5, 0.25)
+
+# Stability lies between about a second and a hundred years.
+STABILITY_RANGE_DAYS = (0.00001, 36_500)
 
 # What a card's answers so far tell about its memory. "Held" is the time since it last failed.
 FEATURES = {
@@ -39,121 +47,142 @@ FEATURES = {
     "log_passes": "log1p(passes)",
     "log_failures": "log1p(failures)",
     "log_days_held": f"log1p((last_id - nvl(failed_id, first_id)) / {DAY_MS})",
+    "log_interval": f"ln(greatest(nvl(last_ivl, {DAY_SECONDS}), 60) / {DAY_SECONDS})",
     "last_failed": "double(last_ease = 1)",
     "last_hard": "double(last_ease = 2)",
     "last_easy": "double(last_ease = 4)",
 }
 
-# At most 4 * 6 * 4 * 8 * 18 = 13,824 cells. Each keeps the sums of its answers' features.
-_GRID = {
-    "last_ease": "last_ease",
-    "passes_level": "least(floor(log_passes), 5)",
-    "failures_level": "least(ceil(log_failures), 3)",
-    "held_level": "least(floor(log_days_held), 7)",
-    "gap_level": "least(greatest(floor(log_gap), -9), 8)",
-}
-_SUMMED = ["answers", "recalled", "log_gap", *FEATURES]
-
 # The precision of the prior on each weight: around 0 for all learners, around their fit for one.
 _COMMON_PRECISION = 0.1
 _LEARNER_PRECISION = 10.0
 
+# A fit ends with a step this small, after which Newton's method is within about its square.
+_SMALLEST_STEP = 1e-2
+_LARGEST_STEP = 2.0
 
-def _most_likely_weights(cells: pa.Table, prior: np.ndarray, precision: float) -> np.ndarray:
-    """Newton's method with step halving on the posterior, which is concave in the weights."""
-    answers, recalled, log_gap, *sums = (cells[name].to_numpy() for name in _SUMMED)
-    features = np.column_stack(sums) / answers[:, None]
-    offset = log_gap / answers + np.log(-np.log(TARGET_RECALL))
-    failed = answers - recalled
-
-    def hazard(weights: np.ndarray) -> np.ndarray:
-        return np.exp(np.clip(offset - features @ weights, -30, 30))
-
-    def cost(weights: np.ndarray) -> float:
-        h = hazard(weights)
-        misfit = recalled @ h - failed @ np.log(-np.expm1(-h))
-        return misfit + precision * np.sum((weights - prior) ** 2) / 2
+_FIT = "weights array<double>, cost double, trial array<double>, done boolean"
 
-    weights = prior
-    for _ in range(100):
-        h = hazard(weights)
-        pull = h * np.exp(-h) / -np.expm1(-h)
-        slope = features.T @ (failed * pull - recalled * h) + precision * (weights - prior)
-        bend = recalled * h + failed * pull * np.maximum(h + pull - 1, 0)
-        curvature = (features.T * bend) @ features + precision * np.eye(len(prior))
-        step, current = np.linalg.solve(curvature, slope), cost(weights)
-        while np.abs(step).max() > 1e-6 and cost(weights - step) > current:
-            step = step / 2
-        weights = weights - step
-        if np.abs(step).max() <= 1e-6:
-            break
-    return weights
 
-
-def _pooled(rows: DataFrame, *key: str) -> DataFrame:
-    return rows.groupBy(*key, *_GRID).agg(*named(**{name: f"sum({name})" for name in _SUMMED}))
-
-
-def _cells(reviews: DataFrame) -> DataFrame:
-    """Each learner's repeated answers, pooled by the card's state before them and by their gap."""
+def _answers(reviews: DataFrame) -> DataFrame:
+    """Every repeated answer, with its outcome, its gap and the features of the card before it."""
     states = card_history(
         reviews.where(ANSWERED),
         first_id=history.earliest("id"),
         last_id=history.previous("id"),
         failed_id=history.max_before(f"if({FAILED}, id, NULL)"),
         last_ease=history.previous("ease"),
+        last_ivl=history.previous("ivl"),
         passes=history.count_before(RECALLED),
         failures=history.count_before(FAILED),
     )
-    outcome = {
-        "answers": "1D",
-        "recalled": f"double({RECALLED})",
-        "log_gap": f"ln((id - last_id) / {DAY_MS})",
-    }
-    answers = (
-        states.where("last_id IS NOT NULL")
-        .select("collection_id", "last_ease", *named(**outcome, **FEATURES))
-        .select("collection_id", *_SUMMED, *named(**_GRID))
-    )
-    return _pooled(answers, "collection_id")
+    outcome = {"recalled": RECALLED, "log_gap": f"ln((id - last_id) / {DAY_MS})"}
+    repeated = states.where("last_id IS NOT NULL")
+    return repeated.select("collection_id", *named(**outcome, **FEATURES))
 
 
-def fit_weights(reviews: DataFrame) -> tuple[DataFrame, list[float]]:
-    """The ``weights`` of the ``FEATURES`` per collection, and those for all learners together."""
-    cells = materialize(_cells(reviews))
-    nothing = np.zeros(len(FEATURES))
-    common = _most_likely_weights(_pooled(cells).toArrow(), nothing, _COMMON_PRECISION)
+def _strength(weights: str, features: Iterable[str]) -> str:
+    """The logarithm of the stability, times the shape."""
+    return " + ".join(f"{weights}[{n}] * {feature}" for n, feature in enumerate(features))
 
-    def fit_learner(own: pa.Table) -> pa.Table:
-        weights = _most_likely_weights(own, common, _LEARNER_PRECISION)
-        return pa.table({"collection_id": own["collection_id"][:1], "weights": [weights]})
 
-    schema = "collection_id bigint, weights array<double>"
-    fitted = cells.groupBy("collection_id").applyInArrow(fit_learner, schema)
-    return materialize(fitted), common.tolist()
+def _sums_at_trial(answers: DataFrame) -> DataFrame:
+    """Per collection, the answers' negative log likelihood and its first and second derivatives."""
+    log_hazard = f"shape * log_gap + ln(-ln({TARGET_RECALL}D)) - ({_strength('trial', FEATURES)})"
+    slopes = [f"sum(slope * {name})" for name in FEATURES]
+    bends = [f"sum(bend * {a} * {b})" for a, b in combinations_with_replacement(FEATURES, 2)]
+    return (
+        answers.selectExpr("*", f"exp(least(greatest({log_hazard}, -30), 30)) AS hazard")
+        .selectExpr("*", "hazard * exp(-hazard) / -expm1(-hazard) AS pull")
+        .selectExpr(
+            "*",
+            "if(recalled, hazard, -ln(-expm1(-hazard))) AS misfit",
+            "if(recalled, -hazard, pull) AS slope",
+            "if(recalled, hazard, pull * greatest(hazard + pull - 1, 0)) AS bend",
+        )
+        .groupBy("collection_id")
+        .agg(*named(sums=f"array(sum(misfit), {', '.join(slopes + bends)})"))
+    )
 
 
-def card_memories(reviews: DataFrame, cards: DataFrame, as_of: datetime) -> DataFrame:
-    """Every card's stability and its chance of recall at ``as_of``; null if never answered."""
-    weights, common = fit_weights(reviews)
-    states = (
-        reviews.where(ANSWERED)
-        .groupBy(CARD_KEY)
-        .agg(
-            *named(
-                first_id="min(id)",
-                last_id="max(id)",
-                failed_id=f"max(if({FAILED}, id, NULL))",
-                last_ease="max_by(ease, id)",
-                passes=f"count_if({RECALLED})",
-                failures=f"count_if({FAILED})",
-            )
-        )
+def _advance(fits: pa.Array, prior: np.ndarray, precision: float) -> pa.Array:
+    """Accept each trial that lowered the cost and step on from it; halve the others' steps."""
+    weights, trial, sums = (
+        fits.field(name).flatten().to_numpy().reshape(len(fits), -1)
+        for name in ("weights", "trial", "sums")
     )
+    size, best = len(prior), fits.field("cost").to_numpy()
+    cost = sums[:, 0] + precision * ((trial - prior) ** 2).sum(axis=1) / 2
+    slope = sums[:, 1 : 1 + size] + precision * (trial - prior)
+    curvature, (row, column) = np.empty((len(fits), size, size)), np.triu_indices(size)
+    curvature[:, row, column] = curvature[:, column, row] = sums[:, 1 + size :]
+    step = np.linalg.solve(curvature + precision * np.eye(size), slope[..., None])[..., 0]
+    step /= np.maximum(np.abs(step).max(axis=1, keepdims=True) / _LARGEST_STEP, 1)
+
+    better = (cost <= best)[:, None]
+    following = np.where(better, trial - step, (weights + trial) / 2)
+    weights = np.where(better, trial, weights)
+    done = ~(np.abs(following - weights).max(axis=1) > _SMALLEST_STEP)
+    columns = [list(weights), np.minimum(cost, best), list(following), done]
+    return pa.StructArray.from_arrays(columns, ["weights", "cost", "trial", "done"])
+
+
+def _most_likely_weights(answers: DataFrame, prior: np.ndarray, precision: float) -> DataFrame:
+    """Each collection's ``weights`` at the peak of its posterior, which is concave in them."""
+
+    @F.arrow_udf(_FIT)
+    def advance(fits: pa.Array) -> pa.Array:
+        return _advance(fits, prior, precision)
+
+    key, start = ["collection_id"], F.lit(prior.tolist())
+    unfitted = {"weights": start, "cost": F.lit(np.inf), "trial": start}
+    tried, finished = _sums_at_trial(answers.withColumn("trial", start)).withColumns(unfitted), []
+    while True:
+        fit = advance(F.struct(*unfitted, "sums"))
+        fits = materialize(tried.select(*key, fit.alias("fit")).select(*key, "fit.*"))
+        finished.append(fits.where("done").selectExpr(*key, "trial AS weights", "cost"))
+        fits = fits.where("NOT done")
+        if not (count := fits.count()):
+            return stack(finished)
+        trials = lookup_join(answers, fits.select(*key, "trial"), key, count=count)
+        tried = _sums_at_trial(trials).join(fits, key)
+
+
+def fit_model(reviews: DataFrame) -> tuple[float, list[float], DataFrame]:
+    """The curve's shape, the common weights of the ``FEATURES``, and each collection's own."""
+    answers, nothing = materialize(_answers(reviews)), np.zeros(len(FEATURES))
+    shapes = F.posexplode(F.lit(list(CURVE_SHAPES))).alias("collection_id", "shape")
+    one_per_shape = answers.drop("collection_id").select("*", shapes)
+    fits = _most_likely_weights(one_per_shape, nothing, _COMMON_PRECISION).collect()
+    number, common, _ = min(fits, key=lambda fit: fit.cost, default=(0, nothing.tolist(), 0))
+    shaped = answers.withColumn("shape", F.lit(CURVE_SHAPES[number]))
+    own = _most_likely_weights(shaped, np.array(common), _LEARNER_PRECISION)
+    return CURVE_SHAPES[number], common, own
+
+
+def card_memories(reviews: DataFrame, cards: DataFrame, as_of: datetime) -> DataFrame:
+    """Every card's stability and its chance of recall at ``as_of``; null if not answered by then.
+
+    Later answers, as from a wrong clock, shape neither the fit nor the card. They are only counted.
+    """
+    now = int(as_of.timestamp() * 1000)
+    shape, common, weights = fit_model(reviews.where(f"id <= {now}"))
+    so_far = {
+        "first_id": "min(id)",
+        "last_id": "max(id)",
+        "failed_id": f"max(if({FAILED}, id, NULL))",
+        "last_ease": "max_by(ease, id)",
+        "last_ivl": "max_by(ivl, id)",
+        "passes": f"count_if({RECALLED})",
+        "failures": f"count_if({FAILED})",
+    }
+    so_far = {name: f"{sql} FILTER (WHERE id <= {now})" for name, sql in so_far.items()}
+    answered = reviews.where(ANSWERED).groupBy(CARD_KEY)
+    states = answered.agg(*named(**so_far, later=f"count_if(id > {now})"))
     shortest, longest = STABILITY_RANGE_DAYS
-    log_days = " + ".join(f"weights[{n}] * {sql}" for n, sql in enumerate(FEATURES.values()))
+    log_days = f"({_strength('weights', FEATURES.values())}) / {shape}D"
     stability = f"least(greatest(exp({log_days}), {shortest}D), {longest}D)"
-    days_since = f"greatest({int(as_of.timestamp() * 1000)} - last_id, 0) / {DAY_MS}"
+    faded = f"power(({now} - last_id) / {DAY_MS} / stability_days, {shape}D)"
     cards = cards.selectExpr("collection_id", "id AS card_id").join(states, CARD_KEY, "left")
     return (
         lookup_join(cards, weights, ["collection_id"], "left")
@@ -164,6 +193,8 @@ def card_memories(reviews: DataFrame, cards: DataFrame, as_of: datetime) -> Data
             "nvl(failures, 0) AS failures",
             "timestamp_millis(last_id) AS last_answer",
             f"if(last_id IS NULL, NULL, {stability}) AS stability_days",
-            f"power({TARGET_RECALL}D, {days_since} / stability_days) AS recall_probability",
+            f"power({TARGET_RECALL}D, {faded}) AS recall_probability",
+            f"{shape}D AS curve_shape",
+            "nvl(later, 0) AS later_answers",
         )
     )

@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from recallhouse import plain_sql
@@ -104,6 +105,14 @@ def test_half_lives_stop_at_their_bounds(spark, tmp_path):
 def test_recall_predictions_beat_the_base_rate_on_later_reviews(spark, data_dir):
     scored = queries.predict_recall(spark, f"{data_dir}/sf0.01").toPandas()
     recalled, chance = scored.recalled, scored.probability
+    expected = duck(
+        f"{data_dir}/sf0.01",
+        f"""SELECT collection_id, review_id, note_id, ease > 1 AS recalled
+            FROM ({plain_sql.statement("review_report")})
+            WHERE review_rank_for_note > 1 AND ease BETWEEN 1 AND 4
+              AND review_date >= '2025-12-01'""",
+    )
+    assert_same_table(pa.table(dict(scored.drop(columns="probability"))), expected)
 
     def log_loss(chances):
         return -np.log(np.where(recalled, chances, 1 - chances)).mean()
@@ -191,18 +200,37 @@ def test_the_memory_model_recovers_each_learners_true_stability(spark, tmp_path)
             truth[collection, cid] = (strength * (1 + passes), id)
     revlog += [review(1, 0, ease=0), review(2, None), review(3, 999), review(4, 1, ease=None)]
 
-    now = T + 400 * DAY
+    now = T + 500 * DAY
+    revlog += [review(now + 1, 0), review(now + 2000 * DAY, 1, ease=1)]
     folder = write_exports(tmp_path, revlog=revlog, cards=cards)
     unanswered, *fitted = rows(queries.fit_memory_model(spark, folder, instant(now)))
-    assert unanswered == (1, 0, 0, 0, None, None, None)
+    assert unanswered == (1, 0, 0, 0, None, None, None, 1.0, 1)
+    assert [row[-1] for row in fitted] == [1] + [0] * 799
     assert [row[:3] for row in fitted] == [(*key, 9) for key in truth]
     errors = []
-    for (*_, stability, chance), (true_stability, last_id) in zip(fitted, truth.values()):
+    for (*_, stability, chance, _, _), (true_stability, last_id) in zip(fitted, truth.values()):
         errors.append(abs(np.log(stability / true_stability)))
-        assert chance == pytest.approx(0.9 ** (max(now - last_id, 0) / DAY / stability))
+        assert chance == pytest.approx(0.9 ** ((now - last_id) / DAY / stability))
     assert np.mean(errors) < 0.2
 
 
+def test_the_memory_model_beats_a_constant_rate_on_later_sample_answers(spark, data_dir):
+    folder, as_of = f"{data_dir}/sf0.01", datetime(2025, 10, 1, tzinfo=timezone.utc)
+    answers = pd.DataFrame(read_export(folder, "revlog")).query("1 <= ease <= 4").sort_values("id")
+    answers["days"] = answers.groupby(["collection_id", "cid"]).id.diff() / DAY
+    following = answers[answers.id > as_of.timestamp() * 1000].groupby(["collection_id", "cid"])
+    cards = queries.fit_memory_model(spark, folder, as_of).toPandas().dropna()
+    judged = following.head(1).query("days < 365").merge(cards.rename(columns={"card_id": "cid"}))
+    recalled = judged.ease > 1
+
+    def log_loss(chances):
+        return -np.log(np.where(recalled, chances, 1 - chances)).mean()
+
+    assert (cards.recall_probability < 1).all()
+    faded = (judged.days / judged.stability_days) ** judged.curve_shape
+    assert log_loss(0.9**faded) < log_loss(recalled.mean())
+
+
 def test_the_memory_model_is_the_same_with_split_cards(spark, odd_folder, configure):
     whole = queries.fit_memory_model(spark, odd_folder).toArrow()
     configure({HOT_GROUP_ROWS.key: 2})
