@@ -16,6 +16,8 @@ Result = TypeVar("Result")
 # These save time and memory. Every result is the same in any session.
 TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Texts and files are wide, and both the JVM and Python hold a whole batch of them.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # A stored review takes about ten bytes, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recallhouse.language.labeller import NoteLabeller
 from recallhouse.operators.keyed import stack
-from recallhouse.operators.skew import lookup_join
 from recallhouse.plans.conform import conform
 from recallhouse.plans.feeds import last_delivered
 from recallhouse.plans.impact import affected_cards, only_cards
@@ -16,12 +15,13 @@ from recallhouse.plans.study_data import StudyData
 from recallhouse.plans.warehouse import stored_schema, with_lineage
 from recallhouse.schemas import ENTITIES, NOTE_KEY, REPORT, REVIEW_KEY, ROW_KEY, Entity
 from recallhouse.session import side_by_side
-from recallhouse.storage.scratch import materialize, materialize_lookup
+from recallhouse.storage.scratch import materialize_lookup
 from recallhouse.storage.table import CHANGES, Table
 from recallhouse.streaming.live_table import LiveTable
 
-# The scans of a batch that touches at most this many collections are told their ids.
-_LISTED_COLLECTIONS = 1_000
+# The scans of a batch that touches at most this many collections are told their ids. More of them
+# would lie in nearly every file.
+_LISTED_COLLECTIONS = 200
 
 
 def _report_rows(data: StudyData) -> DataFrame:
@@ -29,15 +29,12 @@ def _report_rows(data: StudyData) -> DataFrame:
     return with_progress(staged, data.hot.finder.groups(staged, NOTE_KEY), sort=False)
 
 
-def _within_collections(changed: StudyData) -> Callable[[DataFrame], DataFrame]:
-    """A function that leaves of a table only the collections with a changed row."""
+def _touched_collections(changed: StudyData) -> str:
+    """A condition that all rows of the collections with a changed row meet."""
     touched = stack(rows.select("collection_id") for rows in changed.tables).distinct()
     listed = touched.orderBy("collection_id").limit(_LISTED_COLLECTIONS + 1).collect()
-    if len(listed) <= _LISTED_COLLECTIONS:
-        ids = ", ".join(f"{row.collection_id}L" for row in listed) or "NULL"
-        return lambda rows: rows.where(f"collection_id IN ({ids})")
-    touched = materialize(touched)
-    return lambda rows: lookup_join(rows, touched, ["collection_id"], "left_semi")
+    ids = ", ".join(f"{row.collection_id}L" for row in listed) or "NULL"
+    return f"collection_id IN ({ids})" if len(listed) <= _LISTED_COLLECTIONS else "true"
 
 
 class LiveReport(LiveTable):
@@ -92,9 +89,9 @@ class LiveReport(LiveTable):
         side_by_side(self.spark, Table.compact_if_due, self.raw.values())
 
     def _refresh_report(self, changed: StudyData) -> None:
-        touched, tables = _within_collections(changed), self.raw.values()
-        versions = StudyData(*[touched(table.scan(table.commits())) for table in tables])
-        current = StudyData(*[touched(table.read()) for table in tables], within=versions)
+        touched, tables = _touched_collections(changed), self.raw.values()
+        versions = StudyData(*[table.scan(table.commits()).where(touched) for table in tables])
+        current = StudyData(*[table.read().where(touched) for table in tables], within=versions)
         cards = materialize_lookup(affected_cards(changed, versions, current))
         self.table.upsert(_report_rows(only_cards(current, cards)), reduced=True)
 
