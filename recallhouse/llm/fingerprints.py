@@ -1,10 +1,11 @@
 """MinHash fingerprints that can be stored and compared, and the classes that their bands reveal."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recallhouse.llm.arrays import map_texts
+from recallhouse.llm.arrays import SLICE_BYTES, Ragged, bounded_runs, whole_text
 from recallhouse.llm.corpus import text_digest
 from recallhouse.llm.linking import text_classes
 from recallhouse.llm.minhash import PERMUTATIONS, LinkRule, signatures
@@ -15,18 +16,33 @@ from recallhouse.operators.skew import counted_join
 _DIGITS = 4
 
 
-def fingerprint(text: Column | str, shingle_words: int = 5) -> Column:
-    """512 hex digits that sum up the word shingles of a whole text, of any length.
+def fingerprints(*texts: Column | str, shingle_words: int = 5) -> Column:
+    """An array with 512 hex digits for each column, which sum up the shingles of its whole text.
 
     Texts that differ only in white space or the case of A to Z have equal fingerprints. So do
-    null, empty and blank texts.
+    null, empty and blank texts. A text that neighbouring rows repeat is hashed once.
     """
 
-    def digits(texts: pa.Array) -> pa.Array:
-        short = mix(signatures(shingle_sets(texts, shingle_words))).astype(">u2")
-        return pa.array((row.tobytes().hex() for row in short), pa.string())
+    def of_slice(columns: list[pa.Array]) -> pa.Array:
+        coded = pa.concat_arrays(columns).dictionary_encode()
+        short = mix(signatures(shingle_sets(coded.dictionary, shingle_words))).astype(">u2")
+        digits = pa.array([row.tobytes().hex() for row in short])
+        by_row = coded.indices.to_numpy().reshape(len(columns), -1).T.ravel()
+        bounds = np.arange(0, len(by_row) + 1, len(columns), np.int32)
+        return pa.ListArray.from_arrays(bounds, digits.take(by_row))
+
+    @F.arrow_udf("array<string>")
+    def of_batch(*columns: pa.Array) -> pa.Array:
+        costs = sum(Ragged.of_bytes(column).lengths + 8 * PERMUTATIONS for column in columns)
+        runs = bounded_runs(costs, len(columns) * SLICE_BYTES)
+        return pa.concat_arrays([of_slice([column[run] for column in columns]) for run in runs])
+
+    return of_batch(*map(whole_text, texts))
+
 
-    return map_texts(text, "string", lambda: digits)
+def fingerprint(text: Column | str, shingle_words: int = 5) -> Column:
+    """The fingerprint of one text column."""
+    return fingerprints(text, shingle_words=shingle_words)[0]
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
@@ -34,9 +50,17 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 
     It estimates the Jaccard similarity of their texts, with a standard error of at most 0.045.
     """
-    coordinates = (F.regexp_extract_all(each, F.lit("." * _DIGITS), 0) for each in (one, other))
-    agreeing = F.filter(F.zip_with(*coordinates, lambda a, b: a == b), lambda equal: equal)
-    return F.array_size(agreeing) / PERMUTATIONS
+
+    def agreeing(pair: Column) -> Column:
+        def count(total: Column, at: Column) -> Column:
+            first, second = (F.substr(pair[side], at, F.lit(_DIGITS)) for side in (0, 1))
+            return total + (first == second).cast("int")
+
+        places = F.expr(f"sequence(1, {PERMUTATIONS * _DIGITS}, {_DIGITS})")
+        return F.aggregate(places, F.lit(0), count)
+
+    both = F.array(F.array(one, other).cast("array<binary>"))
+    return F.transform(both, agreeing)[0] / PERMUTATIONS
 
 
 def similarity_classes(
