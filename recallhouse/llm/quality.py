@@ -23,8 +23,10 @@ from recallhouse.llm.prefix_sums import prefix_sums
 from recallhouse.llm.words import GOLDEN, hash_strings, mix, split_words
 from recallhouse.storage.scratch import broadcast_if_few, materialize
 
-_BUCKET_BITS = 16
-_BUCKETS = 2**_BUCKET_BITS
+# Words have the first half of the buckets and shapes the second.
+_HALF_BITS = 15
+_HALF = 2**_HALF_BITS
+_BUCKETS = 2 * _HALF
 
 # A bucket's ratio starts at 1 with the weight of so many n-grams, so rare ones say little.
 _PRIOR_COUNT = 4
@@ -62,8 +64,8 @@ def hashed_ngrams(texts: pa.Array) -> Ragged:
     words = hash_strings(distinct)[codes.values]
     shapes = _shapes(distinct)[codes.values] + (words == before(words))
     grams = [words, before(words) * GOLDEN + words, shapes, before(shapes) * GOLDEN + shapes]
-    buckets = [(gram * GOLDEN >> 64 - _BUCKET_BITS).astype(np.int32) for gram in grams]
-    return Ragged(np.stack(buckets, axis=1), codes.offsets)
+    buckets = [(gram * GOLDEN >> 64 - _HALF_BITS).astype(np.int32) for gram in grams]
+    return Ragged(np.stack(buckets, axis=1) + np.int32([0, 0, _HALF, _HALF]), codes.offsets)
 
 
 def _bucket_counts(docs: DataFrame) -> np.ndarray:
@@ -81,6 +83,21 @@ def _bucket_counts(docs: DataFrame) -> np.ndarray:
     return np.bincount(*(column.to_numpy() for column in totals.columns), minlength=_BUCKETS)
 
 
+@dataclass(frozen=True)
+class SampleRule:
+    """How a sample is drawn. The same rule draws the same one under any partitioning."""
+
+    # How many documents are kept. By default as many as the target's model explains at most
+    # ``tolerance`` nats per word worse than the raw corpus's does, so a clean corpus stays whole.
+    k: int | None = None
+    tolerance: float = 1.5
+    # The target's share in its own model of words; the raw corpus has the rest. A small share
+    # judges mostly by form, and spares a sound text that is merely copied very often. One near 1
+    # also selects by topic.
+    topic_share: float = 0.2
+    seed: int = 0
+
+
 @dataclass(frozen=True)
 class ImportanceModel:
     """For each bucket, the log of its probability in the target over that in the raw corpus."""
@@ -88,13 +105,14 @@ class ImportanceModel:
     log_ratios: np.ndarray
 
     @classmethod
-    def fit(cls, raw: DataFrame, target: DataFrame) -> "ImportanceModel":
+    def fit(cls, raw: DataFrame, target: DataFrame, topic_share: float) -> "ImportanceModel":
         """Count all texts of both tables. If either has no words, every ratio is 1."""
         in_raw, in_target = _bucket_counts(raw), _bucket_counts(target)
         if not in_raw.any():
             return cls(np.zeros(_BUCKETS))
         raw_share = in_raw / in_raw.sum()
         ratios = (in_target + _PRIOR_COUNT) / (raw_share * in_target.sum() + _PRIOR_COUNT)
+        ratios[:_HALF] = topic_share * ratios[:_HALF] + 1 - topic_share
         return cls(np.log(ratios / np.average(ratios, weights=in_raw)))
 
     def log_weight(self, text: Column | str) -> Column:
@@ -117,15 +135,13 @@ def good_examples(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> Dat
     return docs.select("doc_id", "text").join(broadcast_if_few(picked, most), "doc_id")
 
 
-def _resample(
-    docs: DataFrame, target: DataFrame, k: int | None, tolerance: float, seed: int
-) -> DataFrame:
-    log_weight = ImportanceModel.fit(docs, target).log_weight("text")
+def _resample(docs: DataFrame, target: DataFrame, rule: SampleRule) -> DataFrame:
+    log_weight = ImportanceModel.fit(docs, target, rule.topic_share).log_weight("text")
     weighed = docs.select("doc_id", row_digest().alias("digest"), log_weight.alias("log_weight"))
     weighed = materialize(weighed.distinct())
-    if k is None:
-        k = weighed.where(F.col("log_weight") >= -tolerance * _PASSAGE_WORDS).count()
-    uniform = (F.shiftrightunsigned(F.xxhash64("digest", F.lit(seed)), 12) + 0.5) / 2**52
+    if (k := rule.k) is None:
+        k = weighed.where(F.col("log_weight") >= -rule.tolerance * _PASSAGE_WORDS).count()
+    uniform = (F.shiftrightunsigned(F.xxhash64("digest", F.lit(rule.seed)), 12) + 0.5) / 2**52
     keyed = weighed.withColumn("sampling_key", F.col("log_weight") - F.ln(-F.ln(uniform)))
     order = [F.isnull("sampling_key"), -F.col("sampling_key"), "digest"]
     return prefix_sums(keyed, order, F.lit(1)).rows.selectExpr(
@@ -135,26 +151,20 @@ def _resample(
     )
 
 
-def resample(
-    docs: DataFrame, target: DataFrame, k: int | None = None, tolerance: float = 0.5, seed: int = 0
-) -> DataFrame:
+def resample(docs: DataFrame, target: DataFrame, rule: SampleRule = SampleRule()) -> DataFrame:
     """Each ``doc_id`` with its ``log_weight, sampling_key, rank`` and whether it is ``kept``.
 
-    The ``k`` highest keys are kept. By default ``k`` is the number of documents that the target's
-    model explains at most ``tolerance`` nats per word worse than the raw corpus's model does, so
-    that a clean corpus stays whole. The same seed draws the same sample under any partitioning.
-
     A null, empty or blank text has null for weight and key, ranks last and is never kept. Long
     texts are weighed in full. Rows with equal id and text are one document and reported once, null
     ids are carried, and tied keys are ranked by a hash of the text, then by id. An empty target
     weighs all texts alike, and an empty table gives no rows.
     """
-    return _resample(docs, target, k, tolerance, seed).drop("digest")
+    return _resample(docs, target, rule).drop("digest")
 
 
 def keep_resampled(
-    docs: DataFrame, target: DataFrame, k: int | None = None, tolerance: float = 0.5, seed: int = 0
+    docs: DataFrame, target: DataFrame, rule: SampleRule = SampleRule()
 ) -> DataFrame:
     """The rows that ``resample`` keeps, with all their columns and repeats."""
-    rejected = _resample(docs, target, k, tolerance, seed).where("NOT kept")
+    rejected = _resample(docs, target, rule).where("NOT kept")
     return without(docs, row_digest(), materialize(rejected.select("digest")))

@@ -4,7 +4,13 @@ import pytest
 
 from recallhouse.llm import queries
 from recallhouse.llm.corpus import read_table
-from recallhouse.llm.quality import ImportanceModel, hashed_ngrams, keep_resampled, resample
+from recallhouse.llm.quality import (
+    ImportanceModel,
+    SampleRule,
+    hashed_ngrams,
+    keep_resampled,
+    resample,
+)
 from tests.comparing import rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
@@ -25,23 +31,30 @@ def test_sample_labels_are_met_also_where_they_were_not_used(spark, data_dir):
 
 
 def test_the_target_model_is_a_distribution(spark):
-    model = ImportanceModel.fit(documents(spark, CLEAN + JUNK), documents(spark, CLEAN[:20]))
+    model = ImportanceModel.fit(documents(spark, CLEAN + JUNK), documents(spark, CLEAN[:20]), 0.5)
     buckets = hashed_ngrams(pa.array(text for _, text in CLEAN + JUNK)).values
     assert np.exp(model.log_ratios[buckets]).mean() == pytest.approx(1)
 
 
 def test_the_sample_is_the_top_k_under_gumbel_noise(spark):
     docs = documents(spark, [(n, prose(n, 5)) for n in range(3000)])
-    drawn = rows(resample(docs, docs.limit(0), k=700), "rank", "sampling_key", "log_weight", "kept")
+    rule = SampleRule(k=700)
+    drawn = rows(resample(docs, docs.limit(0), rule), "rank", "sampling_key", "log_weight", "kept")
     ranks, keys, weights, kept = map(np.array, zip(*drawn))
     assert ranks.tolist() == list(range(1, 3001)) and (np.diff(keys) <= 0).all()
     assert kept.tolist() == [True] * 700 + [False] * 2300 and not weights.any()
     assert keys.mean() == pytest.approx(np.euler_gamma, abs=0.08)
     assert keys.var() == pytest.approx(np.pi**2 / 6, abs=0.25)
-    again = resample(docs.repartition(5), docs.limit(0), k=700)
+    again = resample(docs.repartition(5), docs.limit(0), rule)
     assert rows(again, "rank", "sampling_key", "log_weight", "kept") == drawn
 
 
+def test_a_sound_text_is_kept_however_often_it_is_copied(spark):
+    copies = [(n, prose(0, 150)) for n in range(40)]
+    judged = resample(documents(spark, copies + CLEAN + JUNK), documents(spark, CLEAN[:30]))
+    assert rows(judged.where("kept"), "doc_id") == [(n,) for n, _ in copies + CLEAN]
+
+
 def test_odd_rows(spark):
     good = [*CLEAN, CLEAN[0], (None, prose(1, 150)), (300, prose(2, 100_000))]
     bad = [*JUNK, (None, JUNK[0][1]), (100, JUNK[0][1]), *enumerate(ODD_TEXTS[:3])]
