@@ -7,13 +7,15 @@ day whose count is not the stored one is loaded, so rows added to an earlier day
 
 from collections import Counter
 from datetime import date
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recallhouse.plans.load import Counts
 from recallhouse.schemas import ENTITIES, Entity, ddl
-from recallhouse.session import side_by_side
+from recallhouse.session import at_once
 from recallhouse.sources.exports import Exports
 from recallhouse.storage.table import Table
 
@@ -33,23 +35,28 @@ class NewDeliveries:
         self._found: dict[tuple[str, date | None], str] = {}
         self.full_copies: dict[Entity, DataFrame] = {}
         self.feeds: dict[Entity, DataFrame] = {}
-        self.rows: Counter[Entity] = Counter()
-        side_by_side(exports.spark, self._look_for, ENTITIES)
+        searches = [partial(look, e) for look in (self._copy, self._days) for e in ENTITIES]
+        self.rows: Counter[Entity] = sum(map(Counter, at_once(exports.spark, *searches)), Counter())
 
     def _is_new(self, export: str, day: date | None, signature: str) -> bool:
         self._found[export, day] = signature
         return self._loaded.get((export, day)) != signature
 
-    def _look_for(self, entity: Entity) -> None:
+    def _copy(self, entity: Entity) -> Counts:
+        exports = self._exports
+        if not self._is_new(entity.name, None, exports.signature(entity.name)):
+            return {}
+        self.full_copies[entity] = exports.full_copy(entity)
+        return {entity: exports.read(entity.name).count()}
+
+    def _days(self, entity: Entity) -> Counts:
         exports, name = self._exports, f"{entity.name}_feed"
-        if self._is_new(entity.name, None, exports.signature(entity.name)):
-            self.full_copies[entity] = exports.full_copy(entity)
-            self.rows[entity] += exports.read(entity.name).count()
-        if exports.has(name) and self._is_new(name, None, exports.signature(name)):
-            counts = exports.feed(entity).groupBy("batch_date").count().collect()
-            if days := {day: n for day, n in counts if self._is_new(name, day, f"{n} rows")}:
-                self.feeds[entity] = exports.feed(entity).where(F.col("batch_date").isin(*days))
-                self.rows[entity] += sum(days.values())
+        if not exports.has(name) or not self._is_new(name, None, exports.signature(name)):
+            return {}
+        counts = exports.feed(entity).groupBy("batch_date").count().collect()
+        if days := {day: n for day, n in counts if self._is_new(name, day, f"{n} rows")}:
+            self.feeds[entity] = exports.feed(entity).where(F.col("batch_date").isin(*days))
+        return {entity: sum(days.values())}
 
     def mark_loaded(self) -> None:
         """To be called once their rows and cursors are stored."""

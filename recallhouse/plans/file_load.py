@@ -85,7 +85,8 @@ def _inspect_new(warehouse: Warehouse, files: DataFrame) -> tuple[DataFrame, Dat
     if not warehouse.file_log.commits():
         return files, materialize(inspect_files(files))
     settled = warehouse.file_log.read().where(f"startswith(problem, '{UNREACHABLE}') IS NOT TRUE")
-    new = materialize(files.select("file_id", "copied_at").join(settled, "file_id", "left_anti"))
+    identity = ["file_id", "copied_at"]
+    new = materialize(files.select(identity).join(settled, identity, "left_anti"))
     oldest = new.agg(F.unix_micros(F.min("copied_at"))).first()[0]
     files = files.where(F.col("copied_at") >= F.timestamp_micros(F.lit(oldest)))
     picked = _pick(files, new.select("file_id"), ["file_id"])

@@ -5,7 +5,6 @@ one stopped, and if nothing is new it reads no source row and rebuilds nothing.
 """
 
 from collections import Counter
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,8 +52,8 @@ def refresh(
     """
     exports, warehouse = Exports(spark, source), Warehouse(spark, location)
     with Scratch(spark):
-        find_new = partial(NewDeliveries, exports, warehouse.deliveries)
-        new, _ = at_once(spark, find_new, warehouse.create)
+        warehouse.create()
+        new = NewDeliveries(exports, warehouse.deliveries)
         before, taken = _stored_rows(warehouse), Counter()
         if new.full_copies or new.feeds:
             labeller = labeller or ready_made_labeller(exports)

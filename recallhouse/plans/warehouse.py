@@ -79,7 +79,8 @@ class Warehouse:
 
     def create(self) -> None:
         """Store the raw tables and their cursors, empty and typed, unless they exist."""
-        side_by_side(self.spark, Table.create, [*self.raw.values(), *self.cursors.values()])
+        for table in (*self.raw.values(), *self.cursors.values()):
+            table.create()
 
     def read_raw(self, entity: Entity) -> DataFrame:
         return self.raw[entity].read().drop("seq")

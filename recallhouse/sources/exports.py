@@ -1,7 +1,5 @@
 """A folder of exported tables, each a Parquet file or folder named ``<table>.parquet``."""
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from recallhouse import schemas
@@ -45,9 +43,9 @@ class Exports:
 
     def signature(self, table: str) -> str:
         """Changes whenever a table's files are added, removed or rewritten. No row is read."""
-        path = SharedPath(self.spark, self._location(table))
-        facts = (sorted(self.read(table).inputFiles()), path.size(), path.modified().isoformat())
-        return hashlib.sha256(repr(facts).encode()).hexdigest()
+        files = self.spark.read.load(self._location(table), "binaryFile", recursiveFileLookup=True)
+        facts = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))")
+        return "{} files, hash {}".format(*facts.first())
 
     def size(self, table: str) -> int:
         """The bytes in a table's files."""

@@ -9,9 +9,12 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
+from io import BytesIO
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from recallhouse.operators.keyed import latest
 from recallhouse.schemas import Schema, ddl
@@ -170,9 +173,13 @@ class Table:
             _log.info("%s: stored %d rows as %s", self.location, commit.rows, commit.kind)
 
     def create(self) -> None:
-        """Store the table, empty and typed, unless it exists."""
+        """Store the table, empty and typed, unless it exists. This takes no Spark job."""
         if not self.commits():
-            self.replace(self.scan([]))
+            folder, content = NewFolder(self.spark, f"{self.location}/data"), BytesIO()
+            pq.write_table(to_arrow_schema(self.scan([]).schema).empty_table(), content)
+            SharedPath(self.spark, f"{folder.location}/empty.parquet").write(content.getvalue())
+            _OWN_FOLDERS[folder.name] = folder
+            self.publish(Commit(1, SNAPSHOT, 0, folder.name, folder.name))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         self.publish(self.stage(rows, SNAPSHOT, label))
