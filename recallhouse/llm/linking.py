@@ -114,8 +114,7 @@ def _within_reach(members: DataFrame, contents: DataFrame, rule: LinkRule) -> Da
         return Ragged(values.view(np.int64), offsets).to_lists()
 
     own = (
-        contents.join(members, "node", "left_semi")
-        .select("node", F.explode(map_texts("text", "array<bigint>", lambda: shingles)))
+        contents.select("node", F.explode(map_texts("text", "array<bigint>", lambda: shingles)))
         .groupBy("col")
         .agg(*named(node="min(node)", holders="count(*)"))
         .where("holders = 1")
@@ -193,7 +192,8 @@ def _links(docs: DataFrame, texts: DataFrame, rule: LinkRule) -> DataFrame:
     large = groups.where("blocks > 1")
     if large.isEmpty():
         return links
-    members = counted_join(followers, large, ["leader"], "size").select(followers.columns)
+    members = materialize(counted_join(followers, large, ["leader"], "size").drop("blocks", "size"))
+    contents = lookup_join(contents, members.select("node"), ["node"], "left_semi")
     across = _tiles_across_blocks(_within_reach(members, contents, rule), links)
     return links.union(materialize(_link_tiles(across, contents, rule)))
 
