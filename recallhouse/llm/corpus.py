@@ -15,6 +15,8 @@ TABLES = {
     "pages": "page_id bigint, url string, html string",
 }
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(f"{folder}/{table}.parquet")
@@ -25,6 +27,15 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return Exports(spark, folder).spread(read_table(spark, folder, "documents"), "documents")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 4 MB at a time, unless the session has a limit of its own.
+
+    Both the JVM and the workers keep the memory of the largest batch that they have seen.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one named by TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -89,15 +89,15 @@ def _examples(texts: pa.Array) -> pa.Array:
 
 def _fit_machine(examples: pa.Table) -> pa.Table:
     """One linear SVM, by dual coordinate descent on the hinge loss (Hsieh et al., 2008)."""
-    examples = examples.sort_by([(name, "ascending") for name in ("draw", "sign", "view")])
+    order = np.lexsort([examples[name].to_numpy() for name in ("view", "sign", "draw")])
     features, values = (
-        list(Ragged.of_lists(examples[name].combine_chunks()).rows())
+        [row for chunk in examples[name].chunks for row in Ragged.of_lists(chunk).rows()]
         for name in ("features", "values")
     )
     signs = examples["sign"].to_pylist()
     weights, duals, random = np.zeros(_FEATURES), [0.0] * len(signs), np.random.default_rng(0)
     for _ in range(_EPOCHS):
-        for row in random.permutation(len(signs)).tolist():
+        for row in random.permutation(order).tolist():
             shortfall = 1 - signs[row] * float(weights.take(features[row]) @ values[row])
             step = min(max(duals[row] + shortfall, 0.0), _COST) - duals[row]
             if step:
