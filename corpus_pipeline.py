@@ -10,7 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from recallhouse.llm import decontamination, near_duplicates, pieces, quality
-from recallhouse.llm.corpus import read_documents, read_table, tokenizer_file
+from recallhouse.llm.corpus import read_documents, read_table, tokenizer_file, use_small_batches
 from recallhouse.llm.language_id import LanguageIdentifier
 from recallhouse.llm.queries import PIECE_MODEL
 from recallhouse.session import build_session
@@ -22,6 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Languages are learned from the rows that name theirs. The other rows are judged all the same.
     """
+    use_small_batches(spark)
     return LanguageIdentifier.fit(docs).keep(docs)
 
 
@@ -30,6 +31,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Without any such label, nothing else does. Repeats of a row share its fate.
     """
+    use_small_batches(spark)
     target = quality.good_examples(docs, read_table(spark, sf_dir, "labels"))
     return quality.keep_resampled(docs, target)
 
@@ -39,16 +41,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without words are nobody's copy.
     """
+    use_small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that contains a benchmark item. Null and empty texts contain none."""
+    use_small_batches(spark)
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its SentencePiece ids, checked by decoding. A null or empty text has none."""
+    use_small_batches(spark)
     return pieces.encode_documents(docs, tokenizer_file(PIECE_MODEL))
 
 
