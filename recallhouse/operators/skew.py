@@ -80,6 +80,10 @@ def _number(key: Sequence[str]) -> str:
     return f"xxhash64({', '.join(key)})"
 
 
+def _oversized_keys(groups: DataFrame, key: Sequence[str], size: str) -> HotGroups | None:
+    return _oversized(groups.select(*named(number=_number(key), size=size)), _number(key))
+
+
 def hot_groups(rows: DataFrame, key: Sequence[str], size: str = "1") -> HotGroups | None:
     """The groups of more than ``settings.HOT_GROUP_ROWS``, if each row stands for ``size``."""
     return _oversized(_sizes(rows, _number(key), size), _number(key))
@@ -139,8 +143,7 @@ def salted_join(
 
 def counted_join(rows: DataFrame, groups: DataFrame, key: Sequence[str], size: str) -> DataFrame:
     """Join rows to a stored table of their groups, whose ``size`` column tells the hot ones."""
-    sizes = groups.select(*named(number=_number(key), size=size))
-    return salted_join(rows, groups, key, _oversized(sizes, _number(key)))
+    return salted_join(rows, groups, key, _oversized_keys(groups, key, size))
 
 
 def lookup_join(
@@ -149,8 +152,13 @@ def lookup_join(
     key: Sequence[str],
     how: str = "inner",
     count: int | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Join a narrow table whose ``count`` is known or cheap: by broadcast if small, else salted."""
+    """Join a narrow table whose ``count`` is known or cheap: by broadcast if small, else salted.
+
+    A table of ``sizes``, with each key's number of rows as ``size``, spares a pass over the rows.
+    """
     if (lookup.count() if count is None else count) <= BROADCAST_ROWS.of(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(key), how)
-    return salted_join(rows, lookup, key, hot_groups(rows, key), how)
+    hot = hot_groups(rows, key) if sizes is None else _oversized_keys(sizes, key, "size")
+    return salted_join(rows, lookup, key, hot, how)
