@@ -8,7 +8,7 @@ from recallhouse.plans.impact import affected_cards, only_cards
 from recallhouse.plans.report import learning_report, staging
 from recallhouse.plans.study_data import StudyData
 from recallhouse.schemas import REVIEW_KEY, ROW_KEY
-from recallhouse.storage.scratch import materialize_lookup
+from recallhouse.session import side_by_side
 
 # The report's columns by what they describe. The others follow from these.
 ASPECTS = {
@@ -47,11 +47,11 @@ def changes_by_merge(stored: StudyData, batch: StudyData) -> DataFrame:
     """
     pairs = list(zip(stored.tables, batch.tables))
     versions = StudyData(*[target.union(rows.select(target.columns)) for target, rows in pairs])
-    before = StudyData(*stored.tables, within=versions)
-    after = StudyData(*[merge(target, rows, ROW_KEY) for target, rows in pairs], within=versions)
-    cards = materialize_lookup(affected_cards(batch, versions, after))
+    merged = StudyData(*[merge(target, rows, ROW_KEY) for target, rows in pairs])
+    cards = affected_cards(batch, versions, merged)
 
     def report_of(data: StudyData) -> DataFrame:
-        return learning_report(staging(only_cards(data, cards)), data.hot.notes, sort=False)
+        affected = only_cards(data, cards)
+        return learning_report(staging(affected), affected.hot.notes, sort=False)
 
-    return report_differences(report_of(before), report_of(after))
+    return report_differences(*side_by_side(cards.sparkSession, report_of, (stored, merged)))

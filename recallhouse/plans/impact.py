@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from recallhouse.operators.skew import salted_join
+from recallhouse.operators.skew import HotGroupFinder, lookup_join, salted_join
 from recallhouse.plans.study_data import StudyData
 from recallhouse.schemas import CARD_KEY, NOTE_KEY, ROW_KEY
+from recallhouse.storage.scratch import materialize
 
 
 def affected_cards(changed: StudyData, versions: StudyData, current: StudyData) -> DataFrame:
-    """The cards whose reviews may have other report rows after a change than before.
+    """A stored table of the cards whose reviews may have other report rows after a change.
 
     ``versions`` holds every row both as it was and as it is; older versions do no harm. With a
     card come all others of its note, so the report of just these cards' reviews is exact for them.
@@ -17,13 +18,17 @@ def affected_cards(changed: StudyData, versions: StudyData, current: StudyData)
     touched = answered.select(CARD_KEY).union(changed.card_links.select(CARD_KEY)).distinct()
     their_notes = versions.card_links.join(touched, CARD_KEY, "left_semi").select(NOTE_KEY)
     notes = their_notes.union(changed.note_ids).distinct()
-    siblings = current.join_by_note(current.card_links, notes, "left_semi")
-    return siblings.select(CARD_KEY).union(touched).distinct()
+    hot_notes = HotGroupFinder(versions.cards).groups(versions.cards, NOTE_KEY)
+    siblings = salted_join(current.card_links, notes, NOTE_KEY, hot_notes, "left_semi")
+    return materialize(siblings.select(CARD_KEY).union(touched).distinct())
 
 
 def only_cards(data: StudyData, cards: DataFrame) -> StudyData:
-    """``data`` with the reviews of just these cards; a null card stands for reviews without one."""
+    """``data`` with the reviews of just these cards; a null card stands for reviews without one.
+
+    They are picked out once and stored, so later steps and the search for hot keys read no others.
+    """
     # Inside a struct, null equals null.
     reviews, cards = (r.selectExpr("*", "struct(card_id) AS card") for r in (data.reviews, cards))
-    wanted = salted_join(reviews, cards, ["collection_id", "card"], data.hot.cards, "left_semi")
-    return StudyData(wanted.drop("card"), data.cards, data.notes, within=data)
+    wanted = lookup_join(reviews, cards, ["collection_id", "card"], "left_semi")
+    return StudyData(materialize(wanted.drop("card")), data.cards, data.notes)

@@ -51,7 +51,6 @@ class StudyData:
     """Reviews, cards and notes with the warehouse's raw columns.
 
     ``label`` turns ``notes`` into raw notes. It is only called when words or languages are needed.
-    ``within`` is data that includes these rows and is cheaper to count; its hot keys are used.
     """
 
     def __init__(
@@ -60,13 +59,12 @@ class StudyData:
         cards: DataFrame,
         notes: DataFrame,
         label: Callable[[DataFrame], DataFrame] = lambda notes: notes,
-        within: "StudyData | None" = None,
     ):
         self.reviews = reviews
         self.cards = cards
         self._notes = notes
         self._label = label
-        self.hot = within.hot if within else HotKeys(reviews, cards)
+        self.hot = HotKeys(reviews, cards)
 
     @cached_property
     def notes(self) -> DataFrame:

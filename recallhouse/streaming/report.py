@@ -15,7 +15,6 @@ from recallhouse.plans.study_data import StudyData
 from recallhouse.plans.warehouse import stored_schema, with_lineage
 from recallhouse.schemas import ENTITIES, NOTE_KEY, REPORT, REVIEW_KEY, ROW_KEY, Entity
 from recallhouse.session import side_by_side
-from recallhouse.storage.scratch import materialize_lookup
 from recallhouse.storage.table import CHANGES, Table
 from recallhouse.streaming.live_table import LiveTable
 
@@ -91,8 +90,8 @@ class LiveReport(LiveTable):
     def _refresh_report(self, changed: StudyData) -> None:
         touched, tables = _touched_collections(changed), self.raw.values()
         versions = StudyData(*[table.scan(table.commits()).where(touched) for table in tables])
-        current = StudyData(*[table.read().where(touched) for table in tables], within=versions)
-        cards = materialize_lookup(affected_cards(changed, versions, current))
+        current = StudyData(*[table.read().where(touched) for table in tables])
+        cards = affected_cards(changed, versions, current)
         self.table.upsert(_report_rows(only_cards(current, cards)), reduced=True)
 
     def read(self) -> DataFrame:

@@ -11,9 +11,11 @@ from recallhouse.plans.cursors import above_cursor
 from recallhouse.plans.deliveries import NewDeliveries
 from recallhouse.plans.feeds import last_delivered
 from recallhouse.plans.file_load import FILE_KEY, rows_of_files
+from recallhouse.plans.impact import affected_cards, only_cards
 from recallhouse.plans.load import load_run
 from recallhouse.plans.queries import review_report, staged_reviews, transform_notes
-from recallhouse.plans.report import learning_report
+from recallhouse.plans.report import learning_report, staging
+from recallhouse.plans.study_data import StudyData
 from recallhouse.plans.warehouse import Warehouse
 from recallhouse.schemas import CARDS, NOTE_KEY, REVIEWS
 from recallhouse.sources.exports import Exports
@@ -126,3 +128,12 @@ def test_a_live_batch_touches_only_its_collection(spark, odd_folder, tmp_path, w
     scans = [line for text in written_plans for line in text.splitlines() if seeded in line]
     assert scans and all("EqualTo(collection_id,6)" in scan for scan in scans)
     assert job.table.commits()[-1].rows == 9
+
+
+def test_a_batchs_report_is_built_from_the_affected_reviews_alone(spark, odd_folder, tmp_path):
+    job = JOBS["report"](Exports(spark, odd_folder), str(tmp_path))
+    stored = StudyData(*[table.read() for table in job.raw.values()])
+    changed = StudyData(*[table.where("collection_id = 6") for table in stored.tables])
+    affected = only_cards(stored, affected_cards(changed, stored, stored))
+    assert not set(staging(affected).inputFiles()) & set(stored.reviews.inputFiles())
+    assert affected.reviews.count() == changed.reviews.count() > 0
