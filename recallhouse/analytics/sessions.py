@@ -30,27 +30,35 @@ def number_sessions(slots: DataFrame) -> DataFrame:
     )
 
 
-def with_session(reviews: DataFrame) -> DataFrame:
-    """Add to each review its session's number, from 1 per collection, and first review id."""
-    slotted = reviews.select("*", slot_of("id"))
-    slots = slotted.groupBy(SLOT_KEY).agg(*named(first_id="min(id)", last_id="max(id)"))
+def _with_session(slotted: DataFrame, first: str, last: str) -> DataFrame:
+    """Add its session's number and first review id to each row that spans ids within one slot."""
+    slots = slotted.groupBy(SLOT_KEY).agg(*named(first_id=f"min({first})", last_id=f"max({last})"))
     numbered = number_sessions(slots).drop("first_id", "last_id")
     return slotted.join(numbered, SLOT_KEY, "left").drop("slot")
 
 
 def sessions(reviews: DataFrame) -> DataFrame:
     """One row per session with its span, its reviews and the time spent answering."""
+    per_card = reviews.groupBy("collection_id", slot_of("id"), "card_id").agg(
+        *named(
+            first_id="min(id)",
+            last_id="max(id)",
+            reviews="count(*)",
+            failures=f"count_if({FAILED})",
+            seconds="sum(time)",
+        )
+    )
     return (
-        with_session(reviews)
+        _with_session(per_card, "first_id", "last_id")
         .groupBy(SESSION_KEY)
         .agg(
             *named(
-                started_at="timestamp_millis(min(id))",
-                ended_at="timestamp_millis(max(id))",
-                reviews="count(*)",
+                started_at="timestamp_millis(min(first_id))",
+                ended_at="timestamp_millis(max(last_id))",
+                reviews="sum(reviews)",
                 cards="count(DISTINCT card_id)",
-                failures=f"count_if({FAILED})",
-                answer_seconds="nvl(sum(time), 0)",
+                failures="sum(failures)",
+                answer_seconds="cast(nvl(sum(seconds), 0) AS decimal(29, 3))",
             )
         )
     )
@@ -66,7 +74,7 @@ def fatigue(reviews: DataFrame) -> DataFrame:
     band = f"if({minutes} = 0, 0, shiftleft(1L, length(bin({minutes})) - 1))"
     own = "OVER (PARTITION BY collection_id)"
     return (
-        with_session(reviews)
+        _with_session(reviews.select("*", slot_of("id")), "id", "id")
         .where(SCHEDULED_ANSWER)
         .groupBy("collection_id", *named(minutes_from=band))
         .agg(
