@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recallhouse.llm.arrays import Ragged, map_texts, text_slices, whole_text
-from recallhouse.llm.corpus import row_digest, without
+from recallhouse.llm.corpus import row_digest
 from recallhouse.llm.prefix_sums import prefix_sums
 from recallhouse.llm.words import GOLDEN, hash_strings, mix, split_words
 from recallhouse.storage.scratch import broadcast_if_few, materialize
@@ -31,9 +31,12 @@ _BUCKETS = 2 * _HALF
 # A bucket's ratio starts at 1 with the weight of so many n-grams, so rare ones say little.
 _PRIOR_COUNT = 4
 
-# Longer texts are weighed like an average passage of this many of their words.
+# A text is weighed like an average passage of this many of its words, whatever its length.
 _PASSAGE_WORDS = 32
 
+# A shorter text is filled up with neutral words, so that a single rare word cannot reject it.
+_FEWEST_WORDS = 8
+
 _LONGEST_SHAPE = 10
 
 
@@ -122,7 +125,7 @@ class ImportanceModel:
             grams = hashed_ngrams(texts)
             by_word = sum(self.log_ratios.take(buckets) for buckets in grams.values.T)
             totals = np.bincount(grams.owners(), by_word, len(texts))
-            scale = _PASSAGE_WORDS / np.maximum(grams.lengths, _PASSAGE_WORDS)
+            scale = _PASSAGE_WORDS / np.maximum(grams.lengths, _FEWEST_WORDS)
             return pa.array(totals * scale, mask=grams.lengths == 0)
 
         return map_texts(text, "double", lambda: weigh)
@@ -135,14 +138,18 @@ def good_examples(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> Dat
     return docs.select("doc_id", "text").join(broadcast_if_few(picked, most), "doc_id")
 
 
-def _resample(docs: DataFrame, target: DataFrame, rule: SampleRule) -> DataFrame:
-    log_weight = ImportanceModel.fit(docs, target, rule.topic_share).log_weight("text")
+def _with_gumbel_noise(log_weight: Column, digest: Column, seed: int) -> Column:
+    uniform = (F.shiftrightunsigned(F.xxhash64(digest, F.lit(seed)), 12) + 0.5) / 2**52
+    return log_weight - F.ln(-F.ln(uniform))
+
+
+def _resample(docs: DataFrame, log_weight: Column, rule: SampleRule) -> DataFrame:
     weighed = docs.select("doc_id", row_digest().alias("digest"), log_weight.alias("log_weight"))
     weighed = materialize(weighed.distinct())
     if (k := rule.k) is None:
         k = weighed.where(F.col("log_weight") >= -rule.tolerance * _PASSAGE_WORDS).count()
-    uniform = (F.shiftrightunsigned(F.xxhash64("digest", F.lit(rule.seed)), 12) + 0.5) / 2**52
-    keyed = weighed.withColumn("sampling_key", F.col("log_weight") - F.ln(-F.ln(uniform)))
+    key = _with_gumbel_noise(F.col("log_weight"), F.col("digest"), rule.seed)
+    keyed = weighed.withColumn("sampling_key", key)
     order = [F.isnull("sampling_key"), -F.col("sampling_key"), "digest"]
     return prefix_sums(keyed, order, F.lit(1)).rows.selectExpr(
         "row.*",
@@ -159,12 +166,23 @@ def resample(docs: DataFrame, target: DataFrame, rule: SampleRule = SampleRule()
     ids are carried, and tied keys are ranked by a hash of the text, then by id. An empty target
     weighs all texts alike, and an empty table gives no rows.
     """
-    return _resample(docs, target, rule).drop("digest")
+    log_weight = ImportanceModel.fit(docs, target, rule.topic_share).log_weight("text")
+    return _resample(docs, log_weight, rule).drop("digest")
 
 
 def keep_resampled(
     docs: DataFrame, target: DataFrame, rule: SampleRule = SampleRule()
 ) -> DataFrame:
-    """The rows that ``resample`` keeps, with all their columns and repeats."""
-    rejected = _resample(docs, target, rule).where("NOT kept")
-    return without(docs, row_digest(), materialize(rejected.select("digest")))
+    """The rows that ``resample`` keeps, with all their columns and repeats.
+
+    A row's key follows from the row alone. So each is weighed again where it lies and held against
+    the last key of the sample, and no text is shuffled however many are rejected.
+    """
+    log_weight = ImportanceModel.fit(docs, target, rule.topic_share).log_weight("text")
+    sample = _resample(docs, log_weight, rule).where("kept")
+    last = sample.selectExpr("max_by(struct(sampling_key, digest), rank)").first()[0]
+    if last is None:
+        return docs.where("false")
+    key = _with_gumbel_noise(log_weight, row_digest(), rule.seed)
+    wins_tie = (key == last.sampling_key) & (row_digest() <= F.lit(last.digest))
+    return docs.where((key > last.sampling_key) | wins_tie)

@@ -12,7 +12,7 @@ from recallhouse.llm.quality import (
     resample,
 )
 from tests.comparing import rows
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tests.llm.corpora import ODD_TEXTS, documents, plan, prose
 
 # Made-up prose, and junk made from it for these tests.
 CLEAN = [(n, prose(n, 150)) for n in range(100, 160)]
@@ -55,6 +55,23 @@ def test_a_sound_text_is_kept_however_often_it_is_copied(spark):
     assert rows(judged.where("kept"), "doc_id") == [(n,) for n, _ in copies + CLEAN]
 
 
+def test_short_junk_is_judged_per_word_like_long_junk(spark):
+    short = [(300, prose(300, 12)), (301, prose(301, 1))]
+    docs = documents(spark, CLEAN + JUNK + short + [(302, "kalo " * 10)])
+    judged = resample(docs, documents(spark, CLEAN[:40]))
+    assert rows(judged.where("kept"), "doc_id") == [(n,) for n, _ in CLEAN + short]
+
+
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("k", [0, 31])
+def test_the_filter_keeps_exactly_the_sample_and_shuffles_no_text(spark, k):
+    docs, target = documents(spark, CLEAN + JUNK), documents(spark, CLEAN[:20])
+    kept = keep_resampled(docs, target, SampleRule(k=k))
+    assert plan(kept).count("Exchange") <= plan(docs).count("Exchange")
+    sample = rows(resample(docs, target, SampleRule(k=k)).where("kept"), "doc_id")
+    assert rows(kept, "doc_id") == sample and len(sample) == k
+
+
 def test_odd_rows(spark):
     good = [*CLEAN, CLEAN[0], (None, prose(1, 150)), (300, prose(2, 100_000))]
     bad = [*JUNK, (None, JUNK[0][1]), (100, JUNK[0][1]), *enumerate(ODD_TEXTS[:3])]
