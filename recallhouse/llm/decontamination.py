@@ -2,18 +2,19 @@
 
 Windows of about an item's size slide over each document. Their SimHash fingerprints, taken over
 word pairs, are looked up among those of the items' own windows. Each hit aligns an item with the
-document, and the exact weighted similarity of their shingles decides. Texts are never shuffled.
+document, and the exact weighted similarity of their shingles decides. Searching shuffles no text.
 """
 
 import re
 import string
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recallhouse.functions.expressions import named
@@ -29,6 +30,8 @@ from recallhouse.storage.scratch import materialize
 # This much of the benchmark is indexed and sent to the tasks for one pass over the documents.
 BENCHMARK_BLOCK_BYTES = Limit("spark.recallhouse.benchmarkBlockBytes", 2**19)
 
+Items = list[tuple[int | None, str]]
+
 _MATCHES = "array<struct<item_id: bigint, first_word: bigint, n_words: bigint, similarity: double>>"
 
 _WORDS_AT_ONCE = 2**15
@@ -84,7 +87,7 @@ def _window_width(pairs: int) -> int:
 class ItemIndex:
     """A block of benchmark items, ready to be searched for in texts."""
 
-    def __init__(self, items: list[tuple[int | None, str]], rule: MatchRule):
+    def __init__(self, items: Items, rule: MatchRule):
         self._rule = rule
         self._ids = pa.array((item_id for item_id, _ in items), pa.int64())
         codes, distinct = split_words(plain_words(pa.array(text for _, text in items)))
@@ -162,7 +165,7 @@ class ItemIndex:
         return shared / self._totals[item]
 
 
-def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
+def _item_blocks(benchmark: DataFrame) -> Iterator[Items]:
     """The items in at least one block. Only the last item of a block may overshoot its size."""
     limit = BENCHMARK_BLOCK_BYTES.of(benchmark.sparkSession)
     block, size = [], 0
@@ -175,15 +178,18 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]
     yield block or [(None, "")]
 
 
-def _matches_by_text(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
+def _matches(items: Items, rule: MatchRule) -> Column:
+    return map_texts("text", _MATCHES, lambda: ItemIndex(items, rule).matches)
+
+
+def _matches_by_text(docs: DataFrame, blocks: Iterable[Items], rule: MatchRule) -> DataFrame:
     """A stored table of ``digest, matches`` for the texts that contain an item."""
 
-    def search(items: list[tuple[int | None, str]]) -> DataFrame:
-        matches = map_texts("text", _MATCHES, lambda: ItemIndex(items, rule).matches)
-        found = docs.select("text", F.explode(matches).alias("match"))
+    def search(items: Items) -> DataFrame:
+        found = docs.select("text", F.explode(_matches(items, rule)).alias("match"))
         return materialize(found.select(text_digest().alias("digest"), "match"))
 
-    found = stack(map(search, _item_blocks(benchmark)))
+    found = stack(map(search, blocks))
     matches = named(matches="sort_array(collect_set(match))")
     return materialize(found.groupBy("digest").agg(*matches))
 
@@ -202,7 +208,7 @@ def find_contamination(
     without documents there are no rows.
     """
     rows = docs.select("doc_id", text_digest().alias("digest"))
-    matches = _matches_by_text(docs, benchmark, rule)
+    matches = _matches_by_text(docs, _item_blocks(benchmark), rule)
     return lookup_join(rows, matches, ["digest"], "left").selectExpr(
         "doc_id", "matches IS NOT NULL AS contaminated", "nvl(matches, array()) AS matches"
     )
@@ -211,5 +217,13 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()
 ) -> DataFrame:
-    """The rows that ``find_contamination`` finds clean, with all their columns and repeats."""
-    return without(docs, text_digest(), _matches_by_text(docs, benchmark, rule))
+    """The rows that ``find_contamination`` finds clean, with all their columns and repeats.
+
+    A benchmark of one block is a plain filter: one pass and no shuffle, however many rows go. What
+    further blocks find is taken out by a single join.
+    """
+    blocks = _item_blocks(benchmark)
+    clean = F.size(_matches(next(blocks), rule)) == 0
+    if second := next(blocks, None):
+        docs = without(docs, text_digest(), _matches_by_text(docs, chain([second], blocks), rule))
+    return docs.where(clean)

@@ -16,7 +16,7 @@ from recallhouse.llm.decontamination import (
 )
 from recallhouse.llm.simhash import HammingIndex, SlidingSimHash
 from tests.comparing import rows
-from tests.llm.corpora import ODD_TEXTS, documents, edited, frame, prose
+from tests.llm.corpora import ODD_TEXTS, documents, edited, frame, plan, prose
 
 ITEMS = "item_id bigint, text string"
 
@@ -105,6 +105,15 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(spark, configure):
     assert kept.columns == docs.columns and rows(kept, "doc_id", "text") == clean
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_benchmark_of_one_block_is_a_filter_without_a_shuffle(spark):
+    clean = [*enumerate(ODD_TEXTS), (10, prose(2, 40)), (10, prose(2, 40))]
+    docs = documents(spark, clean + [(20, prose(1, 50)), (None, prose(1, 30))])
+    kept = drop_contaminated(docs, frame(spark, [(1, prose(1, 30))], ITEMS))
+    assert plan(kept).count("Exchange") == plan(docs).count("Exchange")
+    assert kept.columns == docs.columns and rows(kept, "doc_id", "text") == clean
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [(1, prose(1, 9))]), frame(spark, [(1, prose(1, 9))], ITEMS)
     assert rows(find_contamination(docs, frame(spark, [], ITEMS))) == [(1, False, [])]
