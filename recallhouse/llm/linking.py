@@ -183,8 +183,9 @@ def _links(docs: DataFrame, texts: DataFrame, rule: LinkRule) -> DataFrame:
     involved = followers.selectExpr("explode(array(leader, node)) AS node").distinct()
     wanted = materialize(texts.select("node", "digest").join(involved, "node"))
     by_digest = docs.select("doc_id", text_digest().alias("digest"), "text")
+    sizes = texts.selectExpr("digest", "copies AS size")
     contents = materialize(
-        lookup_join(by_digest, wanted, ["digest"])
+        lookup_join(by_digest, wanted, ["digest"], sizes=sizes)
         .select("node", whole_text("text").alias("text"))
         .distinct()
     )

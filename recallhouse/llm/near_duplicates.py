@@ -6,7 +6,7 @@ collide in enough of them, 80 for a similarity of 0.8, are compared on their ful
 
 from pyspark.sql import DataFrame
 
-from recallhouse.llm.corpus import packed, text_digest, without
+from recallhouse.llm.corpus import packed, text_digest
 from recallhouse.llm.linking import text_classes
 from recallhouse.llm.minhash import LinkRule
 from recallhouse.operators.skew import counted_join, lookup_join
@@ -40,14 +40,14 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each group that ``near_duplicate_groups`` finds.
 
     It is a row with the least id, also where that id or the whole row is repeated. Rows without
-    words form no groups and all stay.
+    words form no groups and all stay. Texts meet their fates in a single join, unless ids repeat.
     """
     classes = text_classes(docs, LinkRule(shingle_words, similarity))
     thinned = classes.where("n_shingles > 0 AND (copies > 1 OR NOT represents)")
-    firsts = thinned.where("represents").select("digest", "component_id")
-    one_copy = (
-        lookup_join(packed(docs, text_digest()), firsts, ["digest"])
-        .where("row.doc_id <=> component_id")
-        .dropDuplicates(["digest"])
-    )
-    return without(docs, text_digest(), thinned).union(one_copy.select("row.*"))
+    fates = thinned.select("digest", "component_id", "represents")
+    sizes = classes.selectExpr("digest", "copies AS size")
+    rows = lookup_join(packed(docs, text_digest()), fates, ["digest"], "left", sizes=sizes)
+    alone, first = "represents IS NULL", "represents AND row.doc_id <=> component_id"
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return rows.where(f"{alone} OR {first}").select("row.*")
+    return rows.where(alone).union(rows.where(first).dropDuplicates(["digest"])).select("row.*")

@@ -10,7 +10,15 @@ from recallhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate
 from recallhouse.llm.words import shingle_sets
 from recallhouse.settings import BROADCAST_ROWS, HOT_GROUP_ROWS
 from tests.comparing import rows
-from tests.llm.corpora import ODD_TEXTS, components_by_all_pairs, documents, edited, prose, shingles
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    components_by_all_pairs,
+    documents,
+    edited,
+    plan,
+    prose,
+    shingles,
+)
 
 
 def expected_groups(texts, width):
@@ -86,5 +94,15 @@ def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     assert sorted(rows(kept, "doc_id", "text"), key=repr) == sorted(stay, key=repr)
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_texts_meet_their_fates_in_one_salted_join(spark):
+    a, b = prose(1, 100), prose(2, 100)
+    stay = [(0, a), (1, b), *((n, None) for n in range(2, 12))]
+    go = [(20, edited(a, 0, 1)), *((n, a) for n in range(21, 40))]
+    kept = drop_near_duplicates(documents(spark, stay + go))
+    assert plan(kept).count("Join") == 1 and "_salt" in plan(kept).partition("Join")[2]
+    assert rows(kept, "doc_id", "text") == stay
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert rows(near_duplicate_groups(documents(spark, []))) == []
