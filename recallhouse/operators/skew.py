@@ -106,15 +106,16 @@ class HotGroupFinder:
         self._origin = origin
 
     @cached_property
-    def _collections(self) -> HotGroups | None:
+    def collections(self) -> HotGroups | None:
+        """The oversized collections."""
         return hot_collections(self._origin)
 
     def groups(self, rows: DataFrame, key: Sequence[str], size: str = "1") -> HotGroups | None:
         """Like ``hot_groups``, for a key that includes ``collection_id``."""
-        if self._collections is None:
+        if self.collections is None:
             return None
-        hot = hot_groups(self._collections.only(rows), key, size)
-        return hot and replace(hot, within=self._collections)
+        hot = hot_groups(self.collections.only(rows), key, size)
+        return hot and replace(hot, within=self.collections)
 
 
 def salted_join(

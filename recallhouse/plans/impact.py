@@ -2,9 +2,52 @@
 
 from pyspark.sql import DataFrame
 
+from recallhouse.functions.expressions import named
+from recallhouse.operators.key_set import KeySet
+from recallhouse.operators.keyed import stack
 from recallhouse.operators.skew import salted_join
 from recallhouse.plans.study_data import StudyData
 from recallhouse.schemas import CARD_KEY, NOTE_KEY, ROW_KEY
+from recallhouse.storage.scratch import materialize
+
+
+def _versions_of(changed: DataFrame, versions: DataFrame) -> DataFrame:
+    return KeySet(changed.select(ROW_KEY)).split(versions)[0]
+
+
+def _altered(changed: DataFrame, versions: DataFrame, columns: str) -> DataFrame:
+    """Every value that ``columns`` have had in the changed rows that are new or differ in them."""
+    seen = named(states=f"collect_set(struct({columns}))", deliveries="collect_set(struct(seq))")
+    return (
+        _versions_of(changed, versions)
+        .groupBy(ROW_KEY)
+        .agg(*seen)
+        .where("size(states) > 1 OR size(deliveries) = 1")
+        .selectExpr(*ROW_KEY, "inline(states)")
+    )
+
+
+def affected_notes(changed: StudyData, versions: StudyData) -> DataFrame:
+    """The notes that may have other report rows after a change than before, materialized.
+
+    ``versions`` holds every row both as it was and as it is, told apart by ``seq``; older or
+    repeated versions do no harm. A card that stays with its note affects nothing, nor does a note
+    that keeps its word and language.
+    """
+    answered = _versions_of(changed.reviews, versions.reviews).select(CARD_KEY).distinct()
+    reviewed, _ = KeySet(materialize(answered)).split(versions.card_links)
+    relinked = _altered(changed.cards, versions.cards, "note_id")
+    relabelled = _altered(changed.notes, versions.notes, "word, language")
+    parts = (reviewed, relinked, relabelled.withColumnRenamed("id", "note_id"))
+    return materialize(stack(part.select(NOTE_KEY) for part in parts).dropna().distinct())
+
+
+def of_notes(data: StudyData, notes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Some notes' reviews, perhaps with a few others, and just these notes' labelled cards."""
+    wanted = KeySet(notes)
+    links, labels = wanted.sift(data.card_links)[0], wanted.split(data.note_labels)[0]
+    cards = materialize(data.join_by_note(links, labels))
+    return KeySet(cards.select(CARD_KEY)).sift(data.reviews)[0], cards
 
 
 def affected_cards(changed: StudyData, versions: StudyData, current: StudyData) -> DataFrame:

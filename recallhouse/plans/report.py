@@ -5,19 +5,39 @@ from pyspark.sql import DataFrame
 from recallhouse.functions.expressions import named
 from recallhouse.functions.units import MINUTE_MS
 from recallhouse.operators import history
-from recallhouse.operators.skew import HotGroups
-from recallhouse.plans.study_data import StudyData
-from recallhouse.schemas import NOTE_KEY, REPORT, STAGING
+from recallhouse.operators.keyed import stack
+from recallhouse.operators.skew import HotGroups, salted_join
+from recallhouse.plans.packing import EASE, packed, unpacked
+from recallhouse.plans.study_data import HotKeys, StudyData
+from recallhouse.schemas import CARD_KEY, NOTE_KEY, REPORT, STAGING
 
 # What a note's first answer is compared with. It is off the scale, so first answers stand out.
 EASE_BEFORE_FIRST = 10
 
+# A task can sort this many reviews in memory, by card and then by note.
+_REVIEWS_PER_TASK = 1_000_000
+
+_LABEL = ["note_id", "word", "language"]
+
 
 def minutes_between(earlier: str, later: str) -> str:
     """SQL for the whole minutes between two review ids plus one; 1 if there is no earlier one."""
     return f"(({later} - nvl({earlier}, {later})) div {MINUTE_MS} + 1)"
 
 
+def _packed_by_card(reviews: DataFrame) -> DataFrame:
+    return packed(reviews.withColumnRenamed("id", "review_id"), CARD_KEY)
+
+
+def _join_in_collections(reviews: DataFrame, cards: DataFrame, tasks: int) -> DataFrame:
+    """An inner join by card that leaves each collection in one task, and so each note too."""
+    labels = cards.selectExpr(*CARD_KEY, f"struct({', '.join(_LABEL)}) AS label")
+    both = stack([reviews, labels]).dropna(subset=CARD_KEY).repartition(tasks, "collection_id")
+    of_card = named(labels=f"collect_list(label) OVER (PARTITION BY {', '.join(CARD_KEY)})")
+    labelled = both.select("*", *of_card).where("label IS NULL")
+    return labelled.selectExpr(*reviews.columns, "inline(labels)")
+
+
 def _as_staged(reviews: DataFrame) -> DataFrame:
     return reviews.withColumnRenamed("id", "review_id").select(*STAGING)
 
@@ -30,26 +50,44 @@ def staging(data: StudyData) -> DataFrame:
 
 def report_without_staging(data: StudyData) -> DataFrame:
     """The report straight from the raw tables, for when the staging table is not wanted."""
-    reviews = data.join_by_card(data.card_notes(data.note_labels))
-    return learning_report(_as_staged(reviews), data.hot.notes)
+    cards = data.card_notes(data.note_labels)
+    reviews = salted_join(_packed_by_card(data.reviews), cards, CARD_KEY, data.hot.cards)
+    return with_progress(reviews, data.hot.notes, sort=True)
+
+
+def unordered_report(reviews: DataFrame, cards: DataFrame, hot: HotKeys) -> DataFrame:
+    """The report rows of some labelled cards, which must include all cards of their notes.
+
+    One shuffle serves both the join and the windows, except in oversized collections.
+    """
+    reviews, parts = _packed_by_card(reviews), []
+    if large := hot.finder.collections:
+        labelled = salted_join(large.only(reviews), large.only(cards), CARD_KEY, hot.cards)
+        parts.append(with_progress(labelled, hot.notes, sort=False))
+        reviews, cards = large.split(reviews)[1], large.split(cards)[1]
+    cores = reviews.sparkSession.sparkContext.defaultParallelism
+    tasks = max(hot.review_count // _REVIEWS_PER_TASK, cores)
+    labelled = _join_in_collections(reviews, cards, tasks)
+    return stack([*parts, with_progress(labelled, None, sort=False)])
 
 
 def learning_report(staged: DataFrame, hot_notes: HotGroups | None, sort: bool = True) -> DataFrame:
     """The report: every staged review that has a note, with its progress."""
-    return with_progress(staged.where("note_id IS NOT NULL"), hot_notes, sort)
+    reviews = packed(staged.where("note_id IS NOT NULL"), ["collection_id", *_LABEL])
+    return with_progress(reviews, hot_notes, sort)
 
 
 def with_progress(reviews: DataFrame, hot_notes: HotGroups | None, sort: bool) -> DataFrame:
-    """Add each staged review's place in its note's history, and how the answer changed along it.
+    """Add each packed review's place in its note's history, and how the answer changed along it.
 
     With ``sort``, rows come in order of collection, note and time.
     """
     features = {
         "total_note_reviews": history.group_size(),
         "review_rank_for_note": history.position(),
-        "first_ease": history.earliest("ease"),
+        "first_ease": history.earliest(EASE),
         "previous_id": history.previous("review_id"),
-        "previous_ease": history.previous("ease"),
+        "previous_ease": history.previous(EASE),
     }
     derived = {
         "review_rank_for_note_percentile": (
@@ -62,4 +100,4 @@ def with_progress(reviews: DataFrame, hot_notes: HotGroups | None, sort: bool) -
         "ease_difference_from_first": "ease - first_ease",
     }
     placed = history.with_history(reviews, NOTE_KEY, ["review_id"], features, hot_notes, sort)
-    return placed.select("*", *named(**derived)).select(*REPORT)
+    return unpacked(placed).select("*", *named(**derived)).select(*REPORT)

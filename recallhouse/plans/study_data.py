@@ -25,6 +25,10 @@ class HotKeys:
         self._reviews = reviews
         self._cards = cards
 
+    @cached_property
+    def review_count(self) -> int:
+        return self._reviews.count()
+
     @cached_property
     def finder(self) -> HotGroupFinder:
         owners = [table.select("collection_id") for table in (self._reviews, self._cards)]

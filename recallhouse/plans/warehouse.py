@@ -1,7 +1,7 @@
 """The warehouse: a folder with three raw tables, their cursors and the derived tables."""
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 from functools import partial
 
@@ -19,8 +19,10 @@ from recallhouse.schemas import (
     LOADED_DELIVERIES,
     NOTE_KEY,
     OVERSIZED,
+    RAW_REVIEW_DATE,
     REPORT,
     REVIEW_KEY,
+    REVIEWS,
     ROW_KEY,
     RUN_LOG,
     STAGING,
@@ -40,6 +42,11 @@ def stored_schema(entity: Entity) -> Schema:
     return {**entity.raw, "seq": "bigint"}
 
 
+def derived_columns(entity: Entity) -> Mapping[str, str]:
+    """SQL for the columns that a raw table works out on reading."""
+    return RAW_REVIEW_DATE if entity is REVIEWS else {}
+
+
 def with_lineage(rows: DataFrame) -> DataFrame:
     """Give rows that did not come with a feed a null ``seq``."""
     return rows if "seq" in rows.columns else rows.selectExpr("*", "bigint(NULL) AS seq")

@@ -178,6 +178,10 @@ _ANSWER = {
     "review_date": "timestamp",
 }
 
+# A review's date is its id as a timestamp, so stored tables work it out on reading.
+REVIEW_DATE = {"review_date": "timestamp_millis(review_id)"}
+RAW_REVIEW_DATE = {"review_date": "timestamp_millis(id)"}
+
 STAGING = {**_ANSWER, "note_id": "bigint", "word": "string", "language": "string"}
 
 REPORT = {

@@ -44,9 +44,9 @@ class Scratch(NewFolder):
         self.remove()
 
 
-def write_and_reread(rows: DataFrame, location: str) -> DataFrame:
+def write_and_reread(rows: DataFrame, location: str, **options: str) -> DataFrame:
     """Write a new Parquet folder and return its rows, which can be counted from the footers."""
-    rows.write.parquet(location)
+    rows.write.options(**options).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

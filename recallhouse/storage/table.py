@@ -6,7 +6,7 @@ running reader keeps the version that it started with.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 from io import BytesIO
@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from recallhouse.operators.key_set import KeySet
 from recallhouse.operators.keyed import latest
+from recallhouse.operators.skew import counted_join
 from recallhouse.schemas import Schema, ddl
 from recallhouse.storage.paths import NewFolder, SharedPath
-from recallhouse.storage.scratch import broadcast_if_few, write_and_reread
+from recallhouse.storage.scratch import materialize, write_and_reread
 
 _log = logging.getLogger(__name__)
 
@@ -31,6 +33,9 @@ FOLDED = "folded"  # changes that stand for all writes since the snapshot
 # Stored with every row: the number of the write that it came with.
 _VERSION = "_version"
 
+# Ids and times lie close together, and the second Parquet version stores just their differences.
+ENCODING = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 # Compaction is due after so many writes in all, or after so many since reading began to merge.
 _MOST_WRITES = 100
 _MOST_WRITES_MERGING = 8
@@ -71,6 +76,7 @@ class Table:
 
     An upsert writes its batch alone, and reading merges it in. Of two rows with equal keys the
     one written later wins, unless the other is higher in the ``precedence`` columns.
+    ``derived`` gives SQL for columns that follow from a row's others; they take no room on disk.
     """
 
     def __init__(
@@ -80,12 +86,21 @@ class Table:
         schema: Schema,
         key: Sequence[str],
         precedence: Sequence[str] = (),
+        derived: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.location = location
         self.schema = schema
         self.key = list(key)
         self.precedence = list(precedence)
+        self.derived = dict(derived or {})
+
+    def selection(self, columns: Schema) -> list[str]:
+        """SQL for some of the table's columns over its files."""
+        return [f"{self.derived.get(name, f'`{name}`')} AS `{name}`" for name in columns]
+
+    def _in_files(self, columns: Schema) -> Schema:
+        return {name: data_type for name, data_type in columns.items() if name not in self.derived}
 
     def _history(self) -> list[Commit]:
         markers = SharedPath(self.spark, f"{self.location}/commits").children()
@@ -135,12 +150,12 @@ class Table:
         versioned = {**self.schema, _VERSION: "int"}
         base = self._scan([commit for commit in commits if not commit.merges], versioned)
         rivals = self._scan(batches, versioned)
-        changed = broadcast_if_few(rivals.select(self.key), _row_count(batches))
+        changed, unchanged = KeySet(rivals.select(self.key), _row_count(batches)).split(base)
         if self.precedence:
-            rivals = rivals.unionByName(base.join(changed, self.key, "left_semi"))
+            rivals = rivals.unionByName(changed)
         if self.precedence or len(batches) > 1:
             rivals = latest(rivals, self.key, [*self.precedence, _VERSION])
-        return base.join(changed, self.key, "left_anti").unionByName(rivals).select(*self.schema)
+        return unchanged.unionByName(rivals).select(*self.schema)
 
     def scan(self, commits: Sequence[Commit]) -> DataFrame:
         """All rows of some writes, unmerged: a key comes once per write that holds it."""
@@ -149,7 +164,8 @@ class Table:
     def _scan(self, commits: Sequence[Commit], schema: Schema) -> DataFrame:
         folders = [f"{self.location}/data/{commit.folder}" for commit in commits if commit.rows]
         if folders:
-            return self.spark.read.schema(ddl(schema)).parquet(*folders)
+            rows = self.spark.read.schema(ddl(self._in_files(schema))).parquet(*folders)
+            return rows.selectExpr(*self.selection(schema)) if self.derived else rows
         nulls = [f"cast(NULL AS {data_type}) AS `{name}`" for name, data_type in schema.items()]
         return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
@@ -157,8 +173,8 @@ class Table:
         """Write rows, one per key, without showing them to readers yet."""
         commits = self.commits()
         version, folder = _next_version(commits), NewFolder(self.spark, f"{self.location}/data")
-        stamped = rows.select(*self.schema, F.lit(version).alias(_VERSION))
-        count = write_and_reread(stamped, folder.location).count()
+        stamped = rows.select(*self._in_files(self.schema), F.lit(version).alias(_VERSION))
+        count = write_and_reread(stamped, folder.location, **ENCODING).count()
         _OWN_FOLDERS[folder.name] = folder
         if count and not _row_count(commits):
             kind = SNAPSHOT
@@ -212,6 +228,42 @@ class Table:
         self.publish(self.stage(in_order, kind, self.label()))
 
 
+class GroupedTable(Table):
+    """A table whose upserts replace all stored rows of each ``group`` that they have a row of.
+
+    Reading settles which write holds each group, and leaves nearly all rows where they lie.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: Schema,
+        key: Sequence[str],
+        group: Sequence[str],
+        derived: Mapping[str, str] | None = None,
+    ):
+        super().__init__(spark, location, schema, key, derived=derived)
+        self.group = list(group)
+
+    def _merge(self, commits: Sequence[Commit]) -> DataFrame:
+        if not any(commit.merges for commit in commits):
+            return self.scan(commits)
+        rows = self._scan(commits, {**self.schema, _VERSION: "int"})
+        edition = [*self.group, _VERSION]
+        newest = F.expr(f"{_VERSION} = max({_VERSION}) OVER (PARTITION BY {', '.join(self.group)})")
+        sizes = rows.groupBy(edition).agg(F.count("*").alias("_rows"))
+        editions = materialize(sizes.withColumn("_newest", newest))
+        current, replaced = editions.where("_newest"), editions.where("NOT _newest")
+        outdated = KeySet(replaced.select(edition))
+        doubtful, kept = outdated.sift(rows)
+        if outdated.is_small:
+            return kept.select(*self.schema)
+        doubtful, _ = KeySet(current.select(edition)).sift(doubtful)
+        cleared = counted_join(doubtful, current, edition, "_rows")
+        return kept.select(*self.schema).union(cleared.select(*self.schema))
+
+
 def _in_force(history: Sequence[Commit]) -> list[Commit]:
     """The writes that no later one has replaced."""
     commits = []

@@ -8,15 +8,23 @@ from recallhouse.language.labeller import NoteLabeller
 from recallhouse.operators.keyed import stack
 from recallhouse.plans.conform import conform
 from recallhouse.plans.feeds import last_delivered
-from recallhouse.plans.impact import affected_cards, only_cards
+from recallhouse.plans.impact import affected_notes, of_notes
 from recallhouse.plans.load import Batches
-from recallhouse.plans.report import staging, with_progress
+from recallhouse.plans.report import unordered_report
 from recallhouse.plans.study_data import StudyData
-from recallhouse.plans.warehouse import stored_schema, with_lineage
-from recallhouse.schemas import ENTITIES, NOTE_KEY, REPORT, REVIEW_KEY, ROW_KEY, Entity
+from recallhouse.plans.warehouse import derived_columns, stored_schema, with_lineage
+from recallhouse.schemas import (
+    CARD_KEY,
+    ENTITIES,
+    NOTE_KEY,
+    REPORT,
+    REVIEW_DATE,
+    REVIEW_KEY,
+    ROW_KEY,
+    Entity,
+)
 from recallhouse.session import side_by_side
-from recallhouse.storage.scratch import materialize_lookup
-from recallhouse.storage.table import CHANGES, Table
+from recallhouse.storage.table import CHANGES, GroupedTable, Table
 from recallhouse.streaming.live_table import LiveTable
 
 # The scans of a batch that touches at most this many collections are told their ids. More of them
@@ -24,11 +32,6 @@ from recallhouse.streaming.live_table import LiveTable
 _LISTED_COLLECTIONS = 200
 
 
-def _report_rows(data: StudyData) -> DataFrame:
-    staged = staging(data)
-    return with_progress(staged, data.hot.finder.groups(staged, NOTE_KEY), sort=False)
-
-
 def _touched_collections(changed: StudyData) -> str:
     """A condition that all rows of the collections with a changed row meet."""
     touched = stack(rows.select("collection_id") for rows in changed.tables).distinct()
@@ -41,7 +44,7 @@ class LiveReport(LiveTable):
     """A batch rewrites the report rows of the notes that it affects, and no others.
 
     Raw files are sorted by collection, so their statistics let a batch skip other learners' rows.
-    Reviews that reach no note are stored too and hidden on reading, so no row is ever deleted.
+    A note that is left without reviews gets one blank row, which is hidden on reading.
     """
 
     inputs = ["revlog_feed", "cards_feed", "notes_feed"]
@@ -50,9 +53,19 @@ class LiveReport(LiveTable):
 
     def __init__(self, spark: SparkSession, location: str, labeller: NoteLabeller):
         super().__init__(spark, location)
+        self.table = GroupedTable(
+            spark, self.table.location, self.schema, self.key, NOTE_KEY, REVIEW_DATE
+        )
         self.labeller = labeller
         self.raw = {
-            e: Table(spark, f"{location}/raw_{e.name}", stored_schema(e), ROW_KEY, ["seq"])
+            e: Table(
+                spark,
+                f"{location}/raw_{e.name}",
+                stored_schema(e),
+                ROW_KEY,
+                ["seq"],
+                derived_columns(e),
+            )
             for e in ENTITIES
         }
 
@@ -67,7 +80,8 @@ class LiveReport(LiveTable):
 
         side_by_side(self.spark, store_copy, ENTITIES)
         data = StudyData(*[table.read() for table in self.raw.values()])
-        self.table.replace(_report_rows(data))
+        cards = data.card_notes(data.note_labels)
+        self.table.replace(unordered_report(data.reviews, cards, data.hot))
 
     def updates(self, reviews: DataFrame, cards: DataFrame, notes: DataFrame) -> DataFrame:
         # One query reads all three streams, so that the tables have a single writer.
@@ -92,8 +106,12 @@ class LiveReport(LiveTable):
         touched, tables = _touched_collections(changed), self.raw.values()
         versions = StudyData(*[table.scan(table.commits()).where(touched) for table in tables])
         current = StudyData(*[table.read().where(touched) for table in tables], within=versions)
-        cards = materialize_lookup(affected_cards(changed, versions, current))
-        self.table.upsert(_report_rows(only_cards(current, cards)), reduced=True)
+        notes = affected_notes(changed, versions)
+        reviews, cards = of_notes(current, notes)
+        reviewed = cards.join(reviews.select(CARD_KEY).distinct(), CARD_KEY).select(NOTE_KEY)
+        blanks = notes.join(reviewed.distinct(), NOTE_KEY, "left_anti")
+        rows = unordered_report(reviews, cards, versions.hot)
+        self.table.upsert(stack([rows, blanks]), reduced=True)
 
     def read(self) -> DataFrame:
-        return self.table.read().where("note_id IS NOT NULL")
+        return self.table.read().where("total_note_reviews IS NOT NULL")

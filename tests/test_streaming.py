@@ -138,3 +138,29 @@ def test_the_live_report_is_right_after_many_batches_and_a_compaction(spark, odd
     assert all(table.unused_folders() for table in (job.table, *job.raw.values()))
     expected = duck(odd_folder, plain_sql.statement("stream_report_refresh"))
     assert_same_table(job.read().toArrow(), expected)
+
+
+@pytest.fixture
+def small_report(spark, inbox):
+    report = inbox(LiveReport, LABELLER)
+    seed = [
+        [review(1, 1), review(2, 2)],
+        [card(1, 1), card(2, 2)],
+        [note(1, "gatto", ""), note(2, "kot", "")],
+    ]
+    report.job.seed({e: frame(spark, e.source, given) for e, given in zip(ENTITIES, seed)})
+    return report
+
+
+def test_changes_that_the_report_does_not_show_rewrite_none_of_it(small_report):
+    before = small_report.job.table.commits()
+    small_report.deliver(
+        cards_feed=[delivered(1, 2, card(1, 1, mod=200, reps=7))],
+        notes_feed=[delivered(1, 2, note(2, "kot", "cat", mod=200))],
+    )
+    assert small_report.job.table.commits() == before
+
+
+def test_a_note_that_loses_its_last_review_leaves_the_live_report(small_report):
+    stored = small_report.deliver(cards_feed=[delivered(1, 2, card(1, None))])
+    assert rows(stored, "review_id", "word") == [(2, "kot")]
