@@ -1,14 +1,15 @@
 """What a merge of new rows does to the learning report."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from recallhouse.functions.expressions import named
-from recallhouse.operators.keyed import differences, merge
-from recallhouse.plans.impact import affected_cards, only_cards
-from recallhouse.plans.report import learning_report, staging
+from recallhouse.operators.key_set import KeySet
+from recallhouse.operators.keyed import differences, stack
+from recallhouse.plans.impact import affected_notes, of_notes
+from recallhouse.plans.report import unordered_report
 from recallhouse.plans.study_data import StudyData
 from recallhouse.schemas import REVIEW_KEY, ROW_KEY
-from recallhouse.storage.scratch import materialize_lookup
 
 # The report's columns by what they describe. The others follow from these.
 ASPECTS = {
@@ -40,18 +41,27 @@ def report_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _both_versions(target: DataFrame, batch: DataFrame) -> DataFrame:
+    parts = (target, batch.select(target.columns))
+    return stack(rows.withColumn("seq", F.lit(seq)) for seq, rows in enumerate(parts))
+
+
+def _merged(target: DataFrame, batch: DataFrame) -> DataFrame:
+    _, unchanged = KeySet(batch.select(ROW_KEY)).split(target)
+    return unchanged.unionByName(batch.select(target.columns))
+
+
 def changes_by_merge(stored: StudyData, batch: StudyData) -> DataFrame:
     """The report rows that upserting ``batch`` into ``stored`` adds, removes or rewrites.
 
     Both reports are built for the affected notes only.
     """
-    pairs = list(zip(stored.tables, batch.tables))
-    versions = StudyData(*[target.union(rows.select(target.columns)) for target, rows in pairs])
+    versions = StudyData(*map(_both_versions, stored.tables, batch.tables))
     before = StudyData(*stored.tables, within=versions)
-    after = StudyData(*[merge(target, rows, ROW_KEY) for target, rows in pairs], within=versions)
-    cards = materialize_lookup(affected_cards(batch, versions, after))
+    after = StudyData(*map(_merged, stored.tables, batch.tables), within=versions)
+    notes = affected_notes(batch, versions)
 
     def report_of(data: StudyData) -> DataFrame:
-        return learning_report(staging(only_cards(data, cards)), data.hot.notes, sort=False)
+        return unordered_report(*of_notes(data, notes), data.hot)
 
     return report_differences(report_of(before), report_of(after))

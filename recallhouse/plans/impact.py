@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from recallhouse.functions.expressions import named
 from recallhouse.operators.key_set import KeySet
 from recallhouse.operators.keyed import stack
-from recallhouse.operators.skew import salted_join
 from recallhouse.plans.study_data import StudyData
 from recallhouse.schemas import CARD_KEY, NOTE_KEY, ROW_KEY
 from recallhouse.storage.scratch import materialize
@@ -48,25 +47,3 @@ def of_notes(data: StudyData, notes: DataFrame) -> tuple[DataFrame, DataFrame]:
     links, labels = wanted.sift(data.card_links)[0], wanted.split(data.note_labels)[0]
     cards = materialize(data.join_by_note(links, labels))
     return KeySet(cards.select(CARD_KEY)).sift(data.reviews)[0], cards
-
-
-def affected_cards(changed: StudyData, versions: StudyData, current: StudyData) -> DataFrame:
-    """The cards whose reviews may have other report rows after a change than before.
-
-    ``versions`` holds every row both as it was and as it is; older versions do no harm. With a
-    card come all others of its note, so the report of just these cards' reviews is exact for them.
-    """
-    answered = versions.reviews.join(changed.reviews, ROW_KEY, "left_semi")
-    touched = answered.select(CARD_KEY).union(changed.card_links.select(CARD_KEY)).distinct()
-    their_notes = versions.card_links.join(touched, CARD_KEY, "left_semi").select(NOTE_KEY)
-    notes = their_notes.union(changed.note_ids).distinct()
-    siblings = current.join_by_note(current.card_links, notes, "left_semi")
-    return siblings.select(CARD_KEY).union(touched).distinct()
-
-
-def only_cards(data: StudyData, cards: DataFrame) -> StudyData:
-    """``data`` with the reviews of just these cards; a null card stands for reviews without one."""
-    # Inside a struct, null equals null.
-    reviews, cards = (r.selectExpr("*", "struct(card_id) AS card") for r in (data.reviews, cards))
-    wanted = salted_join(reviews, cards, ["collection_id", "card"], data.hot.cards, "left_semi")
-    return StudyData(wanted.drop("card"), data.cards, data.notes, within=data)
