@@ -21,6 +21,7 @@ from recallhouse.schemas import (
     OVERSIZED,
     RAW_REVIEW_DATE,
     REPORT,
+    REVIEW_DATE,
     REVIEW_KEY,
     REVIEWS,
     ROW_KEY,
@@ -60,11 +61,16 @@ class Warehouse:
         self.location = location
         self.tables: list[Table] = []
 
-        def table(name: str, schema: Schema, key: list[str]) -> Table:
-            self.tables.append(Table(spark, f"{location}/{name}", schema, key))
+        def table(
+            name: str, schema: Schema, key: list[str], derived: Mapping[str, str] | None = None
+        ) -> Table:
+            self.tables.append(Table(spark, f"{location}/{name}", schema, key, derived=derived))
             return self.tables[-1]
 
-        self.raw = {e: table(f"raw_{e.name}", stored_schema(e), ROW_KEY) for e in ENTITIES}
+        self.raw = {
+            e: table(f"raw_{e.name}", stored_schema(e), ROW_KEY, derived_columns(e))
+            for e in ENTITIES
+        }
         # The cursor table is kept in one part per raw table, so that each is saved on its own,
         # and one for rows under other names, which belong to other loaders.
         self.cursors = {e: table(f"cursors/{e.name}", CURSORS, CURSOR_KEY) for e in ENTITIES}
@@ -78,8 +84,8 @@ class Warehouse:
         self.deliveries = table("loaded_deliveries", LOADED_DELIVERIES, ["export", "batch_date"])
         self.run_log = table("run_log", RUN_LOG, ["run_no", "table_name"])
         self.file_log = table("file_log", FILE_LOG, ["file_id"])
-        self.staging = table("staged_reviews", STAGING, REVIEW_KEY)
-        self.report = table("review_report", REPORT, REVIEW_KEY)
+        self.staging = table("staged_reviews", STAGING, REVIEW_KEY, REVIEW_DATE)
+        self.report = table("review_report", REPORT, REVIEW_KEY, REVIEW_DATE)
 
     def exists(self) -> bool:
         return any(table.commits() for table in self.raw.values())

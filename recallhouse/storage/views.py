@@ -9,11 +9,12 @@ from recallhouse.storage.table import Commit, Table
 def create_view(table: Table, name: str, columns: Schema) -> None:
     """Point a view at the current rows of a table that has no ``precedence``."""
     shown = ", ".join(f"`{column}`" for column in columns)
+    from_files = ", ".join(table.selection(columns))
 
     def rows_of(commits: Sequence[Commit]) -> str:
         nulls = ", ".join(f"cast(NULL AS {kind}) AS `{column}`" for column, kind in columns.items())
         parts = [
-            f"SELECT {shown}, {commit.version} AS _version"
+            f"SELECT {from_files}, {commit.version} AS _version"
             f" FROM parquet.`{table.location}/data/{commit.folder}`"
             for commit in commits
             if commit.rows
