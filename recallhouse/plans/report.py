@@ -38,14 +38,11 @@ def _join_in_collections(reviews: DataFrame, cards: DataFrame, tasks: int) -> Da
     return labelled.selectExpr(*reviews.columns, "inline(labels)")
 
 
-def _as_staged(reviews: DataFrame) -> DataFrame:
-    return reviews.withColumnRenamed("id", "review_id").select(*STAGING)
-
-
 def staging(data: StudyData) -> DataFrame:
     """Every review with its note, word and language; those are null if card or note is missing."""
     cards = data.join_by_note(data.card_links, data.note_labels)
-    return _as_staged(data.join_by_card(cards, "left"))
+    reviews = salted_join(_packed_by_card(data.reviews), cards, CARD_KEY, data.hot.cards, "left")
+    return unpacked(reviews).select(*STAGING)
 
 
 def report_without_staging(data: StudyData) -> DataFrame:

@@ -1,7 +1,10 @@
+import re
 from itertools import product
 
 from recallhouse.plans.conform import conform_reviews
+from recallhouse.plans.inputs import read_study_data
 from recallhouse.plans.packing import packed, unpacked
+from recallhouse.plans.report import staging
 from tests.comparing import assert_same_table
 from tests.samples import T, frame, review
 
@@ -15,3 +18,12 @@ def test_packing_keeps_every_value_at_and_beyond_its_limits(spark):
     reviews = conform_reviews(frame(spark, "revlog", given)).withColumnRenamed("id", "review_id")
     restored = unpacked(packed(reviews, ["collection_id", "card_id", "lastivl"]))
     assert_same_table(restored.select(reviews.columns).toArrow(), reviews.toArrow())
+
+
+def test_reviews_are_packed_when_they_meet_their_cards(spark, odd_folder, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    staging(read_study_data(spark, odd_folder)).explain("formatted")
+    plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert "collection_id, card_id, _odd_answer, _answer, review_id" in shuffled
+    assert not any("review_date" in columns for columns in shuffled)
