@@ -17,6 +17,8 @@ from recallhouse.operators.skew import salted_join
 from recallhouse.plans.report import minutes_between
 from recallhouse.plans.study_data import StudyData
 from recallhouse.schemas import REVIEW_KEY
+from recallhouse.session import temporarily
+from recallhouse.settings import TRAINING_TASK_ROWS
 from recallhouse.storage.scratch import materialize
 
 DAY_KEY = ["collection_id", "day"]
@@ -104,8 +106,12 @@ def _fit_log_odds(training: DataFrame) -> str:
 def predictions(data: StudyData, train_until: datetime) -> DataFrame:
     """Fit a logistic regression to the examples before an instant, and score all later ones."""
     is_earlier = f"review_id < {int(train_until.timestamp() * 1000)}"
-    rows = materialize(examples(data))
-    log_odds = _fit_log_odds(rows.where(is_earlier))
+    spark = data.reviews.sparkSession
+    # The fit holds examples at many times their stored size, so each task takes one small file.
+    rows = materialize(examples(data), maxRecordsPerFile=str(TRAINING_TASK_ROWS.of(spark)))
+    tasks = max(len(rows.inputFiles()), spark.sparkContext.defaultParallelism)
+    with temporarily(spark, {"spark.sql.files.minPartitionNum": tasks}):
+        log_odds = _fit_log_odds(rows.where(is_earlier))
     bounded = f"least(greatest({log_odds}, -{_MOST_LOG_ODDS}), {_MOST_LOG_ODDS})"
     return rows.where(f"NOT {is_earlier}").selectExpr(
         *REVIEW_KEY, "note_id", "recalled", f"1 / (1 + exp(-{bounded})) AS probability"

@@ -50,10 +50,10 @@ def write_and_reread(rows: DataFrame, location: str, **options: str) -> DataFram
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, for results that are used several times."""
     scratch = _ENCLOSING.get() or Scratch(rows.sparkSession)
-    return write_and_reread(rows, f"{scratch.location}/{uuid.uuid4().hex}")
+    return write_and_reread(rows, f"{scratch.location}/{uuid.uuid4().hex}", **options)
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:

@@ -7,12 +7,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
 
 from recallhouse import plain_sql
 from recallhouse.models import queries
 from recallhouse.models.recall import examples
 from recallhouse.plans.inputs import read_study_data
-from recallhouse.settings import HOT_GROUP_ROWS
+from recallhouse.settings import HOT_GROUP_ROWS, TRAINING_TASK_ROWS
 from tests.comparing import assert_same_table, duck, rows
 from tests.samples import (
     AS_IF_HUGE,
@@ -142,6 +144,27 @@ def test_a_prediction_knows_nothing_of_its_own_answer_or_of_later_ones(spark, tm
     assert {key: altered[key] for key in so_far} == pytest.approx(so_far)
 
 
+def test_the_recall_fit_deals_all_examples_out_in_bounded_tasks(
+    spark, odd_folder, configure, monkeypatch
+):
+    sizes, fit = [], LogisticRegression.fit
+
+    def counted_fit(estimator, points):
+        tasks = points.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        sizes.append([task["count"] for task in tasks.collect()])
+        return fit(estimator, points)
+
+    def predictions():
+        scored = queries.predict_recall(spark, odd_folder, train_until=instant(T + 20 * DAY))
+        return {(row.review_id, row.collection_id): row.probability for row in scored.collect()}
+
+    monkeypatch.setattr(LogisticRegression, "fit", counted_fit)
+    whole = predictions()
+    configure({TRAINING_TASK_ROWS.key: sum(sizes[0]) // 8})
+    assert predictions() == pytest.approx(whole)
+    assert sum(sizes[1]) == sum(sizes[0]) and max(sizes[1]) < sum(sizes[0]) / 3
+
+
 def test_recall_features_are_the_same_with_split_groups(spark, odd_folder, configure):
     whole = examples(read_study_data(spark, odd_folder)).toArrow()
     configure(AS_IF_HUGE)
