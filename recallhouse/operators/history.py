@@ -109,12 +109,13 @@ def with_history(
     features: Mapping[str, Feature],
     hot: HotGroups | None,
     sort: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add one column per feature, computed per ``key`` along ``order``.
 
     ``order`` starts with a time in epoch milliseconds and has no ties within a group. ``hot`` marks
     the groups to slice. With ``sort``, the result is ordered by key and time across partitions,
-    by the same shuffle that serves the window.
+    by the same shuffle that serves the window. Spark chooses their number unless ``tasks`` does.
     """
     if hot is None:
         partition = list(key)
@@ -132,7 +133,9 @@ def with_history(
         sliced = materialize(large.withColumn("_slice", period_number(order[0], SLICE_MS)))
         carried = sliced.join(_carries(sliced, key, order, features), partition, "left")
         prepared = stack([carried, small.withColumn("_slice", F.lit(_WHOLE))])
-    if sort:
+    if sort and tasks:
+        prepared = prepared.repartitionByRange(tasks, *partition)
+    elif sort:
         prepared = prepared.repartitionByRange(*partition)
     return prepared.select(*rows.columns, *named(**columns))
 

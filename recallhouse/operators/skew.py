@@ -124,22 +124,30 @@ def salted_join(
     key: Sequence[str],
     hot: HotGroups | None,
     how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
     """A many-to-one inner, left, semi or anti join that spreads each ``hot`` key over many tasks.
 
     Adaptive execution would not do: it splits a skewed join only if both sides are shuffled for
     it, nothing after it relies on its partitioning, and there are many partitions. The salt is a
     hash of the row's values, so a retried task sends every row the same way.
+    With ``tasks``, both sides are shuffled into exactly so many.
     """
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if tasks:
+            left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
+        return left.join(right, on, how)
+
     if hot is None:
-        return rows.join(lookup, list(key), how)
+        return join(rows, lookup, list(key))
     # Hashing every column would keep Spark from pruning those that nothing else needs.
     telling = ["id"] if "id" in rows.columns and "id" not in key else rows.columns
     salt = F.pmod(F.hash(*telling), F.col("_pieces"))
     every_salt = F.expr("explode(sequence(0, _pieces - 1))")
     rows = hot.mark(rows).withColumn("_salt", salt).drop("_pieces")
     lookup = hot.mark(lookup).withColumn("_salt", every_salt).drop("_pieces")
-    return rows.join(lookup, [*key, "_salt"], how).drop("_salt")
+    return join(rows, lookup, [*key, "_salt"]).drop("_salt")
 
 
 def counted_join(rows: DataFrame, groups: DataFrame, key: Sequence[str], size: str) -> DataFrame:

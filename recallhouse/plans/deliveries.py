@@ -29,13 +29,14 @@ def few_rows(table: Table, rows: list[tuple]) -> DataFrame:
 class NewDeliveries:
     """The ``full_copies`` and days of ``feeds`` that are not ``loaded``, and their ``rows``."""
 
-    def __init__(self, exports: Exports, loaded: Table):
+    def __init__(self, exports: Exports, loaded: Table, with_feeds: bool = True):
         self._exports, self._table = exports, loaded
         self._loaded = {(export, day): sign for export, day, sign in loaded.read().collect()}
         self._found: dict[tuple[str, date | None], str] = {}
         self.full_copies: dict[Entity, DataFrame] = {}
         self.feeds: dict[Entity, DataFrame] = {}
-        searches = [partial(look, e) for look in (self._copy, self._days) for e in ENTITIES]
+        looks = (self._copy, self._days) if with_feeds else (self._copy,)
+        searches = [partial(look, e) for look in looks for e in ENTITIES]
         self.rows: Counter[Entity] = sum(map(Counter, at_once(exports.spark, *searches)), Counter())
 
     def _is_new(self, export: str, day: date | None, signature: str) -> bool:

@@ -43,17 +43,22 @@ def _stored_rows(warehouse: Warehouse) -> Counts:
 
 
 def refresh(
-    spark: SparkSession, source: str, location: str, labeller: NoteLabeller | None = None
+    spark: SparkSession,
+    source: str,
+    location: str,
+    labeller: NoteLabeller | None = None,
+    with_feeds: bool = True,
 ) -> Warehouse:
     """Bring the warehouse at ``location`` up to date with the exports in ``source``.
 
     A source may have no feeds and export fresh full copies instead. What the run did with each
-    table's rows is added to ``warehouse.run_log``.
+    table's rows is added to ``warehouse.run_log``. With ``with_feeds`` off, the run takes the full
+    copies alone and leaves the feeds for a later one.
     """
     exports, warehouse = Exports(spark, source), Warehouse(spark, location)
     with Scratch(spark):
         warehouse.create()
-        new = NewDeliveries(exports, warehouse.deliveries)
+        new = NewDeliveries(exports, warehouse.deliveries, with_feeds)
         before, taken = _stored_rows(warehouse), Counter()
         if new.full_copies or new.feeds:
             labeller = labeller or ready_made_labeller(exports)

@@ -1,6 +1,9 @@
 """The two derived tables: the staging table and the learning report."""
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from recallhouse.functions.expressions import named
 from recallhouse.functions.units import MINUTE_MS
@@ -10,13 +13,11 @@ from recallhouse.operators.skew import HotGroups, salted_join
 from recallhouse.plans.packing import EASE, packed, unpacked
 from recallhouse.plans.study_data import HotKeys, StudyData
 from recallhouse.schemas import CARD_KEY, NOTE_KEY, REPORT, STAGING
+from recallhouse.settings import BROADCAST_ROWS, SORTING_TASK_ROWS
 
 # What a note's first answer is compared with. It is off the scale, so first answers stand out.
 EASE_BEFORE_FIRST = 10
 
-# A task can sort this many reviews in memory, by card and then by note.
-_REVIEWS_PER_TASK = 1_000_000
-
 _LABEL = ["note_id", "word", "language"]
 
 
@@ -29,27 +30,60 @@ def _packed_by_card(reviews: DataFrame) -> DataFrame:
     return packed(reviews.withColumnRenamed("id", "review_id"), CARD_KEY)
 
 
-def _join_in_collections(reviews: DataFrame, cards: DataFrame, tasks: int) -> DataFrame:
-    """An inner join by card that leaves each collection in one task, and so each note too."""
-    labels = cards.selectExpr(*CARD_KEY, f"struct({', '.join(_LABEL)}) AS label")
-    both = stack([reviews, labels]).dropna(subset=CARD_KEY).repartition(tasks, "collection_id")
+def _sorting_tasks(reviews: DataFrame, count: int | None = None) -> int:
+    """Enough tasks to sort some reviews in memory. Their ``count`` is known or cheap.
+
+    Spark goes by compressed bytes and a fixed number of partitions, so its tasks grow and spill.
+    """
+    spark, count = reviews.sparkSession, reviews.count() if count is None else count
+    needed = math.ceil(count / SORTING_TASK_ROWS.of(spark))
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
+def _labels(cards: DataFrame) -> DataFrame:
+    label = f"struct({', '.join(_LABEL)}) AS label"
+    return cards.dropna(subset=CARD_KEY).selectExpr(*CARD_KEY, label)
+
+
+def _join_in_collections(both: DataFrame, outer: bool = False) -> DataFrame:
+    """Join reviews and ``_labels`` by card, with no shuffle if ``both`` are dealt by collection.
+
+    With ``outer``, reviews without a card stay and get null labels.
+    """
     of_card = named(labels=f"collect_list(label) OVER (PARTITION BY {', '.join(CARD_KEY)})")
     labelled = both.select("*", *of_card).where("label IS NULL")
-    return labelled.selectExpr(*reviews.columns, "inline(labels)")
+    each_label = F.inline_outer("labels") if outer else F.inline("labels")
+    return labelled.select(*both.drop("label").columns, each_label)
 
 
 def staging(data: StudyData) -> DataFrame:
-    """Every review with its note, word and language; those are null if card or note is missing."""
-    cards = data.join_by_note(data.card_links, data.note_labels)
-    reviews = salted_join(_packed_by_card(data.reviews), cards, CARD_KEY, data.hot.cards, "left")
-    return unpacked(reviews).select(*STAGING)
+    """Every review with its note, word and language; those are null if card or note is missing.
+
+    Unless a collection is oversized its reviews stay together, where they compress best.
+    """
+    cards, hot = data.join_by_note(data.card_links, data.note_labels), data.hot
+    reviews, parts = _packed_by_card(data.reviews), []
+    if large := hot.finder.collections:
+        own = large.only(reviews)
+        tasks = _sorting_tasks(own)
+        parts.append(salted_join(own, large.only(cards), CARD_KEY, hot.cards, "left", tasks))
+        reviews, cards = large.split(reviews)[1], large.split(cards)[1]
+    tasks = _sorting_tasks(reviews, hot.review_count)
+    # A union keeps the partitioning that its sides share, so each is shuffled before it is padded.
+    both = stack(side.repartition(tasks, "collection_id") for side in (reviews, _labels(cards)))
+    parts.append(_join_in_collections(both, outer=True))
+    return unpacked(stack(parts)).select(*STAGING)
 
 
 def report_without_staging(data: StudyData) -> DataFrame:
     """The report straight from the raw tables, for when the staging table is not wanted."""
     cards = data.card_notes(data.note_labels)
-    reviews = salted_join(_packed_by_card(data.reviews), cards, CARD_KEY, data.hot.cards)
-    return with_progress(reviews, data.hot.notes, sort=True)
+    reviews = _packed_by_card(data.reviews)
+    tasks = _sorting_tasks(reviews, data.hot.review_count)
+    # Spark may broadcast few cards, which spares the reviews this shuffle.
+    few = cards.count() <= BROADCAST_ROWS.of(cards.sparkSession)
+    labelled = salted_join(reviews, cards, CARD_KEY, data.hot.cards, tasks=None if few else tasks)
+    return with_progress(labelled, data.hot.notes, sort=True, tasks=tasks)
 
 
 def unordered_report(reviews: DataFrame, cards: DataFrame, hot: HotKeys) -> DataFrame:
@@ -62,22 +96,24 @@ def unordered_report(reviews: DataFrame, cards: DataFrame, hot: HotKeys) -> Data
         labelled = salted_join(large.only(reviews), large.only(cards), CARD_KEY, hot.cards)
         parts.append(with_progress(labelled, hot.notes, sort=False))
         reviews, cards = large.split(reviews)[1], large.split(cards)[1]
-    cores = reviews.sparkSession.sparkContext.defaultParallelism
-    tasks = max(hot.review_count // _REVIEWS_PER_TASK, cores)
-    labelled = _join_in_collections(reviews, cards, tasks)
+    both = stack([reviews.dropna(subset=CARD_KEY), _labels(cards)])
+    tasks = _sorting_tasks(reviews, hot.review_count)
+    labelled = _join_in_collections(both.repartition(tasks, "collection_id"))
     return stack([*parts, with_progress(labelled, None, sort=False)])
 
 
 def learning_report(staged: DataFrame, hot_notes: HotGroups | None, sort: bool = True) -> DataFrame:
     """The report: every staged review that has a note, with its progress."""
     reviews = packed(staged.where("note_id IS NOT NULL"), ["collection_id", *_LABEL])
-    return with_progress(reviews, hot_notes, sort)
+    return with_progress(reviews, hot_notes, sort, _sorting_tasks(staged) if sort else None)
 
 
-def with_progress(reviews: DataFrame, hot_notes: HotGroups | None, sort: bool) -> DataFrame:
+def with_progress(
+    reviews: DataFrame, hot_notes: HotGroups | None, sort: bool, tasks: int | None = None
+) -> DataFrame:
     """Add each packed review's place in its note's history, and how the answer changed along it.
 
-    With ``sort``, rows come in order of collection, note and time.
+    With ``sort``, rows come in order of collection, note and time, from so many ``tasks``.
     """
     features = {
         "total_note_reviews": history.group_size(),
@@ -96,5 +132,7 @@ def with_progress(reviews: DataFrame, hot_notes: HotGroups | None, sort: bool) -
         ),
         "ease_difference_from_first": "ease - first_ease",
     }
-    placed = history.with_history(reviews, NOTE_KEY, ["review_id"], features, hot_notes, sort)
+    placed = history.with_history(
+        reviews, NOTE_KEY, ["review_id"], features, hot_notes, sort, tasks
+    )
     return unpacked(placed).select("*", *named(**derived)).select(*REPORT)

@@ -25,6 +25,9 @@ LISTED_HOT_GROUPS = Limit("spark.recallhouse.listedHotGroups", 1_000)
 # A counted table of a few numeric columns is broadcast up to this many rows, and shuffled beyond.
 BROADCAST_ROWS = Limit("spark.recallhouse.broadcastRows", 1_000_000)
 
+# The derived tables are built in tasks of about this many reviews at most, which sort in memory.
+SORTING_TASK_ROWS = Limit("spark.recallhouse.sortingTaskRows", 1_000_000)
+
 # A model's training examples are dealt out so that a task holds about this many at most.
 TRAINING_TASK_ROWS = Limit("spark.recallhouse.trainingTaskRows", 250_000)
 

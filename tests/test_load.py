@@ -129,6 +129,17 @@ def test_a_refresh_finds_what_is_new_and_finishes_a_stopped_rebuild(spark, tmp_p
     assert rows(read, "run_no", "table_name", "rows_read", "inserted") == [(2, "revlog", 3, 2)]
 
 
+def test_a_refresh_without_feeds_leaves_them_for_the_next(spark, tmp_path):
+    source = write_exports(tmp_path / "source", **FULL_COPY, **FEEDS)
+    location = str(tmp_path / "warehouse")
+    refresh(spark, source, location, LABELLER, with_feeds=False)
+    log = refresh(spark, source, location, LABELLER).run_log.read()
+    assert rows(log, "run_no", "table_name", "rows_read", "report_rows") == [
+        *((1, name, len(FULL_COPY[name]), 5) for name in sorted(FULL_COPY)),
+        *((2, name, len(CHANGES[name]), 6) for name in sorted(CHANGES)),
+    ]
+
+
 def test_a_failed_load_raises_and_changes_nothing(spark, tmp_path):
     location = str(tmp_path / "warehouse")
     warehouse = refresh(spark, write_exports(tmp_path / "first", **FULL_COPY), location, LABELLER)
