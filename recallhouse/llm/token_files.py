@@ -17,6 +17,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -84,14 +85,18 @@ def _byte_level_breaks(definition: dict) -> np.ndarray | None:
 
 
 class TextEncoder:
-    """The ids that the ``tokenizers`` library gives whole texts, with no special tokens added."""
-
-    def __init__(self, definition: str):
-        # A task has one core, and each further thread would keep memory of its own.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    """The ids that the ``tokenizers`` library gives whole texts, with no special tokens added.
+
+    For use in tasks, make it beforehand and pass ``spark``. The tokenizer is then broadcast, so
+    a worker loads it once for all its tasks. The library does not free the word cache of a
+    discarded tokenizer, so loading one in each task would make the workers grow without end.
+    """
+
+    def __init__(self, definition: str, spark: SparkSession | None = None):
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._held = spark.sparkContext.broadcast(tokenizer) if spark else tokenizer
         parsed = json.loads(definition)
         self._breaks = _byte_level_breaks(parsed)
         if self._breaks is not None:
@@ -99,8 +104,14 @@ class TextEncoder:
             sizes |= {each["id"]: len(each["content"].encode()) for each in parsed["added_tokens"]}
             self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
+    @property
+    def _tokenizer(self) -> Tokenizer:
+        return self._held.value if isinstance(self._held, Broadcast) else self._held
+
     def encode(self, texts: pa.Array) -> Iterator[Ragged]:
         """The ids of the texts in their order, a slice of them at a time."""
+        # A task has one core, and each further thread would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for batch in text_slices(texts, TOKENIZER_BATCH_BYTES):
             slices = text_slices(batch)
             if self._breaks is None:
@@ -140,12 +151,12 @@ class TokenFolder:
         ids come first, rows with equal ids are ordered by text, and every repeat is stored. An
         empty table gives a folder without rows.
         """
-        definition = Path(tokenizer_path).read_text(encoding="utf-8")
+        encoder = TextEncoder(Path(tokenizer_path).read_text(encoding="utf-8"), self.spark)
 
         def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoder, written = None, 0
+            written = 0
             for batch in batches:
-                encoder, first = encoder or TextEncoder(definition), 0
+                first = 0
                 for ids, bounds in encoder.encode(batch["text"]):
                     ended = Ragged(
                         np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))

@@ -1,4 +1,6 @@
+import os
 import struct
+import uuid
 import zlib
 from pathlib import Path
 
@@ -9,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from recallhouse.llm import queries
+from recallhouse.llm import queries, token_files
 from recallhouse.llm.corpus import tokenizer_file
 from recallhouse.llm.token_files import Layout, TextEncoder, TokenFolder
 from tests.comparing import rows
@@ -85,3 +87,29 @@ def test_an_empty_table_gives_an_empty_folder(spark, tmp_path):
     folder = TokenFolder(spark, f"{tmp_path}/tokens")
     folder.write(documents(spark, []), PATH, 2)
     assert folder.read().count() == folder.read_range(0, 9).count() == 0
+
+
+def test_a_worker_loads_one_tokenizer_for_all_its_tasks(
+    spark, tmp_path, library_ids, configure, monkeypatch
+):
+    tasks = 8 * spark.sparkContext.defaultParallelism
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": tasks})
+    uses = tmp_path / "uses"
+
+    class NotingEncoder(TextEncoder):
+        def encode(self, texts):
+            yield from super().encode(texts)
+            mark = vars(self._tokenizer).setdefault("mark", uuid.uuid4().hex)
+            with uses.open("a") as file:
+                file.write(f"{os.getpid()} {mark}\n")
+
+    monkeypatch.setattr(token_files, "TextEncoder", NotingEncoder)
+    docs = [(n, prose(n, 20)) for n in range(2 * tasks)]
+    folder = TokenFolder(spark, f"{tmp_path}/tokens")
+    folder.write(documents(spark, docs), PATH, 2)
+
+    workers, tokenizers = zip(*map(str.split, uses.read_text().splitlines()))
+    assert len(set(tokenizers)) == len(set(workers)) < len(workers)
+    stored = rows(folder.read(), "doc_id", "token_ids")
+    assert stored == [(n, library_ids(text) + [2]) for n, text in docs]
