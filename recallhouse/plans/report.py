Stop rescanning whole tables for the live report

Symptom: stream_report_refresh read all raw reviews seven times per micro-batch, and the whole stored report twice to return it.
Evidence: On 0.5 million reviews it read 17,970,272 rows in 191 scans. The merge of the raw reviews ran again for each step that used it, and hot keys were sought among all reviews. On 5.2 million reviews it passed 1,500 MB of driver memory in the second of three batches, after 119.8 million rows.
Fix: A batch picks its affected reviews once and works on those. Merging skips stored rows that cannot win, and outdated report rows are found from the later writes alone. The sorts keep their number of tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4326 -> 3204 s, shuffle 4.14 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 18.04 -> 11.63 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 16684 -> 11671 s, shuffle 28.28 -> 25.57 GB, spill 4.28 -> 3.88 GB, read 181.57 -> 79.98 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 747 -> 839 MB; with hot keys, at 1 GB of input CPU 3632 -> 2919 s, shuffle 3.89 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 17.87 -> 10.94 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -86,10 +86,13 @@ def report_without_staging(data: StudyData) -> DataFrame:
     return with_progress(labelled, data.hot.notes, sort=True, tasks=tasks)
 
 
-def unordered_report(reviews: DataFrame, cards: DataFrame, hot: HotKeys) -> DataFrame:
+def unordered_report(
+    reviews: DataFrame, cards: DataFrame, hot: HotKeys, count: int | None = None
+) -> DataFrame:
     """The report rows of some labelled cards, which must include all cards of their notes.
 
     One shuffle serves both the join and the windows, except in oversized collections.
+    A known ``count`` that the reviews do not exceed spares counting them.
     """
     reviews, parts = _packed_by_card(reviews), []
     if large := hot.finder.collections:
@@ -97,7 +100,7 @@ def unordered_report(reviews: DataFrame, cards: DataFrame, hot: HotKeys) -> Data
         parts.append(with_progress(labelled, hot.notes, sort=False))
         reviews, cards = large.split(reviews)[1], large.split(cards)[1]
     both = stack([reviews.dropna(subset=CARD_KEY), _labels(cards)])
-    tasks = _sorting_tasks(reviews, hot.review_count)
+    tasks = _sorting_tasks(reviews, hot.review_count if count is None else count)
     labelled = _join_in_collections(both.repartition(tasks, "collection_id"))
     return stack([*parts, with_progress(labelled, None, sort=False)])
 

@@ -12,7 +12,7 @@ from datetime import datetime, timedelta, timezone
 from io import BytesIO
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -134,6 +134,10 @@ class Table:
         commits = self.commits()
         return self.read().count() if any(c.merges for c in commits) else _row_count(commits)
 
+    def count_unmerged(self) -> int:
+        """The number of rows in a ``scan`` of all ``commits``. This takes no Spark job."""
+        return _row_count(self.commits())
+
     def label(self) -> str | None:
         """The label of the newest write, or None while the table is empty."""
         commits = self.commits()
@@ -150,9 +154,12 @@ class Table:
         versioned = {**self.schema, _VERSION: "int"}
         base = self._scan([commit for commit in commits if not commit.merges], versioned)
         rivals = self._scan(batches, versioned)
-        changed, unchanged = KeySet(rivals.select(self.key), _row_count(batches)).split(base)
+        changed = KeySet(rivals.select(self.key), _row_count(batches))
+        _, unchanged = changed.split(base)
         if self.precedence:
-            rivals = rivals.unionByName(changed)
+            # A row without any precedence loses to every later one, so its files are skipped.
+            ranked = base.where(" OR ".join(f"{column} IS NOT NULL" for column in self.precedence))
+            rivals = rivals.unionByName(changed.split(ranked)[0])
         if self.precedence or len(batches) > 1:
             rivals = latest(rivals, self.key, [*self.precedence, _VERSION])
         return unchanged.unionByName(rivals).select(*self.schema)
@@ -249,16 +256,23 @@ class GroupedTable(Table):
     def _merge(self, commits: Sequence[Commit]) -> DataFrame:
         if not any(commit.merges for commit in commits):
             return self.scan(commits)
-        rows = self._scan(commits, {**self.schema, _VERSION: "int"})
-        edition = [*self.group, _VERSION]
-        newest = F.expr(f"{_VERSION} = max({_VERSION}) OVER (PARTITION BY {', '.join(self.group)})")
-        sizes = rows.groupBy(edition).agg(F.count("*").alias("_rows"))
-        editions = materialize(sizes.withColumn("_newest", newest))
-        current, replaced = editions.where("_newest"), editions.where("NOT _newest")
-        outdated = KeySet(replaced.select(edition))
-        doubtful, kept = outdated.sift(rows)
+        versioned, edition = {**self.schema, _VERSION: "int"}, [*self.group, _VERSION]
+        in_order = Window.partitionBy(self.group).orderBy(_VERSION)
+
+        def sizes(writes: Sequence[Commit]) -> DataFrame:
+            return self._scan(writes, versioned).groupBy(edition).agg(F.count("*").alias("_rows"))
+
+        # The later writes tell what is outdated: each edition of a group replaces the one before
+        # it, and the earliest replaces whatever the first write has of that group.
+        replaces = F.lag(_VERSION, default=commits[0].version).over(in_order)
+        later = materialize(sizes(commits[1:]).withColumn("_replaces", replaces))
+        outdated = KeySet(later.selectExpr(*self.group, f"_replaces AS {_VERSION}"))
+        doubtful, kept = outdated.sift(self._scan(commits, versioned))
         if outdated.is_small:
             return kept.select(*self.schema)
+        editions = sizes(commits[:1]).unionByName(later.drop("_replaces"))
+        newest = F.lead(_VERSION).over(in_order).isNull()
+        current = materialize(editions.withColumn("_newest", newest).where("_newest"))
         doubtful, _ = KeySet(current.select(edition)).sift(doubtful)
         cleared = counted_join(doubtful, current, edition, "_rows")
         return kept.select(*self.schema).union(cleared.select(*self.schema))

@@ -11,7 +11,7 @@ from recallhouse.plans.feeds import last_delivered
 from recallhouse.plans.impact import affected_notes, of_notes
 from recallhouse.plans.load import Batches
 from recallhouse.plans.report import unordered_report
-from recallhouse.plans.study_data import StudyData
+from recallhouse.plans.study_data import HotKeys, StudyData
 from recallhouse.plans.warehouse import derived_columns, stored_schema, with_lineage
 from recallhouse.schemas import (
     CARD_KEY,
@@ -20,16 +20,22 @@ from recallhouse.schemas import (
     REPORT,
     REVIEW_DATE,
     REVIEW_KEY,
+    REVIEWS,
     ROW_KEY,
     Entity,
 )
 from recallhouse.session import side_by_side
+from recallhouse.storage.scratch import materialize
 from recallhouse.storage.table import CHANGES, GroupedTable, Table
 from recallhouse.streaming.live_table import LiveTable
 
 # The scans of a batch that touches at most this many collections are told their ids. More of them
 # would lie in nearly every file.
 _LISTED_COLLECTIONS = 200
+_ALL_COLLECTIONS = "true"
+
+# What the report takes from a raw review.
+_REPORTED = [*ROW_KEY, "card_id", "ease", "ivl", "time", "type"]
 
 
 def _touched_collections(changed: StudyData) -> str:
@@ -37,7 +43,7 @@ def _touched_collections(changed: StudyData) -> str:
     touched = stack(rows.select("collection_id") for rows in changed.tables).distinct()
     listed = touched.orderBy("collection_id").limit(_LISTED_COLLECTIONS + 1).collect()
     ids = ", ".join(f"{row.collection_id}L" for row in listed) or "NULL"
-    return f"collection_id IN ({ids})" if len(listed) <= _LISTED_COLLECTIONS else "true"
+    return f"collection_id IN ({ids})" if len(listed) <= _LISTED_COLLECTIONS else _ALL_COLLECTIONS
 
 
 class LiveReport(LiveTable):
@@ -80,8 +86,8 @@ class LiveReport(LiveTable):
 
         side_by_side(self.spark, store_copy, ENTITIES)
         data = StudyData(*[table.read() for table in self.raw.values()])
-        cards = data.card_notes(data.note_labels)
-        self.table.replace(unordered_report(data.reviews, cards, data.hot))
+        cards, count = data.card_notes(data.note_labels), self.raw[REVIEWS].count()
+        self.table.replace(unordered_report(data.reviews, cards, data.hot, count))
 
     def updates(self, reviews: DataFrame, cards: DataFrame, notes: DataFrame) -> DataFrame:
         # One query reads all three streams, so that the tables have a single writer.
@@ -105,12 +111,19 @@ class LiveReport(LiveTable):
     def _refresh_report(self, changed: StudyData) -> None:
         touched, tables = _touched_collections(changed), self.raw.values()
         versions = StudyData(*[table.scan(table.commits()).where(touched) for table in tables])
-        current = StudyData(*[table.read().where(touched) for table in tables], within=versions)
+        # Cards meet their notes before any review, so that join's hot keys depend on cards alone.
+        no_reviews = StudyData(versions.reviews.limit(0), versions.cards, versions.notes)
+        current = StudyData(*[table.read().where(touched) for table in tables], within=no_reviews)
         notes = affected_notes(changed, versions)
         reviews, cards = of_notes(current, notes)
+        # Otherwise each step below would merge and sift the whole raw table again.
+        reviews = materialize(reviews.select(_REPORTED))
+        hot = HotKeys(reviews, cards.withColumnRenamed("card_id", "id"))
         reviewed = cards.join(reviews.select(CARD_KEY).distinct(), CARD_KEY).select(NOTE_KEY)
         blanks = notes.join(reviewed.distinct(), NOTE_KEY, "left_anti")
-        rows = unordered_report(reviews, cards, versions.hot)
+        whole = touched == _ALL_COLLECTIONS
+        count = self.raw[REVIEWS].count_unmerged() if whole else versions.hot.review_count
+        rows = unordered_report(reviews, cards, hot, count)
         self.table.upsert(stack([rows, blanks]), reduced=True)
 
     def read(self) -> DataFrame:
