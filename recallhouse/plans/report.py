@@ -56,19 +56,19 @@ def _join_in_collections(both: DataFrame, outer: bool = False) -> DataFrame:
     return labelled.select(*both.drop("label").columns, each_label)
 
 
-def staging(data: StudyData) -> DataFrame:
+def staging(data: StudyData, count: int | None = None) -> DataFrame:
     """Every review with its note, word and language; those are null if card or note is missing.
 
     Unless a collection is oversized its reviews stay together, where they compress best.
+    A known ``count`` that the reviews do not exceed spares counting them.
     """
     cards, hot = data.join_by_note(data.card_links, data.note_labels), data.hot
     reviews, parts = _packed_by_card(data.reviews), []
+    tasks = _sorting_tasks(reviews, hot.review_count if count is None else count)
     if large := hot.finder.collections:
         own = large.only(reviews)
-        tasks = _sorting_tasks(own)
         parts.append(salted_join(own, large.only(cards), CARD_KEY, hot.cards, "left", tasks))
         reviews, cards = large.split(reviews)[1], large.split(cards)[1]
-    tasks = _sorting_tasks(reviews, hot.review_count)
     # A union keeps the partitioning that its sides share, so each is shuffled before it is padded.
     both = stack(side.repartition(tasks, "collection_id") for side in (reviews, _labels(cards)))
     parts.append(_join_in_collections(both, outer=True))
@@ -105,10 +105,15 @@ def unordered_report(
     return stack([*parts, with_progress(labelled, None, sort=False)])
 
 
-def learning_report(staged: DataFrame, hot_notes: HotGroups | None, sort: bool = True) -> DataFrame:
-    """The report: every staged review that has a note, with its progress."""
+def learning_report(
+    staged: DataFrame, hot_notes: HotGroups | None, sort: bool = True, count: int | None = None
+) -> DataFrame:
+    """The report: every staged review that has a note, with its progress.
+
+    A known ``count`` that the reviews do not exceed spares counting them.
+    """
     reviews = packed(staged.where("note_id IS NOT NULL"), ["collection_id", *_LABEL])
-    return with_progress(reviews, hot_notes, sort, _sorting_tasks(staged) if sort else None)
+    return with_progress(reviews, hot_notes, sort, _sorting_tasks(staged, count) if sort else None)
 
 
 def with_progress(

@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from recallhouse.operators.keyed import stack
-from recallhouse.operators.skew import HotGroupFinder
 from recallhouse.plans.report import learning_report, staging
 from recallhouse.plans.study_data import StudyData
 from recallhouse.schemas import (
@@ -137,10 +136,14 @@ class Warehouse:
         Both are built in full, because an edited note or a moved card changes rows of any age.
         """
         state = self._raw_state()
-        self.staging.replace(staging(self.study_data()), state)
+        # Replaced rows only make groups seem larger, so sizes are taken without merging.
+        versions = StudyData(*[table.scan(table.commits()) for table in self.raw.values()])
+        data = StudyData(*self.study_data().tables, within=versions)
+        self.staging.replace(staging(data, self.raw[REVIEWS].count_unmerged()), state)
         staged = self.staging.read().where("note_id IS NOT NULL")
-        hot_notes = HotGroupFinder(staged).groups(staged, NOTE_KEY)
-        self.report.replace(learning_report(staged, hot_notes), state)
+        hot_notes = data.hot.finder.groups(staged, NOTE_KEY)
+        sort, count = True, self.staging.count()
+        self.report.replace(learning_report(staged, hot_notes, sort, count), state)
         self._renew_views()
 
     def rebuild_if_stale(self) -> None:

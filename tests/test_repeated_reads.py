@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from recallhouse.schemas import ENTITIES, REVIEWS
+from recallhouse.plans.load import load_run
+from recallhouse.plans.warehouse import Warehouse
+from recallhouse.schemas import CARDS, ENTITIES, REVIEWS
 from recallhouse.storage.table import GroupedTable, Table
 from recallhouse.streaming.report import LiveReport
 from tests.comparing import rows
@@ -38,9 +40,13 @@ def of_snapshot(scans, table):
     return [scan for scan in scans if table.commits()[0].folder in scan]
 
 
+def sources(spark, *tables):
+    return {entity: frame(spark, entity.source, given) for entity, given in zip(ENTITIES, tables)}
+
+
 def seeded_report(spark, folder, *tables):
     job = LiveReport(spark, str(folder), LABELLER)
-    job.seed({e: frame(spark, e.source, given) for e, given in zip(ENTITIES, tables)})
+    job.seed(sources(spark, *tables))
     return job
 
 
@@ -108,3 +114,19 @@ def test_each_group_comes_from_the_last_write_that_has_it(spark, tmp_path, confi
     for batch in ([(4, 2), (5, 4), (6, 5)], [], [(7, 2), (8, 3), (9, 4)]):
         table.upsert(frame(spark, schema, batch), reduced=True)
     assert rows(table.read()) == [(1, 1), (6, 5), (7, 2), (8, 3), (9, 4)]
+
+
+@pytest.mark.parametrize(("settings", "passes"), [({}, 2), (AS_IF_HUGE, 4)], ids=["small", "huge"])
+def test_a_rebuild_sizes_up_the_reviews_once(spark, tmp_path, configure, scans, settings, passes):
+    configure(settings)
+    warehouse = Warehouse(spark, str(tmp_path))
+    reviews = [*(review(n, 1) for n in (1, 1, 2, 3, 4)), review(5, None), review(6, 2)]
+    load_run(warehouse, sources(spark, reviews, [card(1, 1), card(2, 1)], [note(1)]), LABELLER)
+    load_run(warehouse, {CARDS: frame(spark, "cards", [card(2, None, mod=200)])})
+    scans.clear()
+    warehouse.rebuild()
+    assert len(of_snapshot(scans, warehouse.raw[REVIEWS])) == passes
+    staged = rows(warehouse.staging.read(), "review_id", "word")
+    assert staged == [(n, "NULL" if n < 5 else None) for n in (1, 1, 2, 3, 4, 5, 6)]
+    ranks = rows(warehouse.report.read(), "review_rank_for_note", "review_id")
+    assert ranks == [(1, 1), (2, 1), (3, 2), (4, 3), (5, 4)]
