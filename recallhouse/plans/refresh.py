@@ -20,7 +20,7 @@ from recallhouse.plans.warehouse import Warehouse
 from recallhouse.schemas import ENTITIES, Entity
 from recallhouse.session import at_once, side_by_side
 from recallhouse.sources.exports import Exports
-from recallhouse.storage.scratch import Scratch, materialize
+from recallhouse.storage.scratch import Scratch, counted, materialize
 from recallhouse.storage.table import Table
 
 
@@ -30,15 +30,29 @@ def _load_days(warehouse: Warehouse, feeds: Batches, labeller: NoteLabeller) ->
 
     def taken(entity: Entity) -> tuple[DataFrame, int]:
         daily = above_earlier_days(feeds[entity], entity)
-        rows = materialize(above_cursor(daily, entity, cursors))
-        return conform(entity, of_last_day(rows), labeller), rows.count()
+        rows, count = counted(materialize, above_cursor(daily, entity, cursors))
+        return conform(entity, of_last_day(rows), labeller), count
 
     batches, counts = zip(*side_by_side(warehouse.spark, taken, feeds))
     store(warehouse, dict(zip(feeds, batches)), above_cursors=True)
     return dict(zip(feeds, counts))
 
 
+def _last_run(warehouse: Warehouse) -> int:
+    return warehouse.run_log.count() // len(ENTITIES)
+
+
+def _log_label(warehouse: Warehouse, run_no: int) -> str:
+    return f"{run_no}-{warehouse.raw_state()}"
+
+
 def _stored_rows(warehouse: Warehouse) -> Counts:
+    """The sizes of the raw tables, from the log if they are as the last logged run left them."""
+    log, run_no = warehouse.run_log, _last_run(warehouse)
+    if log.label() == _log_label(warehouse, run_no):
+        entries = log.scan(log.commits()[-1:]).where(f"run_no = {run_no}")
+        logged = dict(entries.select("table_name", "stored_rows").collect())
+        return {entity: logged[entity.name] for entity in ENTITIES}
     return dict(zip(ENTITIES, side_by_side(warehouse.spark, Table.count, warehouse.raw.values())))
 
 
@@ -70,12 +84,12 @@ def refresh(
         stored, *_ = at_once(spark, *jobs)
 
     log, entries = warehouse.run_log, []
-    run_no, reported = log.count() // len(ENTITIES) + 1, warehouse.report.count()
+    run_no, reported = _last_run(warehouse) + 1, warehouse.report.count()
     for entity in ENTITIES:
         read, inserted = new.rows[entity], stored[entity] - before[entity]
         fates = (inserted, taken[entity] - inserted, read - taken[entity])
         entries.append((run_no, entity.name, read, *fates, stored[entity], reported))
-    log.append(few_rows(log, entries))
+    log.append(few_rows(log, entries), _log_label(warehouse, run_no))
     log.compact_if_due()
     return warehouse
 

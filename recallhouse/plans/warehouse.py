@@ -126,7 +126,8 @@ class Warehouse:
         part = self.cursors[entity]
         part.replace(part.read().selectExpr(*CURSOR_KEY, "0L AS last_processed"))
 
-    def _raw_state(self) -> str:
+    def raw_state(self) -> str:
+        """Changes whenever the rows of a raw table do."""
         labels = [table.label() for table in self.raw.values()]
         return hashlib.sha256(repr(labels).encode()).hexdigest()[:32]
 
@@ -135,7 +136,7 @@ class Warehouse:
 
         Both are built in full, because an edited note or a moved card changes rows of any age.
         """
-        state = self._raw_state()
+        state = self.raw_state()
         # Replaced rows only make groups seem larger, so sizes are taken without merging.
         versions = StudyData(*[table.scan(table.commits()) for table in self.raw.values()])
         data = StudyData(*self.study_data().tables, within=versions)
@@ -148,7 +149,7 @@ class Warehouse:
 
     def rebuild_if_stale(self) -> None:
         """Rebuild, unless the report was built from the raw tables as they are now."""
-        if [commit.label for commit in self.report.commits()] == [self._raw_state()]:
+        if [commit.label for commit in self.report.commits()] == [self.raw_state()]:
             self._renew_views()
         else:
             self.rebuild()

@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from recallhouse.settings import BROADCAST_ROWS
@@ -56,6 +57,15 @@ def materialize(rows: DataFrame, **options: str) -> DataFrame:
     return write_and_reread(rows, f"{scratch.location}/{uuid.uuid4().hex}", **options)
 
 
+def counted(
+    write: Callable[..., DataFrame], rows: DataFrame, *arguments: str, **options: str
+) -> tuple[DataFrame, int]:
+    """What a ``write`` of rows returns, and their number, which is taken as they are written."""
+    written = Observation()
+    stored = write(rows.observe(written, F.count("*").alias("rows")), *arguments, **options)
+    return stored, written.get["rows"]
+
+
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Mark narrow rows for broadcast if their known count allows; otherwise a join shuffles."""
     return F.broadcast(rows) if count <= BROADCAST_ROWS.of(rows.sparkSession) else rows

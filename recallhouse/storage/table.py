@@ -21,7 +21,7 @@ from recallhouse.operators.keyed import latest
 from recallhouse.operators.skew import counted_join
 from recallhouse.schemas import Schema, ddl
 from recallhouse.storage.paths import NewFolder, SharedPath
-from recallhouse.storage.scratch import materialize, write_and_reread
+from recallhouse.storage.scratch import counted, materialize, write_and_reread
 
 _log = logging.getLogger(__name__)
 
@@ -181,7 +181,7 @@ class Table:
         commits = self.commits()
         version, folder = _next_version(commits), NewFolder(self.spark, f"{self.location}/data")
         stamped = rows.select(*self._in_files(self.schema), F.lit(version).alias(_VERSION))
-        count = write_and_reread(stamped, folder.location, **ENCODING).count()
+        _, count = counted(write_and_reread, stamped, folder.location, **ENCODING)
         _OWN_FOLDERS[folder.name] = folder
         if count and not _row_count(commits):
             kind = SNAPSHOT

@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from recallhouse.plans.load import load_run
+from recallhouse.plans.refresh import refresh
 from recallhouse.plans.warehouse import Warehouse
 from recallhouse.schemas import CARDS, ENTITIES, REVIEWS
 from recallhouse.storage.table import GroupedTable, Table
 from recallhouse.streaming.report import LiveReport
 from tests.comparing import rows
-from tests.samples import AS_IF_HUGE, LABELLER, card, delivered, frame, note, review
+from tests.samples import AS_IF_HUGE, LABELLER, card, delivered, frame, note, review, write_exports
 
 either_size = pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["small", "huge"])
 
@@ -130,3 +131,32 @@ def test_a_rebuild_sizes_up_the_reviews_once(spark, tmp_path, configure, scans,
     assert staged == [(n, "NULL" if n < 5 else None) for n in (1, 1, 2, 3, 4, 5, 6)]
     ranks = rows(warehouse.report.read(), "review_rank_for_note", "review_id")
     assert ranks == [(1, 1), (2, 1), (3, 2), (4, 3), (5, 4)]
+
+
+def test_a_write_is_counted_without_reading_it_back(spark, tmp_path, scans):
+    schema = {"id": "int"}
+    table = Table(spark, str(tmp_path), schema, ["id"])
+    given = frame(spark, schema, [(1,), (1,), (None,)]).repartition(4)
+    # Spark learns only while running that this is empty, and then cuts its plan short.
+    unmatched = given.join(given.groupBy("id").count().where("count > 2"), "id")
+    for batch, size in ((given, 3), (unmatched, 0), (given.limit(2), 2), (given.limit(0), 0)):
+        table.replace(batch)
+        assert table.count() == size
+    assert not scans
+
+
+def test_a_refresh_counts_the_raw_tables_only_after_a_change(spark, tmp_path, scans):
+    feed = [delivered(1, 2, card(1, None, mod=200)), delivered(2, 2, card(2, 1, mod=None))]
+    source = write_exports(tmp_path / "source", cards=[card(1, 1)], cards_feed=feed * 2)
+
+    def run():
+        return refresh(spark, source, str(tmp_path / "warehouse"), LABELLER)
+
+    run()
+    scans.clear()
+    warehouse = run()
+    assert not of_snapshot(scans, warehouse.raw[CARDS])
+    load_run(warehouse, {CARDS: frame(spark, "cards", [card(3, 1, mod=300)])})
+    log = run().run_log.read().where("table_name = 'cards'")
+    counts = rows(log, "run_no", "rows_read", "inserted", "updated", "skipped", "stored_rows")
+    assert counts == [(1, 5, 1, 1, 3, 1), (2, 0, 0, 0, 0, 1), (3, 0, 0, 0, 0, 2)]
